@@ -1,11 +1,22 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable
+import random
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import datetime, timedelta
+from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tillcast.schema import PURCHASES_SCHEMA
 
 TABLES = ("purchases", "purchase_feed", "export_lines", "score_requests", "weekly_runs")
 
@@ -20,6 +31,105 @@ _SPARK_TYPES = {
 }
 
 
+def customer(number: int) -> str:
+    """A made-up clean customer key."""
+    return f"{number:032x}"
+
+
+def at(text: str) -> datetime:
+    """A time from its ISO text."""
+    return datetime.fromisoformat(text)
+
+
+def purchase(key, time, receipt=None, amounts=(1, 0, 10, 0), flag="N") -> tuple:
+    """A row of the purchase log; ``key`` may be a number and ``time`` may be text."""
+    return (
+        customer(key) if isinstance(key, int) else key,
+        receipt,
+        at(time) if isinstance(time, str) else time,
+        flag,
+        *(None if amount is None else Decimal(str(amount)) for amount in amounts),
+    )
+
+
+def delivery(number: int, received_at: str, *args, **kwargs) -> tuple:
+    """A row of the feed; the further arguments are those of ``purchase``."""
+    return number, at(received_at), *purchase(*args, **kwargs)
+
+
+def regulars_and_lapsed(customers: int) -> list[tuple]:
+    """A log with a planted signal, ending on 2 January 2022.
+
+    Even customers buy every 2 to 5 days to the end. Odd ones bought every 30 to 60 days and
+    stopped weeks before it.
+    """
+    rng, rows = random.Random(0), []
+    for number in range(customers):
+        pauses, idle = ((30, 60), rng.randint(20, 40)) if number % 2 else ((2, 5), rng.randint(0, 1))
+        time = at("2022-01-02 12:00") - timedelta(days=idle)
+        for _ in range(5 if number % 2 else 12):
+            rows.append(purchase(number, time))
+            time -= timedelta(days=rng.randint(*pauses))
+    return rows
+
+
+def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
+    """Rows as an Arrow table with the types of a Spark schema."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, arrow_schema)
+
+
+def frame(rows: Iterable[tuple], schema: str = PURCHASES_SCHEMA) -> DataFrame:
+    """Rows as a DataFrame of the test session."""
+    return SparkSession.active().createDataFrame(arrow_table(rows, schema), schema)
+
+
+def write_rows(path: Path, rows: Iterable[tuple], schema: str) -> str:
+    """Write rows as one Parquet file, which appears whole, and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(arrow_table(rows, schema), hidden)
+    return str(hidden.rename(path))
+
+
+@contextmanager
+def settings_of(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    previous = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The physical plan as text; the final one if ``rows`` has been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stop(Exception):
+    """Stands for a job that is killed part of the way through."""
+
+
+def stop_at_call(monkeypatch, owner, method: str, number: int = 1) -> None:
+    """Make the given call of a method raise ``Stop``; all other calls go through."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) == number:
+            raise Stop
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, method, stopping)
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the tables of a data folder as views."""
     connection = duckdb.connect()
@@ -53,9 +163,9 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> None:
     """The result has the columns, types and rows that the DuckDB statement gives."""
-    connection = connect(data_dir)
-    expected = connection.sql(sql)
-    types = [_SPARK_TYPES[str(data_type)] for data_type in expected.types]
-    wanted = list(zip(expected.columns, types, strict=True))
-    assert actual.dtypes == wanted, f"{actual.dtypes} != {wanted}"
-    assert_rows(actual, expected.fetchall())
+    with connect(data_dir) as connection:
+        expected = connection.sql(sql)
+        types = [_SPARK_TYPES[str(data_type)] for data_type in expected.types]
+        wanted = list(zip(expected.columns, types, strict=True))
+        assert actual.dtypes == wanted, f"{actual.dtypes} != {wanted}"
+        assert_rows(actual, expected.fetchall())

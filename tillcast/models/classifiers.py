@@ -5,7 +5,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    LogisticRegression,
+    NaiveBayes,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import Column, DataFrame
@@ -13,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tillcast.models.tally import WEIGHT, Tally
 from tillcast.operators.features import LABEL
-from tillcast.session import materialize
 
 LOGISTIC_REGRESSION = "logistic_regression"
 NAIVE_BAYES = "naive_bayes"
@@ -22,14 +27,17 @@ RANDOM_FOREST = "random_forest"
 TREES = 100
 # The deepest tree that MLlib can represent.
 MAX_DEPTH = 30
-# Enough candidate thresholds to tell apart every gap length in well over a year.
-MAX_BINS = 512
+# Enough candidate thresholds to tell apart every gap length within a year.
+MAX_BINS = 366
 # Trees grow fully on up to this many distinct feature vectors. Beyond that a leaf must hold this
 # fraction of the examples, which bounds the size of the forest that is sent to the executors.
-MAX_LEAVES = 100_000
+MAX_LEAVES = 10_000
 # The forest bootstraps rows. Equal examples are dealt over this many rows of equal weight, so that
 # a tree resamples a common feature vector instead of keeping or losing it whole.
 BOOTSTRAP_ROWS = 8
+# Every task of a forest keeps statistics for all open tree nodes, so small tasks do not pay.
+MIN_FOREST_TASKS = 4
+VECTORS_PER_FOREST_TASK = 25_000
 
 Scaling = Sequence[tuple[float, float]]
 
@@ -81,18 +89,37 @@ def fitted(estimator: Estimator, rows: DataFrame) -> Model:
     return model
 
 
+def _for_mllib(weighted: DataFrame, features: Sequence[str]) -> DataFrame:
+    # Declaring the two classes saves MLlib a pass to count them.
+    label = F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+    return weighted.select(feature_vector(features), label, WEIGHT)
+
+
 def _fit_logistic_regression(tally: Tally, seed: int) -> Model:
     """L2 penalty with C = 1 on unscaled inputs. MLlib averages the loss, hence 1 / examples."""
     estimator = LogisticRegression(
         regParam=1 / tally.examples, standardization=False, maxIter=100, tol=1e-9, weightCol=WEIGHT
     )
-    return fitted(estimator, tally.weighted().select(feature_vector(tally.features), LABEL, WEIGHT))
+    return fitted(estimator, _for_mllib(tally.weighted(), tally.features))
 
 
 def _fit_naive_bayes(tally: Tally, seed: int) -> Model:
     """Gaussian, with the observed class shares as priors."""
     estimator = NaiveBayes(modelType="gaussian", smoothing=0.0, weightCol=WEIGHT)
-    return fitted(estimator, tally.weighted().select(feature_vector(tally.features), LABEL, WEIGHT))
+    return fitted(estimator, _for_mllib(tally.weighted(), tally.features))
+
+
+class _ForestModel(RandomForestClassificationModel):
+    # PySpark finds a model's parameters by reading all its attributes except plain properties.
+    # As a cached property, this one would wrap every tree after every fit, which takes seconds.
+    @property
+    def trees(self) -> list[DecisionTreeClassificationModel]:
+        return super().trees
+
+
+class _Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
 
 
 def _forest_rows(tally: Tally) -> DataFrame:
@@ -104,16 +131,15 @@ def _forest_rows(tally: Tally) -> DataFrame:
         (F.col(WEIGHT) / shares).alias(WEIGHT),
         F.explode(F.sequence(F.lit(1), shares)).alias("share"),
     )
-    # Each task keeps statistics for every open tree node, so tasks grow slower than rows.
-    partitions = math.ceil(math.sqrt(tally.vectors) / 10)
+    partitions = max(MIN_FOREST_TASKS, math.ceil(tally.vectors / VECTORS_PER_FOREST_TASK))
     identity = [*tally.features, LABEL, "share"]
     arranged = rows.repartition(partitions, *identity).sortWithinPartitions(*identity)
-    return materialize(arranged).select(feature_vector(tally.features), LABEL, WEIGHT)
+    return _for_mllib(arranged, tally.features)
 
 
 def _fit_random_forest(tally: Tally, seed: int) -> Model:
     """Bootstrapped Gini trees that try the square root of the features at each split."""
-    estimator = RandomForestClassifier(
+    estimator = _Forest(
         numTrees=TREES,
         maxDepth=MAX_DEPTH,
         maxBins=MAX_BINS,

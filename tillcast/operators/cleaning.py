@@ -22,10 +22,19 @@ def with_clean_keys(rows: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def with_online_flag(rows: DataFrame) -> DataFrame:
-    """Turn the ``is_online`` text into a boolean that is never null."""
+    """Turn the ``is_online`` text into a boolean that is never null, unless it is one already."""
+    if ("is_online", "boolean") in rows.dtypes:
+        return rows
     return rows.withColumn("is_online", is_online(F.col("is_online")))
 
 
+def with_online_text(rows: DataFrame) -> DataFrame:
+    """Write a boolean ``is_online``, as loaded exports have it, the way the raw log does."""
+    if ("is_online", "boolean") not in rows.dtypes:
+        return rows
+    return rows.withColumn("is_online", F.when(F.col("is_online"), "Y").otherwise("N"))
+
+
 def with_totals(rows: DataFrame) -> DataFrame:
     """Add ``total_quantity`` and ``total_revenue``."""
     return rows.withColumns({"total_quantity": total_quantity(), "total_revenue": total_revenue()})

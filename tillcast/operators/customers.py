@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.amounts import (
     exact_mean_order,
-    is_online,
     mean_of,
     sum_or_zero,
     total_quantity,
     total_revenue,
 )
 from tillcast.functions.times import week_start, whole_days_between
-from tillcast.operators.cleaning import dated, visits, with_clean_keys
+from tillcast.operators.cleaning import dated, visits, with_clean_keys, with_online_flag
 from tillcast.operators.history import waits
 from tillcast.operators.numbering import POSITION, number_rows
 from tillcast.operators.stepwise import gap_statistics
@@ -133,12 +132,12 @@ def customer_weekly_activity(purchases: DataFrame) -> DataFrame:
     # One bit per weekday counts the distinct days without a second shuffle.
     weekday_bit = F.call_function("shiftleft", F.lit(1), F.weekday(F.to_date(TIME)))
     return (
-        with_clean_keys(dated(purchases))
+        with_online_flag(with_clean_keys(dated(purchases)))
         .groupBy(KEY, week_start(TIME).alias("week_start"))
         .agg(
             F.count("*").alias("purchase_count"),
             F.bit_count(F.bit_or(weekday_bit)).alias("purchase_days"),
-            F.count_if(is_online(F.col("is_online"))).alias("online_count"),
+            F.count_if("is_online").alias("online_count"),
             sum_or_zero(total_quantity()).cast("double").alias("quantity"),
             sum_or_zero(total_revenue()).cast("double").alias("revenue"),
         )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.amounts import sum_or_zero, total_quantity, total_revenue
 from tillcast.functions.keys import clean_key, display_key
+from tillcast.operators.cleaning import with_online_text
 from tillcast.schema import AMOUNTS, KEY, PURCHASE_COLUMNS, RECEIPT, TIME, require_columns
 
 
@@ -30,7 +31,8 @@ def purchase_log_quality(purchases: DataFrame) -> DataFrame:
     copies = F.col("count")
     checks = _row_checks(F.col("customer"))
     receipts = (
-        purchases.groupBy(*PURCHASE_COLUMNS)
+        with_online_text(purchases)
+        .groupBy(*PURCHASE_COLUMNS)
         .count()
         .withColumn("customer", clean_key(KEY))
         .groupBy(RECEIPT)

@@ -4,7 +4,7 @@ Every job here can be run again at any point: finished weeks are skipped, and a
 offered twice changes nothing.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +54,10 @@ class RollingTrainingTable:
         self.spark = spark
         self.path = path
 
+    def has(self, cutoff: date) -> bool:
+        """Whether the table of a cutoff is stored in full."""
+        return files.exists(self.spark, f"{self.path}/cutoff={cutoff}/_SUCCESS")
+
     def start(self, purchases: DataFrame, settings: Settings = CODED) -> DataFrame:
         """Store the table at the settings' cutoff, from the whole log."""
         history = history_at(visits(purchases), settings.cutoff)
@@ -72,8 +76,7 @@ class RollingTrainingTable:
         ``known_before`` is the ``known_until`` of the previous move, if there was one. Deliveries
         that it already folded in are then not read again.
         """
-        stored = f"{self.path}/cutoff={settings.cutoff}"
-        if not files.exists(self.spark, f"{stored}/_SUCCESS"):
+        if not self.has(settings.cutoff):
             raise FileNotFoundError(f"{self.path} holds no training table for {settings.cutoff}")
         delivered = feed.where(F.col(ARRIVAL) < at_time(known_until))
         if known_before:
@@ -81,8 +84,8 @@ class RollingTrainingTable:
             delivered = delivered.where(is_new | (F.col(TIME) >= at_time(settings.cutoff)))
         arrived = visits(since(purchases, settings.cutoff), delivered)
         moved = settings.at(settings.scoring_date)
-        history = roll_history(self.spark.read.parquet(stored), arrived, moved)
-        return self._write(history, moved)
+        stored = self.spark.read.parquet(f"{self.path}/cutoff={settings.cutoff}")
+        return self._write(roll_history(stored, arrived, moved), moved)
 
     def _write(self, history: DataFrame, settings: Settings) -> DataFrame:
         days = F.col("days")

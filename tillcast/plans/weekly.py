@@ -26,7 +26,6 @@ from tillcast.plans.prediction import score
 from tillcast.schema import KEY
 from tillcast.session import materialize, scratch_folder, side_by_side
 from tillcast.settings import CODED, Settings
-from tillcast.sources import files
 from tillcast.sources.batch_table import UpsertTable
 from tillcast.sources.predictions import publish_predictions
 from tillcast.sources.tables import summary_table, write_partitions, write_table
@@ -144,9 +143,11 @@ class WeeklyPublishing(_WeeklyJob):
         """Every published prediction with its ``score_date``, features and probability."""
         features = FEATURE_SCHEMAS[self.settings.feature_set]
         schema = f"contact_key string, {features}, probability double, prediction int, score_date date"
-        if not files.exists(self.spark, f"{self.folder}/scores"):
+        published = [self.settings.at(cutoff).scoring_date for cutoff in sorted(self.finished())]
+        if not published:
             return summary_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/scores")
+        stored = self.spark.read.schema(schema).parquet(f"{self.folder}/scores")
+        return stored.where(F.col("score_date").isin(published))
 
     def _scoring_view(self, run: View) -> View:
         return View(self.settings.at(run.cutoff).scoring_date, run.known_until)

@@ -87,11 +87,12 @@ class BatchTable:
         if not batches:
             return summary_table(self.spark, [], schema).limit(0)
         reader = self.spark.read.schema(f"{schema}, batch string").option("basePath", self.path)
-        return reader.parquet(*(batch.folder for batch in batches)).select(*self.columns, "version")
+        return reader.parquet(*(batch.folder for batch in batches)).to(StructType.fromDDL(schema))
 
     def _write(self, name: str, rows: DataFrame) -> None:
         version = max((batch.version for batch in self.finished()), default=0) + 1
-        writer = rows.select(*self.columns).write.mode("overwrite").partitionBy(*self.partition_by)
+        typed = rows.to(StructType.fromDDL(self.schema))
+        writer = typed.write.mode("overwrite").partitionBy(*self.partition_by)
         writer.option("partitionOverwriteMode", "static")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/version={version}/batch={name}")

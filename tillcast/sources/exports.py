@@ -16,7 +16,7 @@ from tillcast.sources.feed import REPLAY_BATCHES, file_stream
 LINES_PER_PART = 250_000
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def _lines(text: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.operators.cleaning import with_online_text
 from tillcast.operators.merging import DELIVERY, latest_deliveries, surviving
 from tillcast.schema import ARRIVAL, FEED_SCHEMA, PURCHASE_COLUMNS, require_columns
 from tillcast.sources.batch_table import MAX_LIVE_BATCHES, SNAPSHOT, BatchTable, StoredBatch
@@ -22,9 +23,8 @@ class PurchaseLog:
     def start(self, purchases: DataFrame) -> None:
         """Store the starting log, unless that has been done."""
         if not self.table.has(SNAPSHOT):
-            unknown = F.lit(None)
-            origin = {DELIVERY: unknown.cast("bigint"), ARRIVAL: unknown.cast("timestamp_ntz")}
-            self.table.replace(require_columns(purchases, *PURCHASE_COLUMNS).withColumns(origin))
+            booked = with_online_text(require_columns(purchases, *PURCHASE_COLUMNS))
+            self.table.replace(booked.withColumns(dict.fromkeys((DELIVERY, ARRIVAL), F.lit(None))))
 
     def merge(self, deliveries: DataFrame, name: str | None = None) -> None:
         """Upsert a batch of deliveries. Batches may come in any order and may overlap."""

@@ -34,8 +34,12 @@ def read_export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_weekly_runs(spark: SparkSession, data_dir: str) -> list[View]:
-    """The calendar of the weekly job, one entry per week: its cutoff and when it started."""
-    calendar = spark.read.parquet(f"{data_dir}/weekly_runs.parquet")
+    """The calendar of the weekly job."""
+    return weekly_runs(spark.read.parquet(f"{data_dir}/weekly_runs.parquet"))
+
+
+def weekly_runs(calendar: DataFrame) -> list[View]:
+    """A calendar with one row per week, of ``cutoff`` and ``started_at``, as a list in order."""
     return sorted(View(*run) for run in calendar.select("cutoff", "started_at").collect())
 
 
