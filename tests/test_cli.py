@@ -62,7 +62,13 @@ SESSIONS = [
         "*.parquet",
     ),
     (["update-features --input {log} --feed {feed} --output {out}"], "version=2/*/_SUCCESS"),
-    (["refresh-sales --input {log} --feed {feed} --output {out}"], "weeks/version=2/*/_SUCCESS"),
+    (
+        [
+            "merge-feed --input {log} --feed {feed} --output {out}-log",
+            "refresh-sales --input {out}-log --output {out}",
+        ],
+        "version=2/*/_SUCCESS",
+    ),
     (
         [f"roll-forward {AT_CUTOFF} --feed {{feed}} --known-until 2022-01-12T02:00 --output {{out}}"],
         "cutoff=2022-01-03/*.parquet",

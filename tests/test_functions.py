@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, purchase
 from tillcast.functions.amounts import exact_mean_order
-from tillcast.functions.fields import split_fields, unquote
+from tillcast.functions.fields import split_fields, unescape
 from tillcast.functions.keys import clean_key, display_key, key_as_number
 from tillcast.functions.times import parse_time, whole_days_between
 from tillcast.operators.cleaning import with_clean_keys
@@ -86,7 +86,7 @@ def fields_in_python(line):
 def test_every_short_line_splits_as_a_character_by_character_reading_does():
     lines = ["".join(line) for length in range(8) for line in product('é;"', repeat=length)]
     lines.append('"' + 'long "" text; ' * 50_000 + '";' + ";" * 50_000)
-    split = evaluate(lambda line: F.transform(split_fields(line), unquote), lines)
+    split = evaluate(lambda line: F.transform(split_fields(line), unescape), lines)
     assert split == [fields_in_python(line) for line in lines]
 
 

@@ -12,7 +12,7 @@ from tillcast.operators.cleaning import visits
 from tillcast.operators.diagnostics import late_row_restatement
 from tillcast.operators.features import scoring_table, training_table
 from tillcast.operators.history import View, histories
-from tillcast.operators.merging import superseded, surviving
+from tillcast.operators.merging import log_changes, surviving
 from tillcast.operators.numbering import number_rows, number_rows_per_key
 from tillcast.operators.requests import with_next_purchase
 from tillcast.operators.skew import hot_keys, join_lookup
@@ -72,12 +72,14 @@ def test_the_scan_reads_two_columns_and_applies_the_date(spark, sample_dir):
     assert plan.count("unhex(") == 1
 
 
-def test_many_views_share_one_scan_and_one_shuffle(spark, sample_dir):
+def test_more_views_add_no_scan_and_no_shuffle(spark, sample_dir):
     known = visits(read_purchases(spark, sample_dir), read_feed(spark, sample_dir))
     runs = read_weekly_runs(spark, sample_dir)
     plan = physical_plan(histories(known, [*runs, View(date(2022, 2, 7))]))
-    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 1)
-    assert physical_plan(late_row_restatement(known, runs)).count("Exchange") == 2
+    # Each table is scanned for its settled and its open rows, and Parquet skips the other kind.
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (4, 2)
+    assert "GreaterThanOrEqual(date_key,2021-12-27T00:00)" in plan and "IsNull(received_at)" in plan
+    assert physical_plan(late_row_restatement(known, runs)).count("Exchange") == 3
 
 
 def test_global_numbering_equals_a_window_over_everything(skewed):
@@ -126,13 +128,16 @@ def test_matching_requests_spreads_the_hot_customer(skewed):
     assert "Join" not in physical_plan(matched)
 
 
-@pytest.mark.parametrize(("join", "expected"), [(superseded, ROWS / 2), (surviving, ROWS / 2)])
-def test_a_receipt_that_floods_the_log_is_split_in_the_merge(skewed, join, expected):
+def test_a_receipt_that_floods_the_log_is_split_in_the_merge(skewed):
     receipt = F.when(F.col("id") % 2 == 0, "flood").otherwise(F.col("id").cast("string"))
-    log = skewed.withColumn("transaction_id", receipt)
-    result = join(log, log.where("id = 0"))
-    assert len(result.collect()) == expected
-    assert "skew=true" in physical_plan(result)
+    log = skewed.withColumns(
+        {"transaction_id": receipt, "delivery_id": F.col("id"), "received_at": F.col("date_key")}
+    )
+    correction = log.where("id = 0").checkpoint()
+    kept = surviving(log, correction)
+    changes = log_changes(log, correction.withColumn("version", F.lit(2)), after=1)
+    assert (len(kept.collect()), len(changes.collect())) == (ROWS / 2, ROWS / 2 + 1)
+    assert "skew=true" in physical_plan(kept) and "skew=true" in physical_plan(changes)
 
 
 def test_rows_without_a_receipt_are_spread_in_the_merge(spark, skewed):

@@ -59,7 +59,7 @@ def test_upserts_overwrite_with_nulls_and_respect_precedence(spark, tmp_path):
 
 
 def test_many_batches_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_table, "MAX_LIVE_BATCHES", 2)
+    monkeypatch.setattr(batch_table, "MAX_LIVE_BATCHES", 3)
     table = UpsertTable(spark, str(tmp_path), SCHEMA, key=["name"])
     for number in (1, 2, 3, 4, 1):
         table.upsert(rows(("a", number, 0), (f"only {number}", number, 0)), f"batch-{number}")

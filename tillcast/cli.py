@@ -267,12 +267,10 @@ def update_features(spark: SparkSession, args: Arguments) -> None:
     upkeep.update_features(_purchases(spark, args), spark.read.parquet(args.feed), args.output)
 
 
-@command(*PURCHASES, "feed", "output")
+@command("input", "output")
 def refresh_sales(spark: SparkSession, args: Arguments) -> None:
-    """Apply new weeks of the feed to the stored weekly sales."""
-    sales = WeeklySalesReport(spark, args.output)
-    sales.start(_purchases(spark, args))
-    sales.apply(spark.read.parquet(args.feed))
+    """Revise the stored weekly sales from the batches that merge-feed has added to its log."""
+    WeeklySalesReport(spark, args.output).refresh(PurchaseLog(spark, args.input))
 
 
 @command(*PURCHASES, "feed", "output", "cutoff", "horizon-days", "known-until", "known-before")

@@ -1,7 +1,6 @@
 """General helpers for building expressions."""
 
 import json
-from datetime import date
 from typing import Any
 
 from pyspark.sql import Column
@@ -10,7 +9,8 @@ from pyspark.sql import functions as F
 
 def constant(value: Any, data_type: str) -> Column:
     """A small list or dict, possibly nested, as a single literal of the given Spark type."""
-    return F.from_json(F.lit(json.dumps(value, default=date.isoformat)), data_type)
+    text = json.dumps(value, default=lambda moment: moment.isoformat())
+    return F.from_json(F.lit(text), data_type, {"mode": "FAILFAST"})
 
 
 def evaluated_once(value: Column | str) -> Column:

@@ -13,20 +13,21 @@ from pyspark.sql import functions as F
 # The quantifiers are possessive, which keeps matching linear and the stack flat on long lines.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^";]*+)'
 _UNBROKEN_LINE = rf"\A{_FIELD}(?:;{_FIELD})*+\z"
+# The inside of a field of an unbroken line, up to the semicolon that ends it.
+_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^";]*+)"?;'
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still quoted; null if a stray quote breaks the line."""
+    """The line's fields without their outer quotes; null if a stray quote breaks the line."""
     terminated = F.concat(line, F.lit(";"))
     return F.when(~line.contains('"'), F.split(line, ";")).when(
-        line.rlike(_UNBROKEN_LINE), F.regexp_extract_all(terminated, F.lit(f"({_FIELD});"))
+        line.rlike(_UNBROKEN_LINE), F.regexp_extract_all(terminated, F.lit(_CONTENT))
     )
 
 
-def unquote(field: Column) -> Column:
-    """The text of one field from ``split_fields``."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unescape(field: Column) -> Column:
+    """A field from ``split_fields`` with its doubled quotes made single."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def null_if_token(text: Column, null_tokens: Sequence[str]) -> Column:

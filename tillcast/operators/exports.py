@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.amounts import is_online, parse_amount
 from tillcast.functions.expressions import constant, evaluated_once
-from tillcast.functions.fields import null_if_token, split_fields, unquote
+from tillcast.functions.fields import null_if_token, split_fields, unescape
 from tillcast.functions.keys import clean_key
 from tillcast.functions.times import parse_time
 from tillcast.operators.cleaning import with_totals
@@ -121,7 +121,7 @@ class CheckedExports:
 def _layouts(headers: DataFrame, export_format: ExportFormat) -> DataFrame:
     """Add each header's ``field_count``, ``missing_columns`` and the ``places`` of its columns."""
     named = headers.withColumn(
-        "names", F.coalesce(F.transform(split_fields(F.col("header")), unquote), F.array())
+        "names", F.coalesce(F.transform(split_fields(F.col("header")), unescape), F.array())
     )
     wanted = constant(export_format.columns, "array<string>")
     absent = F.array_except(constant(REQUIRED_COLUMNS, "array<string>"), "names")
@@ -145,7 +145,7 @@ def _with_layouts(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def _text(name: str) -> Column:
-    """A field as it is written, unquoted; null if it is missing."""
+    """A field as it is written; null if it is missing."""
     return F.col(f"`text of {name}`")
 
 
@@ -180,7 +180,7 @@ def check_exports(
 
     texts = {
         f"text of {name}": null_if_token(
-            unquote(F.get("fields", F.get("places", index))), export_format.null_tokens
+            F.get("fields", F.get("places", index)), export_format.null_tokens
         )
         for index, name in enumerate(export_format.columns)
     }
@@ -188,7 +188,7 @@ def check_exports(
         {
             "has_shape": F.array_size("fields").eqNullSafe(F.col("field_count")),
             KEY: clean_key(_text(KEY)),
-            RECEIPT: _text(RECEIPT_COLUMN),
+            RECEIPT: unescape(_text(RECEIPT_COLUMN)),
             TIME: parse_time(_text(TIME), export_format.date_format),
             "is_online": is_online(_text("is_online")),
             **{name: parse_amount(_text(name)) for name in AMOUNTS},
@@ -203,6 +203,6 @@ def check_exports(
             "header_of"
         ),
         *PURCHASE_COLUMNS,
-        *(_text(name).alias(name) for name in export_format.extra_columns),
+        *(unescape(_text(name)).alias(name) for name in export_format.extra_columns),
     )
     return CheckedExports(layouts, checked)

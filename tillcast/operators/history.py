@@ -18,7 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.gaps import DAYS_KEPT, newest_days
+from tillcast.functions.expressions import constant, evaluated_once
+from tillcast.functions.gaps import DAYS_KEPT, merged_days, newest_days
 from tillcast.functions.times import at_time, following_monday, on_date
 from tillcast.schema import ARRIVAL, KEY, TIME
 
@@ -50,52 +51,77 @@ def history_at(visits: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def calendars(settled: DataFrame, open_days: DataFrame) -> DataFrame:
+    """One row per customer, from visits that count in any case and from days that may or may not.
+
+    Returns their distinct ``settled_days``, the time ``settled_until`` of the last such visit, and
+    their rows of ``open_days`` as an array. The calendar must bound a customer's open days.
+    """
+    entry = F.struct(*(name for name in open_days.columns if name != KEY)).alias("entry")
+    return (
+        settled.select(KEY, TIME)
+        .unionByName(open_days.select(KEY, entry), allowMissingColumns=True)
+        .groupBy(KEY)
+        .agg(
+            F.collect_set(F.to_date(TIME)).alias("settled_days"),
+            F.max(TIME).alias("settled_until"),
+            F.collect_list("entry").alias("open_days"),
+        )
+    )
+
+
 def histories(visits: DataFrame, views: Sequence[View]) -> DataFrame:
-    """The histories of a handful of views, still from one scan and one shuffle of the log.
+    """The histories of several recent views for about the price of one.
 
-    The column ``view`` holds each view's index in ``views``.
+    The log before the earliest cutoff looks the same in every view, and is reduced to four days
+    per customer once. The column ``view`` holds each view's index in ``views``.
     """
-    if not views:
-        return histories(visits.limit(0), [View(date.min)])
-    time, day = F.col(TIME), F.to_date(TIME)
-    deadlines = list(dict.fromkeys(view.known_until for view in views))
-    is_logged = F.isnull(ARRIVAL) if any(deadlines) else F.lit(True)
-
-    # The log's days are gathered once. Only the far smaller feed is gathered for each deadline.
-    aggregates = [F.collect_set(F.when(is_logged, day)).alias("logged")]
-    known_time, known_days = {}, {}
-    for number, deadline in enumerate(deadlines):
-        is_delivered = F.col(ARRIVAL) < at_time(deadline) if deadline else ~is_logged
-        aggregates.append(F.collect_set(F.when(is_delivered, day)).alias(f"delivered_{number}"))
-        known_time[deadline] = F.when(is_logged | is_delivered, time)
-        known_days[deadline] = F.array_union("logged", f"delivered_{number}")
-
-    rows = []
-    for index, (cutoff, deadline) in enumerate(views):
-        is_past = time < at_time(cutoff)
-        aggregates.append(F.max(F.when(is_past, known_time[deadline])).alias(f"last_{index}"))
-        aggregates.append(F.min(F.when(~is_past, known_time[deadline])).alias(f"next_{index}"))
-        rows.append(
-            F.struct(
-                F.lit(index).alias("view"),
-                on_date(cutoff).alias("cutoff"),
-                known_days[deadline].alias("days"),
-                F.col(f"last_{index}").alias("last_purchase_at"),
-                F.col(f"next_{index}").alias("next_purchase_at"),
-            )
+    deadlines = sorted({view.known_until for view in views} - {None})
+    # A view knows the deliveries that missed no more deadlines than come before its own.
+    tolerated = {deadline: number for number, deadline in enumerate([*deadlines, None])}
+    is_settled = F.col(TIME) < at_time(min((view.cutoff for view in views), default=date.max))
+    missed = F.lit(0)
+    if deadlines:
+        is_settled &= F.isnull(ARRIVAL)
+        every_deadline = constant(deadlines, "array<timestamp_ntz>")
+        missed = F.size(F.filter(every_deadline, lambda deadline: deadline <= F.col(ARRIVAL)))
+    open_days = purchase_days(visits.where(~is_settled), missed.alias("missed"))
+
+    listed = [
+        {"view": index, "cutoff": cutoff, "tolerated": tolerated[deadline]}
+        for index, (cutoff, deadline) in enumerate(views)
+    ]
+    each_view = F.inline(constant(listed, "array<struct<view int, cutoff date, tolerated int>>"))
+
+    def known_days(are_past: bool) -> Column:
+        return F.filter(
+            "open_days",
+            lambda day: (day["missed"] <= F.col("tolerated"))
+            & ((day["purchase_day"] < F.col("cutoff")) == are_past),
         )
+
     return (
-        visits.groupBy(KEY)
-        .agg(*aggregates)
-        .select(KEY, F.inline(F.array(*rows)))
+        calendars(visits.where(is_settled), open_days)
+        .withColumn("settled_days", newest_days(F.col("settled_days")))
+        .select("*", each_view)
+        .withColumns({"past": known_days(True), "future": known_days(False)})
+        .select(
+            KEY,
+            "view",
+            "cutoff",
+            merged_days(F.col("settled_days"), F.col("past.purchase_day")).alias("days"),
+            evaluated_once(F.greatest("settled_until", F.array_max("past.last_purchase_at"))).alias(
+                "last_purchase_at"
+            ),
+            F.array_min("future.first_purchase_at").alias("next_purchase_at"),
+        )
         .where(F.isnotnull("last_purchase_at"))
-        .withColumn("days", newest_days(F.filter("days", lambda day: day < F.col("cutoff"))))
     )
 
 
-def purchase_days(visits: DataFrame) -> DataFrame:
+def purchase_days(visits: DataFrame, *further_keys: Column) -> DataFrame:
     """One row per customer and ``purchase_day``, with that day's first and last purchase time."""
-    return visits.groupBy(KEY, F.to_date(TIME).alias("purchase_day")).agg(
+    return visits.groupBy(KEY, F.to_date(TIME).alias("purchase_day"), *further_keys).agg(
         F.min(TIME).alias("first_purchase_at"), F.max(TIME).alias("last_purchase_at")
     )
 
@@ -160,8 +186,7 @@ def waits(visits: DataFrame) -> DataFrame:
 
     The result is still partitioned by customer, so grouping it by key needs no second shuffle.
     """
-    calendars = visits.groupBy(KEY).agg(
-        F.sort_array(F.collect_set(F.to_date(TIME))).alias("purchase_day")
-    )
-    shifted = calendars.withColumn("next_day", F.slice("purchase_day", 2, F.size("purchase_day")))
+    in_order = F.sort_array(F.collect_set(F.to_date(TIME))).alias("purchase_day")
+    days = visits.groupBy(KEY).agg(in_order)
+    shifted = days.withColumn("next_day", F.slice("purchase_day", 2, F.size("purchase_day")))
     return shifted.select(KEY, F.inline(F.arrays_zip("purchase_day", "next_day")))

@@ -7,7 +7,7 @@ The joins keep the log on the left and a plain list of ids on the right. In that
 execution splits the partition of an id that floods the log.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.schema import ARRIVAL, KEY, RECEIPT, TIME
@@ -31,11 +31,6 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return winners.select(RECEIPT, "row.*").select(*deliveries.columns)
 
 
-def superseded(booked: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The booked rows that one of the deliveries replaces."""
-    return booked.join(deliveries.select(RECEIPT), RECEIPT, "left_semi")
-
-
 def surviving(booked: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The booked rows that none of the deliveries replaces."""
     # Rows without an id match nothing, but would all be shuffled to the same task.
@@ -45,19 +40,30 @@ def surviving(booked: DataFrame, deliveries: DataFrame) -> DataFrame:
     return kept.select(*booked.columns)
 
 
-def contested_receipts(merged: DataFrame, arriving: DataFrame) -> DataFrame:
-    """The receipts for which an arriving delivery beats those merged so far.
+def log_changes(booked: DataFrame, deliveries: DataFrame, after: int) -> DataFrame:
+    """The rows that each batch later than version ``after`` adds to the log and removes from it.
 
-    Returns ``transaction_id`` and the structs ``winner`` and ``loser``. The loser is null if the
-    receipt is delivered for the first time.
+    ``deliveries`` holds the ``latest_deliveries`` of every batch, earlier ones included, with the
+    batch's ``version``. The result has the log's columns, ``version``, and a ``sign`` of 1 or -1.
     """
-    row, is_new = _by_precedence(arriving), F.col("is_new")
-    both = arriving.withColumn("is_new", F.lit(True)).unionByName(
-        merged.select(*arriving.columns, F.lit(False).alias("is_new"))
+    values = deliveries.drop("version")
+    # A receipt has at most one row per batch here.
+    earlier = (
+        Window.partitionBy(*_receipt()).orderBy("version").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    row, rival = F.col("row"), F.col("rival")
+    delivered = (
+        deliveries.withColumn("row", _by_precedence(values))
+        .withColumn("rival", F.max(row).over(earlier))
+        .where((F.col("version") > after) & (rival.isNull() | (row > rival)))
+        .select(RECEIPT, "version", F.stack(F.lit(2), F.lit(1), row, F.lit(-1), rival).alias("sign", "change"))
+        .where(F.isnotnull("change"))
+        .select(RECEIPT, "version", "sign", "change.*")
     )
-    return (
-        both.groupBy(*_receipt())
-        .agg(F.max(F.when(is_new, row)).alias("winner"), F.max(F.when(~is_new, row)).alias("loser"))
-        .where(F.isnotnull("winner") & (F.isnull("loser") | (F.col("winner") > F.col("loser"))))
-        .select(RECEIPT, "winner", "loser")
+    first_deliveries = (
+        deliveries.groupBy(*_receipt())
+        .agg(F.min("version").alias("version"))
+        .where(F.col("version") > after)
+        .select(RECEIPT, "version", F.lit(-1).alias("sign"))
     )
+    return booked.join(first_deliveries, RECEIPT).unionByName(delivered)

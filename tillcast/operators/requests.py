@@ -4,12 +4,22 @@ A shared card is hot among both requests and purchases. Nothing here pairs a cus
 with their purchases; the work grows with the sum of the two, not their product.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.gaps import coded_features, filled, last_purchase_date, newest_days
+from tillcast.functions.gaps import (
+    coded_features,
+    filled,
+    last_purchase_date,
+    merged_days,
+    newest_days,
+)
 from tillcast.functions.keys import clean_key
+from tillcast.functions.times import at_time
 from tillcast.operators.features import feature_columns
+from tillcast.operators.history import calendars
 from tillcast.operators.skew import join_lookup
 from tillcast.schema import ARRIVAL, KEY, TIME
 from tillcast.settings import CODED, Settings
@@ -23,25 +33,38 @@ def point_in_time_features(
 ) -> DataFrame:
     """Each request's gap features from the purchases both made and delivered before it.
 
-    A customer is reduced to one calendar: their purchase days, each with the moment from which
-    it could be known. A request looks up that single row and drops the days it could not see.
+    A customer is reduced to one row. Of the days known before the first request it keeps the
+    number and the newest; the other days each carry the moment from which they could be known.
+    A request looks up that row and drops the days that it could not see.
     """
-    calendars = (
-        visits.groupBy(KEY, F.to_date(TIME).alias("day"))
-        .agg(F.min(F.greatest(TIME, ARRIVAL)).alias("known_at"))
-        .groupBy(KEY)
-        .agg(F.collect_list(F.struct("day", "known_at")).alias("calendar"))
+    first_request = requests.agg(F.min(ASKED_AT)).first()[0] or datetime.max
+    known_at = F.greatest(TIME, ARRIVAL)
+    is_settled = F.isnull(ARRIVAL) & (F.col(TIME) < at_time(first_request))
+    open_days = (
+        visits.where(~is_settled)
+        .groupBy(KEY, F.to_date(TIME).alias("day"))
+        .agg(F.min(known_at).alias("known_at"))
+    )
+    customers = calendars(visits.where(is_settled), open_days).select(
+        KEY,
+        F.size("settled_days").alias("settled_count"),
+        newest_days(F.col("settled_days")).alias("newest"),
+        F.filter("open_days", lambda entry: ~F.array_contains("settled_days", entry["day"])).alias(
+            "open_days"
+        ),
     )
+
     asked = requests.select(REQUEST, clean_key(KEY).alias(KEY), ASKED_AT).distinct()
-    visible = F.filter("calendar", lambda entry: entry["known_at"] < F.col(ASKED_AT))["day"]
+    visible = F.filter("open_days", lambda entry: entry["known_at"] < F.col(ASKED_AT))["day"]
     days = F.col("days")
     return (
-        join_lookup(asked, calendars, KEY, spread_by=F.col(REQUEST))
-        .select(REQUEST, KEY, F.sort_array(visible, asc=False).alias("days"))
+        join_lookup(asked, customers, KEY, spread_by=F.col(REQUEST))
+        .withColumn("visible", visible)
+        .withColumn("days", merged_days(F.col("newest"), F.col("visible")))
         .select(
             REQUEST,
             KEY,
-            F.coalesce(F.array_size(days), F.lit(0)).alias("purchase_days"),
+            F.coalesce(F.col("settled_count") + F.size("visible"), F.lit(0)).alias("purchase_days"),
             last_purchase_date(days),
             *filled(coded_features(days), settings.missing_gap),
         )

@@ -1,111 +1,70 @@
-"""The stored weekly sales report, kept in step with the log as the feed is merged into it."""
+"""The stored weekly sales report, which follows the log as the feed is merged into it."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.amounts import sum_or_zero, total_quantity, total_revenue
 from tillcast.operators.cleaning import dated
-from tillcast.operators.merging import DELIVERY, contested_receipts, superseded
 from tillcast.operators.sales import SERIES, sales_week, series_as_doubles
-from tillcast.schema import ARRIVAL, RECEIPT
 from tillcast.session import materialize
-from tillcast.sources.batch_table import UpsertTable
-from tillcast.sources.feed import weekly_batches
+from tillcast.sources.batch_table import SNAPSHOT, UpsertTable
 from tillcast.sources.purchase_log import PurchaseLog
 
-_TYPES = {"purchase_count": "bigint", "quantity": "decimal(32,4)", "revenue": "decimal(32,4)"}
-_FIGURES_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in _TYPES.items())
+_FIGURES = ("purchase_count", *SERIES)
+_FIGURES_SCHEMA = "purchase_count bigint, quantity decimal(32,4), revenue decimal(32,4)"
 _SCHEMA = f"week_start date, {_FIGURES_SCHEMA}, first_reported struct<{_FIGURES_SCHEMA}>"
 
 
-def _contributions(rows: DataFrame, *identity: str) -> DataFrame:
-    """What each row adds to its week."""
-    return rows.select(
-        *identity,
-        sales_week(),
-        F.lit(1).cast("bigint").alias("purchase_count"),
-        total_quantity().alias("quantity"),
-        total_revenue().alias("revenue"),
-    )
-
-
-def _sums() -> list[Column]:
-    return [sum_or_zero(name).cast(data_type).alias(name) for name, data_type in _TYPES.items()]
-
-
-def _changes(arriving: DataFrame, merged: DataFrame, booked: DataFrame) -> DataFrame:
-    """The signed contributions of the rows that a batch adds to the log and removes from it."""
-    identity = (RECEIPT, ARRIVAL, DELIVERY)
-    contested = contested_receipts(
-        _contributions(merged, *identity), _contributions(arriving, *identity)
-    )
-    deliveries = contested.select(
-        F.stack(F.lit(2), F.lit(1), "winner", F.lit(-1), "loser").alias("sign", "row")
-    ).select("sign", "row.*")
-    replaced = superseded(booked, contested.where(F.isnull("loser"))).withColumn("sign", F.lit(-1))
-    return (
-        deliveries.unionByName(replaced, allowMissingColumns=True)
-        .where(F.isnotnull("week_start"))
-        .select("week_start", *((F.col("sign") * F.col(name)).alias(name) for name in _TYPES))
-    )
+def _signed_totals(sign: Column) -> list[Column]:
+    values = zip(_FIGURES, (F.lit(1), total_quantity(), total_revenue()), strict=True)
+    return [sum_or_zero(F.when(sign > 0, value).otherwise(-value)).alias(name) for name, value in values]
 
 
 class WeeklySalesReport:
     """Weekly sales that new, late and corrected purchases revise.
 
-    A batch is turned into what it adds to and takes from each week, and only those weeks are
-    written. The report takes a batch before the log does: after a stop between the two, the
-    report skips the batch and the log catches up, so nothing is counted twice.
+    Each batch merged into the log becomes one batch of the report, named by the log's version and
+    holding only the weeks that it affects. A batch of the log never changes, so whenever the
+    report stops or is run again, it continues after the last version that it has.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.log = PurchaseLog(spark, f"{folder}/log")
-        self.weeks = UpsertTable(spark, f"{folder}/weeks", _SCHEMA, key=["week_start"])
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.weeks = UpsertTable(spark, path, _SCHEMA, key=["week_start"])
 
-    def start(self, purchases: DataFrame) -> None:
-        """Store the log and its report, unless that has been done."""
+    def refresh(self, log: PurchaseLog) -> None:
+        """Start from the log's oldest snapshot if need be, then apply its newer batches."""
         if not self.weeks.finished():
-            weeks = _contributions(dated(purchases)).groupBy("week_start").agg(*_sums())
-            self.weeks.replace(weeks.withColumn("first_reported", F.struct(*_TYPES)))
-        self.log.start(purchases)
-
-    def apply(self, feed: DataFrame) -> None:
-        """Apply the weeks of the feed that are not in the log yet."""
-        pending = [batch for batch in weekly_batches(feed) if not self.log.table.has(batch.name)]
-        if not pending:
-            return
-        # One search of the log finds the rows that any of the pending batches may replace.
-        arriving = reduce(DataFrame.unionByName, (batch.rows for batch in pending))
-        at_stake = _contributions(superseded(self.log.booked(), arriving), RECEIPT)
-        booked = materialize(at_stake.groupBy(RECEIPT, "week_start").agg(*_sums()))
-        for name, deliveries in pending:
-            changes = _changes(deliveries, self.log.deliveries(), booked)
-            self.weeks.upsert(self._revised_weeks(changes), name)
-            self.log.merge(deliveries, name)
+            self._start(log)
+        applied = max(int(batch.name) for batch in self.weeks.finished() if batch.name != SNAPSHOT)
+        if pending := log.merges(after=applied):
+            # One search of the log serves all pending batches.
+            revisions = materialize(self._revisions(log.changes(after=applied)))
+            for batch in pending:
+                affected = revisions.where(F.col("version") == batch.version)
+                self.weeks.upsert(affected, str(batch.version))
 
     def read(self) -> DataFrame:
-        """The report, with ``week_state`` telling how each week compares with the first one."""
+        """The report, with ``week_state`` telling how each week compares with the first report."""
         week_state = (
             F.when(F.isnull("first_reported"), "new")
-            .when(F.struct(*_TYPES) != F.col("first_reported"), "restated")
+            .when(F.struct(*_FIGURES) != F.col("first_reported"), "restated")
             .otherwise("unchanged")
         )
         weeks = self.weeks.read().where(F.col("purchase_count") > 0)
-        return series_as_doubles(
-            weeks.select("week_start", "purchase_count", *SERIES, week_state.alias("week_state"))
-        )
-
-    def _revised_weeks(self, changes: DataFrame) -> DataFrame:
-        return (
-            changes.withColumn("is_change", F.lit(True))
-            .unionByName(self.weeks.read(), allowMissingColumns=True)
-            .groupBy("week_start")
-            .agg(
-                *_sums(),
-                F.first("first_reported", ignorenulls=True).alias("first_reported"),
-                F.bool_or("is_change").alias("is_affected"),
-            )
-            .where("is_affected")
+        return series_as_doubles(weeks.select("week_start", *_FIGURES, week_state.alias("week_state")))
+
+    def _start(self, log: PurchaseLog) -> None:
+        version = log.oldest_version()
+        weeks = dated(log.read(version)).groupBy(sales_week()).agg(*_signed_totals(F.lit(1)))
+        self.weeks.upsert(weeks.withColumn("first_reported", F.struct(*_FIGURES)), str(version))
+
+    def _revisions(self, changes: DataFrame) -> DataFrame:
+        """Per version of the log, the new totals of the weeks that it changes."""
+        differences = dated(changes).groupBy("version", sales_week()).agg(*_signed_totals(F.col("sign")))
+        so_far = Window.partitionBy("week_start").orderBy(F.asc_nulls_first("version"))
+        return differences.unionByName(self.weeks.read(), allowMissingColumns=True).select(
+            "version",
+            "week_start",
+            *(F.sum(name).over(so_far).alias(name) for name in _FIGURES),
+            F.first("first_reported").over(so_far).alias("first_reported"),
         )

@@ -13,17 +13,22 @@ from tillcast.plans.sales_refresh import WeeklySalesReport
 from tillcast.schema import KEY, PURCHASE_COLUMNS
 from tillcast.session import scratch_folder
 from tillcast.settings import AS_CODED
+from tillcast.sources.purchase_log import PurchaseLog
 from tillcast.sources.tables import read_feed, read_purchases
 
 # The Wednesday night after the second label week, when the training table is first moved on.
 FIRST_MOVE_AT = datetime(2022, 1, 12, 2)
 
 
+def _merged_log(spark: SparkSession, data_dir: str) -> PurchaseLog:
+    purchases, feed = read_purchases(spark, data_dir), read_feed(spark, data_dir)
+    return upkeep.merge_feed(purchases, feed, scratch_folder(spark, "log"))
+
+
 def merge_feed_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log with the feed merged in: re-sends count once, and corrections replace."""
-    purchases, feed = read_purchases(spark, data_dir), read_feed(spark, data_dir)
-    log = upkeep.merge_feed(purchases, feed, scratch_folder(spark, "log"))
-    return with_double_amounts(log.read().select(*PURCHASE_COLUMNS, DELIVERY))
+    merged = _merged_log(spark, data_dir).read()
+    return with_double_amounts(merged.select(*PURCHASE_COLUMNS, DELIVERY))
 
 
 def incremental_feature_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +49,5 @@ def roll_training_table_forward(spark: SparkSession, data_dir: str) -> DataFrame
 def refresh_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weekly sales after the feed, showing which weeks are new or restated."""
     report = WeeklySalesReport(spark, scratch_folder(spark, "sales"))
-    report.start(read_purchases(spark, data_dir))
-    report.apply(read_feed(spark, data_dir))
+    report.refresh(_merged_log(spark, data_dir))
     return report.read()

@@ -41,6 +41,25 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     return spark
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in, for the length of a block, those of the settings that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List many files with a few tasks per core, where Spark would start one for each file."""
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -18,7 +18,7 @@ from tillcast.sources import files
 from tillcast.sources.tables import summary_table
 
 SNAPSHOT = "snapshot"
-# A table that resolves changes on reading folds them into a snapshot when it has more than this.
+# A table that resolves changes on reading is compacted so that it never has more than this.
 MAX_LIVE_BATCHES = 16
 
 _BATCH_NAME = r"[\w.-]+"
@@ -49,9 +49,9 @@ class BatchTable:
         found = (_MARKER.fullmatch(marker).groups() for marker in markers)
         return sorted(StoredBatch(int(version), name, folder) for folder, version, name in found)
 
-    def live(self) -> list[StoredBatch]:
-        """The batches that make up the table now."""
-        batches = self.finished()
+    def live(self, version: int | None = None) -> list[StoredBatch]:
+        """The batches that make up the table now, or did at an earlier version."""
+        batches = [batch for batch in self.finished() if version is None or batch.version <= version]
         snapshots = [index for index, batch in enumerate(batches) if batch.name == SNAPSHOT]
         return batches[max(snapshots, default=0) :]
 
@@ -60,7 +60,7 @@ class BatchTable:
         live = self.live()
         return [batch.folder for batch in self.finished() if batch.version < live[0].version]
 
-    def has(self, name: str) -> bool:
+    def has(self, name: str | None) -> bool:
         """Whether a batch of that name is finished."""
         return any(batch.name == name for batch in self.finished())
 
@@ -118,9 +118,10 @@ class UpsertTable(BatchTable):
 
     def upsert(self, rows: DataFrame, name: str | None = None) -> None:
         """Insert or update ``rows``, which hold each key once; a named batch only once."""
-        self.append(rows, name)
-        if len(self.live()) > MAX_LIVE_BATCHES:
+        # Compacting first leaves the newest batch, and so its name, among the live folders.
+        if len(self.live()) >= MAX_LIVE_BATCHES and not self.has(name):
             self.compact()
+        self.append(rows, name)
 
     def compact(self) -> None:
         """Fold all batches into one snapshot, which reads without a shuffle."""

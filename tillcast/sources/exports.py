@@ -1,7 +1,7 @@
 """The shops' exports: as semicolon files in a folder, or archived as a table of lines.
 
-An export is one file, named by its file name. It may also be a folder ``file_name=<name>`` of
-parts that each begin with the header, which is how ``restore_exports`` writes it.
+An export is one file, named by its file name. It may also come in parts that each begin with the
+header and lie in a folder ``export_part=<n>-<name>``, which is how ``restore_exports`` writes it.
 """
 
 import math
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.exports import STANDARD_FORMAT, CheckedExports, ExportFormat, check_exports
+from tillcast.session import defaults, listing_settings
 from tillcast.sources import files
 from tillcast.sources.feed import REPLAY_BATCHES, file_stream
 
@@ -31,23 +32,25 @@ def _lines(text: DataFrame) -> DataFrame:
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of one export file, or of all files below a folder."""
-    return _lines(spark.read.options(**_TEXT_OPTIONS).text(path))
+    with defaults(spark, listing_settings(spark)):
+        return _lines(spark.read.options(**_TEXT_OPTIONS).text(path))
 
 
 def stream_export_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The lines of the export files that arrive below a folder. A batch holds whole files."""
-    return _lines(file_stream(spark, files_per_batch).options(**_TEXT_OPTIONS).text(folder))
+    with defaults(spark, listing_settings(spark)):
+        return _lines(file_stream(spark, files_per_batch).options(**_TEXT_OPTIONS).text(folder))
 
 
 def _export_name(source: str) -> Column:
     """The name of the export to which the file with the URI ``source`` belongs."""
-    folder = F.regexp_extract(source, "/file_name=(?!__HIVE_DEFAULT_PARTITION__/)([^/]*)/", 1)
+    folder = F.regexp_extract(source, r"/export_part=\d+-([^/]*)/", 1)
     own_name = F.replace(F.substring_index(source, "/", -1), F.lit("+"), F.lit("%2B"))
     # A folder's name is escaped three times: by restore_exports, as a partition, and in the URI.
     return F.when(
-        F.col(source).contains("/file_name="), F.url_decode(F.url_decode(F.url_decode(folder)))
+        F.col(source).contains("/export_part="), F.url_decode(F.url_decode(F.url_decode(folder)))
     ).otherwise(F.url_decode(own_name))
 
 
@@ -112,11 +115,11 @@ def restore_exports(archive: DataFrame, folder: str, lines_per_part: int = LINES
     (
         lines.where(~is_header)
         .unionByName(headers)
-        .withColumn("file_name", F.url_encode("file_name"))
         .repartition("file_name", "part")
-        .sortWithinPartitions("file_name", "part", F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.partitionBy("file_name", "part")
+        .withColumn("export_part", F.concat_ws("-", "part", F.url_encode("file_name")))
+        .sortWithinPartitions("export_part", F.asc_nulls_first("line_no"))
+        .select("export_part", "line_text")
+        .write.partitionBy("export_part")
         .text(folder, lineSep="\r\n")
     )
     return folder
@@ -126,5 +129,5 @@ def replay_exports(archive: DataFrame, folder: str, batches: int = REPLAY_BATCHE
     """Restore archived exports to a new folder and stream their lines in several batches."""
     spark = archive.sparkSession
     restore_exports(archive, folder)
-    files_per_batch = math.ceil(files.count(spark, folder, "*/*/*.txt") / batches)
+    files_per_batch = math.ceil(files.count(spark, folder, "*/*.txt") / batches)
     return stream_export_lines(spark, folder, files_per_batch)

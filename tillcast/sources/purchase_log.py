@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.cleaning import with_online_text
-from tillcast.operators.merging import DELIVERY, latest_deliveries, surviving
+from tillcast.operators.merging import DELIVERY, latest_deliveries, log_changes, surviving
 from tillcast.schema import ARRIVAL, FEED_SCHEMA, PURCHASE_COLUMNS, require_columns
 from tillcast.sources.batch_table import MAX_LIVE_BATCHES, SNAPSHOT, BatchTable, StoredBatch
 
@@ -36,26 +36,40 @@ class PurchaseLog:
         """Write the log as one snapshot, which reads as a plain scan."""
         self.table.replace(self.read())
 
-    def booked(self) -> DataFrame:
-        """The snapshot's rows that never came by the feed, including those replaced since."""
-        return self.table.scan(self._live_batches()[:1]).drop("version").where(F.isnull(DELIVERY))
-
-    def deliveries(self) -> DataFrame:
-        """The stored deliveries; a receipt may have one from each batch."""
-        return self.table.read().where(F.isnotnull(DELIVERY))
-
-    def read(self) -> DataFrame:
-        """The log with all finished batches applied."""
-        snapshot, *merged = self._live_batches()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The log with all finished batches applied, or as it was at an earlier version."""
+        snapshot, *merged = self._live_batches(version)
         if not merged:
             return self.table.scan([snapshot]).drop("version")
-        booked = self.table.scan([snapshot]).where(F.isnull(DELIVERY))
-        deliveries = self.table.scan([snapshot, *merged]).where(F.isnotnull(DELIVERY))
-        kept = surviving(booked, self.table.scan(merged))
-        return kept.drop("version").unionByName(latest_deliveries(deliveries.drop("version")))
-
-    def _live_batches(self) -> list[StoredBatch]:
-        batches = self.table.live()
-        if not batches:
-            raise FileNotFoundError(f"No purchase log has been started at {self.table.path}")
+        kept = surviving(self._booked(snapshot), self.table.scan(merged))
+        deliveries = self._deliveries([snapshot, *merged]).drop("version")
+        return kept.unionByName(latest_deliveries(deliveries))
+
+    def oldest_version(self) -> int:
+        """The earliest version that can still be read."""
+        snapshots = (batch.version for batch in self.table.finished() if batch.name == SNAPSHOT)
+        return min(snapshots, default=1)
+
+    def merges(self, after: int) -> list[StoredBatch]:
+        """The batches of deliveries that were merged after a version."""
+        later = (batch for batch in self.table.finished() if batch.version > after)
+        return [batch for batch in later if batch.name != SNAPSHOT]
+
+    def changes(self, after: int) -> DataFrame:
+        """The rows that those batches added and removed, by ``version`` and ``sign``."""
+        snapshot, *merged = self._live_batches(after)
+        deliveries = self._deliveries([snapshot, *merged, *self.merges(after)])
+        return log_changes(self._booked(snapshot), deliveries, after)
+
+    def _booked(self, snapshot: StoredBatch) -> DataFrame:
+        return self.table.scan([snapshot]).where(F.isnull(DELIVERY)).drop("version")
+
+    def _deliveries(self, batches: list[StoredBatch]) -> DataFrame:
+        return self.table.scan(batches).where(F.isnotnull(DELIVERY))
+
+    def _live_batches(self, version: int | None = None) -> list[StoredBatch]:
+        batches = self.table.live(version)
+        if not batches or batches[0].name != SNAPSHOT:
+            when = "" if version is None else f" as of version {version}"
+            raise FileNotFoundError(f"There is no purchase log at {self.table.path}{when}")
         return batches

@@ -1,12 +1,11 @@
 """What all streaming jobs share: saved progress and exactly-once output."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillcast.session import defaults, listing_settings
 from tillcast.sources.batch_table import BatchTable
 
 # State without a watermark grows with the data, so it belongs on disk and not on the heap.
@@ -18,19 +17,6 @@ STATE_STORE_DEFAULTS = {
 }
 
 
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open while a query starts and copies them."""
-    unset = [name for name in STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_STORE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 class StreamJob(ABC):
     """A stream whose progress and tables live together in one folder on shared storage.
 
@@ -61,7 +47,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        with _state_store_defaults(self.spark):
+        # A query copies the settings as it starts.
+        with defaults(self.spark, STATE_STORE_DEFAULTS | listing_settings(self.spark)):
             return writer.foreachBatch(self._store_once).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
