@@ -21,7 +21,7 @@ RUNS = [
     (date(1960, 1, 4), at("1960-01-13 02:00")),
     (date(2022, 1, 3), at("2022-01-12 02:00")),
 ]
-BORDERS = [at(day) for day in ("2021-01-11", "2021-12-20", "2021-12-27", "2022-01-03", "2022-01-10")]
+BORDERS = list(map(at, ("2021-01-11", "2021-12-20", "2021-12-27", "2022-01-03", "2022-01-10")))
 RARE_TIMES = [
     None,
     at("1969-12-31 23:59:59.5"),
@@ -31,12 +31,14 @@ RARE_TIMES = [
     at("2030-06-01"),
     *(border + shift for border in BORDERS for shift in (-TICK, timedelta(0), TICK)),
 ]
+ODD_AMOUNTS = [None, 0, -2, "0.1", "0.3", "0.0001", 1, 2, 3, "19.99"]
 ODD_RECEIPTS = [None, None, None, "", "a", "A", "a ", "é", "～", "\U0001f381", "x" * 2000]
 
 
 def _spelling(rng: random.Random, card: uuid.UUID) -> str | None:
     text = str(card)
-    valid = [text.upper(), card.hex, f"{{{text}}}", card.urn, f"}}{{{text}", f"uuid:{{urn:{text}-}}"]
+    valid = [text.upper(), card.hex, f"{{{text}}}", card.urn]
+    valid += [f"}}{{{text}", f"uuid:{{urn:{text}-}}"]
     invalid = [None, "", "guest", f" {text}", f"{text}\n", text[:-1], f"URN:UUID:{text}"]
     invalid += [text[:-3] + "７", "x" + text[1:], f"-{{{text}}}"]
     return rng.choice(rng.choices([[text], valid, invalid], [75, 18, 7])[0])
@@ -45,7 +47,7 @@ def _spelling(rng: random.Random, card: uuid.UUID) -> str | None:
 def _purchase(rng: random.Random, start: str, days: int) -> tuple:
     card = SHARED_CARD if rng.random() < 1 / 3 else CARDS[int(len(CARDS) * rng.random() ** 2)]
     time = at(start) + timedelta(hours=rng.randrange(24 * days))
-    amounts = [rng.choice([None, 0, -2, "0.1", "0.3", "0.0001", 1, 2, 3, "19.99"]) for _ in range(4)]
+    amounts = [rng.choice(ODD_AMOUNTS) for _ in range(4)]
     return purchase(
         _spelling(rng, card),
         rng.choice(RARE_TIMES) if rng.random() < 0.15 else time,
@@ -98,7 +100,8 @@ def requests() -> list[tuple]:
         week = timedelta(hours=168)
         asked_at = rng.choice([bought_at, bought_at - week, received_at, bought_at - week / 5])
         asked_at += rng.choice([-TICK, TICK * 0, TICK])
-        times = [asked_at + timedelta(hours=rng.randrange(-900, 50)) for _ in range(rng.randrange(7))]
+        hours = [rng.randrange(-900, 50) for _ in range(rng.randrange(7))]
+        times = [asked_at + timedelta(hours=offset) for offset in hours]
         carried = rng.choice([None, [], [None], [asked_at], times, times * 2 + [None], times])
         rows.append((number, rng.choice([key] * 9 + [str(uuid.UUID(int=99))]), asked_at, carried))
     return rows + rng.sample(rows, 15)
@@ -117,12 +120,14 @@ def record(key=SHARED_CARD, receipt="t1", time="2021-12-01", flag="Y", amount="1
 
 def export_files() -> dict[str, list[str | None]]:
     """Lines by file name; None stands for a line number that is skipped."""
-    times = ["2021-12-01 10:00:00", "2021-12-01T10:00:00", "2021-03-28 02:30:00", "2020-02-29", "NA"]
+    times = ["2021-12-01 10:00:00", "2021-12-01T10:00:00", "2021-03-28 02:30:00"]
+    times += ["2020-02-29", "NA"]
     times += ["2021-02-29", "2021-13-45", "2021-12-01 24:00:00", "2021-12-01 10:00:60", "2021-1-1"]
     times += ["2021-12-01 10:00", " 2021-12-01", "2021-12-01 10:00:00Z", "0001-01-01", "0000-01-01"]
     amounts = ["-0", "007", "99999999999999.9999", '"1.5"', "NULL", '"NaN"', "", "1.23456", "1,5"]
     amounts += ["100000000000000", "+1", ".5", "5.", "1e3", " 1", "nan", "１", "1\r"]
-    receipts = ['"a;b"', '"say ""hi"""', '""', '""""', 'a"b', '"a"b', '"open', ' "a"', "N/A", "a\rb"]
+    receipts = ['"a;b"', '"say ""hi"""', '""', '""""', "N/A", "a\rb"]
+    receipts += ['a"b', '"a"b', '"open', ' "a"']
     keys = [SHARED_CARD.urn, f'"{SHARED_CARD}"', "", "NA", "guest", f"{SHARED_CARD} "]
     quoted_header = ";".join(f'"{name}"' for name in HEADER.split(";"))
     return {

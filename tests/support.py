@@ -65,8 +65,8 @@ def regulars_and_lapsed(customers: int) -> list[tuple]:
     """
     rng, rows = random.Random(0), []
     for number in range(customers):
-        pauses, idle = ((30, 60), rng.randint(20, 40)) if number % 2 else ((2, 5), rng.randint(0, 1))
-        time = at("2022-01-02 12:00") - timedelta(days=idle)
+        pauses, idle = ((30, 60), (20, 40)) if number % 2 else ((2, 5), (0, 1))
+        time = at("2022-01-02 12:00") - timedelta(days=rng.randint(*idle))
         for _ in range(5 if number % 2 else 12):
             rows.append(purchase(number, time))
             time -= timedelta(days=rng.randint(*pauses))

@@ -25,7 +25,8 @@ SESSIONS = [
         [
             "load --input {exports} --output {out}-log",
             "stream-exports --input {exports} --output {out}-log",
-            "report --name purchase_log_quality --input {out}-log --input-format loaded --output {out}",
+            "report --name purchase_log_quality --input {out}-log --input-format loaded "
+            "--output {out}",
         ],
         "*.parquet",
     ),
@@ -44,7 +45,8 @@ SESSIONS = [
     (
         [
             f"train {AT_CUTOFF} --model naive_bayes --feature-set as_documented --models {{out}}-m",
-            "stream-answers --requests {requests} --models {out}-m --model naive_bayes --output {out}-a",
+            "stream-answers --requests {requests} --models {out}-m --model naive_bayes "
+            "--output {out}-a",
             "score --input {log} --with-feed {feed} --models {out}-m --model naive_bayes "
             "--as-of 2022-01-10 --output {out}",
         ],
@@ -57,7 +59,8 @@ SESSIONS = [
         [
             "merge-feed --input {exports} --input-format exports --feed {feed} --output {out}-log",
             "compact-log --output {out}-log",
-            "report --name weekly_channel_mix --input {out}-log --input-format merged --output {out}",
+            "report --name weekly_channel_mix --input {out}-log --input-format merged "
+            "--output {out}",
         ],
         "*.parquet",
     ),
@@ -70,15 +73,18 @@ SESSIONS = [
         "version=2/*/_SUCCESS",
     ),
     (
-        [f"roll-forward {AT_CUTOFF} --feed {{feed}} --known-until 2022-01-12T02:00 --output {{out}}"],
+        [f"roll-forward {AT_CUTOFF} --feed {{feed}} --known-until 2022-01-12 --output {{out}}"],
         "cutoff=2022-01-03/*.parquet",
     ),
     (["stream-sales --feed {feed} --output {out}"], "weeks/*/*/*.parquet"),
     (["stream-activity --feed {feed} --output {out}"], "customers/*/*/*.parquet"),
     (["stream-purchases --feed {feed} --output {out}"], "purchases/*/*/*.parquet"),
     (["stream-labels --feed {feed} --output {out}"], "labels/*/*/*.parquet"),
-    (["stream-features --input {log} --feed {feed} --output {out}"], "features/version=2/*/_SUCCESS"),
-    (["stream-outcomes --requests {requests} --feed {feed} --output {out}"], "outcomes/*/*/*.parquet"),
+    (["stream-features --input {log} --feed {feed} --output {out}"], "*/version=2/*/_SUCCESS"),
+    (
+        ["stream-outcomes --requests {requests} --feed {feed} --output {out}"],
+        "outcomes/*/*/*.parquet",
+    ),
 ]
 
 

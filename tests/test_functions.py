@@ -91,7 +91,7 @@ def test_every_short_line_splits_as_a_character_by_character_reading_does():
 
 
 def test_times_parse_by_pattern_without_a_zone():
-    texts = ["28/03/2021 02:30", "31/02/2021 02:30", "2021-03-28 02:30:00", "28/03/2021 02:30 x", None]
+    texts = ["28/03/2021 02:30", "31/02/2021 02:30", "2021-03-28", "28/03/2021 02:30 x", None]
     parsed = evaluate(lambda text: parse_time(text, "dd/MM/yyyy HH:mm"), texts)
     assert parsed == [at("2021-03-28 02:30"), None, None, None, None]
 

@@ -38,15 +38,19 @@ def test_all_three_ways_to_build_histories_agree_with_brute_force(rows):
     visits = frame(rows, VISITS_SCHEMA)
     expected = [row for monday in MONDAYS for row in history_in_python(rows, monday)]
     assert_rows(weekly_histories(visits, MONDAYS[0], MONDAYS[-1]).select(*COLUMNS), expected)
-    assert_rows(history_at(visits, MONDAYS[2]).select(*COLUMNS), history_in_python(rows, MONDAYS[2]))
+    at_one_cutoff = history_at(visits, MONDAYS[2]).select(*COLUMNS)
+    assert_rows(at_one_cutoff, history_in_python(rows, MONDAYS[2]))
 
-    views = [View(MONDAYS[1]), View(MONDAYS[1], at("2021-12-15")), View(MONDAYS[3], at("2021-12-01"))]
+    early, late = at("2021-12-01"), at("2021-12-15")
+    views = [View(MONDAYS[1]), View(MONDAYS[1], late), View(MONDAYS[3], early)]
     expected = [row for view in views for row in history_in_python(rows, *view)]
     assert_rows(histories(visits, views).select(*COLUMNS), expected)
 
 
-close_moments = st.integers(0, 30).map(lambda step: at("2021-12-31 21:00") + timedelta(minutes=20 * step))
-events = st.lists(st.tuples(st.integers(1, 3).map(customer), close_moments), min_size=20, max_size=30)
+evening = at("2021-12-31 21:00")
+close_moments = st.integers(0, 30).map(lambda step: evening + timedelta(minutes=20 * step))
+event = st.tuples(st.integers(1, 3).map(customer), close_moments)
+events = st.lists(event, min_size=20, max_size=30)
 
 
 @few_examples
@@ -54,18 +58,19 @@ events = st.lists(st.tuples(st.integers(1, 3).map(customer), close_moments), min
 def test_next_purchase_agrees_with_comparing_all_pairs(asked, bought):
     requests = frame(asked, "contact_key string, requested_at timestamp_ntz")
     visits = frame(bought, "contact_key string, date_key timestamp_ntz")
-    expected = [
-        (key, moment, min((later for who, later in bought if who == key and later > moment), default=None))
-        for key, moment in asked
-    ]
+    expected = []
+    for key, moment in asked:
+        later = (bought_at for buyer, bought_at in bought if buyer == key and bought_at > moment)
+        expected.append((key, moment, min(later, default=None)))
     assert_rows(with_next_purchase(requests, visits), expected)
 
 
 def test_a_request_uses_only_the_earlier_times_that_it_carries():
     now = at("2022-01-10 12:00")
-    times = [at(text) for text in ("2022-01-03", "2022-01-10 11:00", "2021-12-01", "2022-01-03 09:00")]
+    times = list(map(at, ("2022-01-03", "2022-01-10 11:00", "2021-12-01", "2022-01-03 09:00")))
     carried = [None, [], [None, now, at("2022-02-01")], times[:1], [*times, now, None, *times]]
-    requests = frame([(number, None, now, list_) for number, list_ in enumerate(carried)], REQUESTS_SCHEMA)
+    rows = [(number, None, now, listed) for number, listed in enumerate(carried)]
+    requests = frame(rows, REQUESTS_SCHEMA)
     features = carried_features(requests)
     assert_rows(
         features.select("request_id", "purchase_days", "day_difference", "day_difference_2"),

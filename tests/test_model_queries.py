@@ -43,11 +43,15 @@ QUERIES = [
 EXPORT_VISITS = f"(FROM {RECORDS} WHERE reason IS NULL AND date_key IS NOT NULL)"
 
 
+def rows_of(query, spark, data_dir):
+    return query(spark, data_dir).collect()
+
+
 @pytest.fixture(scope="module")
 def result(spark, sample_dir):
     """Looks up a query's rows. All are started together, since one fit keeps few cores busy."""
     pool = ThreadPoolExecutor(3)
-    rows = {query: pool.submit(lambda q: q(spark, sample_dir).collect(), query) for query in QUERIES}
+    rows = {query: pool.submit(rows_of, query, spark, sample_dir) for query in QUERIES}
     yield lambda query: rows[query].result()
     pool.shutdown(cancel_futures=True)
 
@@ -72,7 +76,8 @@ def table(sql):
 @pytest.fixture(scope="module")
 def training_side(result, table):
     examples = table()
-    return arrays(examples[row[0]] for row in result(models.fit_random_forest) if row.split == "train")
+    split = result(models.fit_random_forest)
+    return arrays(examples[row.contact_key] for row in split if row.split == "train")
 
 
 def arrays(examples):
@@ -99,7 +104,8 @@ def assert_follows_clear_cases(examples, answers):
     labels, predictions = grouped(examples), grouped(answers)
     assert all(len(set(group)) == 1 for group in predictions.values())
     for label in (0, 1):
-        clear = [key for key, seen in labels.items() if len(seen) >= 5 and seen.count(label) >= 0.8 * len(seen)]
+        common = (key for key, seen in labels.items() if len(seen) >= 5)
+        clear = [key for key in common if labels[key].count(label) >= 0.8 * len(labels[key])]
         met = [answer == label for key in clear for answer in predictions[key]]
         assert met and np.mean(met) >= 0.9
 
@@ -125,14 +131,17 @@ def test_the_documented_job_predicts_what_customers_really_did(result, table, sq
 
 def test_the_selecting_job_predicts_with_the_winner(result, table):
     rows, scored = result(models.select_train_and_score_job), table(history(SCORING_DATE))
-    assert {row.model for row in rows} == {r.model for r in result(models.select_best_model) if r.is_best}
+    winners = {row.model for row in result(models.select_best_model) if row.is_best}
+    assert {row.model for row in rows} == winners
     predictions = by_clean_key(rows)
     assert predictions.keys() == scored.keys()
-    assert np.mean([answer == (scored[key][0][1] <= 14) for key, answer in predictions.items()]) >= 0.8
+    buys_often = {key: features[1] <= 14 for key, (features, _) in scored.items()}
+    assert np.mean([answer == buys_often[key] for key, answer in predictions.items()]) >= 0.8
 
 
 def test_saved_naive_bayes_predictions_equal_the_closed_form(result, table, training_side):
-    predictions, scored = by_clean_key(result(models.write_predictions_csv)), table(history(SCORING_DATE))
+    predictions = by_clean_key(result(models.write_predictions_csv))
+    scored = table(history(SCORING_DATE))
     expected = plain_models.naive_bayes(*training_side, arrays(scored.values())[0])
     assert predictions == dict(zip(scored, expected))
 
@@ -192,7 +201,7 @@ def test_selection_scores_are_those_of_the_out_of_fold_predictions(result):
     predictions, scores = result(models.cross_validate), result(models.select_best_model)
     assert sorted((row.model_order, row.model) for row in scores) == list(enumerate(MODEL_NAMES, 1))
     for row in scores:
-        by_fold = grouped((example.fold, example[row.model] == example.label) for example in predictions)
+        by_fold = grouped((one.fold, one[row.model] == one.label) for one in predictions)
         accuracies = [np.mean(by_fold[fold]) for fold in range(3)]
         assert row[3:7] == pytest.approx([*accuracies, np.mean(accuracies)])
         assert row.train_customers == len(predictions) - len(by_fold[None])
@@ -203,8 +212,10 @@ def test_selection_scores_are_those_of_the_out_of_fold_predictions(result):
 
 def test_holdout_counts_are_those_of_the_held_out_customers(result):
     scores = {row.model: row for row in result(models.holdout_accuracy)}
-    held_out = [(r.prediction, r.label) for r in result(models.fit_random_forest) if r.split != "train"]
-    assert scores["random_forest"][3:7] == tuple(map(held_out.count, [(1, 1), (1, 0), (0, 0), (0, 1)]))
+    split = result(models.fit_random_forest)
+    held_out = [(row.prediction, row.label) for row in split if row.split == "validation"]
+    cells = [(1, 1), (1, 0), (0, 0), (0, 1)]
+    assert scores["random_forest"][3:7] == tuple(map(held_out.count, cells))
     assert result(models.train_model_by_name) == [scores["random_forest"]]
     for name, least in zip(MODEL_NAMES, (0.78, 0.65, 0.78)):
         row = scores[name]
@@ -234,7 +245,8 @@ def test_the_key_as_an_input_reduces_naive_bayes_to_guessing(result):
     rows = result(models.key_as_input_comparison)
     assert_rows([row[1:] for row in rows if not row.key_as_input], result(models.select_best_model))
     with_key = {row.model: row.mean_accuracy for row in rows if row.key_as_input}
-    guessing = np.mean([row.label == 0 for row in result(models.cross_validate) if row.fold is not None])
+    learned = [row for row in result(models.cross_validate) if row.fold is not None]
+    guessing = np.mean([row.label == 0 for row in learned])
     assert with_key["naive_bayes"] == pytest.approx(guessing, abs=0.02)
     assert with_key["random_forest"] > guessing + 0.1
 
@@ -267,7 +279,8 @@ def test_fine_tuning_starts_warm_and_never_raises_the_loss(result, sql):
     assert_rows([row[:3] for row in rows], sql(KNOWN_COUNTS))
     assert not first.warm_start and first.start_loss > 0.5
     assert all(row.warm_start and row.start_loss < 0.5 for row in later)
-    assert all(row.end_loss <= row.start_loss and row.accuracy > commoner_share(row) for row in rows)
+    assert all(row.end_loss <= row.start_loss for row in rows)
+    assert all(row.accuracy > commoner_share(row) for row in rows)
 
 
 def test_each_week_publishes_for_the_customers_it_knows(result, table, sql):
@@ -298,7 +311,7 @@ def test_each_request_is_answered_once_from_its_own_times(result, table, sql):
 
 def test_without_purchases_no_query_fails_or_invents_a_score(spark, empty_dir):
     with ThreadPoolExecutor(6) as pool:
-        results = dict(zip(QUERIES, pool.map(lambda q: q(spark, empty_dir).collect(), QUERIES)))
+        results = dict(zip(QUERIES, pool.map(lambda q: rows_of(q, spark, empty_dir), QUERIES)))
     assert {query.__name__: len(rows) for query, rows in results.items() if rows} == {
         "key_as_input_comparison": 6,
         "weekly_retrain": 4,

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, customer, physical_plan, settings_of
+from tillcast.functions.times import at_time
 from tillcast.operators import customers
 from tillcast.operators.cleaning import visits
 from tillcast.operators.diagnostics import late_row_restatement
@@ -40,11 +41,10 @@ def as_if_large(spark):
 def skewed(spark, as_if_large):
     """Half of the rows belong to one customer, over 40 days."""
     number = F.col("id")
-    return spark.range(ROWS, numPartitions=12).select(
-        number,
-        F.when(number % 2 == 0, HOT).otherwise(F.format_string("%032x", number % 997)).alias("contact_key"),
-        F.expr("TIMESTAMP_NTZ '2022-01-01' + make_dt_interval(0, 0, 0, 1) * (id * 7919 % 3456000)").alias("date_key"),
-    )
+    key = F.when(number % 2 == 0, HOT).otherwise(F.format_string("%032x", number % 997))
+    time = at_time(date(2022, 1, 1)) + F.make_dt_interval(secs=number * 7919 % 3_456_000)
+    rows = spark.range(ROWS, numPartitions=12)
+    return rows.select(number, key.alias("contact_key"), time.alias("date_key"))
 
 
 def with_partition(rows):
@@ -76,9 +76,10 @@ def test_more_views_add_no_scan_and_no_shuffle(spark, sample_dir):
     known = visits(read_purchases(spark, sample_dir), read_feed(spark, sample_dir))
     runs = read_weekly_runs(spark, sample_dir)
     plan = physical_plan(histories(known, [*runs, View(date(2022, 2, 7))]))
-    # Each table is scanned for its settled and its open rows, and Parquet skips the other kind.
+    # Each of the two tables is scanned for its settled and for its open rows.
     assert (plan.count("FileScan"), plan.count("Exchange")) == (4, 2)
-    assert "GreaterThanOrEqual(date_key,2021-12-27T00:00)" in plan and "IsNull(received_at)" in plan
+    assert "GreaterThanOrEqual(date_key,2021-12-27T00:00)" in plan
+    assert "IsNull(received_at)" in plan
     assert physical_plan(late_row_restatement(known, runs)).count("Exchange") == 3
 
 
@@ -141,7 +142,8 @@ def test_a_receipt_that_floods_the_log_is_split_in_the_merge(skewed):
 
 
 def test_rows_without_a_receipt_are_spread_in_the_merge(spark, skewed):
-    log = skewed.withColumn("transaction_id", F.when(F.col("id") % 2 == 1, F.col("id").cast("string")))
+    receipt = F.when(F.col("id") % 2 == 1, F.col("id").cast("string"))
+    log = skewed.withColumn("transaction_id", receipt)
     with settings_of(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
         rows, share = with_partition(surviving(log, log.where("id < 10")))
     assert len(rows) == ROWS - 5

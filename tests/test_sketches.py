@@ -86,7 +86,8 @@ def test_heavy_customers_among_more_keys_than_the_sketch_can_hold(spark):
         .when(number % 2100 == 2, -4)
         .otherwise(number)
     )
-    purchases = spark.range(total, numPartitions=7).select(F.md5(card.cast("string")).alias("contact_key"))
+    key = F.md5(card.cast("string")).alias("contact_key")
+    purchases = spark.range(total, numPartitions=7).select(key)
     exact = dict(purchases.groupBy("contact_key").count().where("count > 1").collect())
     found = sketches.approx_heavy_customers(purchases).collect()
 

@@ -10,9 +10,10 @@ from tests.support import assert_rows, customer, frame, purchase, write_rows
 from tillcast.plans import datasets
 from tillcast.plans.reports import REPORTS, write_report
 from tillcast.settings import CODED, Settings
-from tillcast.sources import batch_table
+from tillcast.sources import batch_table, files
 from tillcast.sources.batch_table import BatchTable, UpsertTable
 from tillcast.sources.predictions import write_predictions
+from tillcast.sources.tables import divided
 
 SCHEMA = "name string, week int, value int"
 
@@ -39,7 +40,8 @@ def test_half_a_batch_is_invisible_and_is_written_again(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), SCHEMA)
     table.append(rows(("a", 1, 1)), "first")
     with pytest.raises(PySparkException):
-        table.append(rows(("b", 1, 2)).repartition(1).withColumn("value", F.raise_error("lost")), "second")
+        failing = rows(("b", 1, 2)).repartition(1).withColumn("value", F.raise_error("lost"))
+        table.append(failing, "second")
     write_rows(tmp_path / "version=2/batch=second/part-0.parquet", [("b", 1, 2)], SCHEMA)
     assert_rows(table.read(), [("a", 1, 1)])
 
@@ -65,7 +67,8 @@ def test_many_batches_are_compacted(spark, tmp_path, monkeypatch):
         table.upsert(rows(("a", number, 0), (f"only {number}", number, 0)), f"batch-{number}")
     assert [batch.name for batch in table.live()] == ["snapshot", "batch-4"]
     assert len(table.obsolete_folders()) == 3
-    assert_rows(table.read(), [("a", 4, 0), *((f"only {number}", number, 0) for number in (1, 2, 3, 4))])
+    inserted = [(f"only {number}", number, 0) for number in (1, 2, 3, 4)]
+    assert_rows(table.read(), [("a", 4, 0), *inserted])
 
 
 LOG = [purchase(1, "2021-12-01"), purchase(1, "2021-12-15"), purchase(2, "2021-12-22")]
@@ -109,9 +112,11 @@ def test_each_slice_reads_alone_with_all_columns(spark, tmp_path):
 def test_a_side_exists_only_after_splitting(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="split the training table first"):
         datasets.read_side(spark, str(tmp_path), "train")
-    table = frame([(customer(n), 5) for n in range(10)], "contact_key string, next_purchase_day int")
+    schema = "contact_key string, next_purchase_day int"
+    table = frame([(customer(number), 5) for number in range(10)], schema)
     datasets.write_split(table, str(tmp_path), Settings(holdout_ratio=0.25))
-    train, validation = (datasets.read_side(spark, str(tmp_path), s) for s in ("train", "validation"))
+    train = datasets.read_side(spark, str(tmp_path), "train")
+    validation = datasets.read_side(spark, str(tmp_path), "validation")
     assert (train.count(), validation.count(), train.columns) == (7, 3, ["contact_key"])
 
 
@@ -123,10 +128,27 @@ def test_a_report_replaces_the_earlier_one(spark, tmp_path):
         write_report("unheard_of", frame(LOG), str(tmp_path))
 
 
+def test_a_folder_or_file_of_something_else_is_never_replaced(tmp_path):
+    keepsake = tmp_path / "notes.txt"
+    keepsake.write_text("not a report")
+    for mistaken in (tmp_path, keepsake):
+        with pytest.raises(FileExistsError):
+            write_report("weekly_sales", frame(LOG), str(mistaken))
+    assert keepsake.exists()
+
+
+def test_a_divided_table_lasts_for_its_block(spark):
+    with divided(rows(("a", 1, 1), ("b", 2, 2)), "week") as weeks:
+        assert_rows(weeks.where("week = 2"), [("b", 2, 2)])
+        written = weeks.inputFiles()
+    assert len(written) == 2 and not any(files.exists(spark, path) for path in written)
+
+
 def test_predictions_are_semicolon_text_that_replaces_earlier_output(tmp_path):
     schema = "contact_key string, prediction double"
     write_predictions(frame([(customer(1), 0.0), (customer(2), 0.0)], schema), str(tmp_path))
     stored = write_predictions(frame([(customer(10), 1.0)], schema), str(tmp_path), parts=1)
     key = "00000000-0000-0000-0000-00000000000a"
-    assert [file.read_text() for file in tmp_path.glob("*.csv")] == [f"contact_key;prediction\n{key};1\n"]
+    (file,) = tmp_path.glob("*.csv")
+    assert file.read_text() == f"contact_key;prediction\n{key};1\n"
     assert_rows(stored, [(key, 1)])

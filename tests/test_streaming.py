@@ -38,7 +38,8 @@ class Inbox:
 
     def deliver(self, parts=1):
         for _ in range(parts):
-            write_rows(self.folder / f"{len(self.pending)}.parquet", self.pending.pop(), self.schema)
+            path = self.folder / f"{len(self.pending)}.parquet"
+            write_rows(path, self.pending.pop(), self.schema)
 
 
 def stop_after_storing_a_batch(job, stream):
@@ -49,9 +50,10 @@ def stop_after_storing_a_batch(job, stream):
         store(batch, name)
         raise Stop
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(job, "store", store_and_stop)
-        job.catch_up(stream)
+        with pytest.raises(StreamingQueryException, match="Stop"):
+            job.catch_up(stream)
 
 
 @pytest.fixture

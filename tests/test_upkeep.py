@@ -21,7 +21,6 @@ from tillcast.schema import FEED_SCHEMA
 from tillcast.settings import CODED
 from tillcast.sources.batch_table import BatchTable, UpsertTable
 from tillcast.sources.feature_store import FeatureStore
-from tillcast.sources.feed import weekly_batches
 from tillcast.sources.purchase_log import PurchaseLog
 
 LOG = [
@@ -40,6 +39,7 @@ FEED = [
     delivery(5, "2022-01-19", 1, "2021-11-01", "corrected"),
     delivery(7, "2022-01-20", 3, "2022-01-13", "sent twice"),
 ]
+WEEKS = [FEED[:2], FEED[2:4], FEED[4:]]
 MERGED = [
     ("kept", None),
     (None, None),
@@ -88,7 +88,7 @@ def test_merging_ignores_order_replays_and_compaction(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         log.merge(feed())
     log.start(frame(LOG))
-    first, second, third = (batch.rows for batch in weekly_batches(feed()))
+    first, second, third = map(feed, WEEKS)
     log.merge(third)
     log.merge(second)
     log.compact()
@@ -117,10 +117,11 @@ def test_sales_count_nothing_twice_after_a_stop_or_a_replay(spark, tmp_path, mon
 
 
 def test_sales_follow_the_log_batch_by_batch_in_any_order(spark, tmp_path):
-    report, log = WeeklySalesReport(spark, str(tmp_path / "sales")), PurchaseLog(spark, str(tmp_path))
+    report = WeeklySalesReport(spark, str(tmp_path / "sales"))
+    log = PurchaseLog(spark, str(tmp_path / "log"))
     log.start(frame(LOG))
-    for batch in reversed(weekly_batches(feed())):
-        log.merge(batch.rows)
+    for week in reversed(WEEKS):
+        log.merge(feed(week))
         log.compact()
         report.refresh(log)
     assert_rows(report.read(), SALES)

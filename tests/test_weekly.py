@@ -55,12 +55,13 @@ def test_retraining_redoes_only_the_unfinished_run(spark, known, tmp_path, monke
     assert_rows(job.run(known, RUNS).drop("accuracy"), expected)
 
 
-def test_publishing_resumes_and_an_old_week_never_overwrites_a_newer(spark, known, tmp_path, monkeypatch):
+def test_publishing_resumes_and_keeps_newer_predictions(spark, known, tmp_path, monkeypatch):
     job = weekly.WeeklyPublishing(spark, str(tmp_path))
     stop_at_call(monkeypatch, weekly, "publish_predictions", 2)
     with pytest.raises(Stop):
         job.run(known, RUNS)
-    assert [folder.name for folder in tmp_path.glob("predictions/score*")] == ["score_date=2021-12-27"]
+    (folder,) = tmp_path.glob("predictions/score_date=*")
+    assert folder.name == "score_date=2021-12-27"
     assert_rows(job.scores().groupBy("score_date").count(), [(SCORE_DATES[0], 40)])
 
     job.run(known, RUNS)

@@ -1,5 +1,6 @@
 """The three classifiers, by name."""
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from tillcast.models.tally import WEIGHT, Tally
 from tillcast.operators.features import LABEL
 
+log = logging.getLogger(__name__)
+
 LOGISTIC_REGRESSION = "logistic_regression"
 NAIVE_BAYES = "naive_bayes"
 RANDOM_FOREST = "random_forest"
@@ -29,15 +32,17 @@ TREES = 100
 MAX_DEPTH = 30
 # Enough candidate thresholds to tell apart every gap length within a year.
 MAX_BINS = 366
-# Trees grow fully on up to this many distinct feature vectors. Beyond that a leaf must hold this
-# fraction of the examples, which bounds the size of the forest that is sent to the executors.
-MAX_LEAVES = 10_000
+# A forest is sent to every task that predicts, so its size must be bounded. A full tree has at
+# most one leaf per distinct feature vector. With more vectors than this, trees stop at a leaf that
+# would hold under the given share of the examples.
+FULL_GROWTH_VECTORS = 25_000
+SMALLEST_LEAF_SHARE = 1 / 4000
 # The forest bootstraps rows. Equal examples are dealt over this many rows of equal weight, so that
 # a tree resamples a common feature vector instead of keeping or losing it whole.
 BOOTSTRAP_ROWS = 8
 # Every task of a forest keeps statistics for all open tree nodes, so small tasks do not pay.
 MIN_FOREST_TASKS = 4
-VECTORS_PER_FOREST_TASK = 25_000
+VECTORS_PER_FOREST_TASK = 100_000
 
 Scaling = Sequence[tuple[float, float]]
 
@@ -139,12 +144,15 @@ def _forest_rows(tally: Tally) -> DataFrame:
 
 def _fit_random_forest(tally: Tally, seed: int) -> Model:
     """Bootstrapped Gini trees that try the square root of the features at each split."""
+    grows_fully = tally.vectors <= FULL_GROWTH_VECTORS
+    if not grows_fully:
+        log.warning("%d feature vectors are too many for fully grown trees", tally.vectors)
     estimator = _Forest(
         numTrees=TREES,
         maxDepth=MAX_DEPTH,
         maxBins=MAX_BINS,
         featureSubsetStrategy=str(math.isqrt(len(tally.features))),
-        minWeightFractionPerNode=0.0 if tally.vectors <= MAX_LEAVES else 1 / MAX_LEAVES,
+        minWeightFractionPerNode=0.0 if grows_fully else SMALLEST_LEAF_SHARE,
         cacheNodeIds=True,
         weightCol=WEIGHT,
         seed=seed,

@@ -26,7 +26,8 @@ def logistic_weights(tally: Tally, seed: int) -> DataFrame:
     if model := fit_classifier(LOGISTIC_REGRESSION, tally, seed).model:
         weights, intercept = model.coefficients.toArray().tolist(), model.intercept
     else:
-        weights, intercept = [0.0] * len(tally.features), math.log(tally.positives / tally.negatives)
+        weights = [0.0] * len(tally.features)
+        intercept = math.log(tally.positives / tally.negatives)
 
     terms = dict(zip(tally.features, weights, strict=True))
     margin = sum((F.col(name) * weight for name, weight in terms.items()), F.lit(intercept))
@@ -35,7 +36,8 @@ def logistic_weights(tally: Tally, seed: int) -> DataFrame:
     loss = F.sum(F.col("negatives") * softplus + F.col("positives") * (softplus - margin))
     objective = tally.counts.agg(loss).first()[0] + sum(weight**2 for weight in weights) / 2
     terms["intercept"] = intercept
-    return summary_table(spark, [(*term, tally.examples, objective) for term in terms.items()], schema)
+    rows = [(term, weight, tally.examples, objective) for term, weight in terms.items()]
+    return summary_table(spark, rows, schema)
 
 
 def gaussian_parameters(examples: DataFrame, features: tuple[str, ...]) -> DataFrame:

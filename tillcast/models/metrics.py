@@ -70,6 +70,6 @@ def log_loss(classifier: Classifier, counts: DataFrame) -> float | None:
     def surprise(probability: Column) -> Column:
         return -F.log(F.greatest(probability, F.lit(_SMALLEST_PROBABILITY)))
 
-    probability, positives, negatives = (F.col(c) for c in ("probability", "positives", "negatives"))
+    probability, positives, negatives = map(F.col, ("probability", "positives", "negatives"))
     loss = F.sum(positives * surprise(probability) + negatives * surprise(1 - probability))
     return classifier.predict(counts).agg(loss / F.sum(positives + negatives)).first()[0]

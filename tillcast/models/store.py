@@ -61,7 +61,8 @@ def save_model(spark: SparkSession, path: str, classifier: Classifier, settings:
         "has_model": classifier.model is not None,
         "settings": asdict(settings),
     }
-    files.create_text(spark, f"{folder}/{_CARD}", json.dumps(card, indent=2, default=date.isoformat))
+    text = json.dumps(card, indent=2, default=date.isoformat)
+    files.create_text(spark, f"{folder}/{_CARD}", text)
 
 
 def load_model(spark: SparkSession, path: str) -> SavedModel:

@@ -113,7 +113,8 @@ class CheckedExports:
     def require_loadable(self) -> None:
         """Fail, naming a file and its missing column or bad value, unless all is well."""
         if header := self.headers.where(F.col("missing_columns") != "").first():
-            raise UnloadableExport(f"{header.file_name} lacks the column(s) {header.missing_columns}")
+            missing = header.missing_columns
+            raise UnloadableExport(f"{header.file_name} lacks the column(s) {missing}")
         if record := self.bad_records().first():
             raise UnloadableExport(f"{record.file_name} has a {record.reason}: {record.value!r}")
 
@@ -149,14 +150,18 @@ def _text(name: str) -> Column:
     return F.col(f"`text of {name}`")
 
 
+def _is_unreadable(name: str) -> Column:
+    return _text(name).isNotNull() & F.isnull(name)
+
+
 def _first_problem() -> Column:
     """The ``reason`` and ``value`` of the first check that a line fails; null if it fails none."""
     checks = [
         (F.col("missing_columns") != "", "missing_column", F.col("missing_columns")),
         (~F.col("has_shape"), "bad_shape", F.col("line_text")),
         (F.isnull(KEY), "bad_key", _text(KEY)),
-        (F.isnull(TIME) & _text(TIME).isNotNull(), "bad_date", _text(TIME)),
-        *((F.isnull(name) & _text(name).isNotNull(), "bad_amount", _text(name)) for name in AMOUNTS),
+        (_is_unreadable(TIME), "bad_date", _text(TIME)),
+        *((_is_unreadable(name), "bad_amount", _text(name)) for name in AMOUNTS),
     ]
     return F.coalesce(
         *(

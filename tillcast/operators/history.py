@@ -71,10 +71,11 @@ def calendars(settled: DataFrame, open_days: DataFrame) -> DataFrame:
 
 
 def histories(visits: DataFrame, views: Sequence[View]) -> DataFrame:
-    """The histories of several recent views for about the price of one.
+    """The histories of any number of recent views, from two scans and one shuffle of the log.
 
     The log before the earliest cutoff looks the same in every view, and is reduced to four days
-    per customer once. The column ``view`` holds each view's index in ``views``.
+    per customer once. Only the few days since are looked at per view. The column ``view`` holds
+    each view's index in ``views``.
     """
     deadlines = sorted({view.known_until for view in views} - {None})
     # A view knows the deliveries that missed no more deadlines than come before its own.

@@ -48,15 +48,15 @@ def log_changes(booked: DataFrame, deliveries: DataFrame, after: int) -> DataFra
     """
     values = deliveries.drop("version")
     # A receipt has at most one row per batch here.
-    earlier = (
-        Window.partitionBy(*_receipt()).orderBy("version").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    same_receipt = Window.partitionBy(*_receipt()).orderBy("version")
+    earlier = same_receipt.rowsBetween(Window.unboundedPreceding, -1)
     row, rival = F.col("row"), F.col("rival")
+    added_and_removed = F.stack(F.lit(2), F.lit(1), row, F.lit(-1), rival)
     delivered = (
         deliveries.withColumn("row", _by_precedence(values))
         .withColumn("rival", F.max(row).over(earlier))
         .where((F.col("version") > after) & (rival.isNull() | (row > rival)))
-        .select(RECEIPT, "version", F.stack(F.lit(2), F.lit(1), row, F.lit(-1), rival).alias("sign", "change"))
+        .select(RECEIPT, "version", added_and_removed.alias("sign", "change"))
         .where(F.isnotnull("change"))
         .select(RECEIPT, "version", "sign", "change.*")
     )

@@ -33,7 +33,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> Numbered:
     """
     # Ties are split by the partition they came from, so a flood of equal rows spans many ranges.
     ordered = rows.withColumn("origin", F.spark_partition_id()).orderBy(*order, "origin")
-    frozen = materialize(ordered.drop("origin").withColumn(POSITION, F.monotonically_increasing_id()))
+    indexed = ordered.drop("origin").withColumn(POSITION, F.monotonically_increasing_id())
+    frozen = materialize(indexed)
     partition = F.shiftright(POSITION, _INDEX_BITS).cast("int")
     index = F.col(POSITION).bitwiseAND((1 << _INDEX_BITS) - 1)
 

@@ -60,6 +60,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column)
         F.col(key).isin(list(hot)), F.element_at(constant(hot, "map<string,int>"), F.col(key))
     ).otherwise(1)
     spread = F.hash(spread_by)
-    dealt = rows.withColumn("shard", F.when(F.isnull(key), spread).otherwise(F.pmod(spread, shards)))
+    shard = F.when(F.isnull(key), spread).otherwise(F.pmod(spread, shards))
+    dealt = rows.withColumn("shard", shard)
     copied = lookup.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     return dealt.join(copied, [key, "shard"], "left").drop("shard")

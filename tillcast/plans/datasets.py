@@ -15,7 +15,9 @@ from tillcast.sources import files
 from tillcast.sources.tables import write_partition, write_partitions, write_table
 
 
-def write_training_table(purchases: DataFrame, output: str, settings: Settings = CODED) -> DataFrame:
+def write_training_table(
+    purchases: DataFrame, output: str, settings: Settings = CODED
+) -> DataFrame:
     """Store the training table under its cutoff, replacing only that cutoff's."""
     return write_partition(training_table(purchases, settings), output, "cutoff", settings.cutoff)
 
@@ -40,7 +42,7 @@ def backfill_training_tables(
 
 
 def write_slices(purchases: DataFrame, output: str, cutoff: date, scoring_date: date) -> DataFrame:
-    """Store the rows with a valid key so that ``read_slice`` finds them, and summarise the slices."""
+    """Store the rows with a valid key for ``read_slice``, and summarise the slices."""
     sliced = with_period(with_clean_keys(purchases), cutoff, scoring_date)
     return slice_summary(write_table(sliced, output, "period"))
 

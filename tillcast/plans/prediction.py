@@ -35,7 +35,7 @@ BEST = "best"
 
 
 class Predicted(NamedTuple):
-    """The predictions as stored, and the model that made them."""
+    """Predictions, and the model that made them."""
 
     predictions: DataFrame
     trained: Trained
@@ -93,7 +93,7 @@ def _require_choice(model_name: str) -> None:
 
 
 def _both_histories(purchases: DataFrame, settings: Settings) -> DataFrame:
-    """The histories for training and for scoring, from a single pass over the purchases."""
+    """The histories for training and for scoring, from one shuffle of the log."""
     views = [View(settings.cutoff), View(settings.scoring_date)]
     return materialize(histories(visits(purchases), views))
 
@@ -133,7 +133,8 @@ def score_with_saved_models(
     """
     spark = known.sparkSession
     names = [require_model_name(name) for name in names]
-    saved = list(side_by_side(spark, lambda name: load_model(spark, f"{models_path}/{name}"), names))
+    paths = [f"{models_path}/{name}" for name in names]
+    saved = list(side_by_side(spark, lambda path: load_model(spark, path), paths))
     history = materialize(history_at(before(known, as_of), as_of))
 
     def score_and_write(model: tuple[Classifier, Settings]) -> DataFrame:

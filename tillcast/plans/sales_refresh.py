@@ -17,7 +17,8 @@ _SCHEMA = f"week_start date, {_FIGURES_SCHEMA}, first_reported struct<{_FIGURES_
 
 def _signed_totals(sign: Column) -> list[Column]:
     values = zip(_FIGURES, (F.lit(1), total_quantity(), total_revenue()), strict=True)
-    return [sum_or_zero(F.when(sign > 0, value).otherwise(-value)).alias(name) for name, value in values]
+    signed = {name: F.when(sign > 0, value).otherwise(-value) for name, value in values}
+    return [sum_or_zero(value).alias(name) for name, value in signed.items()]
 
 
 class WeeklySalesReport:
@@ -51,7 +52,8 @@ class WeeklySalesReport:
             .otherwise("unchanged")
         )
         weeks = self.weeks.read().where(F.col("purchase_count") > 0)
-        return series_as_doubles(weeks.select("week_start", *_FIGURES, week_state.alias("week_state")))
+        report = weeks.select("week_start", *_FIGURES, week_state.alias("week_state"))
+        return series_as_doubles(report)
 
     def _start(self, log: PurchaseLog) -> None:
         version = log.oldest_version()
@@ -60,7 +62,8 @@ class WeeklySalesReport:
 
     def _revisions(self, changes: DataFrame) -> DataFrame:
         """Per version of the log, the new totals of the weeks that it changes."""
-        differences = dated(changes).groupBy("version", sales_week()).agg(*_signed_totals(F.col("sign")))
+        totals = _signed_totals(F.col("sign"))
+        differences = dated(changes).groupBy("version", sales_week()).agg(*totals)
         so_far = Window.partitionBy("week_start").orderBy(F.asc_nulls_first("version"))
         return differences.unionByName(self.weeks.read(), allowMissingColumns=True).select(
             "version",

@@ -1,4 +1,4 @@
-"""Studies that compare models, inputs and weeks. Each reads the log once."""
+"""Studies that compare models, inputs and weeks. Each shuffles the log once."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -50,11 +50,10 @@ def compare_feature_sets(purchases: DataFrame, settings: Settings = CODED) -> Da
         forest = experiment.train(RANDOM_FOREST)
         return feature_set, label_rule, forest.customers, forest.positives, forest.accuracy
 
-    return summary_table(
-        spark,
-        side_by_side(spark, evaluate, product(VARIANTS, VARIANTS)),
-        "feature_set string, label_rule string, customers bigint, positives bigint, accuracy double",
-    )
+    schema = """
+        feature_set string, label_rule string, customers bigint, positives bigint, accuracy double
+    """
+    return summary_table(spark, side_by_side(spark, evaluate, product(VARIANTS, VARIANTS)), schema)
 
 
 def key_as_input_comparison(purchases: DataFrame, settings: Settings = CODED) -> DataFrame:

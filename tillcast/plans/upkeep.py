@@ -20,7 +20,7 @@ from tillcast.schema import ARRIVAL, KEY, TIME
 from tillcast.settings import CODED, Settings
 from tillcast.sources import files
 from tillcast.sources.feature_store import FeatureStore
-from tillcast.sources.feed import weekly_batches
+from tillcast.sources.feed import apply_weekly
 from tillcast.sources.purchase_log import PurchaseLog
 from tillcast.sources.tables import write_partition
 
@@ -29,8 +29,7 @@ def merge_feed(purchases: DataFrame, feed: DataFrame, path: str) -> PurchaseLog:
     """Start the log at ``path`` from ``purchases`` if need be, and merge the feed into it."""
     log = PurchaseLog(purchases.sparkSession, path)
     log.start(purchases)
-    for name, deliveries in weekly_batches(feed):
-        log.merge(deliveries, name)
+    apply_weekly(feed, log.table, log.merge)
     return log
 
 
@@ -38,13 +37,12 @@ def update_features(purchases: DataFrame, feed: DataFrame, path: str) -> Feature
     """Start the feature store at ``path`` from ``purchases`` if need be, and fold the feed in."""
     store = FeatureStore(purchases.sparkSession, path)
     store.start(purchases)
-    for name, deliveries in weekly_batches(feed):
-        store.update(deliveries, name)
+    apply_weekly(feed.select(KEY, TIME, ARRIVAL), store.table, store.update)
     return store
 
 
 class RollingTrainingTable:
-    """A training table that is moved from cutoff to cutoff without rereading the old log.
+    """A training table that is moved from cutoff to cutoff without regrouping the old log.
 
     Each cutoff is a partition of its own and is derived from the one before, so repeating a move
     writes the same rows again and shifts nothing twice.

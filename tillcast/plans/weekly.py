@@ -2,10 +2,11 @@
 
 A run is a ``View``: it knows the log and the deliveries received before it started. Each job
 records a run in its ``runs`` table as the very last step, so after a stop it skips the recorded
-runs and does the others again. However many runs are due, the log is read once.
+runs and does the others again. However many runs are due, the log is shuffled once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,34 +23,33 @@ from tillcast.models.tally import Tally, count_examples
 from tillcast.operators.features import examples
 from tillcast.operators.history import View, histories
 from tillcast.operators.sampling import is_always_held_out
-from tillcast.plans.prediction import score
+from tillcast.plans.prediction import Predicted, score
 from tillcast.schema import KEY
-from tillcast.session import materialize, scratch_folder, side_by_side
+from tillcast.session import materialize, side_by_side
 from tillcast.settings import CODED, Settings
 from tillcast.sources.batch_table import UpsertTable
 from tillcast.sources.predictions import publish_predictions
-from tillcast.sources.tables import summary_table, write_partitions, write_table
+from tillcast.sources.tables import divided, summary_table, write_partitions
 
 
 class ModelRejected(RuntimeError):
     """A model did too badly on its hold-out for its predictions to be published."""
 
 
-def _separate_histories(known: DataFrame, views: Sequence[View]) -> dict[View, DataFrame]:
-    """Each view's history, computed together and stored so that each can be read alone."""
-    if not views:
-        return {}
+@contextmanager
+def _separate_histories(known: DataFrame, views: Sequence[View]) -> Iterator[dict[View, DataFrame]]:
+    """Each view's history, computed together and kept so that each can be read alone."""
     views = list(dict.fromkeys(views))
-    folder = scratch_folder(known.sparkSession, "histories")
-    stored = write_table(histories(known, views), folder, "view")
-    return {view: stored.where(F.col("view") == index) for index, view in enumerate(views)}
+    with divided(histories(known, views), "view") as stored:
+        yield {view: stored.where(F.col("view") == index) for index, view in enumerate(views)}
 
 
 class _WeeklyJob:
     """A folder with a table of finished ``runs``, one row per cutoff, and their models."""
 
     RUNS_SCHEMA = """
-        cutoff date, customers bigint, positives bigint, validation_customers bigint, accuracy double
+        cutoff date, customers bigint, positives bigint,
+        validation_customers bigint, accuracy double
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = CODED) -> None:
@@ -70,6 +70,12 @@ class _WeeklyJob:
         finished = set() if again else self.finished()
         return [run for run in sorted(runs) if run.cutoff not in finished]
 
+    def _each_run(self, runs: Sequence[View], prepare: Callable, finish: Callable) -> None:
+        """Prepare the runs side by side, and finish them one by one in their order."""
+        with closing(side_by_side(self.spark, prepare, runs)) as results:
+            for run, result in zip(runs, results, strict=True):
+                finish(run, result)
+
     def _record(self, *figures) -> None:
         self.runs.upsert(summary_table(self.spark, [figures], self.RUNS_SCHEMA))
 
@@ -87,18 +93,16 @@ class WeeklyRetraining(_WeeklyJob):
     def run(self, known: DataFrame, runs: Sequence[View], again: bool = False) -> DataFrame:
         """Do the unfinished runs, or with ``again`` all given ones; return the table of runs."""
         due = self._due(runs, again)
-        history = _separate_histories(known, due)
-
-        def train(run: View) -> Trained:
-            forest = self._train_forest(run, history[run])
-            settings = self.settings.at(run.cutoff)
-            save_model(self.spark, self.model_path(run.cutoff), forest.classifier, settings)
-            return forest
-
-        for run, forest in zip(due, side_by_side(self.spark, train, due), strict=True):
-            self._record_forest(run, forest)
+        with _separate_histories(known, due) as history:
+            self._each_run(due, lambda run: self._train(run, history[run]), self._record_forest)
         return self.runs.read()
 
+    def _train(self, run: View, history: DataFrame) -> Trained:
+        forest = self._train_forest(run, history)
+        settings = self.settings.at(run.cutoff)
+        save_model(self.spark, self.model_path(run.cutoff), forest.classifier, settings)
+        return forest
+
 
 class WeeklyPublishing(_WeeklyJob):
     """Trains, validates, scores and publishes, week by week.
@@ -121,28 +125,15 @@ class WeeklyPublishing(_WeeklyJob):
     def run(self, known: DataFrame, runs: Sequence[View], again: bool = False) -> DataFrame:
         """Publish the unpublished runs, or with ``again`` all given ones; return all scores."""
         due = self._due(runs, again)
-        history = _separate_histories(known, [*due, *map(self._scoring_view, due)])
-
-        def train_and_score(run: View) -> tuple[Trained, DataFrame]:
-            forest = self._train_forest(run, history[run])
-            if (forest.accuracy or 0) < self.min_accuracy:
-                raise ModelRejected(
-                    f"The forest of {run.cutoff} has a hold-out accuracy of {forest.accuracy}, "
-                    f"under the required {self.min_accuracy}"
-                )
-            scored = score(forest.classifier, history[self._scoring_view(run)], self.settings)
-            return forest, materialize(scored)
-
-        results = side_by_side(self.spark, train_and_score, due)
-        for run, (forest, scored) in zip(due, results, strict=True):
-            self._publish(scored, self._scoring_view(run).cutoff)
-            self._record_forest(run, forest)
+        with _separate_histories(known, [*due, *map(self._scoring_view, due)]) as history:
+            self._each_run(due, lambda run: self._train_and_score(run, history), self._publish)
         return self.scores()
 
     def scores(self) -> DataFrame:
         """Every published prediction with its ``score_date``, features and probability."""
         features = FEATURE_SCHEMAS[self.settings.feature_set]
-        schema = f"contact_key string, {features}, probability double, prediction int, score_date date"
+        answer = "probability double, prediction int"
+        schema = f"contact_key string, {features}, {answer}, score_date date"
         published = [self.settings.at(cutoff).scoring_date for cutoff in sorted(self.finished())]
         if not published:
             return summary_table(self.spark, [], schema)
@@ -152,11 +143,23 @@ class WeeklyPublishing(_WeeklyJob):
     def _scoring_view(self, run: View) -> View:
         return View(self.settings.at(run.cutoff).scoring_date, run.known_until)
 
-    def _publish(self, scored: DataFrame, score_date: date) -> None:
-        dated = scored.withColumn("score_date", on_date(score_date))
-        write_partitions(dated, f"{self.folder}/scores", "score_date", [score_date])
+    def _train_and_score(self, run: View, history: dict[View, DataFrame]) -> Predicted:
+        forest = self._train_forest(run, history[run])
+        if (forest.accuracy or 0) < self.min_accuracy:
+            raise ModelRejected(
+                f"The forest of {run.cutoff} has a hold-out accuracy of {forest.accuracy}, "
+                f"under the required {self.min_accuracy}"
+            )
+        scored = score(forest.classifier, history[self._scoring_view(run)], self.settings)
+        return Predicted(materialize(scored), forest)
+
+    def _publish(self, run: View, result: Predicted) -> None:
+        score_date = self._scoring_view(run).cutoff
+        scored = result.predictions.withColumn("score_date", on_date(score_date))
+        write_partitions(scored, f"{self.folder}/scores", "score_date", [score_date])
         publish_predictions(scored, f"{self.folder}/predictions", score_date)
-        self.current.upsert(dated)
+        self.current.upsert(scored)
+        self._record_forest(run, result.trained)
 
 
 class WeeklyFineTuning(_WeeklyJob):
@@ -170,11 +173,12 @@ class WeeklyFineTuning(_WeeklyJob):
     def run(self, known: DataFrame, runs: Sequence[View]) -> DataFrame:
         """Do the unfinished runs in order and return the table of runs."""
         finished = self.finished()
-        for run, history in _separate_histories(known, self._due(runs)).items():
-            if not history.isEmpty():
-                previous = max((cutoff for cutoff in finished if cutoff < run.cutoff), default=None)
-                self._tune(run.cutoff, examples(history, self.settings), previous)
-                finished.add(run.cutoff)
+        with _separate_histories(known, self._due(runs)) as due:
+            for (cutoff, _), history in due.items():
+                if not history.isEmpty():
+                    previous = max((done for done in finished if done < cutoff), default=None)
+                    self._tune(cutoff, examples(history, self.settings), previous)
+                    finished.add(cutoff)
         return self.runs.read()
 
     def _tune(self, cutoff: date, table: DataFrame, previous: date | None) -> None:
@@ -188,6 +192,7 @@ class WeeklyFineTuning(_WeeklyJob):
         holdout = confusion(perceptron, count_examples(table.where(is_held_out), features))
 
         save_model(self.spark, self.model_path(cutoff), perceptron, self.settings.at(cutoff))
-        customers, positives = tally.examples + holdout.customers, tally.positives + holdout.positives
+        customers = tally.examples + holdout.customers
+        positives = tally.positives + holdout.positives
         is_warm = previous is not None
         self._record(cutoff, customers, positives, is_warm, start_loss, end_loss, holdout.accuracy)

@@ -25,7 +25,7 @@ def baseline_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often 99 is a filler and how often it is real, and how each feature relates to the label."""
+    """How often each feature's 99 is a filler or real, and how it relates to the label."""
     history = history_at(visits(read_purchases(spark, data_dir)), CODED.cutoff)
     return diagnostics.feature_profile(history)
 

@@ -74,7 +74,8 @@ FEATURE_DRIFT = f"""
     FROM weekly_shares LEFT JOIN baseline_shares USING (feature, x) GROUP BY ALL
 """
 
-KNOWN_HISTORY = history("weekly_runs", ALL_VISITS, "received_at IS NULL OR received_at < started_at")
+_KNOWN_TO_RUN = "received_at IS NULL OR received_at < started_at"
+KNOWN_HISTORY = history("weekly_runs", ALL_VISITS, _KNOWN_TO_RUN)
 
 LATE_ROW_RESTATEMENT = f"""
     WITH known AS (SELECT cutoff, contact_key, gap_label, {DIFFERENCES} FROM {KNOWN_HISTORY}),

@@ -106,7 +106,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training customer's out-of-fold predictions, to see where the models err and disagree."""
+    """Each customer's out-of-fold predictions, to see where the models err and disagree."""
     return prediction.experiment_on(read_purchases(spark, data_dir)).out_of_fold_predictions()
 
 

@@ -51,7 +51,9 @@ class BatchTable:
 
     def live(self, version: int | None = None) -> list[StoredBatch]:
         """The batches that make up the table now, or did at an earlier version."""
-        batches = [batch for batch in self.finished() if version is None or batch.version <= version]
+        batches = self.finished()
+        if version is not None:
+            batches = [batch for batch in batches if batch.version <= version]
         snapshots = [index for index, batch in enumerate(batches) if batch.name == SNAPSHOT]
         return batches[max(snapshots, default=0) :]
 

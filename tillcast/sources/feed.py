@@ -1,41 +1,41 @@
 """Stored deliveries, cut into weekly batches or replayed as a stream."""
 
 import math
-from datetime import timedelta
-from typing import NamedTuple
+from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillcast.functions.times import at_time, week_start
+from tillcast.functions.times import week_start
 from tillcast.schema import ARRIVAL
 from tillcast.sources import files
+from tillcast.sources.batch_table import BatchTable
+from tillcast.sources.tables import divided
 
 REPLAY_BATCHES = 3
 # A backlog is worked off in batches that the cluster can cache.
 BYTES_PER_CORE = 2**30
 
 
-class FeedBatch(NamedTuple):
-    """Some deliveries, under the name by which stored tables remember having applied them."""
-
-    name: str
-    rows: DataFrame
-
-
-def weekly_batches(feed: DataFrame) -> list[FeedBatch]:
-    """One batch per week of ``received_at``, oldest first.
+def apply_weekly(
+    feed: DataFrame, table: BatchTable, apply: Callable[[DataFrame, str], None]
+) -> None:
+    """Pass each week of ``received_at`` that ``table`` lacks to ``apply``, with its batch name.
 
     The name includes the number of rows. A week that has grown since it was applied is therefore
     offered again, which all the weekly updates tolerate, instead of being skipped as finished.
     """
-    batches = []
-    for monday, deliveries in sorted(feed.groupBy(week_start(ARRIVAL)).count().collect()):
-        start, end = at_time(monday), at_time(monday + timedelta(days=7))
-        rows = feed.where((F.col(ARRIVAL) >= start) & (F.col(ARRIVAL) < end))
-        batches.append(FeedBatch(f"week-{monday}-{deliveries}", rows))
-    return batches
+    finished = {batch.name for batch in table.finished()}
+    weeks = feed.withColumn("week", week_start(ARRIVAL))
+    names = {week: f"week-{week}-{rows}" for week, rows in weeks.groupBy("week").count().collect()}
+    pending = sorted(week for week, name in names.items() if name not in finished)
+    backlog = weeks.where(F.col("week").isin(pending))
+    # Parquet cannot skip rows by a time without zone, so each week would scan the whole feed.
+    with divided(backlog, "week") if len(pending) > 1 else nullcontext(backlog) as deliveries:
+        for week in pending:
+            apply(deliveries.where(F.col("week") == week).drop("week"), names[week])
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -44,7 +44,8 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * BYTES_PER_CORE)
 
 
 def parquet_stream(

@@ -3,9 +3,12 @@
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from tillcast.session import scratch_folder
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -34,6 +37,28 @@ def count(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(_matches(spark, folder, pattern))
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder on shared storage that is removed again at the end of the block."""
+    folder = scratch_folder(spark, purpose)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` is free or holds only what Spark writes; overwriting would wipe it."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    foreign = count(spark, path, "*") - count(spark, path, "{part-*,_*,.*,*=*}")
+    if foreign or file_system.getFileStatus(location).isFile():
+        raise FileExistsError(f"{path} is not the output of an earlier run, and is not replaced")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.keys import display_key
 from tillcast.functions.times import on_date
 from tillcast.schema import KEY
+from tillcast.sources import files
 
 _TEXT_FORMAT = {"sep": ";", "header": "true"}
 
@@ -26,6 +27,7 @@ def write_predictions(predictions: DataFrame, path: str, parts: int | None = Non
 
     Each task writes a file with its own header, unless ``parts`` fixes the number of files.
     """
+    files.require_replaceable(predictions.sparkSession, path)
     rows = _for_export(predictions)
     rows = rows.repartition(parts, KEY) if parts else rows
     rows.write.mode("overwrite").options(**_TEXT_FORMAT).csv(path)

@@ -1,6 +1,7 @@
 """The input tables of a data folder, and plain Parquet output."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from typing import Any
 
@@ -57,11 +58,19 @@ def _read_back(rows: DataFrame, path: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
+    files.require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return _read_back(rows, path)
 
 
+@contextmanager
+def divided(rows: DataFrame, column: str) -> Iterator[DataFrame]:
+    """``rows`` computed once and kept, for a block, so that each value of a column reads alone."""
+    with files.temporary_folder(rows.sparkSession, column) as folder:
+        yield write_table(rows, f"{folder}/rows", column)
+
+
 def write_partition(rows: DataFrame, path: str, column: str, day: date) -> DataFrame:
     """Replace one date's partition of the table at ``path`` and return it as stored."""
     return write_table(rows, f"{path}/{column}={day}")

@@ -37,15 +37,13 @@ class ExportLoader(StreamJob):
 
     def summary(self) -> DataFrame:
         """Per file with records, what the two tables hold of it."""
-        loaded = self.table.read().groupBy("file_name").agg(
+        good, bad = self.table.read(), self.quarantine.read()
+        loaded = good.groupBy("file_name").agg(
             F.count("*").alias("loaded"),
             F.count_distinct(KEY).alias("customers"),
             F.max(TIME).alias("last_purchase_at"),
             sum_or_zero("total_revenue").cast("double").alias("revenue"),
         )
-        set_aside = self.quarantine.read().groupBy("file_name").agg(F.count("*").alias("quarantined"))
-        return (
-            loaded.join(set_aside, "file_name", "full")
-            .fillna(0)
-            .select("file_name", "loaded", "quarantined", "customers", "last_purchase_at", "revenue")
-        )
+        set_aside = bad.groupBy("file_name").agg(F.count("*").alias("quarantined"))
+        figures = ("loaded", "quarantined", "customers", "last_purchase_at", "revenue")
+        return loaded.join(set_aside, "file_name", "full").fillna(0).select("file_name", *figures)

@@ -82,7 +82,8 @@ class RequestOutcomes(StreamJob):
             # New purchases may answer stored requests, and stored purchases new requests.
             revisited = asked | bought | {week - WEEK for week in bought}
             stored = self.table.read().where(_in_weeks(revisited))
-            earlier = self.purchases.read().where(_in_weeks(asked | {week + WEEK for week in asked}))
+            searched = asked | {week + WEEK for week in asked}
+            earlier = self.purchases.read().where(_in_weeks(searched))
             arrived = batch.where(~is_request).select(*earlier.columns)
 
             changed = self._changed(stored, batch.where(is_request), earlier.unionByName(arrived))
@@ -99,7 +100,10 @@ class RequestOutcomes(StreamJob):
         open_requests = (
             stored.unionByName(requests.drop(TIME), allowMissingColumns=True)
             .groupBy(REQUEST, KEY, ASKED_AT, "week")
-            .agg(F.min("first_purchase_at").alias("stored"), F.max("bought").isNull().alias("is_new"))
+            .agg(
+                F.min("first_purchase_at").alias("stored"),
+                F.max("bought").isNull().alias("is_new"),
+            )
         )
         following = F.col("next_purchase_at")
         in_time = F.when(following <= F.col(ASKED_AT) + WEEK, following)
