@@ -44,7 +44,8 @@ SESSIONS = [
     ),
     (
         [
-            f"train {AT_CUTOFF} --model naive_bayes --feature-set as_documented --models {{out}}-m",
+            f"train {AT_CUTOFF} --model naive_bayes --feature-set as_documented --include-key "
+            "--models {out}-m",
             "stream-answers --requests {requests} --models {out}-m --model naive_bayes "
             "--output {out}-a",
             "score --input {log} --with-feed {feed} --models {out}-m --model naive_bayes "
@@ -76,6 +77,7 @@ SESSIONS = [
         [f"roll-forward {AT_CUTOFF} --feed {{feed}} --known-until 2022-01-12 --output {{out}}"],
         "cutoff=2022-01-03/*.parquet",
     ),
+    (["run --query feature_drift --data {data} --output {out}"], "*.parquet"),
     (["stream-sales --feed {feed} --output {out}"], "weeks/*/*/*.parquet"),
     (["stream-activity --feed {feed} --output {out}"], "customers/*/*/*.parquet"),
     (["stream-purchases --feed {feed} --output {out}"], "purchases/*/*/*.parquet"),
@@ -96,6 +98,7 @@ def inputs(tmp_path_factory):
     write_rows(folder / "requests/0.parquet", odd_tables.requests(), REQUESTS_SCHEMA)
     runs = [(date(2021, 12, 27), at("2022-01-05")), (date(2999, 1, 7), at("2999-01-16"))]
     write_rows(folder / "calendar/0.parquet", runs, RUNS_SCHEMA)
+    odd_tables.write(folder / "data")
     (folder / "exports").mkdir()
     records = (record(key, time=time) for key, _, time, *_ in LOG)
     (folder / "exports/good.csv").write_text("\n".join([HEADER, *records]))

@@ -11,6 +11,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     connect,
+    delivery,
     frame,
     regulars_and_lapsed,
     write_rows,
@@ -53,7 +54,7 @@ def stop_after_storing_a_batch(job, stream):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(job, "store", store_and_stop)
         with pytest.raises(StreamingQueryException, match="Stop"):
-            job.catch_up(stream)
+            job.run(stream)
 
 
 @pytest.fixture
@@ -63,10 +64,10 @@ def deliveries(spark, tmp_path):
 
 def run_with_restarts(job, inbox):
     inbox.deliver()
-    job.catch_up(inbox.stream)
+    job.run(inbox.stream)
     inbox.deliver(2)
     stop_after_storing_a_batch(job, inbox.stream)
-    return job.catch_up(inbox.stream)
+    return job.run(inbox.stream)
 
 
 def test_weekly_sales(spark, deliveries, tmp_path, odd_dir):
@@ -92,6 +93,18 @@ def test_resends_and_quarantine(spark, deliveries, tmp_path, odd_dir):
     assert_rows(job.quarantine.read(), connect(odd_dir).execute(invalid).fetchall())
 
 
+def test_a_flood_of_resends_is_merged_before_it_is_shuffled(spark, tmp_path):
+    flood = [delivery(number, "2022-01-06", 1, "2022-01-05", "same") for number in range(3000)]
+    inbox = Inbox(spark, tmp_path / "feed", flood, FEED_SCHEMA)
+    inbox.deliver(3)
+    job = feed.ResendFilter(spark, str(tmp_path / "job"))
+    query = job.start(inbox.stream)
+    query.awaitTermination()
+    assert job.read().count() == 1
+    plan = query._jsq.explainInternal(False)
+    assert plan.index("Exchange") < plan.index("partial_min")
+
+
 def test_features(spark, deliveries, tmp_path, odd_dir):
     job = feed.LiveFeatures(spark, str(tmp_path / "job"))
     job.features.start(read_purchases(spark, odd_dir))
@@ -117,11 +130,11 @@ def test_request_outcomes(spark, deliveries, tmp_path, odd_dir, requests_lead):
     job = RequestOutcomes(spark, str(tmp_path / "job"))
 
     leading.deliver(2)
-    job.catch_up(both)
+    job.run(both)
     leading.deliver()
     trailing.deliver(3)
     stop_after_storing_a_batch(job, both)
-    assert_matches_sql(job.catch_up(both), streams_sql.REQUEST_OUTCOMES, odd_dir)
+    assert_matches_sql(job.run(both), streams_sql.REQUEST_OUTCOMES, odd_dir)
 
 
 def test_a_watching_job_is_current_after_each_batch(spark, deliveries, tmp_path):
@@ -140,5 +153,5 @@ def test_a_watching_job_is_current_after_each_batch(spark, deliveries, tmp_path)
 
 def test_a_replay_takes_several_batches(spark, tmp_path, odd_dir):
     job = feed.LiveWeeklySales(spark, str(tmp_path / "job"))
-    job.catch_up(replay(read_feed(spark, odd_dir), str(tmp_path / "feed"), FEED_SCHEMA))
+    job.run(replay(read_feed(spark, odd_dir), str(tmp_path / "feed"), FEED_SCHEMA))
     assert len(job.table.finished()) == 3

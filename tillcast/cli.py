@@ -17,13 +17,14 @@ from tillcast.operators.history import View
 from tillcast.plans import datasets, loading, prediction, upkeep, weekly
 from tillcast.plans.reports import REPORTS, write_report
 from tillcast.plans.sales_refresh import WeeklySalesReport
+from tillcast.queries.catalog import QUERIES
 from tillcast.schema import FEED_SCHEMA, REQUESTS_SCHEMA
 from tillcast.session import build_session
 from tillcast.settings import CODED, VARIANTS, Settings
 from tillcast.sources.exports import read_exports, stream_export_lines
 from tillcast.sources.feed import parquet_stream
 from tillcast.sources.purchase_log import PurchaseLog
-from tillcast.sources.tables import weekly_runs
+from tillcast.sources.tables import weekly_runs, write_table
 from tillcast.streaming import feed, requests
 from tillcast.streaming.exports import ExportLoader
 from tillcast.streaming.job import StreamJob
@@ -59,6 +60,8 @@ OPTIONS = {
     "horizon-days": {"type": int, "default": CODED.horizon_days, "help": "the label period"},
     "feature-set": {"choices": VARIANTS, "default": CODED.feature_set},
     "label-rule": {"choices": VARIANTS, "default": CODED.label_rule},
+    "include-key": {"action": "store_true", "help": "give the models the customer key too"},
+    "missing-gap": {"type": int, "default": CODED.missing_gap, "help": "filler for absent gaps"},
     "holdout-ratio": {"type": float, "default": CODED.holdout_ratio},
     "folds": {"type": int, "default": CODED.folds},
     "seed": {"type": int, "default": CODED.seed},
@@ -66,6 +69,8 @@ OPTIONS = {
     "models": {"required": True, "help": "the folder of saved models"},
     "selection": {"help": "the output of select, whose winner is used instead of --model"},
     "name": {"required": True, "choices": REPORTS},
+    "query": {"required": True, "choices": QUERIES, "metavar": "NAME", "help": ", ".join(QUERIES)},
+    "data": {"required": True, "help": "the folder with purchases.parquet and the other tables"},
     "calendar": {"required": True, "help": "the Parquet table of cutoffs and start times"},
     "run": {"type": date.fromisoformat, "help": "do only this cutoff, even if it is finished"},
     "min-accuracy": {"type": float, "default": 0.0, "help": "publish nothing below this"},
@@ -75,7 +80,7 @@ OPTIONS = {
 }
 EXPORTS = ("input", "date-format", "null-tokens", "extra-columns")
 PURCHASES = (*EXPORTS, "input-format")
-METHOD = ("horizon-days", "feature-set", "label-rule")
+METHOD = ("horizon-days", "feature-set", "label-rule", "include-key", "missing-gap")
 VALIDATION = ("holdout-ratio", "folds", "seed")
 WEEKLY = (*PURCHASES, "feed", "calendar", "output", *METHOD, *VALIDATION)
 
@@ -124,12 +129,8 @@ def _known_and_runs(spark: SparkSession, args: Arguments) -> tuple[DataFrame, li
     return visits(_purchases(spark, args), spark.read.parquet(args.feed)), runs
 
 
-def _follow(job: StreamJob, stream: DataFrame, args: Arguments) -> None:
-    job.start(stream, args.every).awaitTermination()
-
-
 def _follow_feed(job: StreamJob, args: Arguments) -> None:
-    _follow(job, parquet_stream(job.spark, args.feed, FEED_SCHEMA), args)
+    job.run(parquet_stream(job.spark, args.feed, FEED_SCHEMA), args.every)
 
 
 @command(*EXPORTS, "output")
@@ -287,7 +288,7 @@ def roll_forward(spark: SparkSession, args: Arguments) -> None:
 def stream_exports(spark: SparkSession, args: Arguments) -> None:
     """Load each export file that arrives in a folder exactly once."""
     job = ExportLoader(spark, args.output, _export_format(args))
-    _follow(job, stream_export_lines(spark, args.input), args)
+    job.run(stream_export_lines(spark, args.input), args.every)
 
 
 @command("feed", "output", "every")
@@ -326,7 +327,7 @@ def stream_features(spark: SparkSession, args: Arguments) -> None:
 def stream_answers(spark: SparkSession, args: Arguments) -> None:
     """Answer each arriving request once with a saved model."""
     job = requests.RequestScorer(spark, args.output, f"{args.models}/{args.model}")
-    _follow(job, parquet_stream(spark, args.requests, REQUESTS_SCHEMA), args)
+    job.run(parquet_stream(spark, args.requests, REQUESTS_SCHEMA), args.every)
 
 
 @command("requests", "feed", "output", "every")
@@ -336,7 +337,13 @@ def stream_outcomes(spark: SparkSession, args: Arguments) -> None:
         parquet_stream(spark, args.requests, REQUESTS_SCHEMA),
         parquet_stream(spark, args.feed, FEED_SCHEMA),
     )
-    _follow(requests.RequestOutcomes(spark, args.output), both, args)
+    requests.RequestOutcomes(spark, args.output).run(both, args.every)
+
+
+@command("query", "data", "output")
+def run(spark: SparkSession, args: Arguments) -> None:
+    """Run any job or analysis on a data folder with the standard settings, and store its result."""
+    write_table(QUERIES[args.query](spark, args.data), args.output).show()
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -8,11 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.gaps import FEATURE_NAMES
 from tillcast.models.classifiers import MODEL_NAMES, Classifier, fit_classifier
 from tillcast.models.metrics import Confusion, confusion, mean_accuracy
 from tillcast.models.tally import Tally, count_examples
-from tillcast.operators.features import LABEL, examples
+from tillcast.operators.features import LABEL, examples, feature_names
 from tillcast.operators.sampling import FOLD, assign_folds
 from tillcast.schema import KEY
 from tillcast.session import materialize, side_by_side
@@ -74,7 +73,7 @@ class Experiment:
     def from_history(cls, history: DataFrame, settings: Settings) -> "Experiment":
         """Build the examples of one cutoff's history and split them."""
         split = assign_folds(examples(history, settings), settings)
-        return cls(split, FEATURE_NAMES[settings.feature_set], settings)
+        return cls(split, feature_names(settings), settings)
 
     def training_side(self, without_fold: int | None = None) -> Tally:
         """The examples that are not held out, less one fold if given."""

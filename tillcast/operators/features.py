@@ -4,21 +4,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import labels
-from tillcast.functions.gaps import coded_features, documented_features, filled, last_purchase_date
+from tillcast.functions.gaps import (
+    FEATURE_NAMES,
+    FEATURE_SCHEMAS,
+    coded_features,
+    documented_features,
+    filled,
+    last_purchase_date,
+)
+from tillcast.functions.keys import key_as_number
 from tillcast.operators.cleaning import before, visits
 from tillcast.operators.history import history_at
 from tillcast.schema import KEY
 from tillcast.settings import AS_CODED, CODED, Settings
 
 LABEL = "label"
+KEY_NUMBER = "key_number"
+
+
+def feature_names(settings: Settings) -> tuple[str, ...]:
+    """The names of the model inputs that the settings choose."""
+    return FEATURE_NAMES[settings.feature_set] + ((KEY_NUMBER,) if settings.include_key else ())
+
+
+def feature_schema(settings: Settings) -> str:
+    """Their names and types."""
+    key_number = f", {KEY_NUMBER} double" if settings.include_key else ""
+    return FEATURE_SCHEMAS[settings.feature_set] + key_number
 
 
 def feature_columns(settings: Settings) -> list[Column]:
-    """The model inputs that the settings choose, with fillers in place, over a history."""
+    """Their values over a history, with the fillers in place."""
     days = F.col("days")
     if settings.feature_set == AS_CODED:
-        return filled(coded_features(days), settings.missing_gap)
-    return filled(documented_features(days, F.col("cutoff")), settings.missing_gap)
+        features = coded_features(days)
+    else:
+        features = documented_features(days, F.col("cutoff"))
+    if settings.include_key:
+        features[KEY_NUMBER] = key_as_number(KEY)
+    return filled(features, settings.missing_gap)
 
 
 def scoring_columns(settings: Settings) -> list[Column]:

@@ -74,12 +74,13 @@ def point_in_time_features(
 def carried_features(requests: DataFrame, settings: Settings = CODED) -> DataFrame:
     """Each request's model inputs from the ``purchase_times`` it carries. Works on a stream."""
     earlier = F.filter("purchase_times", lambda time: time < F.col(ASKED_AT))
-    calendars = requests.select(
+    carried = requests.select(
         REQUEST,
+        clean_key(KEY).alias(KEY),
         F.to_date(ASKED_AT).alias("cutoff"),
         F.array_distinct(earlier.cast("array<date>")).alias("calendar"),
     )
-    return calendars.withColumn("days", newest_days(F.col("calendar"))).select(
+    return carried.withColumn("days", newest_days(F.col("calendar"))).select(
         REQUEST,
         F.coalesce(F.array_size("calendar"), F.lit(0)).alias("purchase_days"),
         *feature_columns(settings),

@@ -44,7 +44,7 @@ def load_new_files(
     Bad records are quarantined. The loader's saved progress is the record of which files are in,
     so a rerun, also after a stop, neither reads nor loads a file twice.
     """
-    return ExportLoader(spark, output, export_format).catch_up(stream_export_lines(spark, folder))
+    return ExportLoader(spark, output, export_format).run(stream_export_lines(spark, folder))
 
 
 def load_strictly(exports: CheckedExports, output: str) -> DataFrame:

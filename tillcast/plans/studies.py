@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import labels
 from tillcast.functions.gaps import FEATURE_NAMES
-from tillcast.functions.keys import key_as_number
 from tillcast.models.classifiers import MODEL_NAMES, RANDOM_FOREST
 from tillcast.models.experiment import Experiment
 from tillcast.models.metrics import confusion_counts
@@ -39,7 +38,7 @@ def compare_feature_sets(purchases: DataFrame, settings: Settings = CODED) -> Da
     spark = purchases.sparkSession
     columns = []
     for name in VARIANTS:
-        variant = replace(settings, feature_set=name, label_rule=name)
+        variant = replace(settings, feature_set=name, label_rule=name, include_key=False)
         columns += [*feature_columns(variant), labels.label(variant).alias(f"label_{name}")]
     history = history_at(visits(purchases), settings.cutoff)
     split = assign_folds(history.select(KEY, *columns), settings)
@@ -63,11 +62,11 @@ def key_as_input_comparison(purchases: DataFrame, settings: Settings = CODED) ->
     leaving it in by mistake changes the winner.
     """
     spark = purchases.sparkSession
-    table = examples(history_at(visits(purchases), settings.cutoff), settings)
-    split = assign_folds(table, settings).withColumn("key_number", key_as_number(KEY))
+    history = history_at(visits(purchases), settings.cutoff)
+    split = assign_folds(examples(history, replace(settings, include_key=True)), settings)
 
     def select(key_as_input: bool) -> DataFrame:
-        features = FEATURE_NAMES[settings.feature_set] + (("key_number",) if key_as_input else ())
+        features = feature_names(replace(settings, include_key=key_as_input))
         scores = selection_table(spark, Experiment(split, features, settings).cross_validate())
         return scores.select(F.lit(key_as_input).alias("key_as_input"), "*")
 

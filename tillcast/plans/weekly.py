@@ -12,7 +12,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.gaps import FEATURE_NAMES, FEATURE_SCHEMAS
 from tillcast.functions.times import on_date
 from tillcast.models.classifiers import RANDOM_FOREST
 from tillcast.models.experiment import Experiment, Trained
@@ -20,7 +19,7 @@ from tillcast.models.metrics import confusion
 from tillcast.models.perceptron import fine_tune
 from tillcast.models.store import load_model, save_model
 from tillcast.models.tally import Tally, count_examples
-from tillcast.operators.features import examples
+from tillcast.operators.features import examples, feature_names, feature_schema
 from tillcast.operators.history import View, histories
 from tillcast.operators.sampling import is_always_held_out
 from tillcast.plans.prediction import Predicted, score
@@ -131,7 +130,7 @@ class WeeklyPublishing(_WeeklyJob):
 
     def scores(self) -> DataFrame:
         """Every published prediction with its ``score_date``, features and probability."""
-        features = FEATURE_SCHEMAS[self.settings.feature_set]
+        features = feature_schema(self.settings)
         answer = "probability double, prediction int"
         schema = f"contact_key string, {features}, {answer}, score_date date"
         published = [self.settings.at(cutoff).scoring_date for cutoff in sorted(self.finished())]
@@ -182,7 +181,7 @@ class WeeklyFineTuning(_WeeklyJob):
         return self.runs.read()
 
     def _tune(self, cutoff: date, table: DataFrame, previous: date | None) -> None:
-        features = FEATURE_NAMES[self.settings.feature_set]
+        features = feature_names(self.settings)
         is_held_out = is_always_held_out(self.settings)
         start = load_model(self.spark, self.model_path(previous)).classifier if previous else None
 

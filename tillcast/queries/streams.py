@@ -29,7 +29,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each arriving export once; returns what was loaded and set aside per file."""
     lines = replay_exports(read_export_archive(spark, data_dir), scratch_folder(spark, "exports"))
     loader = ExportLoader(spark, scratch_folder(spark, "load"))
-    loader.catch_up(lines)
+    loader.run(lines)
     return loader.summary()
 
 
@@ -37,7 +37,7 @@ def stream_feature_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's consecutive gaps, started from the log and kept current from the feed."""
     job = feed.LiveFeatures(spark, scratch_folder(spark, "features"))
     job.features.start(read_purchases(spark, data_dir))
-    job.catch_up(_feed(spark, data_dir))
+    job.run(_feed(spark, data_dir))
     gaps = ("gap_1", "gap_2", "gap_3", "gap_mean", "gap_std")
     return job.features.read(KEY, "last_purchase_date", *gaps)
 
@@ -45,25 +45,25 @@ def stream_feature_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running weekly totals of the feed, with past weeks revised when rows come late."""
     job = feed.LiveWeeklySales(spark, scratch_folder(spark, "sales"))
-    return job.catch_up(_feed(spark, data_dir))
+    return job.run(_feed(spark, data_dir))
 
 
 def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's purchase count, mean quantity and span, kept live over the feed."""
     job = feed.LiveCustomerActivity(spark, scratch_folder(spark, "activity"))
-    return job.catch_up(_feed(spark, data_dir))
+    return job.run(_feed(spark, data_dir))
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as clean purchases in which each re-sent one appears once."""
     job = feed.ResendFilter(spark, scratch_folder(spark, "purchases"))
-    return with_double_amounts(job.catch_up(_feed(spark, data_dir)))
+    return with_double_amounts(job.run(_feed(spark, data_dir)))
 
 
 def stream_weekly_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of each week's buyers, filled in as their next purchases arrive."""
     job = feed.LiveWeeklyLabels(spark, scratch_folder(spark, "labels"))
-    return job.catch_up(_feed(spark, data_dir)).drop("first_purchase_at")
+    return job.run(_feed(spark, data_dir)).drop("first_purchase_at")
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +72,11 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     train_and_save(read_purchases(spark, data_dir), models, [RANDOM_FOREST])
     output = scratch_folder(spark, "answers")
     job = requests.RequestScorer(spark, output, f"{models}/{RANDOM_FOREST}")
-    answers = job.catch_up(_requests(spark, data_dir))
+    answers = job.run(_requests(spark, data_dir))
     return answers.select(REQUEST, "purchase_days", *GAP_SIGNALS, "prediction")
 
 
 def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each customer asked about really bought within the following seven days."""
     both = requests.requests_and_purchases(_requests(spark, data_dir), _feed(spark, data_dir))
-    return requests.RequestOutcomes(spark, scratch_folder(spark, "outcomes")).catch_up(both)
+    return requests.RequestOutcomes(spark, scratch_folder(spark, "outcomes")).run(both)

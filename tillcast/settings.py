@@ -19,13 +19,15 @@ class Settings:
     """What to learn and how to validate it.
 
     History ends and the label period starts at midnight of ``cutoff``. Customers are scored
-    ``horizon_days`` later, with the label period counted as history.
+    ``horizon_days`` later, with the label period counted as history. ``include_key`` gives the
+    models the customer key as one more input; it is noise, and only of use for comparisons.
     """
 
     cutoff: date = date(2021, 12, 27)
     horizon_days: int = 7
     feature_set: str = AS_CODED
     label_rule: str = AS_CODED
+    include_key: bool = False
     holdout_ratio: float = 0.2
     folds: int = 3
     seed: int = 42

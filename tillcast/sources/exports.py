@@ -14,7 +14,8 @@ from tillcast.session import defaults, listing_settings
 from tillcast.sources import files
 from tillcast.sources.feed import REPLAY_BATCHES, file_stream
 
-LINES_PER_PART = 250_000
+MIN_LINES_PER_PART = 10_000
+MAX_LINES_PER_PART = 2_000_000
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -96,11 +97,14 @@ def check_export_archive(
     return check_exports(lines, headers, export_format)
 
 
-def restore_exports(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> str:
+def restore_exports(archive: DataFrame, folder: str, lines_per_part: int | None = None) -> str:
     """Write archived exports back into a new folder as semicolon files, and return the folder.
 
     A long export is cut into parts, so that no task has to write one whole.
     """
+    if lines_per_part is None:
+        even_share = archive.count() // (4 * archive.sparkSession.sparkContext.defaultParallelism)
+        lines_per_part = min(max(even_share, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
     is_header = F.col("line_no") == 1
     lines = archive.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
     header = F.coalesce("line_text", F.lit(""))

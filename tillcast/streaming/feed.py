@@ -13,7 +13,7 @@ from tillcast.session import cached
 from tillcast.settings import CODED, Settings
 from tillcast.sources.batch_table import BatchTable, UpsertTable
 from tillcast.sources.feature_store import FeatureStore
-from tillcast.streaming.job import StreamJob
+from tillcast.streaming.job import StreamJob, first_arrivals
 
 
 class LiveWeeklySales(StreamJob):
@@ -64,7 +64,7 @@ class ResendFilter(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         purchases = with_online_flag(with_clean_keys(stream.select(*PURCHASE_COLUMNS)))
         rejected = stream.where(clean_key(KEY).isNull()).select(F.struct("*").alias("rejected"))
-        return purchases.dropDuplicates().unionByName(rejected, allowMissingColumns=True)
+        return first_arrivals(purchases).unionByName(rejected, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, name: str) -> None:
         with cached(batch):

@@ -3,9 +3,10 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.session import defaults, listing_settings
+from tillcast.session import defaults, is_local, listing_settings
 from tillcast.sources.batch_table import BatchTable
 
 # State without a watermark grows with the data, so it belongs on disk and not on the heap.
@@ -17,6 +18,31 @@ STATE_STORE_DEFAULTS = {
 }
 
 
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """The number of state partitions is fixed at a stream's first start, so it follows the cores.
+
+    A cluster may have few executors at that moment, and never gets fewer than Spark's default.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, 200)
+    return STATE_STORE_DEFAULTS | {"spark.sql.shuffle.partitions": str(partitions)}
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate merges the copies
+    before the shuffle. In a stream the current time is that of the batch, also when it is rerun.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 class StreamJob(ABC):
     """A stream whose progress and tables live together in one folder on shared storage.
 
@@ -48,12 +74,14 @@ class StreamJob(ABC):
         writer = self.prepare(stream).writeStream.outputMode("update").trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         # A query copies the settings as it starts.
-        with defaults(self.spark, STATE_STORE_DEFAULTS | listing_settings(self.spark)):
+        with defaults(self.spark, _stream_defaults(self.spark)):
             return writer.foreachBatch(self._store_once).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived since the last run and return the result."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Like ``start``, but wait for the stream to stop and return the result."""
+        # Unlike the rest of a query, its file source goes on reading the session's settings.
+        with defaults(self.spark, listing_settings(self.spark)):
+            self.start(stream, every).awaitTermination()
         return self.read()
 
     def _store_once(self, batch: DataFrame, number: int) -> None:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tillcast.functions.times import week_start
 from tillcast.models.store import load_model
 from tillcast.operators.cleaning import visits, with_clean_keys
+from tillcast.operators.features import feature_schema
 from tillcast.operators.requests import ASKED_AT, REQUEST, carried_features, with_next_purchase
-from tillcast.schema import KEY, REQUESTS_SCHEMA, TIME
+from tillcast.schema import KEY, TIME
 from tillcast.session import cached
 from tillcast.sources.batch_table import BatchTable, UpsertTable
-from tillcast.sources.tables import summary_table
-from tillcast.streaming.job import StreamJob
+from tillcast.streaming.job import StreamJob, first_arrivals
 
 WEEK = timedelta(days=7)
 
@@ -22,18 +22,19 @@ WEEK = timedelta(days=7)
 class RequestScorer(StreamJob):
     """Answers each request once with a saved model, from the purchase times that it carries.
 
-    A request without an earlier purchase gets no prediction. The only state is the request ids.
+    A request without an earlier purchase gets no prediction. A retry repeats the whole request,
+    so the id and the features, which are all the state there is, are enough to recognise it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str) -> None:
         super().__init__(spark, folder)
         self.classifier, self.settings = load_model(spark, model_path)
-        inputs = carried_features(summary_table(spark, [], REQUESTS_SCHEMA), self.settings)
-        schema = f"{inputs.schema.toNullable().toDDL()}, prediction int"
+        features = feature_schema(self.settings)
+        schema = f"request_id bigint, purchase_days int, {features}, prediction int"
         self.table = BatchTable(spark, f"{folder}/answers", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return carried_features(stream, self.settings).dropDuplicates([REQUEST])
+        return first_arrivals(carried_features(stream, self.settings))
 
     def store(self, batch: DataFrame, name: str) -> None:
         answer = F.when(F.col("purchase_days") > 0, F.col("prediction"))
