@@ -60,6 +60,14 @@ def test_line_ends_byte_order_marks_and_compression(spark, inbox):
     )
 
 
+def test_files_of_the_same_name_in_different_folders_stay_apart(spark, inbox):
+    for shop, key in (("north", SHARED_CARD), ("south 100%", "guest")):
+        (inbox / shop).mkdir()
+        send(inbox / shop, "march.csv", HEADER, record(key))
+    verdicts = read_exports(spark, str(inbox)).verdicts().select("file_name", "loadable")
+    assert_rows(verdicts, [("north/march.csv", True), ("south 100%/march.csv", False)])
+
+
 def test_a_shop_with_its_own_dates_null_tokens_and_columns(spark, inbox, tmp_path):
     send(inbox, "shop.csv", f"till no.;{HEADER}", "7;" + record(time="28.03.2021", amount="-"))
     export_format = ExportFormat(("-",), "dd.MM.yyyy", extra_columns=("till no.", "note"))

@@ -17,6 +17,7 @@ from tillcast.operators.merging import log_changes, surviving
 from tillcast.operators.numbering import number_rows, number_rows_per_key
 from tillcast.operators.requests import with_next_purchase
 from tillcast.operators.skew import hot_keys, join_lookup
+from tillcast.session import materialize
 from tillcast.sources.tables import read_feed, read_purchases, read_weekly_runs
 
 ROWS = 24_000
@@ -134,7 +135,7 @@ def test_a_receipt_that_floods_the_log_is_split_in_the_merge(skewed):
     log = skewed.withColumns(
         {"transaction_id": receipt, "delivery_id": F.col("id"), "received_at": F.col("date_key")}
     )
-    correction = log.where("id = 0").checkpoint()
+    correction = materialize(log.where("id = 0"))
     kept = surviving(log, correction)
     changes = log_changes(log, correction.withColumn("version", F.lit(2)), after=1)
     assert (len(kept.collect()), len(changes.collect())) == (ROWS / 2, ROWS / 2 + 1)

@@ -7,7 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import connect
+from tests.support import assert_matches_sql, connect
 from tillcast.operators import sketches
 from tillcast.operators.customers import METRICS
 from tillcast.queries import common_sql, reports, reports_sql
@@ -97,5 +97,13 @@ def test_heavy_customers_among_more_keys_than_the_sketch_can_hold(spark):
         assert total_rows == total and 0 <= estimate - exact[key] <= 0.0005 * total
 
 
-def test_an_empty_log_has_no_heavy_customers(spark, empty_dir):
-    assert reports.approx_heavy_customers(spark, empty_dir).isEmpty()
+@all_tables
+def test_heavy_customers_are_exact_while_the_sketch_holds_every_key(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    heavy = f"""
+        SELECT contact_key, count(*) AS estimated_purchases,
+            (sum(count(*)) OVER ())::BIGINT AS total_rows
+        FROM {common_sql.CUSTOMER_ROWS} GROUP BY contact_key
+        QUALIFY 1000 * estimated_purchases >= total_rows
+    """
+    assert_matches_sql(reports.approx_heavy_customers(spark, folder), heavy, folder)

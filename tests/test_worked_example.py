@@ -10,6 +10,7 @@ from tillcast.operators import customers, sales, stepwise
 from tillcast.operators.cleaning import before, visits
 from tillcast.operators.features import scoring_table, training_table
 from tillcast.operators.ordering import slice_summary, with_period
+from tillcast.session import materialize
 from tillcast.settings import CODED, DOCUMENTED, Settings
 from tillcast.sources.exports import read_exports
 
@@ -51,7 +52,7 @@ def load(spark, folder, text):
 
 @pytest.fixture(scope="module")
 def purchases(spark, tmp_path_factory):
-    return load(spark, tmp_path_factory.mktemp("example"), EXPORT).checkpoint()
+    return materialize(load(spark, tmp_path_factory.mktemp("example"), EXPORT))
 
 
 def by_initial(rows):

@@ -126,13 +126,12 @@ def _layouts(headers: DataFrame, export_format: ExportFormat) -> DataFrame:
     )
     wanted = constant(export_format.columns, "array<string>")
     absent = F.array_except(constant(REQUIRED_COLUMNS, "array<string>"), "names")
+    places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     return named.select(
         *headers.columns,
         F.size("names").alias("field_count"),
         F.array_join(absent, ",").alias("missing_columns"),
-        F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1).alias(
-            "places"
-        ),
+        places.alias("places"),
     )
 
 
@@ -199,14 +198,13 @@ def check_exports(
             **{name: parse_amount(_text(name)) for name in AMOUNTS},
         }
     )
+    reads_like_header = F.col("may_be_header") & (line == F.col("header"))
     checked = typed.withColumn("problem", evaluated_once(_first_problem())).select(
         "file_name",
         F.when(F.isnotnull("problem"), line).alias("line_text"),
         "problem.reason",
         "problem.value",
-        F.when(F.col("may_be_header") & (line == F.col("header")), F.col("source")).alias(
-            "header_of"
-        ),
+        F.when(reads_like_header, F.col("source")).alias("header_of"),
         *PURCHASE_COLUMNS,
         *(unescape(_text(name)).alias(name) for name in export_format.extra_columns),
     )

@@ -101,6 +101,7 @@ def histories(visits: DataFrame, views: Sequence[View]) -> DataFrame:
             & ((day["purchase_day"] < F.col("cutoff")) == are_past),
         )
 
+    last_purchase_at = F.greatest("settled_until", F.array_max("past.last_purchase_at"))
     return (
         calendars(visits.where(is_settled), open_days)
         .withColumn("settled_days", newest_days(F.col("settled_days")))
@@ -111,9 +112,7 @@ def histories(visits: DataFrame, views: Sequence[View]) -> DataFrame:
             "view",
             "cutoff",
             merged_days(F.col("settled_days"), F.col("past.purchase_day")).alias("days"),
-            evaluated_once(F.greatest("settled_until", F.array_max("past.last_purchase_at"))).alias(
-                "last_purchase_at"
-            ),
+            evaluated_once(last_purchase_at).alias("last_purchase_at"),
             F.array_min("future.first_purchase_at").alias("next_purchase_at"),
         )
         .where(F.isnotnull("last_purchase_at"))

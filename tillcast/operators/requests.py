@@ -45,13 +45,12 @@ def point_in_time_features(
         .groupBy(KEY, F.to_date(TIME).alias("day"))
         .agg(F.min(known_at).alias("known_at"))
     )
+    unsettled = F.filter("open_days", lambda entry: ~F.array_contains("settled_days", entry["day"]))
     customers = calendars(visits.where(is_settled), open_days).select(
         KEY,
         F.size("settled_days").alias("settled_count"),
         newest_days(F.col("settled_days")).alias("newest"),
-        F.filter("open_days", lambda entry: ~F.array_contains("settled_days", entry["day"])).alias(
-            "open_days"
-        ),
+        unsettled.alias("open_days"),
     )
 
     asked = requests.select(REQUEST, clean_key(KEY).alias(KEY), ASKED_AT).distinct()

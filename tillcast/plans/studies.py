@@ -16,7 +16,7 @@ from tillcast.models.metrics import confusion_counts
 from tillcast.models.summaries import selection_table, validation_table
 from tillcast.models.tally import count_examples
 from tillcast.operators.cleaning import visits
-from tillcast.operators.features import LABEL, examples, feature_columns
+from tillcast.operators.features import LABEL, examples, feature_columns, feature_names
 from tillcast.operators.history import View, histories, history_at
 from tillcast.operators.sampling import assign_folds
 from tillcast.plans.prediction import experiment_on

@@ -38,6 +38,9 @@ class ModelRejected(RuntimeError):
 @contextmanager
 def _separate_histories(known: DataFrame, views: Sequence[View]) -> Iterator[dict[View, DataFrame]]:
     """Each view's history, computed together and kept so that each can be read alone."""
+    if not views:
+        yield {}
+        return
     views = list(dict.fromkeys(views))
     with divided(histories(known, views), "view") as stored:
         yield {view: stored.where(F.col("view") == index) for index, view in enumerate(views)}

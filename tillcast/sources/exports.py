@@ -1,13 +1,15 @@
 """The shops' exports: as semicolon files in a folder, or archived as a table of lines.
 
-An export is one file, named by its file name. It may also come in parts that each begin with the
-header and lie in a folder ``export_part=<n>-<name>``, which is how ``restore_exports`` writes it.
+An export is one file, named by its path inside the input folder. It may also come in parts that
+each begin with the header and lie in a folder ``export_part=<n>-<name>``, which is how
+``restore_exports`` writes it.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillcast.operators.exports import STANDARD_FORMAT, CheckedExports, ExportFormat, check_exports
 from tillcast.session import defaults, listing_settings
@@ -17,15 +19,18 @@ from tillcast.sources.feed import REPLAY_BATCHES, file_stream
 MIN_LINES_PER_PART = 10_000
 MAX_LINES_PER_PART = 2_000_000
 
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_PART_FOLDER = r"^export_part=\d+-([^/]*)/"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def _lines(text: DataFrame) -> DataFrame:
+def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    with defaults(spark, listing_settings(spark)):
+        text = reader.text(path, lineSep="\n", recursiveFileLookup=True)
     value = F.col("value")
     without_return = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1))
     return text.select(
         F.col("_metadata.file_path").alias("source"),
+        F.lit(files.folder_depth(spark, path)).alias("input_depth"),
         without_return.otherwise(value).alias("line_text"),
         (F.col("_metadata.file_block_start") == 0).alias("may_be_header"),
     )
@@ -33,26 +38,24 @@ def _lines(text: DataFrame) -> DataFrame:
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of one export file, or of all files below a folder."""
-    with defaults(spark, listing_settings(spark)):
-        return _lines(spark.read.options(**_TEXT_OPTIONS).text(path))
+    return _lines(spark, spark.read, path)
 
 
 def stream_export_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The lines of the export files that arrive below a folder. A batch holds whole files."""
-    with defaults(spark, listing_settings(spark)):
-        return _lines(file_stream(spark, files_per_batch).options(**_TEXT_OPTIONS).text(folder))
+    return _lines(spark, file_stream(spark, files_per_batch), folder)
 
 
-def _export_name(source: str) -> Column:
+def _export_name() -> Column:
     """The name of the export to which the file with the URI ``source`` belongs."""
-    folder = F.regexp_extract(source, r"/export_part=\d+-([^/]*)/", 1)
-    own_name = F.replace(F.substring_index(source, "/", -1), F.lit("+"), F.lit("%2B"))
-    # A folder's name is escaped three times: by restore_exports, as a partition, and in the URI.
-    return F.when(
-        F.col(source).contains("/export_part="), F.url_decode(F.url_decode(F.url_decode(folder)))
-    ).otherwise(F.url_decode(own_name))
+    input_folder = F.format_string("^[^:]+:(?://[^/]*)?(?:/[^/]+){%d}/", "input_depth")
+    escaped = F.replace(F.regexp_replace("source", input_folder, ""), F.lit("+"), F.lit("%2B"))
+    path = F.url_decode(escaped)
+    # The name in a part's folder is escaped twice more: by restore_exports and as a partition.
+    restored = F.url_decode(F.url_decode(F.regexp_extract(path, _PART_FOLDER, 1)))
+    return F.when(path.rlike(_PART_FOLDER), restored).otherwise(path)
 
 
 def check_export_files(
@@ -63,9 +66,10 @@ def check_export_files(
     headers = (
         lines.where("may_be_header")
         .withColumn("row_id", F.monotonically_increasing_id())
-        .groupBy("source")
+        .groupBy("source", "input_depth")
         .agg(F.min_by("line_text", "row_id").alias("header"))
-        .withColumns({"file_name": _export_name("source"), "is_among_lines": F.col("header") != ""})
+        .withColumns({"file_name": _export_name(), "is_among_lines": F.col("header") != ""})
+        .drop("input_depth")
     )
     return check_exports(lines, headers, export_format)
 

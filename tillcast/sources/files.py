@@ -37,6 +37,15 @@ def count(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(_matches(spark, folder, pattern))
 
 
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """How deep the folder lies that ``path`` is, or that holds the file or pattern ``path``."""
+    file_system, location = _locate(spark, path)
+    folder = file_system.makeQualified(location)
+    while not (folder.isRoot() or file_system.isDirectory(folder)):
+        folder = folder.getParent()
+    return folder.depth()
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder on shared storage that is removed again at the end of the block."""
