@@ -47,6 +47,7 @@ def test_half_a_batch_is_invisible_and_is_written_again(spark, tmp_path):
 
     table.append(rows(("b", 1, 2), ("c", 1, 3)), "second")
     assert_rows(table.read(), [("a", 1, 1), ("b", 1, 2), ("c", 1, 3)])
+    assert table.obsolete_folders() == [f"{tmp_path}/version=2"]
 
 
 def test_upserts_overwrite_with_nulls_and_respect_precedence(spark, tmp_path):

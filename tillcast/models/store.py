@@ -38,21 +38,11 @@ class SavedModel(NamedTuple):
     settings: Settings
 
 
-def _newest_version(spark: SparkSession, path: str) -> int:
-    cards = files.find(spark, path, f"version=*/{_CARD}")
-    return max((int(card.split("/")[-2].removeprefix("version=")) for card in cards), default=0)
-
-
-def has_model(spark: SparkSession, path: str) -> bool:
-    """Whether a model has been saved at ``path``."""
-    return _newest_version(spark, path) > 0
-
-
 def save_model(spark: SparkSession, path: str, classifier: Classifier, settings: Settings) -> None:
     """Save a classifier as the newest version at ``path``."""
-    folder = f"{path}/version={_newest_version(spark, path) + 1}"
+    folder = f"{path}/version={files.newest_version(spark, path) + 1}"
     if classifier.model:
-        classifier.model.write().overwrite().save(f"{folder}/model")
+        classifier.model.save(f"{folder}/model")
     card = {
         "name": classifier.name,
         "features": classifier.features,
@@ -67,7 +57,7 @@ def save_model(spark: SparkSession, path: str, classifier: Classifier, settings:
 
 def load_model(spark: SparkSession, path: str) -> SavedModel:
     """The newest classifier saved at ``path``."""
-    version = _newest_version(spark, path)
+    version = files.newest_version(spark, path, holding=_CARD)
     if not version:
         raise FileNotFoundError(f"There is no trained model at {path}; train one first")
     folder = f"{path}/version={version}"

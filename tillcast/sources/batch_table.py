@@ -58,9 +58,11 @@ class BatchTable:
         return batches[max(snapshots, default=0) :]
 
     def obsolete_folders(self) -> list[str]:
-        """The folders of the batches that a snapshot has replaced."""
-        live = self.live()
-        return [batch.folder for batch in self.finished() if batch.version < live[0].version]
+        """The folders of batches that a snapshot has replaced, and of abandoned attempts."""
+        live = {batch.version for batch in self.live()}
+        earlier = (version for version in range(1, max(live, default=0)) if version not in live)
+        folders = (f"{self.path}/version={version}" for version in earlier)
+        return [folder for folder in folders if files.exists(self.spark, folder)]
 
     def has(self, name: str | None) -> bool:
         """Whether a batch of that name is finished."""
@@ -92,10 +94,9 @@ class BatchTable:
         return reader.parquet(*(batch.folder for batch in batches)).to(StructType.fromDDL(schema))
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        version = max((batch.version for batch in self.finished()), default=0) + 1
-        typed = rows.to(StructType.fromDDL(self.schema))
-        writer = typed.write.mode("overwrite").partitionBy(*self.partition_by)
-        writer.option("partitionOverwriteMode", "static")
+        # An unfinished attempt keeps its version, so its straggling tasks cannot reach this one.
+        version = files.newest_version(self.spark, self.path) + 1
+        writer = rows.to(StructType.fromDDL(self.schema)).write.partitionBy(*self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/version={version}/batch={name}")
 

@@ -32,10 +32,14 @@ class FeatureStore:
         if not self.table.finished():
             self.table.replace(self._with_features(recent_days(visits(purchases))))
 
-    def update(self, purchases: DataFrame, name: str | None = None) -> None:
-        """Fold in a batch of raw purchases. Only new and changed customers are written."""
+    def update(self, purchases: DataFrame, name: str | None = None, is_small: bool = False) -> None:
+        """Fold in a batch of raw purchases. Only new and changed customers are written.
+
+        For a batch that ``is_small`` its customers are picked out of the store before the shuffle.
+        A week's batch touches so many that this would cost more than it saves.
+        """
         arrived = recent_days(visits(purchases))
-        stored = self.table.read(*arrived.columns, keys=arrived.select(KEY))
+        stored = self.table.read(*arrived.columns, keys=arrived.select(KEY) if is_small else None)
         self.table.upsert(self._with_features(changed_recent_days(stored, arrived)), name)
 
     def read(self, *columns: str) -> DataFrame:

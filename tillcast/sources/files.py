@@ -37,6 +37,12 @@ def count(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(_matches(spark, folder, pattern))
 
 
+def newest_version(spark: SparkSession, folder: str, holding: str = "") -> int:
+    """The highest n of the folders ``version=<n>``, or of those ``holding`` a file; 0 if none."""
+    paths = find(spark, folder, f"version=*/{holding}")
+    return max((int(path.rpartition("/version=")[2].split("/")[0]) for path in paths), default=0)
+
+
 def folder_depth(spark: SparkSession, path: str) -> int:
     """How deep the folder lies that ``path`` is, or that holds the file or pattern ``path``."""
     file_system, location = _locate(spark, path)

@@ -84,7 +84,7 @@ class LiveFeatures(StreamJob):
         return stream.select(KEY, TIME)
 
     def store(self, batch: DataFrame, name: str) -> None:
-        self.features.update(batch, name)
+        self.features.update(batch, name, is_small=True)
 
 
 class LiveWeeklyLabels(StreamJob):
