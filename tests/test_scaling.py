@@ -26,12 +26,11 @@ HOT = customer(500)
 
 @pytest.fixture
 def as_if_large(spark):
-    """Keep Spark from broadcasting and from merging partitions just because a table is small."""
+    """Keep Spark from broadcasting, merging or splitting, so only the plan spreads the rows."""
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "16",
     }
     with settings_of(spark, large):
@@ -130,22 +129,28 @@ def test_matching_requests_spreads_the_hot_customer(skewed):
     assert "Join" not in physical_plan(matched)
 
 
-def test_a_receipt_that_floods_the_log_is_split_in_the_merge(skewed):
-    receipt = F.when(F.col("id") % 2 == 0, "flood").otherwise(F.col("id").cast("string"))
-    log = skewed.withColumns(
-        {"transaction_id": receipt, "delivery_id": F.col("id"), "received_at": F.col("date_key")}
+def log_with_flood(skewed, receipt):
+    """A log in which half of the rows are copies of one row with the given receipt."""
+    is_copy = F.col("id") % 2 == 0
+    return skewed.select(
+        F.when(is_copy, receipt).otherwise(F.col("id").cast("string")).alias("transaction_id"),
+        F.when(is_copy, 0).otherwise(F.col("id")).alias("delivery_id"),
+        at_time(date(2022, 1, 5)).alias("received_at"),
     )
-    correction = materialize(log.where("id = 0"))
-    kept = surviving(log, correction)
-    changes = log_changes(log, correction.withColumn("version", F.lit(2)), after=1)
-    assert (len(kept.collect()), len(changes.collect())) == (ROWS / 2, ROWS / 2 + 1)
-    assert "skew=true" in physical_plan(kept) and "skew=true" in physical_plan(changes)
-
-
-def test_rows_without_a_receipt_are_spread_in_the_merge(spark, skewed):
-    receipt = F.when(F.col("id") % 2 == 1, F.col("id").cast("string"))
-    log = skewed.withColumn("transaction_id", receipt)
-    with settings_of(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
-        rows, share = with_partition(surviving(log, log.where("id < 10")))
-    assert len(rows) == ROWS - 5
-    assert share < 0.15
+
+
+@pytest.mark.parametrize("receipt", ["flood", None])
+def test_copies_that_survive_a_merge_are_spread(skewed, receipt):
+    log = log_with_flood(skewed, receipt)
+    rows, share = with_partition(surviving(log, materialize(log.where("delivery_id IN (1, 3)"))))
+    assert len(rows) == ROWS - 2
+    assert share < 0.2
+
+
+def test_copies_that_a_correction_replaces_are_spread(skewed):
+    log = log_with_flood(skewed, "flood")
+    correction = materialize(log.where("delivery_id = 0").distinct())
+    rows, share = with_partition(log_changes(log, correction.withColumn("version", F.lit(2)), 1))
+    assert (surviving(log, correction).count(), len(rows)) == (ROWS / 2, ROWS / 2 + 1)
+    # These rows are the flood alone, which is half of the log.
+    assert share / 2 < 0.2

@@ -2,15 +2,13 @@
 
 The latest delivery of a receipt replaces every other row with that ``transaction_id``. A delivery
 without one stands for itself. *Booked* rows are those of the log that never came by the feed.
-
-The joins keep the log on the left and a plain list of ids on the right. In that shape adaptive
-execution splits the partition of an id that floods the log.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.schema import ARRIVAL, KEY, RECEIPT, TIME
+from tillcast.operators.skew import join_lookup
+from tillcast.schema import ARRIVAL, RECEIPT
 
 DELIVERY = "delivery_id"
 
@@ -31,13 +29,15 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return winners.select(RECEIPT, "row.*").select(*deliveries.columns)
 
 
+def _look_up(booked: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Left-join a table with one row per id. Copies differ only in the partition they lie in."""
+    return join_lookup(booked, receipts, RECEIPT, spread_by=F.spark_partition_id())
+
+
 def surviving(booked: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The booked rows that none of the deliveries replaces."""
-    # Rows without an id match nothing, but would all be shuffled to the same task.
-    spread = F.when(F.isnull(RECEIPT), F.hash(KEY, TIME)).otherwise(0).alias("spread")
-    ids = deliveries.select(RECEIPT, spread)
-    kept = booked.select("*", spread).join(ids, [RECEIPT, "spread"], "left_anti")
-    return kept.select(*booked.columns)
+    delivered = deliveries.select(RECEIPT).distinct().withColumn("is_replaced", F.lit(True))
+    return _look_up(booked, delivered).where(F.isnull("is_replaced")).select(*booked.columns)
 
 
 def log_changes(booked: DataFrame, deliveries: DataFrame, after: int) -> DataFrame:
@@ -60,10 +60,6 @@ def log_changes(booked: DataFrame, deliveries: DataFrame, after: int) -> DataFra
         .where(F.isnotnull("change"))
         .select(RECEIPT, "version", "sign", "change.*")
     )
-    first_deliveries = (
-        deliveries.groupBy(*_receipt())
-        .agg(F.min("version").alias("version"))
-        .where(F.col("version") > after)
-        .select(RECEIPT, "version", F.lit(-1).alias("sign"))
-    )
-    return booked.join(first_deliveries, RECEIPT).unionByName(delivered)
+    first_deliveries = deliveries.groupBy(RECEIPT).agg(F.min("version").alias("version"))
+    replaced = _look_up(booked, first_deliveries).where(F.col("version") > after)
+    return replaced.withColumn("sign", F.lit(-1)).unionByName(delivered)

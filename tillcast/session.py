@@ -21,7 +21,7 @@ STARTUP_CONFIG = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Weekly batches repeat the same plans, whose generated code then compiles only once.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording a Python call site for each expression doubles the time spent building plans.
+    # Recording a Python call site for each expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 SQL_DEFAULTS = {
