@@ -120,13 +120,17 @@ def test_a_lookup_spreads_hot_and_null_keys(skewed, hot_value):
     assert share < 0.2
 
 
-def test_matching_requests_spreads_the_hot_customer(skewed):
-    requests = skewed.where("id % 3 = 0").withColumnRenamed("date_key", "requested_at")
+@pytest.mark.parametrize("in_one_burst", [False, True])
+def test_matching_requests_spreads_the_hot_customer(skewed, in_one_burst):
+    moment = at_time(date(2022, 1, 9)) if in_one_burst else F.col("date_key")
+    requests = skewed.where("id % 3 = 0").select("id", "contact_key", moment.alias("requested_at"))
     matched = with_next_purchase(requests, skewed)
     rows, share = with_partition(matched)
     assert len(rows) == ROWS / 3
     assert share < 0.15
-    assert "Join" not in physical_plan(matched)
+    # The only join hands each request the answer for its own moment; none pairs it with purchases.
+    (join,) = (line for line in physical_plan(matched).splitlines() if "Join" in line)
+    assert "requested_at" in join and "date_key" not in join
 
 
 def log_with_flood(skewed, receipt):

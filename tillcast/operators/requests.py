@@ -22,6 +22,7 @@ from tillcast.operators.features import feature_columns
 from tillcast.operators.history import calendars
 from tillcast.operators.skew import join_lookup
 from tillcast.schema import ARRIVAL, KEY, TIME
+from tillcast.session import materialize
 from tillcast.settings import CODED, Settings
 
 REQUEST = "request_id"
@@ -93,9 +94,24 @@ def _hour_of(time: Column | str) -> Column:
 def with_next_purchase(requests: DataFrame, visits: DataFrame) -> DataFrame:
     """Add ``next_purchase_at``: the customer's first purchase strictly after ``requested_at``.
 
-    This is a forward as-of join. Both sides are cut into hours, so a hot customer is spread over
-    many tasks, and each hour is scanned backwards in time. An hour that holds requests is also
-    handed the customer's first purchase of any later hour, which makes it self-sufficient.
+    Requests for one customer at one moment share their answer. They are dealt over shards, and
+    each shard asks once, so that a burst of them neither crowds the search nor meets in one task.
+    """
+    # Several shards per partition even out the collisions among them.
+    shards = 4 * int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard = F.pmod(F.hash(*requests.columns), F.lit(shards))
+    dealt = materialize(requests.withColumn("shard", shard))
+    question = [KEY, ASKED_AT, "shard"]
+    answers = _search_forward(dealt.select(*question).distinct(), visits)
+    return dealt.join(answers, question).select(*requests.columns, "next_purchase_at")
+
+
+def _search_forward(requests: DataFrame, visits: DataFrame) -> DataFrame:
+    """A forward as-of join of requests to purchases.
+
+    Both sides are cut into hours, so a hot customer is spread over many tasks, and each hour is
+    scanned backwards in time. An hour that holds requests is also handed the customer's first
+    purchase of any later hour, which makes it self-sufficient.
     """
     asked = requests.withColumns({"at": F.col(ASKED_AT), "hour": _hour_of(ASKED_AT)})
     bought = visits.select(KEY, TIME, _hour_of(TIME).alias("hour"))
