@@ -37,8 +37,8 @@ def heavy_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     )
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
-    """The text keys too large for one shuffle partition, each with the shards that it needs.
+def hot_keys(rows: DataFrame, key: str) -> dict[str | int, int]:
+    """The text or integer keys too large for one shuffle partition, with the shards each needs.
 
     A key is hot from a quarter of an even partition on. Keys and shards are therefore bounded
     by a small multiple of the number of partitions, whatever the size of the table.
@@ -56,9 +56,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column)
     key's lookup row is copied to each shard. Null keys match nothing and are spread freely.
     """
     hot = hot_keys(rows, key)
-    shards = F.when(
-        F.col(key).isin(list(hot)), F.element_at(constant(hot, "map<string,int>"), F.col(key))
-    ).otherwise(1)
+    hot_shards = F.element_at(constant(hot, "map<string,int>"), F.col(key).cast("string"))
+    shards = F.when(F.col(key).isin(list(hot)), hot_shards).otherwise(1)
     spread = F.hash(spread_by)
     shard = F.when(F.isnull(key), spread).otherwise(F.pmod(spread, shards))
     dealt = rows.withColumn("shard", shard)

@@ -15,9 +15,13 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches only ``path``, whatever characters it holds."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str):
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     return file_system.globStatus(location) or []
 
 
@@ -27,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths inside ``folder`` that match a glob pattern."""
     return (status.getPath().toString() for status in _matches(spark, folder, pattern))
