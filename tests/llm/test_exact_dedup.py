@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.llm.support import (
     ODD_TEXTS,
@@ -48,6 +49,10 @@ def test_odd_rows_in_a_file_with_an_awkward_name(spark, tmp_path):
     assert result.where("doc_id = 10").first().digest == hashlib.sha256(b"one").hexdigest()
 
 
+def length_as_digest(text):
+    return F.length(text).cast("string")
+
+
 def test_colliding_digests_never_merge_texts_across_batches_stops_and_restarts(
     spark, tmp_path, monkeypatch
 ):
@@ -55,7 +60,7 @@ def test_colliding_digests_never_merge_texts_across_batches_stops_and_restarts(
     inbox = tmp_path / "inbox"
 
     def run():
-        job = ExactDeduplicator(spark, str(tmp_path / "job"), digest=lambda text: str(len(text)))
+        job = ExactDeduplicator(spark, str(tmp_path / "job"), digest=length_as_digest)
         return job.run(table_stream(spark, str(inbox), files_per_batch=1))
 
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)

@@ -6,18 +6,15 @@ document with the same digest is a hit: both texts are fetched by their locators
 full, so a collision of digests never merges different texts.
 """
 
-import hashlib
 import posixpath
+import string
 from collections.abc import Callable
 from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.llm.batches import as_bytes, text_slices
 from tillcast.llm.frames import broadcast_if_small, keep_chosen, store, whole_text
 from tillcast.operators.skew import join_lookup
 from tillcast.session import defaults, scratch_folder
@@ -33,9 +30,13 @@ _LEDGER_SCHEMA = f"digest string, document {_DOCUMENT}, holder {_DOCUMENT}, vari
 _STATE_SETTINGS = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
-def sha256(text: bytes) -> str:
+def sha256(text: Column) -> Column:
     """The usual digest, in lower-case hexadecimal."""
-    return hashlib.sha256(text).hexdigest()
+    return F.sha2(text, 256)
+
+
+def _normalised(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def _locator() -> list[Column]:
@@ -60,7 +61,7 @@ class ExactDeduplicator(StreamJob):
         folder: str,
         id_col: str = "doc_id",
         text_col: str = "text",
-        digest: Callable[[bytes], str] = sha256,
+        digest: Callable[[Column], Column] = sha256,
     ) -> None:
         super().__init__(spark, folder)
         self.table = BatchTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
@@ -72,18 +73,11 @@ class ExactDeduplicator(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """A batch's documents, and from the state the holder of each of their digests."""
-        digest = self.digest
-
-        def digests(texts: pa.Array) -> pa.Array:
-            each = (text for rows in text_slices(texts) for text in as_bytes(texts[rows]))
-            return pa.array([digest(text.lower()) for text in each], texts.type)
-
         text = whole_text(self.text_col)
         doc_id = F.col(self.id_col).cast("bigint").alias("doc_id")
         document = F.struct(doc_id, F.xxhash64(text).alias("text_hash"), *_locator())
-        arrivals = stream.select(
-            F.arrow_udf(digests, "string")(text).alias("digest"), document.alias("document")
-        )
+        digest = self.digest(_normalised(text))
+        arrivals = stream.select(digest.alias("digest"), document.alias("document"))
         # Both branches below reuse this narrow shuffle, so that the texts are read only once.
         arrivals = arrivals.repartition("document")
         # In a stream the current time is that of the batch, so a holder stays one for good.
@@ -121,14 +115,11 @@ class ExactDeduplicator(StreamJob):
         texts = texts.select("*", place).join(places, "place", "left_semi").drop("place")
         fetched = store(wanted.join(texts, ["file", "row"]), folder)
 
-        def variants(texts: pa.Array, originals: pa.Array) -> pa.Array:
-            normalised = pc.ascii_lower(texts)
-            is_copy = pc.equal(normalised, pc.ascii_lower(originals)).fill_null(False)
-            return pc.if_else(is_copy, pa.scalar(None, texts.type), normalised)
-
         originals = fetched.where(~_is_hit()).select("digest", F.col("text").alias("original"))
         pairs = join_lookup(fetched.where(_is_hit()), originals, "digest", F.col("document"))
-        variant = F.arrow_udf(variants, "string")("text", "original")
+        text, original = F.col("text"), F.col("original")
+        is_copy = (text == original) | (_normalised(text) == _normalised(original))
+        variant = F.when(is_copy, None).otherwise(_normalised(text))
         return pairs.select("digest", "document", "holder", variant.alias("variant"))
 
     def read(self) -> DataFrame:
