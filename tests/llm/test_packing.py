@@ -72,7 +72,7 @@ def test_the_plan_stays_small_for_trillions_of_pieces():
 
 
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(monkeypatch):
-    monkeypatch.setattr(tokens, "_CACHED_WORDS", 50)
+    monkeypatch.setattr(tokens, "_CACHED_BYTES", 20_000)
     rng, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_file())
     parts = [*filter(None, ODD_TEXTS[:5]), *ODD_TEXTS[6], *"  '.Σ9 ", "'s", "<|endoftext|>"]
     encoder = Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"), word_cache={})

@@ -22,7 +22,7 @@ from tillcast.sources.tables import summary_table
 CAPACITY = 2048
 
 # More text at a time has fewer distinct words to look up for its size.
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 21
 _PIECES_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _SLOTS_SCHEMA = """
     slot_length bigint, first_rank bigint, slots bigint,

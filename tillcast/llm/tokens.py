@@ -1,20 +1,18 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
-from itertools import filterfalse, islice
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillcast.llm.batches import as_bytes, list_lengths, to_lists
+from tillcast.llm.batches import list_lengths, to_lists
 
 # Ids are kept as the bytes that a training job maps into memory.
 ID_TYPE = np.dtype("<u4")
 
-# The word cache of a Python worker: some 150 MB when full.
-_CACHED_WORDS = 1_000_000
+# The word cache of a Python worker holds close to a million words.
 _CACHED_BYTES = 1 << 25
+_CACHE_SCHEMA = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _WORDS_PER_CALL = 500
 _SEPARATOR = "\x00"
 
@@ -22,54 +20,52 @@ _SEPARATOR = "\x00"
 class Encoder:
     """Encodes texts, without adding special tokens, by the JSON definition of a tokenizer.
 
-    Given a ``word_cache`` it encodes each distinct word only once, which is several times faster.
-    That is only for tokenizers that drop white space; their ids are then the same.
+    Given a ``word_cache``, a dict that it may share with later encoders, it encodes each recent
+    word only once. That is several times faster, and gives the same ids if the tokenizer drops
+    white space; it is not for other tokenizers.
     """
 
-    def __init__(self, definition: str, word_cache: dict[bytes, bytes] | None = None) -> None:
+    def __init__(self, definition: str, word_cache: dict | None = None) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known = word_cache
-        self._known_bytes = sum(map(len, (word_cache or {}).values()))
+        self._separator_ids = self._ids(_SEPARATOR)
+        self._cache = word_cache
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text."""
-        if self._known is None:
+        if self._cache is None:
             return [self._ids(text).tobytes() for text in texts.to_pylist()]
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         numbered = pc.dictionary_encode(split.flatten())
-        words = as_bytes(numbered.dictionary)
-        self._make_room()
-        new_words = list(filterfalse(self._known.__contains__, words))
+        ids = self._look_up(numbered.dictionary).take(numbered.indices)
+        return pc.binary_join(to_lists(list_lengths(split), ids), b"").to_pylist()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The cache is one Arrow table, most recently used first."""
+        cached = self._cache.pop("words", _CACHE_SCHEMA.empty_table())
+        is_used = pc.is_in(cached["word"], words)
+        used, cached = cached.filter(is_used), cached.filter(pc.invert(is_used))
+
+        new_words, new_ids = words.filter(pc.invert(pc.is_in(words, used["word"]))), []
         for first in range(0, len(new_words), _WORDS_PER_CALL):
-            self._learn(new_words[first : first + _WORDS_PER_CALL])
-        ids = pa.array(list(map(self._known.__getitem__, words)), pa.binary())
-        by_text = to_lists(list_lengths(split), ids.take(numbered.indices))
-        return as_bytes(pc.binary_join(by_text, b""))
+            new_ids += self._encode_words(new_words[first : first + _WORDS_PER_CALL].to_pylist())
+        used = pa.concat_tables([used, pa.table([new_words, new_ids], schema=_CACHE_SCHEMA)])
 
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
+        cached = pa.concat_tables([used, cached])
+        fitting = len(cached) * _CACHED_BYTES // max(cached.nbytes, _CACHED_BYTES)
+        self._cache["words"] = cached[:fitting].combine_chunks()
+        return used["ids"].take(pc.index_in(words, used["word"])).combine_chunks()
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
         """Encode the words in one call with a separator after each, unless that is ambiguous."""
-        separator = self._ids(_SEPARATOR)
-        ids = self._ids(f" {_SEPARATOR} ".encode().join([*words, b""]).decode())
-        ends = (np.flatnonzero(np.isin(ids, separator)) * ID_TYPE.itemsize).tolist()
-        if len(separator) == 1 and len(ends) == len(words):
-            data, starts = ids.tobytes(), [0, *(end + ID_TYPE.itemsize for end in ends[:-1])]
-            encoded = [data[start:end] for start, end in zip(starts, ends, strict=True)]
-        else:
-            encoded = [self._ids(word.decode()).tobytes() for word in words]
-        self._known.update(zip(words, encoded, strict=True))
-        self._known_bytes += ids.nbytes
+        ids = self._ids(f" {_SEPARATOR} ".join([*words, ""]))
+        ends = (np.flatnonzero(np.isin(ids, self._separator_ids)) * ID_TYPE.itemsize).tolist()
+        if len(self._separator_ids) != 1 or len(ends) != len(words):
+            return [self._ids(word).tobytes() for word in words]
+        data, starts = ids.tobytes(), [0, *(end + ID_TYPE.itemsize for end in ends[:-1])]
+        return [data[start:end] for start, end in zip(starts, ends, strict=True)]
 
-    def _make_room(self) -> None:
-        """When the cache is full, keep the short words met first, which are the frequent ones."""
-        if len(self._known) > _CACHED_WORDS or self._known_bytes > _CACHED_BYTES:
-            earliest = islice(self._known.items(), len(self._known) // 2)
-            kept = {word: ids for word, ids in earliest if len(word) <= 32}
-            self._known.clear()
-            self._known.update(kept)
-            self._known_bytes = sum(map(len, kept.values()))
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
