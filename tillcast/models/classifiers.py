@@ -1,6 +1,5 @@
 """The three classifiers, by name."""
 
-import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -20,8 +19,7 @@ from pyspark.sql import functions as F
 
 from tillcast.models.tally import WEIGHT, Tally
 from tillcast.operators.features import LABEL
-
-log = logging.getLogger(__name__)
+from tillcast.settings import CODED, Settings
 
 LOGISTIC_REGRESSION = "logistic_regression"
 NAIVE_BAYES = "naive_bayes"
@@ -30,19 +28,8 @@ RANDOM_FOREST = "random_forest"
 TREES = 100
 # The deepest tree that MLlib can represent.
 MAX_DEPTH = 30
-# Enough candidate thresholds to tell apart every gap length within a year.
-MAX_BINS = 366
-# A forest is sent to every task that predicts, so its size must be bounded. A full tree has at
-# most one leaf per distinct feature vector. With more vectors than this, trees stop at a leaf that
-# would hold under the given share of the examples.
-FULL_GROWTH_VECTORS = 25_000
-SMALLEST_LEAF_SHARE = 1 / 4000
-# The forest bootstraps rows. Equal examples are dealt over this many rows of equal weight, so that
-# a tree resamples a common feature vector instead of keeping or losing it whole.
-BOOTSTRAP_ROWS = 8
 # Every task of a forest keeps statistics for all open tree nodes, so small tasks do not pay.
-MIN_FOREST_TASKS = 4
-VECTORS_PER_FOREST_TASK = 100_000
+ROWS_PER_FOREST_TASK = 25_000
 
 Scaling = Sequence[tuple[float, float]]
 
@@ -94,24 +81,24 @@ def fitted(estimator: Estimator, rows: DataFrame) -> Model:
     return model
 
 
-def _for_mllib(weighted: DataFrame, features: Sequence[str]) -> DataFrame:
+def _for_mllib(rows: DataFrame, features: Sequence[str], *more: str) -> DataFrame:
     # Declaring the two classes saves MLlib a pass to count them.
     label = F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    return weighted.select(feature_vector(features), label, WEIGHT)
+    return rows.select(feature_vector(features), label, *more)
 
 
-def _fit_logistic_regression(tally: Tally, seed: int) -> Model:
+def _fit_logistic_regression(tally: Tally, settings: Settings) -> Model:
     """L2 penalty with C = 1 on unscaled inputs. MLlib averages the loss, hence 1 / examples."""
     estimator = LogisticRegression(
         regParam=1 / tally.examples, standardization=False, maxIter=100, tol=1e-9, weightCol=WEIGHT
     )
-    return fitted(estimator, _for_mllib(tally.weighted(), tally.features))
+    return fitted(estimator, _for_mllib(tally.weighted(), tally.features, WEIGHT))
 
 
-def _fit_naive_bayes(tally: Tally, seed: int) -> Model:
+def _fit_naive_bayes(tally: Tally, settings: Settings) -> Model:
     """Gaussian, with the observed class shares as priors."""
     estimator = NaiveBayes(modelType="gaussian", smoothing=0.0, weightCol=WEIGHT)
-    return fitted(estimator, _for_mllib(tally.weighted(), tally.features))
+    return fitted(estimator, _for_mllib(tally.weighted(), tally.features, WEIGHT))
 
 
 class _ForestModel(RandomForestClassificationModel):
@@ -127,40 +114,27 @@ class _Forest(RandomForestClassifier):
         return _ForestModel(java_model)
 
 
-def _forest_rows(tally: Tally) -> DataFrame:
-    """The forest's weighted input, in an order that depends on nothing but the examples."""
-    shares = F.least(F.col(WEIGHT), F.lit(BOOTSTRAP_ROWS))
-    rows = tally.weighted().select(
-        *tally.features,
-        LABEL,
-        (F.col(WEIGHT) / shares).alias(WEIGHT),
-        F.explode(F.sequence(F.lit(1), shares)).alias("share"),
-    )
-    partitions = max(MIN_FOREST_TASKS, math.ceil(tally.vectors / VECTORS_PER_FOREST_TASK))
-    identity = [*tally.features, LABEL, "share"]
-    arranged = rows.repartition(partitions, *identity).sortWithinPartitions(*identity)
-    return _for_mllib(arranged, tally.features)
+def _forest_rows(tally: Tally, settings: Settings) -> DataFrame:
+    """The examples that a forest learns from, in an order that depends on nothing else."""
+    rows = tally.sample(settings.max_training_rows, settings.seed)
+    tasks = math.ceil(settings.max_training_rows / ROWS_PER_FOREST_TASK)
+    return rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
 
 
-def _fit_random_forest(tally: Tally, seed: int) -> Model:
-    """Bootstrapped Gini trees that try the square root of the features at each split."""
-    grows_fully = tally.vectors <= FULL_GROWTH_VECTORS
-    if not grows_fully:
-        log.warning("%d feature vectors are too many for fully grown trees", tally.vectors)
+def _fit_random_forest(tally: Tally, settings: Settings) -> Model:
+    """Fully grown, bootstrapped Gini trees that try the square root of the features at a split."""
     estimator = _Forest(
         numTrees=TREES,
         maxDepth=MAX_DEPTH,
-        maxBins=MAX_BINS,
+        maxBins=settings.max_bins,
         featureSubsetStrategy=str(math.isqrt(len(tally.features))),
-        minWeightFractionPerNode=0.0 if grows_fully else SMALLEST_LEAF_SHARE,
         cacheNodeIds=True,
-        weightCol=WEIGHT,
-        seed=seed,
+        seed=settings.seed,
     )
-    return fitted(estimator, _forest_rows(tally))
+    return fitted(estimator, _for_mllib(_forest_rows(tally, settings), tally.features))
 
 
-_FITS: dict[str, Callable[[Tally, int], Model]] = {
+_FITS: dict[str, Callable[[Tally, Settings], Model]] = {
     LOGISTIC_REGRESSION: _fit_logistic_regression,
     NAIVE_BAYES: _fit_naive_bayes,
     RANDOM_FOREST: _fit_random_forest,
@@ -176,7 +150,7 @@ def require_model_name(name: str) -> str:
     return name
 
 
-def fit_classifier(name: str, tally: Tally, seed: int) -> Classifier:
+def fit_classifier(name: str, tally: Tally, settings: Settings = CODED) -> Classifier:
     """Fit the named model.
 
     With one label or one feature vector every model comes down to the share of positives. MLlib
@@ -185,4 +159,4 @@ def fit_classifier(name: str, tally: Tally, seed: int) -> Classifier:
     fit = _FITS[require_model_name(name)]
     can_learn = tally.negatives > 0 and tally.positives > 0 and tally.vectors > 1
     base_rate = tally.positives / max(tally.examples, 1)
-    return Classifier(name, tally.features, base_rate, fit(tally, seed) if can_learn else None)
+    return Classifier(name, tally.features, base_rate, fit(tally, settings) if can_learn else None)

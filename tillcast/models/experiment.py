@@ -82,7 +82,7 @@ class Experiment:
 
     def fit(self, name: str) -> Classifier:
         """Fit the named model on the training side."""
-        return fit_classifier(name, self.training_side(), self.settings.seed)
+        return fit_classifier(name, self.training_side(), self.settings)
 
     def validate(self, classifier: Classifier) -> Confusion:
         """Score a classifier on the held-out customers."""
@@ -91,7 +91,7 @@ class Experiment:
     def train(self, name: str) -> Trained:
         """Fit the named model on the training side and validate it. It is not refitted."""
         tally = self.training_side()
-        classifier = fit_classifier(name, tally, self.settings.seed)
+        classifier = fit_classifier(name, tally, self.settings)
         trained = Trained(classifier, tally.examples, tally.positives, self.validate(classifier))
         log.info("%s at %s: hold-out accuracy %s", name, self.settings.cutoff, trained.accuracy)
         return trained
@@ -104,7 +104,7 @@ class Experiment:
 
         def fit(model_and_fold: tuple[str, int]) -> Classifier:
             name, fold = model_and_fold
-            return fit_classifier(name, tallies[fold], self.settings.seed)
+            return fit_classifier(name, tallies[fold], self.settings)
 
         return dict(zip(fits, side_by_side(self.spark, fit, fits), strict=True))
 

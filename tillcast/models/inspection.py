@@ -14,7 +14,7 @@ from tillcast.sources.tables import summary_table
 VARIANCE_SMOOTHING = 1e-9
 
 
-def logistic_weights(tally: Tally, seed: int) -> DataFrame:
+def logistic_weights(tally: Tally) -> DataFrame:
     """Fit the logistic regression; give its weights and the penalised loss that they reach.
 
     Without both labels the loss has no minimum, and there are no rows.
@@ -23,7 +23,7 @@ def logistic_weights(tally: Tally, seed: int) -> DataFrame:
     schema = "term string, weight double, customers bigint, objective double"
     if not (tally.positives and tally.negatives):
         return summary_table(spark, [], schema)
-    if model := fit_classifier(LOGISTIC_REGRESSION, tally, seed).model:
+    if model := fit_classifier(LOGISTIC_REGRESSION, tally).model:
         weights, intercept = model.coefficients.toArray().tolist(), model.intercept
     else:
         weights = [0.0] * len(tally.features)

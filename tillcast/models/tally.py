@@ -1,8 +1,8 @@
 """Training examples, counted by distinct feature vector.
 
 The features are whole days, so customers share them: however many customers there are, the
-calendar bounds the number of distinct vectors. Models learn from these counts as weights and are
-scored on them too, so no fit iterates over the customers.
+calendar bounds the number of distinct vectors. Models learn from these counts, as weights or as a
+bounded sample of single examples, and are scored on them too.
 """
 
 from collections.abc import Sequence
@@ -56,3 +56,18 @@ class Tally:
         """One row per feature vector and occurring ``label``, with its examples as ``weight``."""
         by_label = F.posexplode(F.array("negatives", "positives")).alias(LABEL, WEIGHT)
         return self.counts.select(*self.features, by_label).where(F.col(WEIGHT) > 0)
+
+    def sample(self, max_rows: int, seed: int) -> DataFrame:
+        """One row per example, numbered by ``copy``; of more than ``max_rows``, so many.
+
+        Every feature vector and label keeps its share. Its examples are spaced evenly over the
+        unit interval from a start that a seeded hash draws, and the lowest of all are taken.
+        """
+        weight, rate = F.col(WEIGHT), min(1, max_rows / max(self.examples, 1))
+        draw = F.xxhash64(F.lit(seed), *self.features, LABEL)
+        start = F.shiftrightunsigned(draw, 11) / 2.0**53
+        # A group offers one example more than its share, so the rest are never spelled out.
+        last_copy = F.least(weight - 1, F.floor(weight * rate))
+        rows = self.weighted().withColumn("copy", F.explode(F.sequence(F.lit(0), last_copy)))
+        lowest = rows.orderBy((F.col("copy") + start) / weight, draw).limit(max_rows)
+        return lowest.drop(WEIGHT)

@@ -21,6 +21,10 @@ class Settings:
     History ends and the label period starts at midnight of ``cutoff``. Customers are scored
     ``horizon_days`` later, with the label period counted as history. ``include_key`` gives the
     models the customer key as one more input; it is noise, and only of use for comparisons.
+
+    A forest learns from at most ``max_training_rows`` examples, drawn by a seeded hash, which
+    bounds its size; validation and scoring cover every customer. ``max_bins`` is how many
+    thresholds per feature its trees choose from: by default, every gap length within a year.
     """
 
     cutoff: date = date(2021, 12, 27)
@@ -33,6 +37,8 @@ class Settings:
     seed: int = 42
     missing_gap: int = MISSING_GAP
     no_return: int = NO_RETURN
+    max_training_rows: int = 100_000
+    max_bins: int = 366
 
     def __post_init__(self) -> None:
         if not 0 < self.horizon_days < self.no_return:
@@ -47,6 +53,8 @@ class Settings:
             raise ValueError(f"holdout_ratio must lie between 0 and 1, not {self.holdout_ratio}")
         if self.folds < 2:
             raise ValueError(f"Cross-validation needs at least 2 folds, not {self.folds}")
+        if min(self.max_training_rows, self.max_bins) < 2:
+            raise ValueError("max_training_rows and max_bins must be at least 2")
 
     @property
     def scoring_date(self) -> date:
