@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.support import assert_rows, at, customer, frame, purchase
 from tillcast.operators.features import training_table
-from tillcast.operators.history import View, histories, history_at, weekly_histories
+from tillcast.operators.history import View, histories, histories_at, history_at, weekly_histories
 from tillcast.operators.requests import carried_features, with_next_purchase
 from tillcast.schema import REQUESTS_SCHEMA
 
@@ -34,10 +34,11 @@ def history_in_python(rows, cutoff, known_until=None):
 
 @few_examples
 @given(some_visits)
-def test_all_three_ways_to_build_histories_agree_with_brute_force(rows):
+def test_all_ways_to_build_histories_agree_with_brute_force(rows):
     visits = frame(rows, VISITS_SCHEMA)
     expected = [row for monday in MONDAYS for row in history_in_python(rows, monday)]
     assert_rows(weekly_histories(visits, MONDAYS[0], MONDAYS[-1]).select(*COLUMNS), expected)
+    assert_rows(histories_at(visits, MONDAYS).select(*COLUMNS), expected)
     at_one_cutoff = history_at(visits, MONDAYS[2]).select(*COLUMNS)
     assert_rows(at_one_cutoff, history_in_python(rows, MONDAYS[2]))
 

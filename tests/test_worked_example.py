@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from tillcast.operators import customers, sales, stepwise
-from tillcast.operators.cleaning import before, visits
+from tillcast.operators.cleaning import visits
 from tillcast.operators.features import scoring_table, training_table
 from tillcast.operators.ordering import slice_summary, with_period
 from tillcast.session import materialize
@@ -76,11 +76,9 @@ def test_columns_bind_by_name(spark, tmp_path):
 
 
 def test_the_steps_add_up_to_the_training_table(purchases):
-    past = before(visits(purchases), CODED.cutoff)
-    gaps = stepwise.next_purchase_gap(visits(purchases), CODED.cutoff)
-    listed = stepwise.attach_gap_to_customers(stepwise.distinct_customers(past), gaps)
-    features = stepwise.attach_gap_statistics(stepwise.latest_purchase_row(past))
-    table = stepwise.with_purchase_label(stepwise.attach_features(listed, features))
+    values = stepwise.unfilled_values(visits(purchases), CODED.cutoff)
+    inputs = values.drop("last_purchase_date", "first_purchase_date", "purchase_day")
+    table = stepwise.with_purchase_label(stepwise.fill_sentinels(inputs))
     assert_rows(by_initial(table), TRAINING_TABLE)
 
 

@@ -36,19 +36,31 @@ class View(NamedTuple):
     known_until: datetime | None = None
 
 
+def _around(cutoff: date) -> list[Column]:
+    """Aggregates: a customer's history at one cutoff."""
+    is_past = F.col(TIME) < at_time(cutoff)
+    return [
+        newest_days(F.collect_set(F.when(is_past, F.to_date(TIME)))).alias("days"),
+        F.max(F.when(is_past, F.col(TIME))).alias("last_purchase_at"),
+        F.min(F.when(~is_past, F.col(TIME))).alias("next_purchase_at"),
+    ]
+
+
 def history_at(visits: DataFrame, cutoff: date) -> DataFrame:
     """The history at one cutoff, in a single shuffle."""
-    is_past = F.col(TIME) < at_time(cutoff)
-    return (
-        visits.groupBy(KEY)
-        .agg(
-            newest_days(F.collect_set(F.when(is_past, F.to_date(TIME)))).alias("days"),
-            F.max(F.when(is_past, F.col(TIME))).alias("last_purchase_at"),
-            F.min(F.when(~is_past, F.col(TIME))).alias("next_purchase_at"),
-        )
-        .where(F.isnotnull("last_purchase_at"))
-        .withColumn("cutoff", on_date(cutoff))
-    )
+    customers = visits.groupBy(KEY).agg(*_around(cutoff))
+    return customers.where(F.isnotnull("last_purchase_at")).withColumn("cutoff", on_date(cutoff))
+
+
+def histories_at(visits: DataFrame, cutoffs: Sequence[date], *totals: Column) -> DataFrame:
+    """The histories at two or three cutoffs, from one scan and one shuffle.
+
+    Each of a customer's rows also gets the ``totals``, which are aggregates over all their visits.
+    """
+    each = (F.struct(*_around(cutoff), on_date(cutoff).alias("cutoff")) for cutoff in cutoffs)
+    customers = visits.groupBy(KEY).agg(F.array(*each).alias("histories"), *totals)
+    rows = customers.select("*", F.inline("histories")).drop("histories")
+    return rows.where(F.isnotnull("last_purchase_at"))
 
 
 def calendars(settled: DataFrame, open_days: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """The training table one step at a time, for tracing how a customer's row came about.
 
-``features.training_table`` gives the same result in one shuffle and is what the jobs use. Here
-every intermediate table can be looked at. All joins are one to one on the customer key, so no key
-is hot and neither side is small enough to be broadcast by rule.
+``features.training_table`` gives the end result and is what the jobs use. Here every intermediate
+value can be looked at. Each table reads the log once, and none needs a join.
 """
 
 from datetime import date
@@ -10,11 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.gaps import FEATURE_NAMES
-from tillcast.functions.labels import within_horizon
-from tillcast.functions.times import whole_days_between
+from tillcast.functions.gaps import FEATURE_NAMES, coded_features
+from tillcast.functions.labels import days_to_next_purchase, within_horizon
 from tillcast.operators.cleaning import before, since
-from tillcast.operators.history import previous_purchase_days
+from tillcast.operators.history import history_at, previous_purchase_days
 from tillcast.schema import KEY, TIME
 from tillcast.settings import AS_CODED, CODED, Settings
 
@@ -39,13 +37,20 @@ def first_future_purchase(visits: DataFrame, cutoff: date) -> DataFrame:
     return since(visits, cutoff).groupBy(KEY).agg(F.min(TIME).alias("first_purchase_date"))
 
 
-def next_purchase_gap(visits: DataFrame, cutoff: date) -> DataFrame:
-    """The purchases on both sides of the cutoff and the whole days between them, if any."""
-    elapsed = whole_days_between(F.col("last_purchase_date"), F.col("first_purchase_date"))
-    return (
-        last_past_purchase(visits, cutoff)
-        .join(first_future_purchase(visits, cutoff), KEY, "left")
-        .withColumn("next_purchase_day", elapsed)
+def unfilled_values(visits: DataFrame, cutoff: date) -> DataFrame:
+    """Everything that an earlier customer's training row is made from, null where undefined.
+
+    That is their purchases on both sides of the cutoff, the whole days between them, their newest
+    ``purchase_day`` and the five ``as_coded`` features.
+    """
+    days = F.col("days")
+    return history_at(visits, cutoff).select(
+        KEY,
+        F.col("last_purchase_at").alias("last_purchase_date"),
+        F.col("next_purchase_at").alias("first_purchase_date"),
+        days_to_next_purchase().alias("next_purchase_day"),
+        F.get(days, 0).alias("purchase_day"),
+        *(value.alias(name) for name, value in coded_features(days).items()),
     )
 
 
@@ -56,14 +61,6 @@ def fill_sentinels(rows: DataFrame, settings: Settings = CODED) -> DataFrame:
     return rows.fillna({name: fillers[name] for name in rows.columns if name in fillers})
 
 
-def attach_gap_to_customers(
-    customers: DataFrame, gaps: DataFrame, settings: Settings = CODED
-) -> DataFrame:
-    """Give every customer a ``next_purchase_day``, the filler if they never came back."""
-    attached = customers.join(gaps.select(KEY, "next_purchase_day"), KEY, "left")
-    return fill_sentinels(attached, settings)
-
-
 def latest_purchase_row(visits: DataFrame) -> DataFrame:
     """Each customer's newest purchase day, with the days before it and the differences."""
     return previous_purchase_days(visits).where("is_latest").drop("is_latest")
@@ -79,17 +76,6 @@ def gap_statistics(differences: DataFrame, settings: Settings = CODED) -> DataFr
     return fill_sentinels(statistics, settings)
 
 
-def attach_gap_statistics(latest_rows: DataFrame, settings: Settings = CODED) -> DataFrame:
-    """Complete the five features with the statistics of each customer's one latest row."""
-    statistics = gap_statistics(latest_rows, settings).drop("gaps")
-    return fill_sentinels(latest_rows, settings).join(statistics, KEY)
-
-
-def attach_features(customers: DataFrame, features: DataFrame) -> DataFrame:
-    """Add the five ``as_coded`` features to a table of customers."""
-    return customers.join(features.select(KEY, *FEATURE_NAMES[AS_CODED]), KEY)
-
-
 def with_purchase_label(rows: DataFrame, settings: Settings = CODED) -> DataFrame:
     """Add ``purchase_next_week``: whether ``next_purchase_day`` lies within the horizon."""
     return rows.withColumn(

@@ -20,6 +20,14 @@ def _past(spark: SparkSession, data_dir: str) -> DataFrame:
     return before(_visits(spark, data_dir), CODED.cutoff)
 
 
+def _unfilled(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return stepwise.unfilled_values(_visits(spark, data_dir), CODED.cutoff).select(KEY, *columns)
+
+
+def _filled(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return stepwise.fill_sentinels(_unfilled(spark, data_dir, *columns))
+
+
 def purchase_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer, time and calendar day of every purchase."""
     return stepwise.with_purchase_day(_visits(spark, data_dir))
@@ -48,9 +56,7 @@ def latest_purchase_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's differences and days to the next purchase, with the fillers put in."""
-    differences = latest_purchase_row(spark, data_dir).select(KEY, *_DIFFERENCES)
-    gaps = next_purchase_gap(spark, data_dir).select(KEY, "next_purchase_day")
-    return stepwise.fill_sentinels(gaps.join(differences, KEY))
+    return _filled(spark, data_dir, "next_purchase_day", *_DIFFERENCES)
 
 
 def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,28 +76,25 @@ def first_future_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_purchase_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole days between each earlier customer's purchases on both sides of the cutoff."""
-    return stepwise.next_purchase_gap(_visits(spark, data_dir), CODED.cutoff)
+    both_sides = ("last_purchase_date", "first_purchase_date")
+    return _unfilled(spark, data_dir, *both_sides, "next_purchase_day")
 
 
 def attach_gap_to_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every earlier customer's days to the next purchase, 999 if they never came back."""
-    customers, gaps = distinct_customers(spark, data_dir), next_purchase_gap(spark, data_dir)
-    return stepwise.attach_gap_to_customers(customers, gaps)
+    return _filled(spark, data_dir, "next_purchase_day")
 
 
 def attach_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's newest purchase day with all five features."""
-    features = stepwise.attach_gap_statistics(latest_purchase_row(spark, data_dir))
-    return features.select(KEY, "purchase_day", *FEATURE_NAMES[AS_CODED])
+    return _filled(spark, data_dir, "purchase_day", *FEATURE_NAMES[AS_CODED])
 
 
 def attach_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training table but for its label, put together from the steps above."""
-    customers = attach_gap_to_customers(spark, data_dir)
-    return stepwise.attach_features(customers, attach_gap_stats(spark, data_dir))
+    """The training table but for its label."""
+    return _filled(spark, data_dir, "next_purchase_day", *FEATURE_NAMES[AS_CODED])
 
 
 def purchase_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each earlier customer's next purchase followed their last within seven days."""
-    gaps = next_purchase_gap(spark, data_dir).select(KEY, "next_purchase_day")
-    return stepwise.with_purchase_label(stepwise.fill_sentinels(gaps))
+    return stepwise.with_purchase_label(attach_gap_to_customers(spark, data_dir))
