@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -12,13 +12,22 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillcast.schema import PURCHASES_SCHEMA
 
-TABLES = ("purchases", "purchase_feed", "export_lines", "score_requests", "weekly_runs")
+TABLES = (
+    "purchases",
+    "purchase_feed",
+    "purchase_corrections",
+    "export_lines",
+    "score_requests",
+    "weekly_runs",
+)
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -114,6 +123,26 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def on_each_write(inspect: Callable[[str], None]) -> Iterator[None]:
+    """Show ``inspect`` the physical plan of whatever is written or checkpointed in a block."""
+
+    def shown(method, rows_of):
+        def write(self, *args, **kwargs):
+            inspect(physical_plan(rows_of(self)))
+            return method(self, *args, **kwargs)
+
+        return write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "csv", "text"):
+            method = shown(getattr(DataFrameWriter, name), lambda writer: writer._df)
+            patch.setattr(DataFrameWriter, name, method)
+        checkpoint = shown(ClassicDataFrame.checkpoint, lambda rows: rows)
+        patch.setattr(ClassicDataFrame, "checkpoint", checkpoint)
+        yield
+
+
 class Stop(Exception):
     """Stands for a job that is killed part of the way through."""
 

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, customer, physical_plan, settings_of
 from tillcast.functions.times import at_time
-from tillcast.operators import customers
+from tillcast.operators import customers, merging
 from tillcast.operators.cleaning import visits
 from tillcast.operators.diagnostics import late_row_restatement
 from tillcast.operators.features import scoring_table, training_table
-from tillcast.operators.history import View, histories
-from tillcast.operators.merging import log_changes, surviving
+from tillcast.operators.history import View, histories, histories_at
+from tillcast.operators.merging import contested_receipts, log_changes, with_contest
 from tillcast.operators.numbering import number_rows, number_rows_per_key
 from tillcast.operators.requests import with_next_purchase
 from tillcast.operators.skew import hot_keys, join_lookup
+from tillcast.queries import steps
 from tillcast.session import materialize
 from tillcast.sources.tables import read_feed, read_purchases, read_weekly_runs
 
@@ -65,6 +66,28 @@ def test_per_customer_tables_take_one_shuffle(spark, sample_dir, operator):
     assert plan.count("FileScan") == 1
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        steps.fill_sentinels,
+        steps.next_purchase_gap,
+        steps.attach_gap_to_customers,
+        steps.attach_gap_stats,
+        steps.attach_features,
+        steps.purchase_label,
+    ],
+)
+def test_the_steps_take_one_scan_and_one_shuffle(spark, sample_dir, query):
+    plan = physical_plan(query(spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 1, 0)
+
+
+def test_the_training_and_scoring_histories_share_one_scan_and_one_shuffle(spark, sample_dir):
+    known = visits(read_purchases(spark, sample_dir))
+    plan = physical_plan(histories_at(known, [date(2021, 12, 27), date(2022, 1, 3)]))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
 def test_the_scan_reads_two_columns_and_applies_the_date(spark, sample_dir):
     plan = physical_plan(scoring_table(read_purchases(spark, sample_dir)))
     assert "ReadSchema: struct<contact_key:string,date_key:timestamp_ntz>" in plan
@@ -143,8 +166,15 @@ def log_with_flood(skewed, receipt):
     )
 
 
+def surviving(log, deliveries):
+    contested = materialize(contested_receipts(log, deliveries))
+    return with_contest(log, contested).where("NOT is_contested")
+
+
+@pytest.mark.parametrize("broadcast_limit", [merging.MAX_BROADCAST_BYTES, 0])
 @pytest.mark.parametrize("receipt", ["flood", None])
-def test_copies_that_survive_a_merge_are_spread(skewed, receipt):
+def test_copies_that_survive_a_merge_are_spread(skewed, monkeypatch, receipt, broadcast_limit):
+    monkeypatch.setattr(merging, "MAX_BROADCAST_BYTES", broadcast_limit)
     log = log_with_flood(skewed, receipt)
     rows, share = with_partition(surviving(log, materialize(log.where("delivery_id IN (1, 3)"))))
     assert len(rows) == ROWS - 2

@@ -6,28 +6,36 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.stated_queries import STATED_QUERIES
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, on_each_write, physical_plan
 
 SLOW_PATHS = re.compile("Python|Pandas|Arrow|CartesianProduct|NestedLoopJoin")
 
 
+def assert_scales(plan: str) -> None:
+    assert not SLOW_PATHS.search(plan), plan
+
+
 def check(spark, query, sql, data_dir):
     result = query(spark, data_dir)
     assert_matches_sql(result, sql, data_dir)
-    assert not SLOW_PATHS.search(physical_plan(result))
+    assert_scales(physical_plan(result))
 
 
 @pytest.fixture(scope="module")
 def checks(request, spark):
-    """The selected cases, started together because each one alone keeps a single core busy."""
+    """The selected cases, started together because each one alone keeps a single core busy.
+
+    Many results are tables that are read back, so every plan that is written is checked as well.
+    """
     cases = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    started = {}
-    for case in cases:
-        query, sql, tables = (case.callspec.params[name] for name in ("query", "sql", "tables"))
-        started[case.name] = pool.submit(check, spark, query, sql, request.getfixturevalue(tables))
-    yield started
-    pool.shutdown(cancel_futures=True)
+    pool, started = ThreadPoolExecutor(6), {}
+    with on_each_write(assert_scales):
+        for case in cases:
+            query, sql, tables = (case.callspec.params[key] for key in ("query", "sql", "tables"))
+            data_dir = request.getfixturevalue(tables)
+            started[case.name] = pool.submit(check, spark, query, sql, data_dir)
+        yield started
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])

@@ -13,6 +13,7 @@ from tests.support import (
     connect,
     delivery,
     frame,
+    on_each_write,
     regulars_and_lapsed,
     write_rows,
 )
@@ -114,6 +115,15 @@ def test_features(spark, deliveries, tmp_path, odd_dir):
     assert max(len(row.days) for row in result.collect()) == 4
 
 
+@pytest.mark.parametrize("job_type", [feed.LiveFeatures, feed.LiveWeeklyLabels])
+def test_a_trigger_reads_its_batch_once_and_nothing_stored(spark, deliveries, tmp_path, job_type):
+    plans = []
+    deliveries.deliver(3)
+    with on_each_write(plans.append):
+        job_type(spark, str(tmp_path / "job")).run(deliveries.stream)
+    assert [(plan.count("Scan"), plan.count("FileScan")) for plan in plans] == [(1, 0)] * 3
+
+
 def test_retried_requests_get_no_second_answer(spark, tmp_path):
     train_and_save(frame(regulars_and_lapsed(20)), str(tmp_path), ["naive_bayes"])
     asked = Inbox(spark, tmp_path / "requests", odd_tables.requests(), REQUESTS_SCHEMA)

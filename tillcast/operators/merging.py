@@ -11,12 +11,23 @@ from tillcast.operators.skew import join_lookup
 from tillcast.schema import ARRIVAL, RECEIPT
 
 DELIVERY = "delivery_id"
+CONTESTED_SCHEMA = "receipt_key string"
+
+MAX_BROADCAST_BYTES = 256 * 2**20
+_BYTES_PER_KEY = 48
 
 
 def _receipt() -> list[Column]:
     return [F.col(RECEIPT), F.when(F.isnull(RECEIPT), F.col(DELIVERY)).alias("lone_delivery")]
 
 
+def _receipt_key() -> Column:
+    """The same as one text; null for a booked row without an id, which nothing can replace."""
+    by_receipt, by_delivery = (F.col(name).cast("string") for name in (RECEIPT, DELIVERY))
+    key = F.coalesce(F.concat(F.lit("r"), by_receipt), F.concat(F.lit("d"), by_delivery))
+    return key.alias("receipt_key")
+
+
 def _by_precedence(deliveries: DataFrame) -> Column:
     """A delivery as a struct whose maximum is the latest one."""
     values = (name for name in deliveries.columns if name not in (ARRIVAL, DELIVERY, RECEIPT))
@@ -29,15 +40,35 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return winners.select(RECEIPT, "row.*").select(*deliveries.columns)
 
 
-def _look_up(booked: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Left-join a table with one row per id. Copies differ only in the partition they lie in."""
-    return join_lookup(booked, receipts, RECEIPT, spread_by=F.spark_partition_id())
+def contested_receipts(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The receipts that both have, found from their ids alone. Most deliveries are new ones."""
+    ours, theirs = (rows.select(_receipt_key()).distinct() for rows in (stored, deliveries))
+    return ours.join(theirs, "receipt_key", "left_semi")
+
+
+def can_broadcast(contested: DataFrame) -> bool:
+    """Whether a stored result of ``contested_receipts`` is small enough for every executor."""
+    (size,) = contested.agg(F.sum(F.octet_length("receipt_key") + _BYTES_PER_KEY)).first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def with_contest(stored: DataFrame, contested: DataFrame) -> DataFrame:
+    """Add ``is_contested``; without a shuffle if the contested receipts can be broadcast."""
+    keyed, flags = stored.select("*", _receipt_key()), contested.withColumn("flag", F.lit(True))
+    if can_broadcast(contested):
+        marked = keyed.join(F.broadcast(flags), "receipt_key", "left")
+    else:
+        # Stored rows are read in a fixed order, so their numbers spread copies repeatably.
+        marked = join_lookup(keyed, flags, "receipt_key", F.monotonically_increasing_id())
+    return marked.select(*stored.columns, F.isnotnull("flag").alias("is_contested"))
 
 
-def surviving(booked: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The booked rows that none of the deliveries replaces."""
-    delivered = deliveries.select(RECEIPT).distinct().withColumn("is_replaced", F.lit(True))
-    return _look_up(booked, delivered).where(F.isnull("is_replaced")).select(*booked.columns)
+def merged_log(stored: DataFrame, deliveries: DataFrame, contested: DataFrame) -> DataFrame:
+    """The stored rows with the deliveries applied. Only contested rows meet the deliveries."""
+    marked = with_contest(stored, contested)
+    rivals = marked.where(F.col("is_contested") & F.isnotnull(DELIVERY)).drop("is_contested")
+    untouched = marked.where(~F.col("is_contested")).drop("is_contested")
+    return untouched.unionByName(latest_deliveries(rivals.unionByName(deliveries)))
 
 
 def log_changes(booked: DataFrame, deliveries: DataFrame, after: int) -> DataFrame:
@@ -61,5 +92,7 @@ def log_changes(booked: DataFrame, deliveries: DataFrame, after: int) -> DataFra
         .select(RECEIPT, "version", "sign", "change.*")
     )
     first_deliveries = deliveries.groupBy(RECEIPT).agg(F.min("version").alias("version"))
-    replaced = _look_up(booked, first_deliveries).where(F.col("version") > after)
+    # Copies of a row differ only in the partition that they lie in.
+    looked_up = join_lookup(booked, first_deliveries, RECEIPT, spread_by=F.spark_partition_id())
+    replaced = looked_up.where(F.col("version") > after)
     return replaced.withColumn("sign", F.lit(-1)).unionByName(delivered)

@@ -22,17 +22,12 @@ def recent_days(visits: DataFrame) -> DataFrame:
     )
 
 
-def changed_recent_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Merge two ``recent_days`` tables and keep the customers who are new or have changed."""
-    earlier = stored.select(KEY, F.struct("days", "last_purchase_at").alias("stored"))
-    merged = arrived.join(earlier, KEY, "left").withColumns(
-        {
-            "days": merged_days(F.col("stored.days"), F.col("days")),
-            "last_purchase_at": F.greatest("stored.last_purchase_at", "last_purchase_at"),
-        }
+def merge_recent_days(parts: DataFrame) -> DataFrame:
+    """The ``recent_days`` of all purchases, from those of several batches."""
+    every_day = F.array_distinct(F.flatten(F.collect_list("days")))
+    return parts.groupBy(KEY).agg(
+        newest_days(every_day).alias("days"), F.max("last_purchase_at").alias("last_purchase_at")
     )
-    is_unchanged = F.struct("days", "last_purchase_at").eqNullSafe(F.col("stored"))
-    return merged.where(~is_unchanged).drop("stored")
 
 
 def roll_history(stored: DataFrame, visits: DataFrame, settings: Settings) -> DataFrame:
@@ -70,32 +65,18 @@ def buying_weeks(visits: DataFrame) -> DataFrame:
     )
 
 
-def changed_weekly_labels(
-    stored: DataFrame, arrived: DataFrame, settings: Settings = CODED
-) -> DataFrame:
-    """Merge new ``buying_weeks`` into labelled ones and keep the rows that are new or changed.
-
-    ``stored`` must hold all labelled weeks of the customers in ``arrived``: a late purchase also
-    changes the label of the customer's previous week, however long ago that was.
-    """
-    facts = F.struct("first_purchase_at", "last_purchase_at", "next_purchase_day")
-    earlier = stored.select(*arrived.columns, facts.alias("stored"))
-    # Both sides hold one row per customer and week, so one shuffle by customer serves both steps.
-    weeks = (
-        earlier.unionByName(arrived, allowMissingColumns=True)
-        .repartition(KEY)
-        .groupBy(KEY, "cutoff")
-        .agg(
-            F.min("first_purchase_at").alias("first_purchase_at"),
-            F.max("last_purchase_at").alias("last_purchase_at"),
-            F.first("stored", ignorenulls=True).alias("stored"),
-        )
+def labelled_weeks(parts: DataFrame, settings: Settings = CODED) -> DataFrame:
+    """The ``buying_weeks`` of one or more batches, merged and labelled."""
+    # A batch has one row per customer and week, so one shuffle by customer serves both steps.
+    weeks = parts.repartition(KEY).groupBy(KEY, "cutoff")
+    merged = weeks.agg(
+        F.min("first_purchase_at").alias("first_purchase_at"),
+        F.max("last_purchase_at").alias("last_purchase_at"),
     )
     in_order = Window.partitionBy(KEY).orderBy("cutoff")
     return (
-        weeks.withColumn("next_purchase_at", F.lead("first_purchase_at").over(in_order))
+        merged.withColumn("next_purchase_at", F.lead("first_purchase_at").over(in_order))
         .withColumn("next_purchase_day", labels.next_purchase_day(settings))
         .withColumn("purchase_next_week", labels.gap_label(settings))
-        .where(~facts.eqNullSafe(F.col("stored")))
-        .drop("stored", "next_purchase_at")
+        .drop("next_purchase_at")
     )

@@ -30,6 +30,7 @@ def merge_feed(purchases: DataFrame, feed: DataFrame, path: str) -> PurchaseLog:
     log = PurchaseLog(purchases.sparkSession, path)
     log.start(purchases)
     apply_weekly(feed, log.table, log.merge)
+    log.settle()
     return log
 
 

@@ -7,7 +7,7 @@ time. Nothing is ever deleted here; ``obsolete_folders`` says what a retention p
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,6 +105,7 @@ class UpsertTable(BatchTable):
     """A table with one row per key, where a batch holds only the rows that it inserts or updates.
 
     Of a key's rows, the one with the greatest ``precedence`` columns wins, and then the newest.
+    Or ``merge`` combines them instead, so that a batch can be written without reading the table.
     """
 
     def __init__(
@@ -114,10 +115,12 @@ class UpsertTable(BatchTable):
         schema: str,
         key: Sequence[str],
         precedence: Sequence[str] = (),
+        merge: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         super().__init__(spark, path, schema)
         self.key = key
         self.precedence = precedence
+        self.merge = merge
 
     def upsert(self, rows: DataFrame, name: str | None = None) -> None:
         """Insert or update ``rows``, which hold each key once; a named batch only once."""
@@ -130,18 +133,16 @@ class UpsertTable(BatchTable):
         """Fold all batches into one snapshot, which reads without a shuffle."""
         self.replace(self.read())
 
-    def read(self, *columns: str, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, with all columns or those named.
-
-        With ``keys``, a table of some key columns, only the rows that match are resolved.
-        """
+    def read(self, *columns: str) -> DataFrame:
+        """The current rows, with all columns or those named."""
         columns = columns or self.columns
         batches = self.live()
         rows = self.scan(batches)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
         if len(batches) > 1:
-            values = F.struct("version", *(name for name in columns if name not in self.key))
-            newest = F.max_by(values, F.struct(*self.precedence, "version")).alias("newest")
-            rows = rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
+            rows = self.merge(rows) if self.merge else self._newest(rows, columns)
         return rows.select(*columns)
+
+    def _newest(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        values = F.struct("version", *(name for name in columns if name not in self.key))
+        newest = F.max_by(values, F.struct(*self.precedence, "version")).alias("newest")
+        return rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.gaps import coded_features, consecutive_gaps, filled, last_purchase_date
 from tillcast.operators.cleaning import visits
 from tillcast.operators.history import PREVIOUS_DAYS
-from tillcast.operators.updates import changed_recent_days, recent_days
+from tillcast.operators.updates import merge_recent_days, recent_days
 from tillcast.schema import KEY
 from tillcast.settings import MISSING_GAP
 from tillcast.sources.batch_table import UpsertTable
@@ -21,10 +21,14 @@ _SCHEMA = """
 
 
 class FeatureStore:
-    """One row of fixed size per customer: their four newest days and both sets of gap features."""
+    """One row of fixed size per customer: their four newest days and both sets of gap features.
+
+    An update writes the rows that its own purchases give, and never reads the store. A customer's
+    rows are merged on reading, and for good when the table compacts itself.
+    """
 
     def __init__(self, spark: SparkSession, path: str, missing_gap: int = MISSING_GAP) -> None:
-        self.table = UpsertTable(spark, path, _SCHEMA, key=[KEY])
+        self.table = UpsertTable(spark, path, _SCHEMA, key=[KEY], merge=self._merged)
         self.missing_gap = missing_gap
 
     def start(self, purchases: DataFrame) -> None:
@@ -32,20 +36,17 @@ class FeatureStore:
         if not self.table.finished():
             self.table.replace(self._with_features(recent_days(visits(purchases))))
 
-    def update(self, purchases: DataFrame, name: str | None = None, is_small: bool = False) -> None:
-        """Fold in a batch of raw purchases. Only new and changed customers are written.
-
-        For a batch that ``is_small`` its customers are picked out of the store before the shuffle.
-        A week's batch touches so many that this would cost more than it saves.
-        """
-        arrived = recent_days(visits(purchases))
-        stored = self.table.read(*arrived.columns, keys=arrived.select(KEY) if is_small else None)
-        self.table.upsert(self._with_features(changed_recent_days(stored, arrived)), name)
+    def update(self, purchases: DataFrame, name: str | None = None) -> None:
+        """Fold in a batch of raw purchases, at the cost of that batch alone."""
+        self.table.upsert(self._with_features(recent_days(visits(purchases))), name)
 
     def read(self, *columns: str) -> DataFrame:
         """Every customer's current row, with all columns or those named."""
         return self.table.read(*columns)
 
+    def _merged(self, parts: DataFrame) -> DataFrame:
+        return self._with_features(merge_recent_days(parts))
+
     def _with_features(self, customers: DataFrame) -> DataFrame:
         days = F.col("days")
         return customers.select(

@@ -24,12 +24,16 @@ def apply_weekly(
 ) -> None:
     """Pass each week of ``received_at`` that ``table`` lacks to ``apply``, with its batch name.
 
-    The name includes the number of rows. A week that has grown since it was applied is therefore
-    offered again, which all the weekly updates tolerate, instead of being skipped as finished.
+    The name includes a fingerprint of the week's rows that their order does not change. Only a
+    true replay is therefore skipped: a week that has grown, or another drop of the same week, is
+    offered again. ``feed`` may so be the whole history or only what is new.
     """
     finished = {batch.name for batch in table.finished()}
     weeks = feed.withColumn("week", week_start(ARRIVAL))
-    names = {week: f"week-{week}-{rows}" for week, rows in weeks.groupBy("week").count().collect()}
+    # A hash passes over nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*feed.columns, *map(F.isnull, feed.columns))
+    fingerprints = weeks.groupBy("week").agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)")))
+    names = {week: f"week-{week}-{rows}-{total}" for week, rows, total in fingerprints.collect()}
     pending = sorted(week for week, name in names.items() if name not in finished)
     backlog = weeks.where(F.col("week").isin(pending))
     # Parquet cannot skip rows by a time without zone, so each week would scan the whole feed.

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.operators import merging
 from tillcast.operators.cleaning import with_online_text
-from tillcast.operators.merging import DELIVERY, latest_deliveries, log_changes, surviving
+from tillcast.operators.merging import DELIVERY, latest_deliveries, log_changes
 from tillcast.schema import ARRIVAL, FEED_SCHEMA, PURCHASE_COLUMNS, require_columns
+from tillcast.session import materialize
 from tillcast.sources.batch_table import MAX_LIVE_BATCHES, SNAPSHOT, BatchTable, StoredBatch
 
 
@@ -14,11 +16,14 @@ class PurchaseLog:
 
     Corrections reach all over the log, so rewriting what a batch touches would rewrite it all.
     Instead a merge writes only the batch, and replaced rows are left out on reading until the
-    next compaction.
+    next compaction. ``settle`` notes which receipts those are, so that a read is a plain scan of
+    the snapshot beside a broadcast list.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = BatchTable(spark, path, FEED_SCHEMA)
+        # One batch for each settled version of the log, named after it.
+        self.contested = BatchTable(spark, f"{path}/contested", merging.CONTESTED_SCHEMA)
 
     def start(self, purchases: DataFrame) -> None:
         """Store the starting log, unless that has been done."""
@@ -32,6 +37,14 @@ class PurchaseLog:
             self.compact()
         self.table.append(latest_deliveries(deliveries), name)
 
+    def settle(self) -> None:
+        """After merging, store the contested receipts; compact if they cannot be broadcast."""
+        snapshot, *merged = self._live_batches()
+        if merged:
+            self.contested.append(self._find_contested(snapshot, merged), str(merged[-1].version))
+            if not merging.can_broadcast(self._contested(snapshot, merged)):
+                self.compact()
+
     def compact(self) -> None:
         """Write the log as one snapshot, which reads as a plain scan."""
         self.table.replace(self.read())
@@ -39,11 +52,11 @@ class PurchaseLog:
     def read(self, version: int | None = None) -> DataFrame:
         """The log with all finished batches applied, or as it was at an earlier version."""
         snapshot, *merged = self._live_batches(version)
+        stored = self.table.scan([snapshot]).drop("version")
         if not merged:
-            return self.table.scan([snapshot]).drop("version")
-        kept = surviving(self._booked(snapshot), self.table.scan(merged))
-        deliveries = self._deliveries([snapshot, *merged]).drop("version")
-        return kept.unionByName(latest_deliveries(deliveries))
+            return stored
+        deliveries = self.table.scan(merged).drop("version")
+        return merging.merged_log(stored, deliveries, self._contested(snapshot, merged))
 
     def oldest_version(self) -> int:
         """The earliest version that can still be read."""
@@ -61,6 +74,15 @@ class PurchaseLog:
         deliveries = self._deliveries([snapshot, *merged, *self.merges(after)])
         return log_changes(self._booked(snapshot), deliveries, after)
 
+    def _find_contested(self, snapshot: StoredBatch, merged: list[StoredBatch]) -> DataFrame:
+        return merging.contested_receipts(self.table.scan([snapshot]), self.table.scan(merged))
+
+    def _contested(self, snapshot: StoredBatch, merged: list[StoredBatch]) -> DataFrame:
+        name = str(merged[-1].version)
+        if settled := [batch for batch in self.contested.finished() if batch.name == name]:
+            return self.contested.scan(settled).drop("version")
+        return materialize(self._find_contested(snapshot, merged))
+
     def _booked(self, snapshot: StoredBatch) -> DataFrame:
         return self.table.scan([snapshot]).where(F.isnull(DELIVERY)).drop("version")
 

@@ -1,5 +1,7 @@
 """Jobs over the live purchase feed. The input of each is a stream of ``schema.FEED_SCHEMA``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tillcast.functions.keys import clean_key
 from tillcast.operators.cleaning import visits, with_clean_keys, with_online_flag
 from tillcast.operators.customers import customer_activity
 from tillcast.operators.sales import weekly_deliveries
-from tillcast.operators.updates import buying_weeks, changed_weekly_labels
+from tillcast.operators.updates import buying_weeks, labelled_weeks
 from tillcast.schema import FEED_SCHEMA, KEY, PURCHASE_COLUMNS, TIME, TYPED_PURCHASES_SCHEMA
 from tillcast.session import cached
 from tillcast.settings import CODED, Settings
@@ -84,11 +86,15 @@ class LiveFeatures(StreamJob):
         return stream.select(KEY, TIME)
 
     def store(self, batch: DataFrame, name: str) -> None:
-        self.features.update(batch, name, is_small=True)
+        self.features.update(batch, name)
 
 
 class LiveWeeklyLabels(StreamJob):
-    """The label of every customer and buying week, filled in and revised as purchases arrive."""
+    """The label of every customer and buying week, filled in and revised as purchases arrive.
+
+    A batch writes only its own weeks. The table merges a customer's weeks on reading, which also
+    revises the label of an earlier week that a late purchase follows.
+    """
 
     SCHEMA = """
         contact_key string, cutoff date, first_purchase_at timestamp_ntz,
@@ -97,12 +103,13 @@ class LiveWeeklyLabels(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = CODED) -> None:
         super().__init__(spark, folder)
-        self.settings = settings
-        self.table = UpsertTable(spark, f"{folder}/labels", self.SCHEMA, key=[KEY, "cutoff"])
+        self.label = partial(labelled_weeks, settings=settings)
+        self.table = UpsertTable(
+            spark, f"{folder}/labels", self.SCHEMA, key=[KEY, "cutoff"], merge=self.label
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return visits(stream)
 
     def store(self, batch: DataFrame, name: str) -> None:
-        stored = self.table.read(keys=batch.select(KEY).distinct())
-        self.table.upsert(changed_weekly_labels(stored, buying_weeks(batch), self.settings), name)
+        self.table.upsert(self.label(buying_weeks(batch)), name)
