@@ -90,10 +90,42 @@ def test_a_strict_load_names_the_flaw_and_writes_nothing(spark, inbox, tmp_path,
     send(inbox, "good.csv", HEADER, record())
     send(inbox, "flawed.csv", *lines)
     with pytest.raises(UnloadableExport, match=f"flawed.csv.*{named}"):
-        loading.load_strictly(read_exports(spark, str(inbox)), str(tmp_path / "out"))
+        loading.load_new_files(spark, str(inbox), str(tmp_path / "out"), strict=True)
     assert not (tmp_path / "out").exists()
 
 
+def test_empty_and_hidden_files_are_never_skipped_silently(spark, inbox, tmp_path, caplog):
+    (inbox / ".old").mkdir()
+    for name in ("a.csv", "_shop.csv", ".old/b.csv"):
+        send(inbox, name, HEADER, record())
+    for name in ("empty.csv", "_SUCCESS"):
+        send(inbox, name)
+    (inbox / "mark.csv").write_bytes("".encode("utf-8-sig"))
+
+    unread = ["_shop.csv", ".old/b.csv", "empty.csv", "mark.csv"]
+    expected = [(name, ",".join(checking.REQUIRED_COLUMNS), 0, 0, False) for name in unread]
+    assert_rows(read_exports(spark, str(inbox)).verdicts(), [("a.csv", "", 1, 0, True), *expected])
+    with pytest.raises(UnloadableExport, match="no header could be read"):
+        loading.load_new_files(spark, str(inbox), str(tmp_path / "out"), strict=True)
+    caplog.clear()
+    assert loading.load_new_files(spark, str(inbox), str(tmp_path / "out")).count() == 1
+    assert all(f"{name} is not loaded" in caplog.text for name in unread[:3])
+
+
+def test_columns_that_nobody_named_are_kept(spark, inbox, tmp_path):
+    send(inbox, "shop.csv", f"till;{HEADER};coupon;till", f'7;{record()};"a;b";8')
+    export_format = ExportFormat(keep_all_columns=True)
+    loaded = loading.load_new_files(spark, str(inbox), str(tmp_path / "out"), export_format)
+    assert loaded.first().extra_fields == {"till": "7", "coupon": "a;b"}
+
+    exports = read_exports(spark, str(inbox), export_format)
+    catalog = loading.catalog_columns(exports, str(tmp_path / "catalog")).drop("file_name")
+    expected = [("till", 1, True, 1, 1, 1, 1, "integer"), ("coupon", 10, True, 1, 1, 1, 3, "text")]
+    assert_rows(catalog.where("is_extra"), expected)
+    fields = spark.read.parquet(str(tmp_path / "catalog/records")).first().fields
+    assert (len(fields), fields["core_revenue"]) == (10, "3.5")
+
+
 def test_checking_a_file_again_replaces_its_quarantine_entries(spark, inbox, tmp_path):
     quarantine = str(tmp_path / "quarantine")
     for name in ("a.csv", "b.csv", "c.csv"):

@@ -13,6 +13,7 @@ from tillcast.settings import CODED, Settings
 from tillcast.sources import batch_table, files
 from tillcast.sources.batch_table import BatchTable, UpsertTable
 from tillcast.sources.predictions import write_predictions
+from tillcast.sources.purchase_log import PurchaseLog
 from tillcast.sources.tables import divided
 
 SCHEMA = "name string, week int, value int"
@@ -57,7 +58,7 @@ def test_upserts_overwrite_with_nulls_and_respect_precedence(spark, tmp_path):
     table.upsert(rows(("a", 2, None), ("b", 1, 5), ("d", 1, 5)))
 
     assert_rows(table.read(), [("a", 2, None), ("b", 2, 1), ("c", 2, 1), ("d", 1, 5)])
-    assert_rows(table.read("value", keys=frame([("b",)], "name string")), [(1,)])
+    assert_rows(table.read("value"), [(None,), (1,), (1,), (5,)])
     assert_rows(before, [("a", 2, 1), ("b", 2, 1), ("c", 2, 1)])
 
 
@@ -138,6 +139,17 @@ def test_a_folder_or_file_of_something_else_is_never_replaced(tmp_path):
     assert keepsake.exists()
 
 
+def test_a_report_refuses_to_replace_a_stored_log_or_predictions(spark, tmp_path):
+    log = PurchaseLog(spark, str(tmp_path / "log"))
+    log.start(frame(LOG))
+    predictions = frame([(customer(1), 1)], "contact_key string, prediction int")
+    stored = write_predictions(predictions, str(tmp_path / "predictions"))
+    for mistaken in ("log", "predictions"):
+        with pytest.raises(FileExistsError):
+            write_report("weekly_sales", frame(LOG), str(tmp_path / mistaken))
+    assert (log.read().count(), stored.count()) == (len(LOG), 1)
+
+
 def test_a_divided_table_lasts_for_its_block(spark):
     with divided(rows(("a", 1, 1), ("b", 2, 2)), "week") as weeks:
         assert_rows(weeks.where("week = 2"), [("b", 2, 2)])

@@ -24,10 +24,12 @@ from tillcast.session import cached, materialize
 REQUIRED_COLUMNS = tuple(sorted((KEY, TIME, "is_online", *AMOUNTS)))
 RECEIPT_COLUMN = "transaction"
 QUARANTINE_SCHEMA = "file_name string, line_text string, reason string"
+EXTRA_FIELDS = "extra_fields"
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_LAYOUT = 256
 
+_ALL_FIELDS = "all_fields"
 _FINDINGS = ("file_name", "line_text", "reason", "value", "header_of")
 
 
@@ -37,11 +39,13 @@ class ExportFormat:
 
     ``date_format`` is a Spark datetime pattern for shops that do not write ISO dates.
     ``extra_columns`` are kept as text, and are null for files that lack them.
+    ``keep_all_columns`` also keeps whatever other columns a file has, in a map by header name.
     """
 
     null_tokens: tuple[str, ...] = ("", "NA", "N/A", "NULL", "NaN")
     date_format: str | None = None
     extra_columns: tuple[str, ...] = ()
+    keep_all_columns: bool = False
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -56,6 +60,14 @@ class UnloadableExport(ValueError):
     """A strict load met a missing column or a bad record."""
 
 
+def _without_headers(lines: DataFrame) -> DataFrame:
+    """Of a file's lines that read like its header, leave out one: the header itself."""
+    occurrence = F.row_number().over(Window.partitionBy("header_of").orderBy("file_name"))
+    alike = lines.where(F.isnotnull("header_of")).withColumn("occurrence", occurrence)
+    repeated_headers = alike.where(F.col("occurrence") > 1).drop("occurrence")
+    return lines.where(F.isnull("header_of")).unionByName(repeated_headers).drop("header_of")
+
+
 @dataclass(frozen=True)
 class CheckedExports:
     """The headers and the checked lines of some exports, and the tables that follow from them."""
@@ -71,7 +83,7 @@ class CheckedExports:
 
     def good_records(self) -> DataFrame:
         """``file_name`` and the typed fields of every good record."""
-        return self.lines.where(F.isnull("reason")).drop(*_FINDINGS[1:])
+        return self.lines.where(F.isnull("reason")).drop(*_FINDINGS[1:], _ALL_FIELDS)
 
     def purchases(self) -> DataFrame:
         """The good records with their totals."""
@@ -79,16 +91,27 @@ class CheckedExports:
 
     def bad_records(self) -> DataFrame:
         """``file_name``, ``line_text``, ``reason`` and the offending ``value`` of bad records."""
-        # A header never passes as a record. Of the lines that read like it, one is the header.
-        bad = self.lines.where(F.isnotnull("reason")).select(*_FINDINGS)
-        occurrence = F.row_number().over(Window.partitionBy("header_of").orderBy("reason"))
-        repeated_headers = (
-            bad.where(F.isnotnull("header_of"))
-            .withColumn("occurrence", occurrence)
-            .where(F.col("occurrence") > 1)
-            .drop("occurrence")
-        )
-        return bad.where(F.isnull("header_of")).unionByName(repeated_headers).drop("header_of")
+        return _without_headers(self.lines.where(F.isnotnull("reason")).select(*_FINDINGS))
+
+    def whole_records(self) -> DataFrame:
+        """``file_name`` and the map ``fields`` of each record, good or bad, that fits its header.
+
+        The format must ``keep_all_columns``.
+        """
+        whole = self.lines.withColumnRenamed(_ALL_FIELDS, "fields").where(F.isnotnull("fields"))
+        return _without_headers(whole.select("file_name", "fields", "header_of"))
+
+    def header_names(self) -> DataFrame:
+        """Each export's distinct ``column_name`` values, with their first ``position`` from 1."""
+        names = self.headers.select("file_name", F.posexplode("names").alias("at", "column_name"))
+        return names.groupBy("file_name", "column_name").agg((F.min("at") + 1).alias("position"))
+
+    def only(self, chosen: DataFrame) -> "CheckedExports":
+        """The exports whose ``file_name`` is in a table with one row per name."""
+        flags = chosen.select("file_name", F.lit(True).alias("is_chosen"))
+        lines = join_lookup(self.lines, flags, "file_name", spread_by=F.spark_partition_id())
+        headers = self.headers.join(flags, "file_name", "left_semi")
+        return CheckedExports(headers, lines.where("is_chosen").drop("is_chosen"))
 
     def verdicts(self) -> DataFrame:
         """Per export, its missing columns, its records and whether it passes a strict load."""
@@ -114,21 +137,21 @@ class CheckedExports:
         """Fail, naming a file and its missing column or bad value, unless all is well."""
         if header := self.headers.where(F.col("missing_columns") != "").first():
             missing = header.missing_columns
-            raise UnloadableExport(f"{header.file_name} lacks the column(s) {missing}")
+            why = "; no header could be read from it" if header.header is None else ""
+            raise UnloadableExport(f"{header.file_name} lacks the column(s) {missing}{why}")
         if record := self.bad_records().first():
             raise UnloadableExport(f"{record.file_name} has a {record.reason}: {record.value!r}")
 
 
 def _layouts(headers: DataFrame, export_format: ExportFormat) -> DataFrame:
-    """Add each header's ``field_count``, ``missing_columns`` and the ``places`` of its columns."""
-    named = headers.withColumn(
-        "names", F.coalesce(F.transform(split_fields(F.col("header")), unescape), F.array())
-    )
+    """Add each header's ``names``, ``field_count``, ``missing_columns`` and columns' ``places``."""
+    fields = split_fields(F.nullif("header", F.lit("")))
+    named = headers.withColumn("names", F.coalesce(F.transform(fields, unescape), F.array()))
     wanted = constant(export_format.columns, "array<string>")
     absent = F.array_except(constant(REQUIRED_COLUMNS, "array<string>"), "names")
     places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     return named.select(
-        *headers.columns,
+        *named.columns,
         F.size("names").alias("field_count"),
         F.array_join(absent, ",").alias("missing_columns"),
         places.alias("places"),
@@ -170,6 +193,21 @@ def _first_problem() -> Column:
     )
 
 
+def _all_fields(export_format: ExportFormat) -> list[Column]:
+    """A line's fields by header name: all of them, and those that the format does not list."""
+
+    def entry(name: Column) -> Column:
+        field = F.get("fields", F.array_position("names", name).cast("int") - 1)
+        return F.struct(name, unescape(null_if_token(field, export_format.null_tokens)))
+
+    def by_name(names: Column) -> Column:
+        return F.when(F.col("has_shape"), F.map_from_entries(F.transform(names, entry)))
+
+    unlisted = F.array_except("names", constant(export_format.columns, "array<string>"))
+    everything = F.array_distinct("names")
+    return [by_name(everything).alias(_ALL_FIELDS), by_name(unlisted).alias(EXTRA_FIELDS)]
+
+
 def check_exports(
     lines: DataFrame, headers: DataFrame, export_format: ExportFormat = STANDARD_FORMAT
 ) -> CheckedExports:
@@ -207,5 +245,6 @@ def check_exports(
         F.when(reads_like_header, F.col("source")).alias("header_of"),
         *PURCHASE_COLUMNS,
         *(unescape(_text(name)).alias(name) for name in export_format.extra_columns),
+        *(_all_fields(export_format) if export_format.keep_all_columns else ()),
     )
     return CheckedExports(layouts, checked)

@@ -1,7 +1,9 @@
 """Validating, quarantining and loading the shops' export files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillcast.operators.catalog import column_catalog
 from tillcast.operators.exports import (
     QUARANTINE_SCHEMA,
     STANDARD_FORMAT,
@@ -9,10 +11,12 @@ from tillcast.operators.exports import (
     ExportFormat,
 )
 from tillcast.sources.batch_table import BatchTable
-from tillcast.sources.exports import stream_export_lines
+from tillcast.sources.exports import read_exports, stream_export_lines
 from tillcast.sources.tables import write_table
 from tillcast.streaming.exports import ExportLoader
 
+_QUARANTINE_SALTS = 256
+
 
 def write_validation_report(exports: CheckedExports, output: str) -> DataFrame:
     """Store, for every export, whether it would pass a strict load and what stands in the way."""
@@ -32,22 +36,37 @@ def quarantine_bad_records(exports: CheckedExports, path: str) -> DataFrame:
     table = quarantine_table(exports.lines.sparkSession, path)
     others = table.read().join(exports.headers.select("file_name"), "file_name", "left_anti")
     entries = others.unionByName(exports.bad_records().select(*table.columns))
-    table.replace(entries.hint("rebalance", "reason"))
+    # One reason may cover most entries, so its files are spread by where the entries came from.
+    salted = entries.withColumn("salt", F.spark_partition_id() % _QUARANTINE_SALTS)
+    table.replace(salted.hint("rebalance", "reason", "salt"))
     return table.read()
 
 
 def load_new_files(
-    spark: SparkSession, folder: str, output: str, export_format: ExportFormat = STANDARD_FORMAT
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    export_format: ExportFormat = STANDARD_FORMAT,
+    strict: bool = False,
 ) -> DataFrame:
     """Load the files below ``folder`` that ``output`` does not hold yet; return all purchases.
 
-    Bad records are quarantined. The loader's saved progress is the record of which files are in,
-    so a rerun, also after a stop, neither reads nor loads a file twice.
+    Bad records are quarantined; or, if ``strict``, any flaw in ``folder`` fails the load before
+    anything is written. The loader's saved progress is the record of which files are in, so a
+    rerun, also after a stop, loads no file twice.
     """
-    return ExportLoader(spark, output, export_format).run(stream_export_lines(spark, folder))
+    if strict:
+        read_exports(spark, folder, export_format).require_loadable()
+    loader = ExportLoader(spark, output, export_format, folder, strict)
+    return loader.run(stream_export_lines(spark, folder))
+
 
+def catalog_columns(exports: CheckedExports, output: str) -> DataFrame:
+    """Store every column that the exports carry, and a catalogue of what was stored.
 
-def load_strictly(exports: CheckedExports, output: str) -> DataFrame:
-    """Replace ``output`` with the exports' purchases, or fail at any flaw and write nothing."""
-    exports.require_loadable()
-    return write_table(exports.purchases(), output)
+    ``output/records`` has each record's ``fields`` by header name, ``output/headers`` the names,
+    and ``output/catalog`` the result. The exports' format must ``keep_all_columns``.
+    """
+    records = write_table(exports.whole_records(), f"{output}/records")
+    names = write_table(exports.header_names(), f"{output}/headers")
+    return write_table(column_catalog(names, records), f"{output}/catalog")

@@ -1,15 +1,18 @@
 """The shops' export files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.operators.cleaning import with_double_amounts
-from tillcast.operators.exports import ExportFormat
+from tillcast.operators.exports import EXTRA_FIELDS, ExportFormat
 from tillcast.plans import loading
 from tillcast.schema import KEY, TIME
 from tillcast.session import scratch_folder
 from tillcast.sources.exports import check_export_archive, read_exports, restore_exports
 from tillcast.sources.tables import read_export_archive
 
+_ALL_COLUMNS = ExportFormat(keep_all_columns=True)
+
 
 def restored_exports(spark: SparkSession, data_dir: str) -> str:
     """A fresh folder with the archived exports as semicolon files."""
@@ -17,10 +20,10 @@ def restored_exports(spark: SparkSession, data_dir: str) -> str:
 
 
 def scan_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good records of the semicolon files, with the extra columns that some shops add."""
-    export_format = ExportFormat(extra_columns=("till", "note"))
-    exports = read_exports(spark, restored_exports(spark, data_dir), export_format)
-    return with_double_amounts(exports.good_records())
+    """The good records of the semicolon files, with any further columns as one JSON object."""
+    exports = read_exports(spark, restored_exports(spark, data_dir), _ALL_COLUMNS)
+    records = with_double_amounts(exports.good_records())
+    return records.withColumn(EXTRA_FIELDS, F.to_json(EXTRA_FIELDS))
 
 
 def parse_purchase_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +48,9 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that cannot be loaded, with its text and the reason, for the shop to repair."""
     exports = check_export_archive(read_export_archive(spark, data_dir))
     return loading.quarantine_bad_records(exports, scratch_folder(spark, "quarantine"))
+
+
+def catalog_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every column that the files carry, and list each with its fill and likely type."""
+    exports = read_exports(spark, restored_exports(spark, data_dir), _ALL_COLUMNS)
+    return loading.catalog_columns(exports, scratch_folder(spark, "catalog"))

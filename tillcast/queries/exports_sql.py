@@ -15,11 +15,18 @@ def _fields(line: str) -> str:
     """
 
 
-def _text(name: str) -> str:
-    field = f"fields[list_position(names, '{name}')]"
+def _value(name: str) -> str:
+    field = f"fields[list_position(names, {name})]"
     return f"CASE WHEN {field} NOT IN ('', 'NA', 'N/A', 'NULL', 'NaN') THEN {field} END"
 
 
+def _text(name: str) -> str:
+    return _value(f"'{name}'")
+
+
+_FIRST_LINE = "nullif(max(line_text) FILTER (line_no = 1), '')"
+_KNOWN_NAMES = str(["contact_key", "transaction", "date_key", "is_online", *AMOUNTS])
+
 _HEADERS = f"""(
     SELECT file_name, names, coalesce(array_to_string([
         name FOR name IN ['contact_key', 'core_quantity', 'core_revenue', 'date_key', 'is_online',
@@ -27,7 +34,7 @@ _HEADERS = f"""(
         IF NOT list_contains(names, name)
     ], ','), '') AS missing_columns
     FROM (
-        SELECT file_name, coalesce({_fields("max(line_text) FILTER (line_no = 1)")}, []) AS names
+        SELECT file_name, coalesce({_fields(_FIRST_LINE)}, []) AS names
         FROM export_lines GROUP BY file_name
     )
 )"""
@@ -42,7 +49,7 @@ RECORDS = f"""(
         {_text("transaction")} AS transaction_id,
         TRY_CAST({_text("date_key")} AS TIMESTAMP) AS date_key,
         coalesce({_text("is_online")} = 'Y', false) AS is_online, {_TYPED_AMOUNTS},
-        {_text("till")} AS till, {_text("note")} AS note,
+        names, fields,
         CASE
             WHEN missing_columns <> '' THEN 'missing_column'
             WHEN len(fields) IS DISTINCT FROM len(names) THEN 'bad_shape'
@@ -57,8 +64,15 @@ RECORDS = f"""(
     ) JOIN {_HEADERS} USING (file_name)
 )"""
 
+_EXTRA_NAMES = f"""list_filter(
+    names,
+    lambda name, i: list_position(names, name) = i AND NOT list_contains({_KNOWN_NAMES}, name)
+)"""
+
 GOOD_RECORDS = f"""
-    SELECT file_name, contact_key, transaction_id, date_key, is_online, {DOUBLE_AMOUNTS}, till, note
+    SELECT file_name, contact_key, transaction_id, date_key, is_online, {DOUBLE_AMOUNTS},
+        to_json(map({_EXTRA_NAMES}, [{_value("name")} FOR name IN {_EXTRA_NAMES}]))::VARCHAR
+            AS extra_fields
     FROM {RECORDS} WHERE reason IS NULL
 """
 
@@ -78,3 +92,21 @@ FILE_VERDICTS = f"""
 """
 
 BAD_RECORDS = f"SELECT file_name, line_text, reason FROM {RECORDS} WHERE reason IS NOT NULL"
+
+COLUMN_CATALOG = rf"""
+    SELECT file_name, column_name, position,
+        NOT list_contains({_KNOWN_NAMES}, column_name) AS is_extra,
+        count(fields) AS records, count(value) AS filled, count(DISTINCT value) AS distinct_values,
+        max(length(value))::INT AS max_length,
+        CASE WHEN filled = 0 THEN 'empty'
+            WHEN bool_and(regexp_full_match(value, '-?\d+')) THEN 'integer'
+            WHEN bool_and(regexp_full_match(value, '-?\d+(\.\d+)?')) THEN 'decimal'
+            ELSE 'text' END AS inferred_type
+    FROM (
+        SELECT *, list_position(names, column_name) AS position, {_value("column_name")} AS value
+        FROM (SELECT file_name, names, unnest(list_distinct(names)) AS column_name FROM {_HEADERS})
+        LEFT JOIN (SELECT file_name, fields FROM {RECORDS} WHERE len(fields) = len(names))
+            USING (file_name)
+    )
+    GROUP BY file_name, column_name, position
+"""

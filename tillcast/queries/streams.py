@@ -27,9 +27,9 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each arriving export once; returns what was loaded and set aside per file."""
-    lines = replay_exports(read_export_archive(spark, data_dir), scratch_folder(spark, "exports"))
-    loader = ExportLoader(spark, scratch_folder(spark, "load"))
-    loader.run(lines)
+    inbox = scratch_folder(spark, "exports")
+    loader = ExportLoader(spark, scratch_folder(spark, "load"), inbox=inbox)
+    loader.run(replay_exports(read_export_archive(spark, data_dir), inbox))
     return loader.summary()
 
 

@@ -1,10 +1,11 @@
 """The shops' exports: as semicolon files in a folder, or archived as a table of lines.
 
 An export is one file, named by its path inside the input folder. It may also come in parts that
-each begin with the header and lie in a folder ``export_part=<n>-<name>``, which is how
-``restore_exports`` writes it.
+each begin with the header and lie in a folder ``export_part=<n>-<hash of its name>``, which is how
+``restore_exports`` writes it; a table beside those folders has the names.
 """
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -12,14 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillcast.operators.exports import STANDARD_FORMAT, CheckedExports, ExportFormat, check_exports
-from tillcast.session import defaults, listing_settings
+from tillcast.session import defaults, listing_settings, materialize
 from tillcast.sources import files
 from tillcast.sources.feed import REPLAY_BATCHES, file_stream
+from tillcast.sources.tables import summary_table
+
+log = logging.getLogger(__name__)
 
 MIN_LINES_PER_PART = 10_000
 MAX_LINES_PER_PART = 2_000_000
 
 _PART_FOLDER = r"^export_part=\d+-([^/]*)/"
+_NAMES_TABLE = "_export_names"
+# A file without a line may still have a few bytes: a byte order mark, or an empty archive's.
+_POSSIBLY_EMPTY_BYTES = 512
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -45,40 +52,74 @@ def stream_export_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The lines of the export files that arrive below a folder. A batch holds whole files."""
-    return _lines(spark, file_stream(spark, files_per_batch), folder)
+    return _lines(spark, file_stream(spark, files_per_batch), files.streamable(spark, folder))
 
 
-def _export_name() -> Column:
-    """The name of the export to which the file with the URI ``source`` belongs."""
+def _with_names(sources: DataFrame, path: str | None) -> DataFrame:
+    """Add the ``file_name`` of the export to which the file with the URI ``source`` belongs."""
+    spark = sources.sparkSession
     input_folder = F.format_string("^[^:]+:(?://[^/]*)?(?:/[^/]+){%d}/", "input_depth")
     escaped = F.replace(F.regexp_replace("source", input_folder, ""), F.lit("+"), F.lit("%2B"))
-    path = F.url_decode(escaped)
-    # The name in a part's folder is escaped twice more: by restore_exports and as a partition.
-    restored = F.url_decode(F.url_decode(F.regexp_extract(path, _PART_FOLDER, 1)))
-    return F.when(path.rlike(_PART_FOLDER), restored).otherwise(path)
+    named = sources.withColumn("file_name", F.url_decode(escaped)).drop("input_depth")
+    if not path or not files.exists(spark, f"{path}/{_NAMES_TABLE}"):
+        return named
+    names = spark.read.schema("name string").parquet(f"{path}/{_NAMES_TABLE}/*.parquet")
+    is_its_name = F.regexp_extract("file_name", _PART_FOLDER, 1) == _name_hash("name")
+    restored = named.join(names, is_its_name, "left")
+    return restored.withColumn("file_name", F.coalesce("name", "file_name")).drop("name")
 
 
-def check_export_files(
-    lines: DataFrame, export_format: ExportFormat = STANDARD_FORMAT
-) -> CheckedExports:
-    """Check the lines of whole files, as ``read_export_lines`` or a stream's batch gives them."""
+def _name_hash(name: str) -> Column:
+    return F.sha2(name, 256)
+
+
+def _headers(lines: DataFrame, path: str | None) -> DataFrame:
     # A file's first split is read by one task, in order, so its lowest row id is line 1.
-    headers = (
+    first_lines = (
         lines.where("may_be_header")
         .withColumn("row_id", F.monotonically_increasing_id())
         .groupBy("source", "input_depth")
         .agg(F.min_by("line_text", "row_id").alias("header"))
-        .withColumns({"file_name": _export_name(), "is_among_lines": F.col("header") != ""})
-        .drop("input_depth")
     )
-    return check_exports(lines, headers, export_format)
+    return _with_names(first_lines, path).withColumn("is_among_lines", F.col("header") != "")
+
+
+def doubtful_files(spark: SparkSession, path: str) -> list[str]:
+    """The URIs of the files at a path of which Spark may give no line. Sure cases are logged."""
+    doubtful = []
+    for file in files.walk(spark, path, _NAMES_TABLE):
+        if file.is_hidden or not file.size:
+            why = "Spark skips names that start with _ or a dot" if file.size else "it is empty"
+            log.warning("%s is not loaded: %s", file.uri, why)
+        if file.is_hidden or file.size <= _POSSIBLY_EMPTY_BYTES:
+            doubtful.append(file.uri)
+    return doubtful
+
+
+def check_export_files(
+    lines: DataFrame, export_format: ExportFormat = STANDARD_FORMAT, path: str | None = None
+) -> CheckedExports:
+    """Check the lines of whole files, as a batch of the stream of the folder ``path`` has them."""
+    return check_exports(lines, _headers(lines, path), export_format)
 
 
 def read_exports(
     spark: SparkSession, path: str, export_format: ExportFormat = STANDARD_FORMAT
 ) -> CheckedExports:
-    """Read and check one export file, or all files below a folder."""
-    return check_export_files(read_export_lines(spark, path), export_format)
+    """Read and check one export file, or all files below a folder.
+
+    A file that is empty, or whose name hides it from Spark, counts as one without a header.
+    """
+    lines = read_export_lines(spark, path)
+    headers = _headers(lines, path)
+    if doubtful := doubtful_files(spark, path):
+        depth = files.folder_depth(spark, path)
+        schema = "source string, input_depth int, header string, is_among_lines boolean"
+        listed = summary_table(spark, ((uri, depth, None, False) for uri in doubtful), schema)
+        headers = materialize(headers)
+        unread = _with_names(listed, path).join(headers, "file_name", "left_anti")
+        headers = headers.unionByName(unread)
+    return check_exports(lines, headers, export_format)
 
 
 def check_export_archive(
@@ -124,12 +165,14 @@ def restore_exports(archive: DataFrame, folder: str, lines_per_part: int | None
         lines.where(~is_header)
         .unionByName(headers)
         .repartition("file_name", "part")
-        .withColumn("export_part", F.concat_ws("-", "part", F.url_encode("file_name")))
+        .withColumn("export_part", F.concat_ws("-", "part", _name_hash("file_name")))
         .sortWithinPartitions("export_part", F.asc_nulls_first("line_no"))
         .select("export_part", "line_text")
         .write.partitionBy("export_part")
         .text(folder, lineSep="\r\n")
     )
+    names = archive.select(F.col("file_name").alias("name")).distinct()
+    names.write.parquet(f"{folder}/{_NAMES_TABLE}")
     return folder
 
 

@@ -1,14 +1,28 @@
 """Small file operations through Hadoop, so that they work on any store that Spark can read."""
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from fnmatch import fnmatchcase
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from tillcast.session import scratch_folder
 
+# What Spark and its file systems leave beside the data.
+_MARKERS = ("_SUCCESS", "_temporary", "_spark_metadata", ".spark-staging-*", ".*.crc")
+
+
+class ListedFile(NamedTuple):
+    """A file that Spark does not read is hidden: it or a folder above it starts with _ or a dot."""
+
+    uri: str
+    size: int
+    is_hidden: bool
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -37,6 +51,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def streamable(spark: SparkSession, path: str) -> str:
+    """``path`` for a stream, which takes no single file: that becomes a choice of one name."""
+    if not is_file(spark, path):
+        return path
+    folder, name = posixpath.split(literal(path))
+    return posixpath.join(folder, "{" + name.replace(",", "\\,") + "}")
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths inside ``folder`` that match a glob pattern."""
     return (status.getPath().toString() for status in _matches(spark, folder, pattern))
@@ -47,6 +69,25 @@ def count(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(_matches(spark, folder, pattern))
 
 
+def walk(spark: SparkSession, path: str, *ignored: str) -> Iterator[ListedFile]:
+    """The files at or below a path or pattern, except Spark's markers and the ignored names."""
+    file_system, location = _locate(spark, path)
+
+    def below(statuses, is_input: bool, in_hidden: bool) -> Iterator[ListedFile]:
+        for status in statuses:
+            entry = status.getPath()
+            name = entry.getName()
+            if any(fnmatchcase(name, pattern) for pattern in (*_MARKERS, *ignored)):
+                continue
+            is_hidden = in_hidden or name[0] == "." or (name[0] == "_" and "=" not in name)
+            if status.isFile():
+                yield ListedFile(entry.toUri().toString(), status.getLen(), is_hidden)
+            else:
+                yield from below(file_system.listStatus(entry), False, is_hidden and not is_input)
+
+    return below(file_system.globStatus(location) or [], True, False)
+
+
 def newest_version(spark: SparkSession, folder: str, holding: str = "") -> int:
     """The highest n of the folders ``version=<n>``, or of those ``holding`` a file; 0 if none."""
     paths = find(spark, folder, f"version=*/{holding}")
@@ -74,12 +115,16 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Fail unless ``path`` is free or holds only what Spark writes; overwriting would wipe it."""
+def require_replaceable(spark: SparkSession, path: str, content: str) -> None:
+    """Fail unless ``path`` is free or holds only what the write would leave there itself.
+
+    That is Spark's markers and what matches the glob pattern ``content``.
+    """
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return
-    foreign = count(spark, path, "*") - count(spark, path, "{part-*,_*,.*,*=*}")
+    expected = ",".join([content, *_MARKERS])
+    foreign = count(spark, path, "*") - count(spark, path, f"{{{expected}}}")
     if foreign or file_system.getFileStatus(location).isFile():
         raise FileExistsError(f"{path} is not the output of an earlier run, and is not replaced")
 

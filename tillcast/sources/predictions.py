@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.keys import display_key
 from tillcast.functions.times import on_date
+from tillcast.operators.numbering import POSITION, number_rows
 from tillcast.schema import KEY
+from tillcast.session import materialize
 from tillcast.sources import files
 
 _TEXT_FORMAT = {"sep": ";", "header": "true"}
@@ -22,16 +24,31 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("contact_key string, prediction int").options(**_TEXT_FORMAT).csv(path)
 
 
+def _replace(rows: DataFrame, path: str) -> DataFrame:
+    files.require_replaceable(rows.sparkSession, path, "part-*.csv")
+    rows.write.mode("overwrite").options(**_TEXT_FORMAT, maxRecordsPerFile=0).csv(path)
+    return read_predictions(rows.sparkSession, path)
+
+
 def write_predictions(predictions: DataFrame, path: str, parts: int | None = None) -> DataFrame:
     """Replace the folder at ``path`` with the predictions of clean keys; return them as stored.
 
     Each task writes a file with its own header, unless ``parts`` fixes the number of files.
     """
-    files.require_replaceable(predictions.sparkSession, path)
     rows = _for_export(predictions)
-    rows = rows.repartition(parts, KEY) if parts else rows
-    rows.write.mode("overwrite").options(**_TEXT_FORMAT).csv(path)
-    return read_predictions(predictions.sparkSession, path)
+    return _replace(rows.repartition(parts, KEY) if parts else rows, path)
+
+
+def write_ordered_file(predictions: DataFrame, path: str, *order: str) -> DataFrame:
+    """Replace the folder at ``path`` with a single file in the given order, and read it back.
+
+    Many tasks sort, and one only streams their ranges into the file. The rows come back with
+    their ``line_no``, in which the header is line 1.
+    """
+    stored = _replace(materialize(_for_export(predictions.orderBy(*order))).coalesce(1), path)
+    in_file = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    numbered = number_rows(stored.withColumn("in_file", in_file), ["in_file"]).rows
+    return numbered.select((F.col(POSITION) + 1).alias("line_no"), KEY, "prediction")
 
 
 def publish_predictions(predictions: DataFrame, path: str, score_date: date) -> None:

@@ -24,6 +24,11 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/purchase_feed.parquet")
 
 
+def read_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The back office's word on whose a receipt really is and when it was bought."""
+    return spark.read.parquet(f"{data_dir}/purchase_corrections.parquet")
+
+
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests for a prediction."""
     return spark.read.parquet(f"{data_dir}/score_requests.parquet")
@@ -58,7 +63,8 @@ def _read_back(rows: DataFrame, path: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
-    files.require_replaceable(rows.sparkSession, path)
+    content = f"{partition_by[0]}=*" if partition_by else "part-*.parquet"
+    files.require_replaceable(rows.sparkSession, path, content)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return _read_back(rows, path)
@@ -86,7 +92,9 @@ def write_partitions(rows: DataFrame, path: str, column: str, days: Sequence[dat
         if str(day) in existing
     }
     # Rebalancing gives each date a few large files instead of a small one from every task.
-    writer = rows.hint("rebalance", column).write.mode("overwrite")
+    # A single date is not rebalanced by its value, which would send every row to one partition.
+    balanced = rows.hint("rebalance", column) if len(days) > 1 else rows.hint("rebalance")
+    writer = balanced.write.mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
     # A dynamic overwrite passes over a date that no longer has any rows.
     for day, old_file in old_files.items():

@@ -2,36 +2,65 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.functions.amounts import sum_or_zero
-from tillcast.operators.exports import QUARANTINE_SCHEMA, STANDARD_FORMAT, ExportFormat
+from tillcast.operators.exports import (
+    EXTRA_FIELDS,
+    QUARANTINE_SCHEMA,
+    STANDARD_FORMAT,
+    ExportFormat,
+)
 from tillcast.schema import KEY, TIME, TYPED_PURCHASES_SCHEMA
+from tillcast.sources import files
 from tillcast.sources.batch_table import BatchTable
-from tillcast.sources.exports import check_export_files
+from tillcast.sources.exports import check_export_files, doubtful_files
 from tillcast.streaming.job import StreamJob
 
 
 class ExportLoader(StreamJob):
     """Loads each file exactly once: good records into a typed table, bad ones into a quarantine.
 
-    The input is ``sources.exports.stream_export_lines``.
+    The input is ``sources.exports.stream_export_lines`` of the folder ``inbox``. A ``strict``
+    loader fails at a batch with any flaw, and loads nothing of it.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, export_format: ExportFormat = STANDARD_FORMAT
+        self,
+        spark: SparkSession,
+        folder: str,
+        export_format: ExportFormat = STANDARD_FORMAT,
+        inbox: str | None = None,
+        strict: bool = False,
     ) -> None:
         super().__init__(spark, folder)
         self.export_format = export_format
+        self.inbox = inbox
+        self.strict = strict
         columns = [
             f"file_name string, {TYPED_PURCHASES_SCHEMA}",
             "total_quantity decimal(19,4), total_revenue decimal(19,4)",
             *(f"`{name}` string" for name in export_format.extra_columns),
         ]
+        if export_format.keep_all_columns:
+            columns.append(f"{EXTRA_FIELDS} map<string,string>")
         self.table = BatchTable(spark, f"{folder}/purchases", ", ".join(columns))
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        if self.inbox:
+            doubtful_files(self.spark, self.inbox)
+        return super().start(stream, every)
+
+    def read(self) -> DataFrame:
+        if not files.exists(self.spark, f"{self.folder}/progress") and not self.table.finished():
+            raise FileNotFoundError(f"No exports have been loaded into {self.folder}")
+        return super().read()
+
     def store(self, batch: DataFrame, name: str) -> None:
-        with check_export_files(batch, self.export_format).parsed_once() as exports:
+        with check_export_files(batch, self.export_format, self.inbox).parsed_once() as exports:
+            if self.strict:
+                exports.require_loadable()
             self.quarantine.append(exports.bad_records().hint("rebalance"), name)
             self.table.append(exports.purchases(), name)
 
