@@ -27,6 +27,7 @@ STATED_QUERIES = [
     (exports.load_purchase_files, exports_sql.LOADED_PURCHASES),
     (exports.validate_purchase_files, exports_sql.FILE_VERDICTS),
     (exports.quarantine_bad_records, exports_sql.BAD_RECORDS),
+    (exports.catalog_export_columns, exports_sql.COLUMN_CATALOG),
     (log.normalize_customer_key, log_sql.RECEIPT_KEYS),
     (log.normalize_customer_keys, log_sql.KEY_SPELLINGS),
     (log.format_customer_key, log_sql.DISPLAY_KEYS),
@@ -84,6 +85,7 @@ STATED_QUERIES = [
     (models.fit_gaussian_nb, models_sql.GAUSSIAN_PARAMETERS),
     (upkeep.merge_feed_into_log, upkeep_sql.MERGED_LOG),
     (upkeep.incremental_feature_update, upkeep_sql.CURRENT_FEATURES),
+    (upkeep.features_after_corrections, upkeep_sql.CORRECTED_FEATURES),
     (upkeep.roll_training_table_forward, upkeep_sql.ROLLED_TRAINING_TABLE),
     (upkeep.refresh_weekly_sales, upkeep_sql.REFRESHED_WEEKLY_SALES),
     (streams.stream_file_ingest, streams_sql.INGESTED_FILES),

@@ -11,13 +11,17 @@ from tests.support import (
     customer,
     delivery,
     frame,
+    on_each_write,
     physical_plan,
     purchase,
+    settings_of,
     stop_at_call,
 )
+from tillcast.operators import merging
 from tillcast.plans import upkeep
+from tillcast.plans.corrections import CorrectedFeatures
 from tillcast.plans.sales_refresh import WeeklySalesReport
-from tillcast.schema import FEED_SCHEMA
+from tillcast.schema import CORRECTIONS_SCHEMA, FEED_SCHEMA
 from tillcast.settings import CODED
 from tillcast.sources.batch_table import BatchTable, UpsertTable
 from tillcast.sources.feature_store import FeatureStore
@@ -83,6 +87,38 @@ def test_a_week_that_was_merged_before_it_ended_is_completed(tmp_path):
     assert_rows(receipts(upkeep.merge_feed(frame(LOG), feed(), str(tmp_path))), MERGED)
 
 
+def test_two_drops_of_one_week_and_size_both_count_and_a_replay_does_not(spark, tmp_path):
+    monday, tuesday = (delivery(n, f"2022-01-0{n}", n, f"2022-01-0{n}", f"r{n}") for n in (3, 4))
+    report = WeeklySalesReport(spark, str(tmp_path / "sales"))
+    for drop in (monday, tuesday, monday):
+        log = upkeep.merge_feed(frame([]), feed([drop]), str(tmp_path / "log"))
+        store = upkeep.update_features(frame([]), feed([drop]), str(tmp_path / "features"))
+        report.refresh(log)
+    assert_rows(receipts(log), [("r3", 3), ("r4", 4)])
+    assert_rows(store.read("contact_key"), [(customer(3),), (customer(4),)])
+    assert_rows(report.read(), [(date(2022, 1, 3), 2, 2.0, 20.0, "new")])
+    assert len(log.table.finished()) == len(store.table.finished()) == 3
+
+
+def test_reading_the_log_shuffles_only_deliveries(spark, tmp_path):
+    log = upkeep.merge_feed(frame(LOG), feed(), str(tmp_path))
+    written = []
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with on_each_write(written.append):
+            plan = physical_plan(log.read())
+    unshuffled, shuffled = plan.split("Exchange hashpartitioning")
+    assert not written and "batch=snapshot" in unshuffled
+    (scan,) = (line for line in shuffled.splitlines() if "batch=snapshot" in line)
+    assert "IsNotNull(delivery_id)" in scan and "BroadcastHashJoin" in shuffled
+
+
+def test_a_log_with_too_many_corrections_to_broadcast_is_compacted(tmp_path, monkeypatch):
+    monkeypatch.setattr(merging, "MAX_BROADCAST_BYTES", 0)
+    log = upkeep.merge_feed(frame(LOG), feed(), str(tmp_path))
+    assert "Exchange" not in physical_plan(log.read())
+    assert_rows(receipts(log), MERGED)
+
+
 def test_merging_ignores_order_replays_and_compaction(spark, tmp_path):
     log = PurchaseLog(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -127,18 +163,52 @@ def test_sales_follow_the_log_batch_by_batch_in_any_order(spark, tmp_path):
     assert_rows(report.read(), SALES)
 
 
-def test_features_resume_and_write_only_changed_customers(spark, tmp_path, monkeypatch):
+def test_features_resume_and_touch_only_the_batch(spark, tmp_path, monkeypatch):
     stop_at_call(monkeypatch, BatchTable, "append", 3)
     with pytest.raises(Stop):
         upkeep.update_features(frame(LOG), feed(), str(tmp_path / "weekly"))
     store = upkeep.update_features(frame([]), feed(), str(tmp_path / "weekly"))
-    store.update(feed())
+    written = store.table.scan(store.table.finished()[1:]).select("version", "contact_key")
+    plans = []
+    with on_each_write(plans.append):
+        store.update(feed())
+    (plan,) = plans
+    assert "FileScan" not in plan and plan.count("Exchange") == 1
 
     from_scratch = FeatureStore(spark, str(tmp_path / "whole"))
     from_scratch.start(frame([*LOG, *(row[2:] for row in FEED)]))
     assert_rows(store.read(), from_scratch.read())
-    written = store.table.scan(store.table.finished()[1:]).select("version", "contact_key")
-    assert_rows(written, [(2, customer(1)), (2, customer(3)), (3, customer(3)), (4, customer(1))])
+    buyers = [(2, 1), (2, 3), (3, 3), (4, 1), (4, 3)]
+    assert_rows(written, [(version, customer(number)) for version, number in buyers])
+
+
+def test_corrections_take_days_back_across_stops_replays_and_late_batches(
+    spark, tmp_path, monkeypatch
+):
+    days = {"a": "12-01", "b": "12-05", "c": "12-12", "d": "12-20", "also d": "12-20"}
+    log = [purchase(1, f"2021-{day}", receipt) for receipt, day in days.items()]
+    log += [purchase(2, "2021-12-02", "only"), purchase(4, "2021-12-03", "untouched")]
+    job = CorrectedFeatures(spark, str(tmp_path))
+
+    def correct(received_at, receipt, key, time):
+        row = (1, at(received_at), receipt, key and customer(key), at(time))
+        features = job.update(frame(log), feed([]), frame([row], CORRECTIONS_SCHEMA))
+        return {int(row.contact_key, 16): row[2:5] for row in features.collect()}
+
+    single = (1, 99, 99)
+    stop_at_call(monkeypatch, UpsertTable, "upsert", 2)
+    with pytest.raises(Stop):
+        correct("2022-01-11", "d", 3, "2021-12-20")
+    day_still_held = {1: (4, 8, 15), 3: single, 4: single}
+    assert correct("2022-01-12", "only", None, "2021-12-02") == day_still_held
+    moved = {1: (3, 7, 11), 3: (2, 1, 99), 4: single}
+    assert correct("2022-01-13", "also d", 3, "2021-12-21") == moved
+    assert correct("2022-01-11", "d", 3, "2021-12-20") == moved
+    assert correct("2022-01-04", "d", 1, "2021-12-31") == moved
+
+    written = job.features.scan(job.features.finished()[1:]).select("version", "contact_key")
+    touched = [(2, 1), (2, 3), (3, 2), (4, 1), (4, 3)]
+    assert_rows(written, [(version, customer(number)) for version, number in touched])
 
 
 def test_the_training_table_moves_on_once_per_cutoff(spark, tmp_path):

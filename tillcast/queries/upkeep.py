@@ -9,12 +9,13 @@ from tillcast.operators.cleaning import with_double_amounts
 from tillcast.operators.history import PREVIOUS_DAYS
 from tillcast.operators.merging import DELIVERY
 from tillcast.plans import upkeep
+from tillcast.plans.corrections import CorrectedFeatures
 from tillcast.plans.sales_refresh import WeeklySalesReport
 from tillcast.schema import KEY, PURCHASE_COLUMNS
 from tillcast.session import scratch_folder
 from tillcast.settings import AS_CODED
 from tillcast.sources.purchase_log import PurchaseLog
-from tillcast.sources.tables import read_feed, read_purchases
+from tillcast.sources.tables import read_corrections, read_feed, read_purchases
 
 # The Wednesday night after the second label week, when the training table is first moved on.
 FIRST_MOVE_AT = datetime(2022, 1, 12, 2)
@@ -38,6 +39,12 @@ def incremental_feature_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(KEY, "last_purchase_at", *PREVIOUS_DAYS, *FEATURE_NAMES[AS_CODED])
 
 
+def features_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored features once corrections have moved purchases to other days and customers."""
+    tables = (read(spark, data_dir) for read in (read_purchases, read_feed, read_corrections))
+    return CorrectedFeatures(spark, scratch_folder(spark, "corrected")).update(*tables)
+
+
 def roll_training_table_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored training table moved on a week, with how each customer's row changed."""
     purchases, feed = read_purchases(spark, data_dir), read_feed(spark, data_dir)

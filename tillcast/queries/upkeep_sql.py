@@ -11,6 +11,7 @@ from tillcast.queries.common_sql import (
     WEEK,
     WHOLE_HISTORY,
     history,
+    visits,
 )
 
 _MERGED = """(
@@ -33,6 +34,23 @@ CURRENT_FEATURES = f"""
     FROM {WHOLE_HISTORY}
 """
 
+_CORRECTED = """(
+    WITH updates AS (FROM purchase_feed UNION ALL BY NAME FROM purchase_corrections)
+    FROM purchases ANTI JOIN updates USING (transaction_id)
+    UNION ALL BY NAME
+    FROM updates
+    QUALIFY transaction_id IS NULL OR 1 = row_number() OVER (
+        PARTITION BY transaction_id
+        ORDER BY received_at DESC, correction_id DESC NULLS LAST, delivery_id DESC
+    )
+)"""
+
+CORRECTED_FEATURES = f"""
+    SELECT contact_key, last_at AS last_purchase_at, len(days)::INT AS purchase_days,
+        {CODED_FEATURES}
+    FROM {history("DATE '9999-01-01'", visits(_CORRECTED))}
+"""
+
 _KNOWN_AT_MOVE = "received_at IS NULL OR received_at < TIMESTAMP '2022-01-12 02:00:00'"
 
 ROLLED_TRAINING_TABLE = f"""

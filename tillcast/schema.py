@@ -21,6 +21,10 @@ TYPED_PURCHASES_SCHEMA = (
     + AMOUNTS_SCHEMA
 )
 FEED_SCHEMA = f"delivery_id bigint, received_at timestamp_ntz, {PURCHASES_SCHEMA}"
+CORRECTIONS_SCHEMA = (
+    "correction_id bigint, received_at timestamp_ntz, transaction_id string, "
+    "contact_key string, date_key timestamp_ntz"
+)
 REQUESTS_SCHEMA = (
     "request_id bigint, contact_key string, requested_at timestamp_ntz, "
     "purchase_times array<timestamp_ntz>"
