@@ -1,14 +1,17 @@
 """Every command runs from its arguments to its output."""
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests import odd_tables
 from tests.odd_tables import HEADER, RUNS_SCHEMA, record
 from tests.support import at, delivery, regulars_and_lapsed, write_rows
 from tillcast import cli
+from tillcast.operators.exports import UnloadableExport
 from tillcast.schema import FEED_SCHEMA, PURCHASES_SCHEMA, REQUESTS_SCHEMA
 from tillcast.sources.predictions import read_predictions
 
@@ -20,7 +23,15 @@ AT_CUTOFF = "--input {log} --cutoff 2021-12-27"
 SESSIONS = [
     (["validate --input {exports} --output {out}"], "*.parquet"),
     (["quarantine --input {exports} --output {out}"], "**/reason=bad_shape/*.parquet"),
-    (["load --input {exports}/good.csv --strict --output {out}"], "*.parquet"),
+    (["catalog --input {exports} --output {out}"], "catalog/*.parquet"),
+    ([f"forecast {AT_CUTOFF} --max-training-rows 9 --output {{out}}"], "totals/week=2022-01-03/*"),
+    (
+        [
+            "apply-corrections --input {log} --feed {feed} --output {out} "
+            "--corrections {data}/purchase_corrections.parquet"
+        ],
+        "features/version=2/*/_SUCCESS",
+    ),
     (
         [
             "load --input {exports} --output {out}-log",
@@ -55,6 +66,20 @@ SESSIONS = [
     ),
     ([f"retrain {WEEKLY} --run 2021-12-27 --output {{out}}"], "models/*=2021-12-27/*/card.json"),
     ([f"publish {WEEKLY} --output {{out}}"], "predictions/score_date=2022-01-03/*.csv"),
+    (
+        [
+            f"publish {WEEKLY} --output {{out}}",
+            "report-outcomes --input {log} --feed {feed} --output {out}",
+        ],
+        "outcomes/score_date=2022-01-03/*.parquet",
+    ),
+    (
+        [
+            f"promote {WEEKLY} --output {{out}}-m",
+            "score-live --input {log} --models {out}-m --as-of 2022-01-10 --output {out}",
+        ],
+        "*.csv",
+    ),
     ([f"fine-tune {WEEKLY} --output {{out}}"], "models/*=2021-12-27/*/card.json"),
     (
         [
@@ -120,6 +145,45 @@ def test_predict_goes_from_export_files_to_a_predictions_file(spark, inputs, tmp
     assert list(tmp_path.glob("quarantine/**/reason=bad_shape"))
 
 
+def prediction_files(folder):
+    return {file.name: file.read_text() for file in folder.glob("predictions/*.csv")}
+
+
+def test_a_strict_load_reads_back_and_no_failed_run_touches_the_predictions(inputs, tmp_path):
+    paths = inputs | {"loaded": tmp_path / "loaded", "out": tmp_path / "out"}
+    predict = "predict --cutoff 2021-12-27 --model naive_bayes --parts 1 --output {out} --input"
+    for _ in range(2):
+        run("load --input {exports}/good.csv --strict --output {loaded}", **paths)
+    assert len(list(tmp_path.glob("loaded/purchases/version=*"))) == 1
+    run(predict + " {loaded} --input-format loaded", **paths)
+    written = prediction_files(paths["out"])
+    assert [len(text.splitlines()) for text in written.values()] == [31]
+
+    for mistake, error, named in (
+        ("{loaded}-mistyped --input-format loaded", FileNotFoundError, "mistyped"),
+        ("{exports} --input-format exports --strict", UnloadableExport, "flawed.csv"),
+        ("{data}/purchases.parquet --strict", PySparkException, "key"),
+    ):
+        with pytest.raises(error, match=named):
+            run(f"{predict} {mistake}", **paths)
+        assert prediction_files(paths["out"]) == written
+
+
+def test_deliver_writes_one_ordered_file_or_nothing(spark, inputs, tmp_path):
+    deliver = "deliver --input {exports} --cutoff 2021-12-27 --output {out}"
+    run(f"{deliver} --skip-faulty", out=tmp_path, **inputs)
+    written = prediction_files(tmp_path)
+    by_first_purchase = dict.fromkeys(row[0] for row in sorted(LOG, key=lambda r: (r[2], r[0])))
+    lines = [f"{uuid.UUID(key)};{1 - int(key, 16) % 2}" for key in by_first_purchase]
+    assert [text.splitlines() for text in written.values()] == [["contact_key;prediction", *lines]]
+    (left_out,) = spark.read.parquet(str(tmp_path / "left_out")).collect()
+    assert left_out.file_name == "flawed.csv"
+
+    with pytest.raises(UnloadableExport, match="flawed.csv has a bad_shape"):
+        run(deliver, out=tmp_path, **inputs)
+    assert prediction_files(tmp_path) == written
+
+
 def test_the_other_commands(inputs, tmp_path):
     def play(number):
         lines, written = SESSIONS[number]
@@ -128,7 +192,7 @@ def test_the_other_commands(inputs, tmp_path):
         assert list((tmp_path / str(number)).glob(written)), lines
 
     used = {line.split()[0] for lines, _ in SESSIONS for line in lines}
-    assert used | {"predict"} == set(cli.COMMANDS)
+    assert used | {"predict", "deliver"} == set(cli.COMMANDS)
     with ThreadPoolExecutor(6) as pool:
         list(pool.map(play, range(len(SESSIONS))))
     assert not list(tmp_path.glob("**/*=2999-*"))

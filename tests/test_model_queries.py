@@ -15,7 +15,7 @@ from tillcast.models.classifiers import MODEL_NAMES
 from tillcast.queries import common_sql, models, streams
 from tillcast.queries.common_sql import ALL_VISITS, SCORING_DATE, history
 from tillcast.queries.diagnostics_sql import KNOWN_HISTORY
-from tillcast.queries.exports_sql import RECORDS
+from tillcast.queries.exports_sql import FILE_VERDICTS, RECORDS
 from tillcast.settings import CODED
 
 QUERIES = [
@@ -23,6 +23,11 @@ QUERIES = [
     models.warm_start_mlp,
     models.weekly_prediction_publish,
     models.weekly_retrain,
+    models.published_prediction_outcomes,
+    models.promote_weekly_model,
+    models.strict_prediction_job,
+    models.forecast_next_week_sales,
+    models.forest_gain_by_decile,
     models.predict_next_week_job,
     models.predict_documented_job,
     models.select_train_and_score_job,
@@ -274,12 +279,12 @@ def test_each_retraining_learns_from_what_its_run_could_know(result, sql):
     assert all(row.accuracy >= commoner_share(row) + 0.05 for row in rows)
 
 
-def test_fine_tuning_starts_warm_and_never_raises_the_loss(result, sql):
+def test_fine_tuning_starts_warm_and_lowers_the_loss_every_week(result, sql):
     first, *later = rows = sorted(result(models.warm_start_mlp))
     assert_rows([row[:3] for row in rows], sql(KNOWN_COUNTS))
     assert not first.warm_start and first.start_loss > 0.5
     assert all(row.warm_start and row.start_loss < 0.5 for row in later)
-    assert all(row.end_loss <= row.start_loss for row in rows)
+    assert all(row.end_loss < row.start_loss for row in rows)
     assert all(row.accuracy > commoner_share(row) for row in rows)
 
 
@@ -297,6 +302,63 @@ def test_each_week_publishes_for_the_customers_it_knows(result, table, sql):
     assert not weeks
 
 
+def test_outcomes_count_what_the_published_customers_did(result, sql):
+    later = history("unnest((SELECT list(cutoff + 7) FROM weekly_runs))", ALL_VISITS)
+    outcomes = sql(f"SELECT cutoff, contact_key, 1, week_label, gap_label FROM {later}")
+    did = {(cutoff, str(uuid.UUID(key))): counts for cutoff, key, *counts in outcomes}
+    published = result(models.weekly_prediction_publish)
+    classes = grouped(((row.score_date, row.prediction), did[row[:2]]) for row in published)
+    rows = result(models.published_prediction_outcomes)
+    assert_rows([row[:5] for row in rows], [(*k, *map(sum, zip(*v))) for k, v in classes.items()])
+    for no, yes in grouped((row.score_date, row) for row in sorted(rows)).values():
+        assert yes.buy_rate >= no.buy_rate + 0.5
+        assert no[6:] == yes[6:] == tuple(np.add(no[2:5], yes[2:5]))
+
+
+def test_each_promotion_follows_the_held_out_counts(result, sql):
+    rows, live = sorted(result(models.promote_weekly_model)), None
+    assert_rows([row[:3] for row in rows], sql(KNOWN_COUNTS))
+    for row in rows:
+        assert (row.live_correct is None) == (live is None)
+        live = row.cutoff if live is None or row.new_correct > row.live_correct else live
+        assert row.live_cutoff == live and row.new_correct >= 0.75 * row.validation_customers
+
+
+def test_the_strict_job_lists_the_customers_of_faultless_files_in_order(result, table, sql):
+    faultless = f"(FROM {EXPORT_VISITS} JOIN ({FILE_VERDICTS}) USING (file_name) WHERE loadable)"
+    in_order = f"""
+        SELECT contact_key FROM {faultless} GROUP BY contact_key
+        HAVING min(date_key) < {SCORING_DATE} ORDER BY min(date_key), contact_key
+    """
+    rows = result(models.strict_prediction_job)
+    expected = [(line, str(uuid.UUID(key))) for line, (key,) in enumerate(sql(in_order), start=2)]
+    assert_rows([row[:2] for row in rows], expected)
+    scored = table(history(SCORING_DATE, faultless))
+    answers = ((scored[key][0], answer) for key, answer in by_clean_key(rows).items())
+    assert_follows_clear_cases(table(history(rows=faultless)).values(), answers)
+
+
+def test_the_forecast_weighs_weekly_spending_by_a_calibrated_chance(result, sql):
+    spending = f"""
+        SELECT contact_key, {common_sql.REVENUE}::DOUBLE / count(DISTINCT {common_sql.WEEK})
+        FROM {common_sql.LOG_VISITS} WHERE date_key < {SCORING_DATE} GROUP BY contact_key
+    """
+    rows = result(models.forecast_next_week_sales)
+    assert_rows([(row.contact_key, row.weekly_revenue) for row in rows], sql(spending))
+    assert all(row.expected_revenue == row.probability * row.weekly_revenue for row in rows)
+    bought = dict(sql(f"SELECT contact_key, week_label FROM {history(SCORING_DATE, ALL_VISITS)}"))
+    assert np.mean([(row.probability - bought[row.contact_key]) ** 2 for row in rows]) < 0.15
+
+
+def test_the_deciles_are_those_of_the_held_out_customers(result):
+    held_out = [row for row in result(models.fit_random_forest) if row.split == "validation"]
+    ranked = sorted(held_out, key=lambda row: (-row.probability, row.contact_key))
+    tenths = grouped((1 + 10 * rank // len(ranked), row.label) for rank, row in enumerate(ranked))
+    rows = sorted(result(models.forest_gain_by_decile))
+    assert [row[:3] for row in rows] == [(n, len(seen), sum(seen)) for n, seen in tenths.items()]
+    assert rows[4].gain >= 0.8
+
+
 def test_each_request_is_answered_once_from_its_own_times(result, table, sql):
     rows, expected = result(streams.stream_score_requests), set()
     for number, asked_at, times in sql("SELECT * EXCLUDE contact_key FROM score_requests"):
@@ -315,6 +377,7 @@ def test_without_purchases_no_query_fails_or_invents_a_score(spark, empty_dir):
     assert {query.__name__: len(rows) for query, rows in results.items() if rows} == {
         "key_as_input_comparison": 6,
         "weekly_retrain": 4,
+        "promote_weekly_model": 4,
         "train_model_by_name": 1,
         "forest_feature_importance": 6,
         "select_best_model": 3,

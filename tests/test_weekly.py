@@ -14,6 +14,7 @@ from tests.support import (
     regulars_and_lapsed,
     stop_at_call,
 )
+from tillcast.models.classifiers import Classifier
 from tillcast.models.experiment import Experiment
 from tillcast.models.store import load_model
 from tillcast.operators.cleaning import visits
@@ -76,6 +77,43 @@ def test_publishing_resumes_and_keeps_newer_predictions(spark, known, tmp_path,
     assert customer(LATECOMER) in {row.contact_key for row in current.collect()}
 
 
+def test_outcomes_come_from_the_published_predictions(spark, known, tmp_path, monkeypatch):
+    job = weekly.WeeklyPublishing(spark, str(tmp_path))
+    job.run(known, RUNS)
+    stop_at_call(monkeypatch, Classifier, "predict")
+    # The twenty regulars buy in the first week, and the log ends before the second.
+    first = [(0, 20, 0, 0, 0.0, 40, 20, 20), (1, 20, 20, 20, 1.0, 40, 20, 20)]
+    second = [(0, 21, 0, 0, 0.0, 41, 0, 0), (1, 20, 0, 0, 0.0, 41, 0, 0)]
+    assert_rows(job.report_outcomes(known).drop("score_date"), first + second)
+
+    comeback = frame([delivery(2, "2022-01-05", 1, "2022-01-04")], FEED_SCHEMA)
+    job.report_outcomes(known.union(visits(frame([]), comeback)), SCORE_DATES[1])
+    second = [(0, 21, 1, 0, 1 / 21, 41, 1, 0), (1, 20, 0, 0, 0.0, 41, 1, 0)]
+    assert_rows(spark.read.parquet(str(tmp_path / "outcomes")).drop("score_date"), first + second)
+
+
+def test_a_forest_goes_live_only_by_beating_the_live_one(spark, tmp_path, monkeypatch):
+    # Nobody buys in the first label week. The regulars do in the later two, which so tie.
+    cutoffs = [date(2021, 12, 6), date(2021, 12, 20), date(2021, 12, 27)]
+    log = [row for row in regulars_and_lapsed(60) if not "2021-12-03" < str(row[2]) < "2021-12-13"]
+    known, runs = visits(frame(log)), [View(cutoff) for cutoff in cutoffs]
+    job = weekly.WeeklyPromotion(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        job.live_model()
+    stop_at_call(monkeypatch, UpsertTable, "upsert", 2)
+    with pytest.raises(Stop):
+        job.run(known, runs)
+    assert job.live_model().settings.cutoff == cutoffs[0]
+
+    first, second, third = decisions = sorted(job.run(known, runs).collect())
+    assert first.live_correct is None and second.new_correct > second.live_correct
+    assert third.new_correct == third.live_correct == third.validation_customers
+    assert [row.live_cutoff for row in decisions] == [cutoffs[0], cutoffs[1], cutoffs[1]]
+    assert job.live_model().settings.cutoff == cutoffs[1]
+    stop_at_call(monkeypatch, weekly, "fit_classifier")
+    assert_rows(job.run(known, runs), decisions)
+
+
 def test_a_model_that_fails_validation_publishes_nothing(spark, known, tmp_path):
     job = weekly.WeeklyPublishing(spark, str(tmp_path), min_accuracy=1.01)
     with pytest.raises(weekly.ModelRejected):

@@ -3,26 +3,29 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.models.classifiers import MODEL_NAMES, RANDOM_FOREST
 from tillcast.models.summaries import validation_table
-from tillcast.operators.cleaning import visits
+from tillcast.operators.cleaning import before, visits
 from tillcast.operators.exports import STANDARD_FORMAT, ExportFormat
 from tillcast.operators.features import training_table
-from tillcast.operators.history import View
+from tillcast.operators.history import View, history_at
 from tillcast.plans import datasets, loading, prediction, upkeep, weekly
+from tillcast.plans.corrections import CorrectedFeatures
+from tillcast.plans.forecast import forecast_sales
 from tillcast.plans.reports import REPORTS, write_report
 from tillcast.plans.sales_refresh import WeeklySalesReport
 from tillcast.queries.catalog import QUERIES
-from tillcast.schema import FEED_SCHEMA, REQUESTS_SCHEMA
+from tillcast.schema import FEED_SCHEMA, KEY, REQUESTS_SCHEMA, TIME
 from tillcast.session import build_session
-from tillcast.settings import CODED, VARIANTS, Settings
+from tillcast.settings import CODED, DOCUMENTED, VARIANTS, Settings
 from tillcast.sources.exports import read_exports, stream_export_lines
 from tillcast.sources.feed import parquet_stream
+from tillcast.sources.predictions import write_predictions
 from tillcast.sources.purchase_log import PurchaseLog
 from tillcast.sources.tables import weekly_runs, write_table
 from tillcast.streaming import feed, requests
@@ -53,7 +56,12 @@ OPTIONS = {
     "date-format": {"help": "a Spark datetime pattern, for exports without ISO dates"},
     "null-tokens": {"nargs": "+", "default": STANDARD_FORMAT.null_tokens},
     "extra-columns": {"nargs": "+", "default": (), "help": "further export columns to keep"},
-    "strict": {"action": "store_true", "help": "fail at any flaw instead of quarantining"},
+    "keep-all-columns": {"action": "store_true", "help": "keep any other columns in a map"},
+    "strict": {"action": "store_true", "help": "fail at any flaw instead of leaving rows out"},
+    "skip-faulty": {"action": "store_true", "help": "leave out whole files instead of failing"},
+    "parts": {"type": int, "help": "write this many prediction files instead of one per task"},
+    "corrections": {"required": True, "help": "the Parquet table of corrected receipts"},
+    "score-date": {"type": date.fromisoformat, "help": "do only the week that starts then"},
     "cutoff": {"type": date.fromisoformat, "required": True, "help": "where history ends"},
     "first-cutoff": {"type": date.fromisoformat, "required": True, "help": "the first Monday"},
     "as-of": {"type": date.fromisoformat, "required": True, "help": "the date to score at"},
@@ -65,6 +73,12 @@ OPTIONS = {
     "holdout-ratio": {"type": float, "default": CODED.holdout_ratio},
     "folds": {"type": int, "default": CODED.folds},
     "seed": {"type": int, "default": CODED.seed},
+    "max-training-rows": {
+        "type": int,
+        "default": CODED.max_training_rows,
+        "help": "the most examples that a forest learns from",
+    },
+    "max-bins": {"type": int, "default": CODED.max_bins, "help": "a tree's thresholds per feature"},
     "model": {"default": RANDOM_FOREST, "help": f"one of {', '.join(MODEL_NAMES)}"},
     "models": {"required": True, "help": "the folder of saved models"},
     "selection": {"help": "the output of select, whose winner is used instead of --model"},
@@ -78,10 +92,10 @@ OPTIONS = {
     "known-before": {"type": datetime.fromisoformat, "help": "the previous --known-until"},
     "every": {"help": "keep watching at this interval, such as '1 minute', instead of stopping"},
 }
-EXPORTS = ("input", "date-format", "null-tokens", "extra-columns")
+EXPORTS = ("input", "date-format", "null-tokens", "extra-columns", "keep-all-columns")
 PURCHASES = (*EXPORTS, "input-format")
 METHOD = ("horizon-days", "feature-set", "label-rule", "include-key", "missing-gap")
-VALIDATION = ("holdout-ratio", "folds", "seed")
+VALIDATION = ("holdout-ratio", "folds", "seed", "max-training-rows", "max-bins")
 WEEKLY = (*PURCHASES, "feed", "calendar", "output", *METHOD, *VALIDATION)
 
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -97,13 +111,14 @@ def command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-def _settings(args: Arguments) -> Settings:
+def _settings(args: Arguments, defaults: Settings = CODED) -> Settings:
     given = (field.name for field in fields(Settings) if field.name in args)
-    return Settings(**{name: getattr(args, name) for name in given})
+    return replace(defaults, **{name: getattr(args, name) for name in given})
 
 
 def _export_format(args: Arguments) -> ExportFormat:
-    return ExportFormat(tuple(args.null_tokens), args.date_format, tuple(args.extra_columns))
+    null_tokens, extra_columns = tuple(args.null_tokens), tuple(args.extra_columns)
+    return ExportFormat(null_tokens, args.date_format, extra_columns, args.keep_all_columns)
 
 
 def _purchases(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -117,6 +132,11 @@ def _purchases(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.read.parquet(args.input)
 
 
+def _known(spark: SparkSession, args: Arguments) -> DataFrame:
+    delivered = spark.read.parquet(args.with_feed) if args.with_feed else None
+    return visits(_purchases(spark, args), delivered)
+
+
 def _known_and_runs(spark: SparkSession, args: Arguments) -> tuple[DataFrame, list[View]]:
     """The log with the feed, and the runs whose start time has come or the one asked for."""
     calendar = weekly_runs(spark.read.parquet(args.calendar))
@@ -150,10 +170,14 @@ def quarantine(spark: SparkSession, args: Arguments) -> None:
 @command(*EXPORTS, "output", "strict")
 def load(spark: SparkSession, args: Arguments) -> None:
     """Load new export files into a typed purchase table."""
-    if args.strict:
-        loading.load_strictly(read_exports(spark, args.input, _export_format(args)), args.output)
-    else:
-        loading.load_new_files(spark, args.input, args.output, _export_format(args))
+    loading.load_new_files(spark, args.input, args.output, _export_format(args), args.strict)
+
+
+@command("input", "null-tokens", "output")
+def catalog(spark: SparkSession, args: Arguments) -> None:
+    """Store every column of the export files, and list each with its fill and likely type."""
+    export_format = ExportFormat(tuple(args.null_tokens), keep_all_columns=True)
+    loading.catalog_columns(read_exports(spark, args.input, export_format), args.output)
 
 
 @command("name", *PURCHASES, "output")
@@ -194,10 +218,10 @@ def split(spark: SparkSession, args: Arguments) -> None:
     datasets.write_split(training_table(_purchases(spark, args), settings), args.output, settings)
 
 
-@command(*PURCHASES, "output", "cutoff", "model", *METHOD, *VALIDATION)
+@command(*PURCHASES, "output", "cutoff", "model", "parts", "strict", *METHOD, *VALIDATION)
 def predict(spark: SparkSession, args: Arguments) -> None:
     """Train, validate and write who will buy next week; --model best cross-validates first."""
-    job = (args.output, _settings(args), args.model)
+    job = (args.output, _settings(args), args.model, args.parts, args.strict)
     if args.input_format == "exports":
         result = prediction.predict_from_exports(spark, args.input, *job, _export_format(args))
     else:
@@ -205,6 +229,20 @@ def predict(spark: SparkSession, args: Arguments) -> None:
     validation_table(spark, [result.trained]).show()
 
 
+@command(*EXPORTS, "output", "cutoff", "skip-faulty", *METHOD, *VALIDATION)
+def deliver(spark: SparkSession, args: Arguments) -> None:
+    """Turn faultless export files into one ordered predictions file, or fail and write nothing."""
+    job = prediction.deliver_faultless if args.skip_faulty else prediction.deliver
+    with read_exports(spark, args.input, _export_format(args)).parsed_once(KEY, TIME) as exports:
+        validation_table(spark, [job(exports, args.output, _settings(args)).trained]).show()
+
+
+@command(*PURCHASES, "output", "cutoff", *VALIDATION)
+def forecast(spark: SparkSession, args: Arguments) -> None:
+    """Forecast the buyers and revenue of the week after the label week, per customer and in all."""
+    forecast_sales(_purchases(spark, args), args.output, _settings(args, DOCUMENTED)).totals.show()
+
+
 @command(*PURCHASES, "output", "cutoff", *METHOD, *VALIDATION)
 def select(spark: SparkSession, args: Arguments) -> None:
     """Cross-validate the models and record their scores and the winner."""
@@ -225,8 +263,7 @@ def train(spark: SparkSession, args: Arguments) -> None:
 @command(*PURCHASES, "with-feed", "models", "model", "as-of", "output")
 def score(spark: SparkSession, args: Arguments) -> None:
     """Write the predictions of a saved model at a date."""
-    delivered = spark.read.parquet(args.with_feed) if args.with_feed else None
-    known = visits(_purchases(spark, args), delivered)
+    known = _known(spark, args)
     prediction.score_with_saved_models(known, args.models, [args.model], args.as_of, args.output)
 
 
@@ -244,6 +281,30 @@ def publish(spark: SparkSession, args: Arguments) -> None:
     job.run(*_known_and_runs(spark, args), again=bool(args.run))
 
 
+@command(*PURCHASES, "feed", "output", "score-date", "horizon-days")
+def report_outcomes(spark: SparkSession, args: Arguments) -> None:
+    """Add to the output of publish what the customers of each predicted class then did."""
+    job = weekly.WeeklyPublishing(spark, args.output, _settings(args))
+    if not job.score_dates():
+        raise FileNotFoundError(f"Nothing has been published in {args.output}")
+    known = visits(_purchases(spark, args), spark.read.parquet(args.feed))
+    job.report_outcomes(known, args.score_date).show()
+
+
+@command(*WEEKLY)
+def promote(spark: SparkSession, args: Arguments) -> None:
+    """Fit a forest for every weekly run that is due, and serve it if it beats the live one."""
+    weekly.WeeklyPromotion(spark, args.output, _settings(args)).run(*_known_and_runs(spark, args))
+
+
+@command(*PURCHASES, "with-feed", "models", "as-of", "output", "parts")
+def score_live(spark: SparkSession, args: Arguments) -> None:
+    """Write the predictions, at a date, of the forest that promote has made live."""
+    forest, settings = weekly.WeeklyPromotion(spark, args.models).live_model()
+    history = history_at(before(_known(spark, args), args.as_of), args.as_of)
+    write_predictions(prediction.score(forest, history, settings), args.output, args.parts)
+
+
 @command(*WEEKLY)
 def fine_tune(spark: SparkSession, args: Arguments) -> None:
     """Fine-tune the perceptron on every weekly run that is due."""
@@ -268,6 +329,13 @@ def update_features(spark: SparkSession, args: Arguments) -> None:
     upkeep.update_features(_purchases(spark, args), spark.read.parquet(args.feed), args.output)
 
 
+@command(*PURCHASES, "feed", "corrections", "output")
+def apply_corrections(spark: SparkSession, args: Arguments) -> None:
+    """Keep stored features current from deliveries and corrections that replace receipts."""
+    updates = spark.read.parquet(args.feed), spark.read.parquet(args.corrections)
+    CorrectedFeatures(spark, args.output).update(_purchases(spark, args), *updates)
+
+
 @command("input", "output")
 def refresh_sales(spark: SparkSession, args: Arguments) -> None:
     """Revise the stored weekly sales from the batches that merge-feed has added to its log."""

@@ -61,6 +61,37 @@ def baseline_rule_backtest(history: DataFrame, settings: Settings = CODED) -> Da
     return per_cutoff.select("cutoff", F.inline("scores"))
 
 
+def prediction_outcomes(
+    published: DataFrame, hindsight: DataFrame, settings: Settings = CODED
+) -> DataFrame:
+    """Per ``score_date`` and ``prediction``, how many of the customers then bought.
+
+    ``hindsight`` has their histories at those dates. ``buyers`` bought within the horizon from the
+    date, and ``positives`` within the horizon from their last purchase before it.
+    """
+    counts = ("customers", "buyers", "positives")
+    outcomes = hindsight.select(
+        KEY,
+        F.col("cutoff").alias("score_date"),
+        (week_label(settings) == 1).alias("buyers"),
+        (gap_label(settings) == 1).alias("positives"),
+    )
+    judged = published.join(outcomes, [KEY, "score_date"], "left")
+
+    def predicted(answer: int) -> Column:
+        own = (F.count_if((F.col("prediction") == answer) & F.col(n)).alias(n) for n in counts)
+        return F.struct(F.lit(answer).alias("prediction"), *own)
+
+    weeks = judged.withColumn("customers", F.lit(True)).groupBy("score_date")
+    classes = weeks.agg(F.array(predicted(0), predicted(1)).alias("classes"))
+    week = Window.partitionBy("score_date")
+    return classes.select("score_date", F.inline("classes")).select(
+        "*",
+        F.try_divide("buyers", "customers").alias("buy_rate"),
+        *(F.sum(name).over(week).alias(f"week_{name}") for name in counts),
+    )
+
+
 def _correlation(x: Column, y: Column) -> Column:
     """Aggregate: Pearson's correlation; null if either side is constant."""
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))

@@ -5,27 +5,33 @@ A prediction job fills its output folder with ``predictions`` (semicolon text),
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.times import on_date
 from tillcast.models.classifiers import RANDOM_FOREST, Classifier, require_model_name
 from tillcast.models.experiment import Experiment, Trained
 from tillcast.models.store import load_model, save_model
 from tillcast.models.summaries import selection_table, validation_table
-from tillcast.operators.cleaning import before, visits
-from tillcast.operators.exports import STANDARD_FORMAT, ExportFormat
+from tillcast.operators.cleaning import before, visits, with_clean_keys
+from tillcast.operators.exports import (
+    STANDARD_FORMAT,
+    CheckedExports,
+    ExportFormat,
+    UnloadableExport,
+)
 from tillcast.operators.features import feature_columns
-from tillcast.operators.history import View, histories, history_at
+from tillcast.operators.history import histories_at, history_at
 from tillcast.plans.loading import quarantine_bad_records
 from tillcast.schema import KEY, TIME
 from tillcast.session import materialize, side_by_side
 from tillcast.settings import CODED, Settings
 from tillcast.sources.exports import read_exports
-from tillcast.sources.predictions import write_predictions
+from tillcast.sources.predictions import write_ordered_file, write_predictions
 from tillcast.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -41,9 +47,11 @@ class Predicted(NamedTuple):
     trained: Trained
 
 
-def score(classifier: Classifier, history: DataFrame, settings: Settings) -> DataFrame:
-    """Key, features, ``probability`` and ``prediction`` of every customer in a history."""
-    return classifier.predict(history.select(KEY, *feature_columns(settings)))
+def score(
+    classifier: Classifier, history: DataFrame, settings: Settings, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Key, kept columns, features, ``probability`` and ``prediction`` of a history's customers."""
+    return classifier.predict(history.select(KEY, *keep, *feature_columns(settings)))
 
 
 def experiment_on(purchases: DataFrame, settings: Settings = CODED) -> Experiment:
@@ -64,11 +72,24 @@ def selected_model(spark: SparkSession, path: str) -> str:
 
 
 def predict(
-    purchases: DataFrame, output: str, settings: Settings = CODED, model_name: str = RANDOM_FOREST
+    purchases: DataFrame,
+    output: str,
+    settings: Settings = CODED,
+    model_name: str = RANDOM_FOREST,
+    parts: int | None = None,
+    strict: bool = False,
 ) -> Predicted:
-    """Train at the cutoff, validate, and predict for every customer at the scoring date."""
+    """Train at the cutoff, validate, and predict for every customer at the scoring date.
+
+    ``parts`` fixes the number of prediction files. If ``strict``, an invalid key fails the job
+    before anything is written.
+    """
     _require_choice(model_name)
-    return _predict(_both_histories(purchases, settings), output, settings, model_name)
+    if strict:
+        with_clean_keys(purchases, strict=True).agg(F.max(KEY)).collect()
+    both = both_histories(visits(purchases), settings)
+    scored, trained = train_and_score(both, output, settings, model_name)
+    return Predicted(write_predictions(scored, f"{output}/predictions", parts), trained)
 
 
 def predict_from_exports(
@@ -77,14 +98,53 @@ def predict_from_exports(
     output: str,
     settings: Settings = CODED,
     model_name: str = RANDOM_FOREST,
+    parts: int | None = None,
+    strict: bool = False,
     export_format: ExportFormat = STANDARD_FORMAT,
 ) -> Predicted:
-    """``predict`` on the good records of export files; the bad ones go to ``output/quarantine``."""
+    """``predict`` on the good records of export files.
+
+    The bad ones go to ``output/quarantine``; or, if ``strict``, any flaw fails the job.
+    """
     _require_choice(model_name)
     with read_exports(spark, folder, export_format).parsed_once(KEY, TIME) as exports:
+        if strict:
+            exports.require_loadable()
         quarantine_bad_records(exports, f"{output}/quarantine")
-        both = _both_histories(exports.good_records(), settings)
-    return _predict(both, output, settings, model_name)
+        both = both_histories(visits(exports.good_records()), settings)
+    scored, trained = train_and_score(both, output, settings, model_name)
+    return Predicted(write_predictions(scored, f"{output}/predictions", parts), trained)
+
+
+def deliver(exports: CheckedExports, output: str, settings: Settings = CODED) -> Predicted:
+    """All or nothing: fail at any flaw and write nothing, or write one ordered predictions file.
+
+    Customers are listed by their first purchase. If there is nothing to learn from, none is.
+    """
+    exports.require_loadable()
+    first_purchase = F.min(TIME).alias("first_purchase_at")
+    both = both_histories(visits(exports.good_records()), settings, first_purchase)
+    scored, trained = train_and_score(both, output, settings, keep=["first_purchase_at"])
+    scored = scored.where(F.lit(trained.train_customers > 0))
+    lines = write_ordered_file(scored, f"{output}/predictions", "first_purchase_at", KEY)
+    return Predicted(lines, trained)
+
+
+def deliver_faultless(
+    exports: CheckedExports, output: str, settings: Settings = CODED
+) -> Predicted:
+    """``deliver`` all exports or, if it refuses them, those without a flaw.
+
+    ``output/left_out`` holds the verdicts of the others.
+    """
+    verdicts = materialize(exports.verdicts())
+    try:
+        result = deliver(exports, output, settings)
+    except UnloadableExport as refusal:
+        log.warning("Going on with the faultless files only: %s", refusal)
+        result = deliver(exports.only(verdicts.where("loadable")), output, settings)
+    write_table(verdicts.where("NOT loadable"), f"{output}/left_out")
+    return result
 
 
 def _require_choice(model_name: str) -> None:
@@ -92,21 +152,27 @@ def _require_choice(model_name: str) -> None:
         require_model_name(model_name)
 
 
-def _both_histories(purchases: DataFrame, settings: Settings) -> DataFrame:
-    """The histories for training and for scoring, from one shuffle of the log."""
-    views = [View(settings.cutoff), View(settings.scoring_date)]
-    return materialize(histories(visits(purchases), views))
+def both_histories(known: DataFrame, settings: Settings, *totals: Column) -> DataFrame:
+    """The histories for training and for scoring, from one scan and one shuffle of the visits."""
+    return materialize(histories_at(known, [settings.cutoff, settings.scoring_date], *totals))
 
 
-def _predict(both: DataFrame, output: str, settings: Settings, model_name: str) -> Predicted:
-    training, scoring = (both.where(F.col("view") == view) for view in (0, 1))
+def train_and_score(
+    both: DataFrame,
+    output: str,
+    settings: Settings,
+    model_name: str = RANDOM_FOREST,
+    keep: Sequence[str] = (),
+) -> Predicted:
+    """Learn from the first of ``both_histories``, report the hold-out result, score the second."""
+    training = both.where(F.col("cutoff") == on_date(settings.cutoff))
+    scoring = both.where(F.col("cutoff") == on_date(settings.scoring_date))
     experiment = Experiment.from_history(training, settings)
     if model_name == BEST:
         model_name, _ = select_model(experiment, f"{output}/selection")
     trained = experiment.train(model_name)
     write_table(validation_table(experiment.spark, [trained]), f"{output}/validation")
-    scored = score(trained.classifier, scoring, settings)
-    return Predicted(write_predictions(scored, f"{output}/predictions"), trained)
+    return Predicted(score(trained.classifier, scoring, settings, keep), trained)
 
 
 def train_and_save(

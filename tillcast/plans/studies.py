@@ -5,7 +5,7 @@ from dataclasses import replace
 from datetime import date, datetime
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions import labels
@@ -18,7 +18,8 @@ from tillcast.models.tally import count_examples
 from tillcast.operators.cleaning import visits
 from tillcast.operators.features import LABEL, examples, feature_columns, feature_names
 from tillcast.operators.history import View, histories, history_at
-from tillcast.operators.sampling import assign_folds
+from tillcast.operators.numbering import POSITION, number_rows
+from tillcast.operators.sampling import FOLD, assign_folds
 from tillcast.plans.prediction import experiment_on
 from tillcast.schema import KEY
 from tillcast.session import materialize, side_by_side
@@ -33,6 +34,34 @@ def holdout_accuracy(purchases: DataFrame, settings: Settings = CODED) -> DataFr
     return validation_table(experiment.spark, [model for model in models if model.train_customers])
 
 
+def gain_by_decile(scored: DataFrame) -> DataFrame:
+    """The buyers in each tenth of some labelled customers, ranked by falling ``probability``.
+
+    ``gain`` is the share of all buyers that contacting the customers up to that tenth reaches.
+    The customers are ranked by many tasks; the windows see only the ten rows.
+    """
+    order = [F.desc("probability"), KEY]
+    ranked, total = number_rows(scored.select(KEY, "probability", LABEL), order)
+    tenths_before = F.call_function("div", 10 * (F.col(POSITION) - 1), F.lit(max(total, 1)))
+    deciles = ranked.groupBy((tenths_before + 1).cast("int").alias("decile")).agg(
+        F.count("*").alias("customers"),
+        F.sum(LABEL).alias("buyers"),
+        F.avg(LABEL).alias("buy_rate"),
+        F.min("probability").alias("min_probability"),
+        F.max("probability").alias("max_probability"),
+    )
+    so_far, everyone = Window.orderBy("decile"), Window.partitionBy()
+    gain = F.try_divide(F.sum("buyers").over(so_far), F.sum("buyers").over(everyone))
+    return deciles.withColumns({"contacted": F.sum("customers").over(so_far), "gain": gain})
+
+
+def forest_gain_by_decile(purchases: DataFrame, settings: Settings = CODED) -> DataFrame:
+    """``gain_by_decile`` of a forest's held-out customers; no rows if there is nothing to learn."""
+    experiment = experiment_on(purchases, settings)
+    held_out = experiment.split.where(F.isnull(FOLD) & (F.col("train_customers") > 0))
+    return gain_by_decile(experiment.fit(RANDOM_FOREST).predict(held_out))
+
+
 def compare_feature_sets(purchases: DataFrame, settings: Settings = CODED) -> DataFrame:
     """A forest's hold-out accuracy for each feature set with each label, on one shared split."""
     spark = purchases.sparkSession
@@ -58,8 +87,9 @@ def compare_feature_sets(purchases: DataFrame, settings: Settings = CODED) -> Da
 def key_as_input_comparison(purchases: DataFrame, settings: Settings = CODED) -> DataFrame:
     """The model selection without and with the customer key as one more input, on the same folds.
 
-    The key is noise of enormous size. It shows which models such an input derails, and so whether
-    leaving it in by mistake changes the winner.
+    The key is noise of enormous size, and the result shows what it costs each of these models.
+    It says less about other solvers: MLlib rescales the inputs of a logistic regression while it
+    solves, so the key leaves that model unharmed here, where an unscaled solver would be derailed.
     """
     spark = purchases.sparkSession
     history = history_at(visits(purchases), settings.cutoff)

@@ -8,17 +8,19 @@ runs and does the others again. However many runs are due, the log is shuffled o
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.times import on_date
-from tillcast.models.classifiers import RANDOM_FOREST
+from tillcast.models.classifiers import RANDOM_FOREST, fit_classifier
 from tillcast.models.experiment import Experiment, Trained
 from tillcast.models.metrics import confusion
 from tillcast.models.perceptron import fine_tune
-from tillcast.models.store import load_model, save_model
+from tillcast.models.store import SavedModel, load_model, save_model
 from tillcast.models.tally import Tally, count_examples
+from tillcast.operators.diagnostics import prediction_outcomes
 from tillcast.operators.features import examples, feature_names, feature_schema
 from tillcast.operators.history import View, histories
 from tillcast.operators.sampling import is_always_held_out
@@ -131,12 +133,29 @@ class WeeklyPublishing(_WeeklyJob):
             self._each_run(due, lambda run: self._train_and_score(run, history), self._publish)
         return self.scores()
 
+    def score_dates(self) -> list[date]:
+        """The dates for which predictions have been published."""
+        return [self.settings.at(cutoff).scoring_date for cutoff in sorted(self.finished())]
+
+    def report_outcomes(self, known: DataFrame, score_date: date | None = None) -> DataFrame:
+        """Compare the published predictions of every week, or of one, with the visits since.
+
+        Nothing is fitted or scored. Only the given weeks are replaced in ``outcomes``.
+        """
+        weeks = [week for week in self.score_dates() if score_date in (None, week)]
+        if score_date and not weeks:
+            raise FileNotFoundError(f"{self.folder} has no predictions for {score_date}")
+        hindsight = histories(known, [View(week) for week in weeks])
+        published = self.scores().where(F.col("score_date").isin(weeks))
+        outcomes = prediction_outcomes(published, hindsight, self.settings)
+        return write_partitions(outcomes, f"{self.folder}/outcomes", "score_date", weeks)
+
     def scores(self) -> DataFrame:
         """Every published prediction with its ``score_date``, features and probability."""
         features = feature_schema(self.settings)
         answer = "probability double, prediction int"
         schema = f"contact_key string, {features}, {answer}, score_date date"
-        published = [self.settings.at(cutoff).scoring_date for cutoff in sorted(self.finished())]
+        published = self.score_dates()
         if not published:
             return summary_table(self.spark, [], schema)
         stored = self.spark.read.schema(schema).parquet(f"{self.folder}/scores")
@@ -164,6 +183,68 @@ class WeeklyPublishing(_WeeklyJob):
         self._record_forest(run, result.trained)
 
 
+class _Challenger(NamedTuple):
+    """A run's new forest, and the counted held-out examples on which it is judged."""
+
+    forest: Trained
+    held_out: DataFrame
+
+
+class WeeklyPromotion(_WeeklyJob):
+    """Fits a forest for every run, and serves it only if it beats the one being served.
+
+    Both are judged on the run's held-out customers, who are the same people in every run and so
+    enter no fit. A forest goes live by the record of its run, which is written after it is saved.
+    """
+
+    RUNS_SCHEMA = """
+        cutoff date, customers bigint, positives bigint, validation_customers bigint,
+        new_correct bigint, live_correct bigint, live_cutoff date
+    """
+
+    def run(self, known: DataFrame, runs: Sequence[View]) -> DataFrame:
+        """Decide the unfinished runs in order and return the table of decisions."""
+        due = self._due(runs)
+        with _separate_histories(known, due) as history:
+            self._each_run(due, lambda run: self._train(run, history[run]), self._decide)
+        return self.runs.read()
+
+    def live_cutoff(self, before: date = date.max) -> date | None:
+        """The cutoff of the forest being served now, or before some run; None if there is none."""
+        decisions = self.runs.read("cutoff", "live_cutoff").collect()
+        earlier = [decision for decision in decisions if decision.cutoff < before]
+        return max(earlier).live_cutoff if earlier else None
+
+    def live_model(self) -> SavedModel:
+        """The forest being served."""
+        if cutoff := self.live_cutoff():
+            return load_model(self.spark, self.model_path(cutoff))
+        raise FileNotFoundError(f"No forest has gone live in {self.folder}")
+
+    def _train(self, run: View, history: DataFrame) -> _Challenger:
+        settings, features = self.settings.at(run.cutoff), feature_names(self.settings)
+        table, is_held_out = examples(history, settings), is_always_held_out(settings)
+        tally = Tally.of_examples(table.where(~is_held_out), features)
+        held_out = materialize(count_examples(table.where(is_held_out), features))
+        forest = fit_classifier(RANDOM_FOREST, tally, settings)
+        if tally.examples:
+            save_model(self.spark, self.model_path(run.cutoff), forest, settings)
+        trained = Trained(forest, tally.examples, tally.positives, confusion(forest, held_out))
+        return _Challenger(trained, held_out)
+
+    def _decide(self, run: View, challenger: _Challenger) -> None:
+        forest, held_out = challenger
+        live_cutoff, live_correct = self.live_cutoff(before=run.cutoff), None
+        if live_cutoff:
+            live = load_model(self.spark, self.model_path(live_cutoff)).classifier
+            live_correct = confusion(live, held_out).correct
+        new_correct = forest.holdout.correct if forest.train_customers else None
+        if new_correct is not None and (live_correct is None or new_correct > live_correct):
+            live_cutoff = run.cutoff
+        counts = forest.customers, forest.positives, forest.holdout.customers
+        self._record(run.cutoff, *counts, new_correct, live_correct, live_cutoff)
+
+
 class WeeklyFineTuning(_WeeklyJob):
     """Carries one perceptron through the runs, each starting from the weights saved before it."""
 

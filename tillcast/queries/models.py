@@ -15,12 +15,13 @@ from tillcast.models.tally import Tally
 from tillcast.operators.cleaning import visits
 from tillcast.operators.features import LABEL, scoring_table
 from tillcast.operators.sampling import side
-from tillcast.plans import prediction, studies, weekly
+from tillcast.plans import forecast, prediction, studies, weekly
 from tillcast.queries.exports import restored_exports
 from tillcast.queries.features import feature_target_projection
-from tillcast.schema import KEY
+from tillcast.schema import KEY, TIME
 from tillcast.session import scratch_folder
 from tillcast.settings import AS_CODED, CODED, DOCUMENTED
+from tillcast.sources.exports import read_exports
 from tillcast.sources.tables import read_feed, read_purchases, read_weekly_runs
 
 
@@ -34,6 +35,19 @@ def predict_next_week_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.predict_from_exports(spark, folder, output).predictions
 
 
+def strict_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refuse a run over faulty exports, and turn the faultless ones into one ordered file."""
+    folder, output = restored_exports(spark, data_dir), scratch_folder(spark, "prediction")
+    with read_exports(spark, folder).parsed_once(KEY, TIME) as exports:
+        return prediction.deliver_faultless(exports, output).predictions
+
+
+def forecast_next_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance of buying next week, usual weekly spending and expected revenue."""
+    output = scratch_folder(spark, "forecast")
+    return forecast.forecast_sales(read_purchases(spark, data_dir), output).customers
+
+
 def predict_documented_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict and save next week's buyers with the documented features and label."""
     output = scratch_folder(spark, "prediction")
@@ -83,7 +97,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the logistic regression on the whole training table."""
     tally = Tally.of_examples(feature_target_projection(spark, data_dir), FEATURE_NAMES[AS_CODED])
-    return inspection.logistic_weights(tally, CODED.seed)
+    return inspection.logistic_weights(tally)
 
 
 def fit_gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +119,11 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.feature_importances(spark, experiment.fit(RANDOM_FOREST))
 
 
+def forest_gain_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buying rate of each tenth of the held-out customers, to choose how many to contact."""
+    return studies.forest_gain_by_decile(read_purchases(spark, data_dir))
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's out-of-fold predictions, to see where the models err and disagree."""
     return prediction.experiment_on(read_purchases(spark, data_dir)).out_of_fold_predictions()
@@ -152,6 +171,20 @@ def weekly_prediction_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("score_date", display_key(KEY).alias(KEY), *GAP_SIGNALS, "prediction")
 
 
+def published_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every week's predictions, then count by predicted class who really bought."""
+    job = weekly.WeeklyPublishing(spark, scratch_folder(spark, "publishing"))
+    known = _log_and_feed(spark, data_dir)
+    job.run(known, read_weekly_runs(spark, data_dir))
+    return job.report_outcomes(known)
+
+
+def promote_weekly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every weekly run, whether its new forest beat the live one and so replaced it."""
+    job = weekly.WeeklyPromotion(spark, scratch_folder(spark, "promotion"))
+    return job.run(_log_and_feed(spark, data_dir), read_weekly_runs(spark, data_dir))
+
+
 def warm_start_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     """A perceptron fine-tuned from run to run, with its loss before and after each."""
     job = weekly.WeeklyFineTuning(spark, scratch_folder(spark, "fine-tuning"))
