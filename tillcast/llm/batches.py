@@ -22,9 +22,20 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def _release_free_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Ranges of whole texts of about ``limit`` bytes."""
-    return slices(pc.binary_length(texts).to_numpy(), limit)
+    """Ranges of whole texts of about ``limit`` bytes.
+
+    A Python worker outlives its task, and its allocators would keep the most memory that any
+    earlier task needed. What is free is therefore handed back before and after the texts.
+    """
+    _release_free_memory()
+    yield from slices(pc.binary_length(texts).to_numpy(), limit)
+    _release_free_memory()
 
 
 def small_batches(
