@@ -16,6 +16,8 @@ _BATCH_EXAMPLES = 256
 _WEIGHT_RATE, _FACTOR_RATE = 0.1, 0.01
 # An L2 penalty against the summed loss, so it matters less as the examples grow.
 _FACTOR_PENALTY = 20.0
+# Hiding some features teaches each to count alone, where it mostly comes with others like it.
+_DROPOUT = 0.15
 
 
 def _sums(values: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
@@ -71,7 +73,9 @@ class FactorizationMachine:
         for _ in range(_STEPS):
             batch = rng.integers(total, size=_BATCH_EXAMPLES)
             chosen = features[ranges(starts[batch], lengths[batch])]
-            slope = self.gradients(lengths[batch], chosen, labels[batch])
+            is_shown = rng.random(len(chosen)) >= _DROPOUT
+            shown = np.bincount(owners(lengths[batch])[is_shown], minlength=len(batch))
+            slope = self.gradients(shown, chosen[is_shown], labels[batch])
             by_weights = slope["weights"] + penalties / total * weights
             linear.update({"bias": slope["bias"], "weights": by_weights})
             pairwise.update({"factors": slope["factors"] + _FACTOR_PENALTY / total * factors})
