@@ -19,6 +19,7 @@ from tillcast.llm.batches import runs
 
 # Runs are rare in prose, so two pair rounds follow each run round.
 _ROUNDS_PER_PHASE = 3
+_WINDOWS_AT_ONCE = 1 << 16
 
 
 class Level(NamedTuple):
@@ -95,15 +96,22 @@ def window_anchors(words: np.ndarray, starts: np.ndarray, window: int) -> np.nda
     """The anchor of the window at each start, given the 64-bit names of a sequence of words.
 
     An anchor covers at least a third of its window, which makes it rare unless it is copied.
-    A window whose interior would become too short for that is anchored a round earlier.
+    A window whose interior would become too short for that is anchored a round earlier. The starts
+    must ascend. Since no anchor depends on its surroundings, a long text is taken part by part.
     """
+    anchors = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _WINDOWS_AT_ONCE):
+        part = starts[first : first + _WINDOWS_AT_ONCE]
+        covered = words[part[0] : part[-1] + window]
+        anchors[first : first + len(part)] = _recompress(covered, part - part[0], window)
+    return anchors
+
+
+def _recompress(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
     least_words = max(1, window // 3)
     # Symbols about double in length with each phase, and should stay a fraction of the window.
     phases = max(1, (window // 12).bit_length())
     anchors = np.empty(len(starts), np.uint64)
-    if not len(starts):
-        return anchors
-
     level = Level(words, np.arange(len(words) + 1))
     waiting, low, high = np.arange(len(starts)), starts, starts + window
     for number in range(phases * _ROUNDS_PER_PHASE):
