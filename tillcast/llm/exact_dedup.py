@@ -6,7 +6,6 @@ document with the same digest is a hit: both texts are fetched by their locators
 full, so a collision of digests never merges different texts.
 """
 
-import posixpath
 import string
 from collections.abc import Callable
 from urllib.parse import unquote
@@ -144,12 +143,8 @@ class ExactDeduplicator(StreamJob):
 
 def table_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet folder, or a single file, as a stream."""
-    schema = spark.read.parquet(path).schema
-    if files.is_file(spark, path):
-        # A stream takes a folder or a pattern, so the file becomes a choice of one name.
-        folder, name = posixpath.split(files.literal(path))
-        path = posixpath.join(folder, f"{{{name}}}")
-    return file_stream(spark, files_per_batch).schema(schema).parquet(path)
+    reader = file_stream(spark, files_per_batch).schema(spark.read.parquet(path).schema)
+    return reader.parquet(files.streamable(spark, path))
 
 
 def duplicate_groups(
