@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, connect, customer, frame
-from tillcast.operators.sampling import assign_folds, holdout_size, is_always_held_out
+from tillcast.operators.sampling import (
+    assign_folds,
+    holdout_size,
+    is_always_held_out,
+    numbered_folds,
+)
 from tillcast.queries import features, features_sql
 from tillcast.settings import Settings
 
@@ -23,6 +28,7 @@ def is_about_a_fifth(flags):
 @pytest.mark.parametrize(
     ("count", "settings", "held_out", "fold_sizes"),
     [
+        (40_001, Settings(), 8001, [10_667, 10_667, 10_666]),
         (103, Settings(), 21, [28, 27, 27]),
         (100, Settings(holdout_ratio=0.07, folds=5), 7, [19, 19, 19, 18, 18]),
         (3, Settings(), 1, [1, 1]),
@@ -31,7 +37,9 @@ def is_about_a_fifth(flags):
     ],
 )
 def test_sides_and_folds_have_exact_sizes(count, settings, held_out, fold_sizes):
-    rows = assign_folds(customers(count), settings).collect()
+    numbered = numbered_folds(customers(count), settings)
+    assert_rows(assign_folds(customers(count), settings), numbered.drop("position"))
+    rows = numbered.collect()
     training = sorted((row.position, row.fold) for row in rows if row.fold is not None)
     folds = [fold for fold, size in enumerate(fold_sizes) for _ in range(size)]
     assert training == list(enumerate(folds, start=1))

@@ -5,18 +5,24 @@ a task that is run again produces the same rows.
 """
 
 import math
+from bisect import bisect_left
 from fractions import Fraction
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.expressions import constant
 from tillcast.operators.numbering import POSITION, number_rows
 from tillcast.schema import KEY
+from tillcast.session import materialize
 from tillcast.settings import CODED, Settings
 
 FOLD = "fold"
 TRAIN, VALIDATION = "train", "validation"
 
+_PREFIX_BITS = 14
+
 
 def _draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed).cast("bigint"), KEY)
@@ -27,25 +33,53 @@ def holdout_size(customers: int, ratio: float) -> int:
     return math.ceil(Fraction(str(ratio)) * customers)
 
 
+def _fold_ends(customers: int, settings: Settings) -> list[int]:
+    """The last position of each fold, counted from 1. The first folds take the spare rows."""
+    train_customers = customers - holdout_size(customers, settings.holdout_ratio)
+    size, spare = divmod(train_customers, settings.folds)
+    return [count * size + min(count, spare) for count in range(1, settings.folds + 1)]
+
+
 def assign_folds(customers: DataFrame, settings: Settings = CODED) -> DataFrame:
-    """Shuffle a table with one row per customer, hold out an exact share and fold the rest.
+    """Hold out an exact share of a table with one row per customer, and fold the rest.
 
-    Adds ``train_customers``, and ``position`` and ``fold``, which are null for the held-out
-    customers. Folds are contiguous runs of positions; the first ones take the spare rows.
+    Adds ``train_customers``, and ``fold``, which is null for the held-out customers. Folds are
+    contiguous runs of the shuffled order, but nobody is sorted into it: counts per hash prefix
+    tell in which prefix each fold ends, and only those few prefixes are ranked.
     """
+    frozen, draw = materialize(customers), _draw(settings.seed)
+    prefix = F.shiftright(draw, 64 - _PREFIX_BITS)
+    sizes = dict(sorted(frozen.groupBy(prefix).count().collect()))
+    prefixes, starts = list(sizes), list(accumulate(sizes.values(), initial=0))
+    ends = _fold_ends(starts[-1], settings)
+    indexes = {end: bisect_left(starts, end) - 1 for end in ends if end}
+
+    place = F.struct(draw.alias("draw"), KEY)
+    start_of = constant({prefixes[i]: starts[i] for i in indexes.values()}, "map<string,bigint>")
+    start = F.try_element_at(start_of, prefix.cast("string")).alias("start")
+    border_rows = frozen.select(place.alias("place"), start).where(F.isnotnull("start"))
+    position = F.col("start") + F.row_number().over(Window.partitionBy("start").orderBy("place"))
+    ranked = border_rows.select(position.alias(POSITION), "place")
+    last_places = dict(ranked.where(F.col(POSITION).isin(ends)).collect())
+
+    folds = [
+        F.when(place <= F.struct(F.lit(last.draw).cast("bigint"), F.lit(last[KEY])), number)
+        for number, end in enumerate(ends)
+        if (last := last_places.get(end))
+    ]
+    fold = F.coalesce(*folds, F.lit(None).cast("int"))
+    return frozen.withColumns({"train_customers": F.lit(ends[-1]).cast("bigint"), FOLD: fold})
+
+
+def numbered_folds(customers: DataFrame, settings: Settings = CODED) -> DataFrame:
+    """The same folds, with each training customer's ``position`` in the shuffled order."""
     shuffled, total = number_rows(customers, [_draw(settings.seed), KEY])
-    train_customers = total - holdout_size(total, settings.holdout_ratio)
-    size, spare = divmod(train_customers, settings.folds)
-
-    position = F.col(POSITION)
-    fold = F.when(position > train_customers, None)
-    for number in range(settings.folds):
-        last_position = (number + 1) * size + min(number + 1, spare)
-        fold = fold.when(position <= last_position, number)
+    ends, position = _fold_ends(total, settings), F.col(POSITION)
+    fold = F.coalesce(*(F.when(position <= end, number) for number, end in enumerate(ends)))
     return shuffled.select(
         *customers.columns,
-        F.lit(train_customers).cast("bigint").alias("train_customers"),
-        F.when(position <= train_customers, position).alias(POSITION),
+        F.lit(ends[-1]).cast("bigint").alias("train_customers"),
+        F.when(position <= ends[-1], position).alias(POSITION),
         fold.alias(FOLD),
     )
 

@@ -10,7 +10,7 @@ from tillcast.operators import features
 from tillcast.operators.cleaning import before, visits
 from tillcast.operators.history import history_at
 from tillcast.operators.requests import point_in_time_features
-from tillcast.operators.sampling import assign_folds
+from tillcast.operators.sampling import numbered_folds
 from tillcast.operators.stepwise import distinct_customers
 from tillcast.plans import datasets
 from tillcast.schema import KEY
@@ -87,4 +87,4 @@ def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def kfold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training customer's place in a random order, and their cross-validation fold."""
     past = before(visits(read_purchases(spark, data_dir)), CODED.cutoff)
-    return assign_folds(distinct_customers(past))
+    return numbered_folds(distinct_customers(past))
