@@ -15,7 +15,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import assert_rows, frame, settings_of
-from tillcast.llm import simhash
+from tillcast.llm import frames, simhash
 from tillcast.llm.components import connected_components
 from tillcast.llm.simhash import drop_near_duplicates, fingerprint, link_fingerprints
 
@@ -68,7 +68,17 @@ def test_a_crowded_shard_is_cut_into_bounded_parts(tmp_path):
     assert parts.agg(F.max(F.size("members"))).first()[0] < 500
 
 
-def test_components_of_a_long_chain_and_a_hub_over_several_tasks(spark, tmp_path):
+def test_groups_are_the_same_when_nothing_may_be_broadcast(monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    rng = random.Random(0)
+    flood, chain = [2**64 - 1] * 200, [(1 << 3 * step) - 1 for step in range(15)]
+    fingerprints = dict(enumerate([*flood, *chain, *(rng.getrandbits(64) for _ in range(50))]))
+    linked = link_fingerprints(table_of(fingerprints))
+    assert_rows(linked.select("doc_id", "component_id"), plain_components(fingerprints, 3).items())
+
+
+def test_components_of_a_long_chain_and_a_hub_over_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
     chain = random.Random(0).sample(range(-1000, 1000), 400)
     links = [*zip(chain, chain[1:]), *((9000, leaf) for leaf in range(2000, 2500)), (5000, 5000)]
     with settings_of(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.frames import store
-from tillcast.operators.skew import join_lookup
+from tillcast.llm.frames import join_narrow, store
 
 EDGES_SCHEMA = "node bigint, parent bigint"
 
@@ -56,7 +55,7 @@ def _hook(edges: DataFrame) -> DataFrame:
     """Hang each node's other parents on its smallest, and move every parent up by one step."""
     best = edges.groupBy("node").agg(F.min("parent").alias("best"))
     above = best.toDF("parent", "grandparent")
-    known = join_lookup(edges, above, "parent", F.col("node")).join(best, "node")
+    known = join_narrow(edges, above, "parent", F.col("node")).join(best, "node")
     node = F.when(F.col("parent") == F.col("best"), F.col("node")).otherwise(F.col("best"))
     return known.select(node.alias("node"), F.coalesce("grandparent", "parent").alias("parent"))
 

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from tillcast.llm.batches import as_bytes, list_lengths, owners, ranges, runs, slices, text_slices
 from tillcast.llm.components import EDGES_SCHEMA, connected_components, stars
 from tillcast.llm.frames import join_narrow, keep_chosen, store, whole_text
-from tillcast.operators.skew import join_lookup
 from tillcast.sources.files import temporary_folder
 
 SHINGLE_WORDS = 3
@@ -131,6 +130,19 @@ def _links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.
                 yield stars(left[is_close], right[is_close])
 
 
+def _leaders(distinct: DataFrame, components: DataFrame, folder: str) -> DataFrame:
+    """The ``leader`` of each fingerprint's group, unless one document is all that it has."""
+    members = components.select(
+        F.explode(F.array("node", "parent")).alias("fingerprint"), F.col("parent").alias("root")
+    )
+    rooted = distinct.join(members.distinct(), "fingerprint", "left")
+    grouped = rooted.where("root IS NOT NULL OR rows > 1")
+    grouped = store(grouped.withColumn("root", F.coalesce("root", "fingerprint")), folder)
+    leaders = grouped.groupBy("root").agg(F.min("first").alias("leader"))
+    led = join_narrow(grouped, leaders, "root", F.col("fingerprint"))
+    return store(led.select("fingerprint", "leader"))
+
+
 def link_fingerprints(
     rows: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
@@ -143,20 +155,14 @@ def link_fingerprints(
         raise ValueError(f"max_distance must be from 0 to {_BYTES - 2}")
     document = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash")
     with temporary_folder(rows.sparkSession, "simhash") as folder:
-        distinct = store(rows.groupBy("fingerprint").agg(F.min(document).alias("first")), folder)
+        tally = F.min(document).alias("first"), F.count("*").alias("rows")
+        distinct = store(rows.groupBy("fingerprint").agg(*tally), folder)
         parts = _index_parts(distinct, max_distance, block_size, folder)
         links = parts.mapInArrow(partial(_links, max_distance=max_distance), EDGES_SCHEMA)
-        roots = connected_components(links, folder).toDF("fingerprint", "root")
-
-        rooted = distinct.join(roots, "fingerprint", "left")
-        rooted = store(rooted.withColumn("root", F.coalesce("root", "fingerprint")), folder)
-        leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
-        led = join_lookup(rooted, leaders, "root", F.col("fingerprint"))
-        led = store(led.select("fingerprint", "leader"))
-    return join_lookup(rows, led, "fingerprint", F.col("doc_id")).select(
-        *rows.columns,
-        F.col("leader.doc_id").alias("component_id"),
-        (document == F.col("leader")).alias("kept"),
+        led = _leaders(distinct, connected_components(links, folder), folder)
+    leader = F.coalesce("leader", document)
+    return join_narrow(rows, led, "fingerprint", F.col("doc_id")).select(
+        *rows.columns, leader["doc_id"].alias("component_id"), (document == leader).alias("kept")
     )
 
 
