@@ -11,6 +11,10 @@ from tillcast.session import materialize
 from tillcast.sources.batch_table import MAX_LIVE_BATCHES, SNAPSHOT, BatchTable, StoredBatch
 
 
+def _span(snapshot: StoredBatch, merged: list[StoredBatch]) -> str:
+    return f"{snapshot.version}-{max([snapshot, *merged]).version}"
+
+
 class PurchaseLog:
     """A snapshot of the log and the winning deliveries of each batch merged since.
 
@@ -22,7 +26,7 @@ class PurchaseLog:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = BatchTable(spark, path, FEED_SCHEMA)
-        # One batch for each settled version of the log, named after it.
+        # One batch for each settled state of the log, named after the versions that make it up.
         self.contested = BatchTable(spark, f"{path}/contested", merging.CONTESTED_SCHEMA)
 
     def start(self, purchases: DataFrame) -> None:
@@ -41,7 +45,7 @@ class PurchaseLog:
         """After merging, store the contested receipts; compact if they cannot be broadcast."""
         snapshot, *merged = self._live_batches()
         if merged:
-            self.contested.append(self._find_contested(snapshot, merged), str(merged[-1].version))
+            self.contested.append(self._find_contested(snapshot, merged), _span(snapshot, merged))
             if not merging.can_broadcast(self._contested(snapshot, merged)):
                 self.compact()
 
@@ -70,15 +74,16 @@ class PurchaseLog:
 
     def changes(self, after: int) -> DataFrame:
         """The rows that those batches added and removed, by ``version`` and ``sign``."""
-        snapshot, *merged = self._live_batches(after)
-        deliveries = self._deliveries([snapshot, *merged, *self.merges(after)])
-        return log_changes(self._booked(snapshot), deliveries, after)
+        snapshot, *merged = [*self._live_batches(after), *self.merges(after)]
+        marked = merging.with_contest(self._booked(snapshot), self._contested(snapshot, merged))
+        replaced = materialize(marked.where("is_contested").drop("is_contested"))
+        return log_changes(replaced, self._deliveries([snapshot, *merged]), after)
 
     def _find_contested(self, snapshot: StoredBatch, merged: list[StoredBatch]) -> DataFrame:
         return merging.contested_receipts(self.table.scan([snapshot]), self.table.scan(merged))
 
     def _contested(self, snapshot: StoredBatch, merged: list[StoredBatch]) -> DataFrame:
-        name = str(merged[-1].version)
+        name = _span(snapshot, merged)
         if settled := [batch for batch in self.contested.finished() if batch.name == name]:
             return self.contested.scan(settled).drop("version")
         return materialize(self._find_contested(snapshot, merged))
