@@ -16,8 +16,12 @@ BROADCAST_ROWS = 500_000
 
 _CARRIED = "carried:"
 _LANES_PER_PARTITION = 8
-# Once a table is written nothing reads the shuffles behind it, so their disk can be given back.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STORE_SETTINGS = {
+    # Once a table is written nothing reads the shuffles behind it, so their disk is given back.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Ten thousand documents, the usual batch, would take large buffers outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def whole_text(column: str | Column) -> Column:
@@ -39,7 +43,7 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new Parquet table in ``folder``, or in the shared folder."""
     spark = rows.sparkSession
     path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_folder(spark, "table")
-    with defaults(spark, _FREE_SHUFFLES):
+    with defaults(spark, _STORE_SETTINGS):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
