@@ -161,6 +161,7 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Locators need files, so the ids and texts are written to the shared folder for the while.
     """
     with files.temporary_folder(docs.sparkSession, "dedup-texts") as folder:
-        docs.select(id_col, text_col).write.parquet(f"{folder}/texts")
-        groups = duplicate_groups(docs.sparkSession, f"{folder}/texts", id_col, text_col)
+        texts = docs.select(F.col(id_col).cast("bigint"), whole_text(text_col))
+        texts.toDF("doc_id", "text").write.parquet(f"{folder}/texts")
+        groups = duplicate_groups(docs.sparkSession, f"{folder}/texts")
     return keep_chosen(docs, groups, id_col, text_col)
