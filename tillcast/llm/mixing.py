@@ -11,7 +11,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from tillcast.functions.expressions import constant
 from tillcast.llm.frames import join_narrow, shuffle_partitions, store, uniform, unwrap, wrap
@@ -37,7 +36,6 @@ def poisson_quantiles(rate: float, draws: np.ndarray) -> np.ndarray:
     return counts[np.searchsorted(cumulative / cumulative[-1], draws)]
 
 
-@F.pandas_udf(LongType())
 def _poisson_counts(rates: pd.Series, draws: pd.Series) -> pd.Series:
     counts = np.zeros(len(draws), np.int64)
     for rate, rows in draws.groupby(rates).indices.items():
@@ -106,7 +104,8 @@ def mix_sources(
         identity=F.xxhash64(F.lit(seed), id_col, text_col),
     )
     rated, highest_rate = _with_rates(rows, weights, epochs)
-    drawn = rated.withColumn("last", _poisson_counts("rate", uniform("identity")) - 1)
+    count = F.pandas_udf(_poisson_counts, "bigint")("rate", uniform("identity"))
+    drawn = rated.withColumn("last", count - 1)
 
     partitions = shuffle_partitions(docs.sparkSession)
     first, last = F.col("first"), F.col("last")
