@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 import pytest
@@ -53,13 +54,22 @@ def labeller():
         ('<p title="1 > 0">a<script>x</script>b</i></div> 1 < 2<p hidden>c', ["ab 1 < 2"]),
         ("<![bad[ x ]]><p>a<![endif]><?xml ?>", ["a"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
+        ("<TITLE>t<BODY>a<svg/>b<SCRIPT>1<2</Script >c <a hre", ["abc"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=["white space", "unseen", "stray tags", "declarations", "deep"],
+    ids=["white space", "unseen", "stray tags", "declarations", "deep", "cut off", "references"],
 )
 def test_blocks_are_the_visible_lines(html, texts):
     assert [block.text for block in read_blocks(html)] == texts
 
 
+@pytest.mark.parametrize("opening", ["<a", "<!--", '<a b="', "</", "<script>", "<p "])
+def test_a_flood_of_unclosed_markup_is_read_quickly(opening):
+    began = time.process_time()
+    assert [block.text for block in read_blocks("text" + opening * 200_000)] == ["text"]
+    assert time.process_time() - began < 5
+
+
 def test_markup_marks_blocks_even_where_tags_are_left_open():
     blocks = read_blocks("a<article><p><b>b<div class=share>c</div>d</article>e<nav>f")
     expected = [UNMARKED, MAIN, BOILERPLATE, MAIN, UNMARKED, BOILERPLATE]

@@ -1,8 +1,12 @@
-"""Reading a web page as a sequence of leaf blocks of text, each with its place in the markup."""
+"""Reading a web page as a sequence of leaf blocks of text, each with its place in the markup.
+
+Tags are found by one pattern in linear time. The standard library's parser takes minutes on some
+broken pages, and fails on others.
+"""
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 UNMARKED, MAIN, BOILERPLATE = range(3)
@@ -35,6 +39,21 @@ _BOILERPLATE_WORDS = frozenset(
 # Class names that describe an element's neighbours or topic and not the element itself.
 _DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
+# A comment, a tag or a declaration. As in a browser, one that is cut off runs to the page's end.
+_MARKUP = re.compile(
+    r"""
+      <!-- (?: -?> | .*? (?: --!?> | \Z ) )
+    | < (?P<closing> /? ) (?P<tag> [a-zA-Z][^\s/>]*+ )
+        (?P<attributes> (?: [^>=]++ | =\s*+ (?: "[^"]*+"? | '[^']*+'? )? )*+ ) >?
+    | <[!?/] [^>]*+ >?
+    """,
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+# Inside these elements nothing is markup but their own end tag.
+_CODE_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style")}
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PATH_NAMES = 12
@@ -86,26 +105,32 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     return _Element(tag, path, marking, is_link, parent.is_unseen or is_unseen)
 
 
-class _BlockReader(HTMLParser):
+def _attributes(source: str) -> dict[str, str]:
+    found = _ATTRIBUTE.findall(source)
+    return {name.lower(): "".join(values) for name, *values in reversed(found)}
+
+
+class _BlockReader:
+    """Gathers blocks from the tags and texts of a page, in their order."""
+
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self.open = [_Element("")]
         self.open_tags: Counter[str] = Counter()
         self.parts: list[str] = []
         self.linked = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _SELF_ENDING and self.open[-1].tag == tag:
-            self.handle_endtag(tag)
-        element = _child(self.open[-1], tag, {name: value or "" for name, value in attrs})
+            self.end(tag)
+        element = _child(self.open[-1], tag, attributes)
         if tag not in _INLINE and not element.is_unseen:
             self.end_block()
         if tag not in _VOID:
             self.open.append(element)
             self.open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         """Close the element and whatever was left open inside it; ignore a stray end tag."""
         while self.open_tags[tag]:
             element = self.open[-1]
@@ -115,14 +140,11 @@ class _BlockReader(HTMLParser):
             if element.tag == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
-        if not self.open[-1].is_unseen:
-            self.parts.append(data)
-            self.linked += len(data.strip()) if self.open[-1].is_link else 0
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers take any ``<![...>`` as a comment, where the base class may raise an error."""
-        return self.parse_bogus_comment(i, report)
+    def text(self, source: str) -> None:
+        if source and not self.open[-1].is_unseen:
+            text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", source))
+            self.parts.append(text)
+            self.linked += len(text.strip()) if self.open[-1].is_link else 0
 
     def end_block(self) -> None:
         if self.parts:
@@ -134,8 +156,20 @@ class _BlockReader(HTMLParser):
 
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space made single."""
-    reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    reader, done = _BlockReader(), 0
+    while markup := _MARKUP.search(html, done):
+        reader.text(html[done : markup.start()])
+        # A title holds no markup, so one that lacks its end tag does not hide the page.
+        reader.end("title")
+        done, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["closing"]:
+            reader.end(tag)
+        elif tag:
+            reader.start(tag, _attributes(markup["attributes"]))
+            if tag in _UNSEEN and markup["attributes"].endswith("/"):
+                reader.end(tag)
+            elif tag in _CODE_ENDS:
+                done = _CODE_ENDS[tag].search(html, done).start()
+    reader.text(html[done:])
     reader.end_block()
     return reader.blocks
