@@ -64,6 +64,13 @@ def test_expanding_anchors_finds_what_scanning_the_whole_text_does():
         ("IBAN: GB82 WEST 1234 5698 7654 32 is mine", "account", "GB82 WEST 1234 5698 7654 32"),
         ("Account number: 0012-3456.", "account", "0012-3456"),
         ('access_token = "0a1b2c3d4e5f" ok', "secret", "0a1b2c3d4e5f"),
+        ("to ada.l [AT] example [dot] org.", "spelled_email", "ada.l [AT] example [dot] org"),
+        ("ada(at)mail.example.org, or", "spelled_email", "ada(at)mail.example.org"),
+        ("from [2001:DB8::8a2e:7334]:443", "ipv6", "2001:DB8::8a2e:7334"),
+        ("2001:db8:0:0:0:0:2:1: refused", "ipv6", "2001:db8:0:0:0:0:2:1"),
+        ("4242 4242 4242 4242 12/29", "joined_card", "4242 4242 4242 4242"),
+        ("order 5551 3782-822463-10005", "joined_card", "3782-822463-10005"),
+        ("+1 (555) 010-0199. 2021-03-04", "joined_phone", "+1 (555) 010-0199"),
     ],
 )
 def test_schemes_and_cues_add_their_own_kinds(text, kind, value):
@@ -77,13 +84,27 @@ def test_schemes_and_cues_add_their_own_kinds(text, kind, value):
         "IBAN GB83 WEST 1234 5698 7654 32",
         "an account of 1999, a token gesture, the secret: patience",
         "hotel:1234567 @home 1.2.3 +1 555",
+        "at 12:30:45, add::bad::face, a::b:c, 00:1a:2b:3c:4d:5e, look (at) this. Then [at] 3.50",
+        "2001 2002 2003 2004 2005 2006 2007, 4242 4242 4242 4243 12/29, +1234567890123456789 or so",
     ],
 )
 def test_clean_text_is_left_alone(text):
     assert findings(text) == []
 
 
-@pytest.mark.parametrize("flood", ["9", "1.", "a", "a@", "+1 ", "http://", "token=", "iban "])
+def test_numbers_in_a_row_are_each_found_once():
+    phone, card = "+1 555 010 0199", "4242424242424242"
+    assert findings(f"{phone} or {card} or") == [("phone", phone), ("card", card)]
+    assert findings(f"{phone} {card} {card} 10.0.0.1") == [
+        ("joined_phone", phone),
+        *[("joined_card", card)] * 2,
+        ("ip", "10.0.0.1"),
+    ]
+
+
+@pytest.mark.parametrize(
+    "flood", ["9", "1.", "a", "a@", "+1 ", "http://", "token=", "iban ", "4000 ", "a:", "a.[at]"]
+)
 def test_the_end_of_a_very_long_flood_of_anchors_is_reached(flood):
     assert findings(flood * 100_000 + "\nada@example.org")[-1] == ("email", "ada@example.org")
 

@@ -3,8 +3,12 @@
 One Aho-Corasick pass finds every anchor of a text: at-signs, plus signs, digits, address schemes
 and cue words such as "IBAN". A small parser for the anchor's kind then expands it to its
 boundaries and validates what it found. Text without an anchor is never parsed.
+
+A card or phone number may run into the digits beside it, such as an expiry date, and the whole run
+then fails its check. Stricter parsers look inside such runs and report kinds of their own.
 """
 
+import ipaddress
 import re
 import string
 from collections import defaultdict
@@ -30,6 +34,15 @@ _DOMAIN = re.compile(r"[a-z0-9-]++(?:\.[a-z0-9-]++)++")
 _DOTTED_NUMBERS = re.compile(r"[0-9]++(?:(?:\.[0-9]++){3})?")
 _GROUPED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_PRINTED_CARD = re.compile(
+    r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}([ -])(?:(?:[0-9]{4}\1){2}[0-9]{4}|[0-9]{6}\1[0-9]{4,5}))"
+    r"(?![0-9])"
+)
+# From 10 to 15 digits, and as few as reach the end of a word.
+_LEADING_PHONE = re.compile(r"\+[0-9](?:[ ().-]{0,3}[0-9]){9,14}?(?=[.)]? )")
+_SPELLED_DOT = r"(?:\.| ?[\[({]dot[\])}] ?| dot )"
+_SPELLED_DOMAIN = re.compile(rf" ?(?:[a-z0-9-]++{_SPELLED_DOT})+[a-z]{{2,}}+")
+_HEX_GROUPS = re.compile(r"(?<![\w:])[0-9a-f]{1,4}(?:::?[0-9a-f]{1,4}){2,7}+(?!\w|:\w)")
 _ADDRESS = re.compile(r"""[^\s<>"']*""")
 _PERSONAL_URL = re.compile(
     r"^[^/?#@]+@|/[~@]\w|/(?:users?|profiles?|people)/\w|[?&](?:e?mail|user(?:name)?|token)=[^&#]"
@@ -69,14 +82,24 @@ def _is_iban(code: str) -> bool:
     return len(code) >= 15 and int(as_digits) % 97 == 1
 
 
-def _email(text: str, start: int, end: int, floor: int) -> _Parsed | None:
-    first = start
+def _mailbox_start(text: str, end: int, floor: int) -> int:
+    first = end
     while first > floor and text[first - 1] in _MAILBOX_CHARACTERS:
         first -= 1
-    domain = _DOMAIN.match(text, end)
+    return first
+
+
+def _email(text: str, start: int, end: int, floor: int) -> _Parsed | None:
+    first, domain = _mailbox_start(text, start, floor), _DOMAIN.match(text, end)
     return _Parsed(first, domain.end(), True) if domain and first < start else None
 
 
+def _spelled_email(text: str, start: int, end: int, floor: int) -> _Parsed | None:
+    last = start - (text[start - 1 : start] == " ")
+    first, domain = _mailbox_start(text, last, floor), _SPELLED_DOMAIN.match(text, end)
+    return _Parsed(first, domain.end(), True) if domain and first < last else None
+
+
 def _ip(text: str, start: int, end: int, floor: int) -> _Parsed:
     found = _DOTTED_NUMBERS.match(text, start)
     parts = [part.lstrip("0") or "0" for part in found[0].split(".")]
@@ -95,6 +118,28 @@ def _phone(text: str, start: int, end: int, floor: int) -> _Parsed | None:
     return found and _Parsed(start, found.end(), 10 <= len(_digits(found[0])) <= 15)
 
 
+def _joined_card(text: str, start: int, end: int, floor: int) -> _Parsed | None:
+    found = _PRINTED_CARD.match(text, start)
+    return _Parsed(start, found.end(), True) if found and _passes_luhn(_digits(found[0])) else None
+
+
+def _joined_phone(text: str, start: int, end: int, floor: int) -> _Parsed | None:
+    found = _LEADING_PHONE.match(text, start)
+    return found and _Parsed(start, found.end(), True)
+
+
+def _ipv6(text: str, start: int, end: int, floor: int) -> _Parsed | None:
+    # The anchor is the first colon, which follows one to four digits.
+    for first in range(max(floor, start - 4), start):
+        if found := _HEX_GROUPS.match(text, first):
+            try:
+                address = ipaddress.IPv6Address(found[0])
+            except ValueError:
+                return None
+            return _Parsed(first, found.end(), not address.is_reserved)
+    return None
+
+
 def _address(text: str, start: int, end: int, floor: int) -> _Parsed | None:
     if text[start - 1 : start].isalnum():
         return None
@@ -133,6 +178,8 @@ class _Kind(NamedTuple):
     anchors: Sequence[str]
     # Takes the text, the anchor's start and end, and where the kind's previous match ended.
     parse: Callable[[str, int, int, int], _Parsed | None]
+    # What lies within a span of this earlier kind is not reported again.
+    unless_within: str | None = None
 
 
 # Spans that start together are listed in this order.
@@ -147,6 +194,11 @@ _KINDS = {
     ),
     "account": _Kind(["account", "acct", "iban", "passport", "social security", "ssn"], _account),
     "secret": _Kind(["api_key", "apikey", "passwd", "password", "secret", "token"], _secret),
+    "spelled_email": _Kind(["[at]", "(at)", "{at}"], _spelled_email),
+    "ipv6": _Kind([":"], _ipv6),
+    # The leading digits of travel and bank cards.
+    "joined_card": _Kind("3456", _joined_card, unless_within="card"),
+    "joined_phone": _Kind(["+"], _joined_phone, unless_within="phone"),
 }
 KINDS = tuple(_KINDS)
 
@@ -164,7 +216,7 @@ def _automaton() -> ahocorasick.Automaton:
 
 
 def _expand_anchors(text: str, automaton: ahocorasick.Automaton) -> list[Span]:
-    spans, consumed = [], dict.fromkeys(KINDS, 0)
+    spans, consumed, reported = [], dict.fromkeys(KINDS, 0), {}
     for last, (length, kinds) in automaton.iter(text):
         start = last + 1 - length
         for kind in kinds:
@@ -172,7 +224,8 @@ def _expand_anchors(text: str, automaton: ahocorasick.Automaton) -> list[Span]:
                 continue
             if parsed := _KINDS[kind].parse(text, start, last + 1, consumed[kind]):
                 consumed[kind] = parsed.end
-                if parsed.is_valid:
+                if parsed.is_valid and parsed.end > reported.get(_KINDS[kind].unless_within, 0):
+                    reported[kind] = parsed.end
                     spans.append(Span(kind, parsed.start, parsed.end))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
@@ -212,6 +265,9 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     assigned to a password or token). Within a kind, matches are leftmost and never overlap, and a
     match that fails its check is dropped whole. Spans of different kinds may overlap.
 
+    Four more kinds catch what those miss: ``spelled_email`` (with "[at]" for the at-sign);
+    ``ipv6``; and ``joined_card`` and ``joined_phone``, valid numbers inside a dropped match.
+
     A null or empty text has no spans. Rows are judged one by one, so repeated rows get the same.
     """
     return docs.withColumn("spans", F.arrow_udf(_find, SPANS_TYPE)(whole_text(text_col)))
