@@ -9,7 +9,8 @@ that child, never between its siblings. Everything here is built-in Spark expres
 import json
 import math
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,12 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.expressions import constant
 from tillcast.llm.frames import carried, rank_within, uniform, unwrap, wrap
+from tillcast.operators.numbering import POSITION, number_rows
+from tillcast.operators.skew import hot_keys
 
 _LEVEL_TYPE = "array<array<struct<name: string, weight: double, node: int>>>"
+# One task could number this many rows at once, so a smaller table is not searched for hot ids.
+_FEW_ROWS = 20_000
 
 
 class Shard(NamedTuple):
@@ -81,6 +86,19 @@ def shard_of(key: Column, layout: Sequence[Shard], seed: int = 0) -> Column:
     return node
 
 
+def _with_slots(placed: DataFrame, sizes: Mapping[int, int], tie: Column) -> DataFrame:
+    """Number each shard's rows by their draw and then by ``tie``."""
+    ids = placed.select(F.xxhash64("draw").alias("id"))
+    if sum(sizes.values()) <= _FEW_ROWS or not hot_keys(ids, "id"):
+        ranked = rank_within(placed, "shard", sizes, F.col("draw"), [tie])
+        return ranked.withColumnRenamed("rank", "slot")
+    # The rows of one id share a draw, and so a lane. Sorted ranges give the same order, split up.
+    numbered = number_rows(placed.withColumn("tie", tie), ["shard", "draw", "tie"]).rows
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=1)
+    start = F.get(constant(list(starts), "array<bigint>"), F.col("shard"))
+    return numbered.withColumn("slot", F.col(POSITION) - start)
+
+
 def assign_shards(
     docs: DataFrame,
     layout: Sequence[Shard],
@@ -93,7 +111,7 @@ def assign_shards(
     The id decides the shard, unless ``key_col`` names another column whose rows belong together.
     Slots follow a hash of the id, so a shard is read in shuffled order. Rows with the same id, or
     with none, share a shard and take neighbouring slots in an order that their values decide.
-    No text is looked at, and a shard is numbered by many tasks however large it is.
+    No text decides a shard, and many tasks number the rows however many share a shard or an id.
     """
     shard = shard_of(F.col(key_col or id_col), layout, seed)
     placed = wrap(docs, shard=shard, draw=uniform(F.lit(seed), F.col(id_col).cast("string")))
@@ -103,8 +121,7 @@ def assign_shards(
         carried(name).cast("string") if "map<" in kind else carried(name)
         for name, kind in docs.dtypes
     )
-    ranked = rank_within(placed, "shard", sizes, F.col("draw"), [F.xxhash64(*values)])
-    return unwrap(ranked.withColumnRenamed("rank", "slot"), "shard", "slot")
+    return unwrap(_with_slots(placed, sizes, F.xxhash64(*values)), "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
