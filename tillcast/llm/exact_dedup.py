@@ -8,13 +8,13 @@ full, so a collision of digests never merges different texts.
 
 import string
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.llm.frames import broadcast_if_small, keep_chosen, store, whole_text
+from tillcast.llm.frames import keep_chosen, store, whole_text
+from tillcast.llm.locators import locator, with_texts
 from tillcast.operators.skew import join_lookup
 from tillcast.session import defaults, scratch_folder
 from tillcast.sources import files
@@ -38,10 +38,6 @@ def _normalised(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _locator() -> list[Column]:
-    return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
-
-
 def _is_hit() -> Column:
     return F.col("document") != F.col("holder")
 
@@ -74,7 +70,7 @@ class ExactDeduplicator(StreamJob):
         """A batch's documents, and from the state the holder of each of their digests."""
         text = whole_text(self.text_col)
         doc_id = F.col(self.id_col).cast("bigint").alias("doc_id")
-        document = F.struct(doc_id, F.xxhash64(text).alias("text_hash"), *_locator())
+        document = F.struct(doc_id, F.xxhash64(text).alias("text_hash"), *locator())
         digest = self.digest(_normalised(text))
         arrivals = stream.select(digest.alias("digest"), document.alias("document"))
         # Both branches below reuse this narrow shuffle, so that the texts are read only once.
@@ -92,27 +88,15 @@ class ExactDeduplicator(StreamJob):
             holders = rows.where("holder IS NOT NULL").drop("document")
             linked = store(join_lookup(arrivals, holders, "digest", F.col("document")), folder)
             ledger = linked.where(~_is_hit()).withColumn("variant", F.lit(None).cast("string"))
-            if (checked := self._check(linked.where(_is_hit()), folder)) is not None:
-                ledger = ledger.unionByName(checked)
+            if not (hits := linked.where(_is_hit())).isEmpty():
+                ledger = ledger.unionByName(self._check(hits, folder))
             self.table.append(ledger, name)
 
-    def _check(self, hits: DataFrame, folder: str) -> DataFrame | None:
-        """The hits with their ``variant``, after a look at both texts; None if there are none."""
+    def _check(self, hits: DataFrame, folder: str) -> DataFrame:
+        """The hits with their ``variant``, after a look at both texts."""
         holders = hits.withColumn("document", F.col("holder")).distinct()
         wanted = hits.unionByName(holders).select("*", "document.file", "document.row")
-        wanted = store(wanted, folder)
-        # Only files with a wanted row are opened. Spark lists every input file here anyway.
-        uris = [row.file for row in wanted.select("file").distinct().collect()]
-        if not uris:
-            return None
-        paths = (files.literal(unquote(uri)) for uri in uris)
-        texts = self.spark.read.schema(f"`{self.text_col}` string").parquet(*paths)
-        texts = texts.select(whole_text(self.text_col).alias("text"), *_locator())
-        # A hash of the locator picks the texts out before the wide rows meet.
-        place = F.xxhash64("file", "row").alias("place")
-        places = broadcast_if_small(wanted.select(place))
-        texts = texts.select("*", place).join(places, "place", "left_semi").drop("place")
-        fetched = store(wanted.join(texts, ["file", "row"]), folder)
+        fetched = store(with_texts(store(wanted, folder), self.text_col, f"{folder}/texts"), folder)
 
         originals = fetched.where(~_is_hit()).select("digest", F.col("text").alias("original"))
         pairs = join_lookup(fetched.where(_is_hit()), originals, "digest", F.col("document"))
