@@ -87,10 +87,6 @@ def carried_features(requests: DataFrame, settings: Settings = CODED) -> DataFra
     )
 
 
-def _hour_of(time: Column | str) -> Column:
-    return F.unix_date(F.to_date(time)) * 24 + F.hour(time)
-
-
 def with_next_purchase(requests: DataFrame, visits: DataFrame) -> DataFrame:
     """Add ``next_purchase_at``: the customer's first purchase strictly after ``requested_at``.
 
@@ -109,33 +105,34 @@ def with_next_purchase(requests: DataFrame, visits: DataFrame) -> DataFrame:
 def _search_forward(requests: DataFrame, visits: DataFrame) -> DataFrame:
     """A forward as-of join of requests to purchases.
 
-    Both sides are cut into hours, so a hot customer is spread over many tasks, and each hour is
-    scanned backwards in time. An hour that holds requests is also handed the customer's first
-    purchase of any later hour, which makes it self-sufficient.
+    Both sides are ordered together by customer and time and cut into stretches of equal size, so a
+    hot customer is spread over many tasks however close together its times are. Each stretch is
+    scanned backwards in time. One that holds requests is also handed the customer's first purchase
+    of any later stretch, which makes it self-sufficient.
     """
-    asked = requests.withColumns({"at": F.col(ASKED_AT), "hour": _hour_of(ASKED_AT)})
-    bought = visits.select(KEY, TIME, _hour_of(TIME).alias("hour"))
-
-    later_hours = (
-        Window.partitionBy(KEY).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    asked = requests.withColumn("at", F.col(ASKED_AT))
+    bought = visits.select(KEY, TIME).distinct().withColumn("at", F.col(TIME))
+    ordered = asked.unionByName(bought, allowMissingColumns=True).repartitionByRange(KEY, "at")
+    # Spark draws the borders at random, so both readers below must see one and the same cut.
+    events = materialize(ordered.withColumn("stretch", F.spark_partition_id()))
+
+    latest_first = Window.partitionBy(KEY).orderBy(F.desc("stretch"))
+    later_stretches = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     handed_down = (
-        bought.unionByName(asked.select(KEY, "hour", ASKED_AT), allowMissingColumns=True)
-        .groupBy(KEY, "hour")
+        events.groupBy(KEY, "stretch")
         .agg(F.min(TIME).alias(TIME), F.count(ASKED_AT).alias("requests"))
-        .withColumn(TIME, F.min(TIME).over(later_hours))
+        .withColumn(TIME, F.min(TIME).over(later_stretches))
         .where((F.col("requests") > 0) & F.isnotnull(TIME))
-        .drop("requests")
+        .select(KEY, "stretch", TIME, F.col(TIME).alias("at"))
     )
-    candidates = bought.distinct().unionByName(handed_down).withColumn("at", F.col(TIME))
     # At equal times the request sorts first, and so does not see that purchase.
     backwards = (
-        Window.partitionBy(KEY, "hour")
+        Window.partitionBy(KEY, "stretch")
         .orderBy(F.desc("at"), F.asc_nulls_first(TIME))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        asked.unionByName(candidates, allowMissingColumns=True)
+        events.unionByName(handed_down, allowMissingColumns=True)
         .withColumn("next_purchase_at", F.min(TIME).over(backwards))
         .where(F.isnull(TIME))
         .select(*requests.columns, "next_purchase_at")
