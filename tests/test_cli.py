@@ -25,6 +25,10 @@ SESSIONS = [
     (["quarantine --input {exports} --output {out}"], "**/reason=bad_shape/*.parquet"),
     (["catalog --input {exports} --output {out}"], "catalog/*.parquet"),
     ([f"forecast {AT_CUTOFF} --max-training-rows 9 --output {{out}}"], "totals/week=2022-01-03/*"),
+    (
+        [f"forecast {AT_CUTOFF} --output {{out}}", "check-forecasts --input {log} --output {out}"],
+        "accuracy/*.parquet",
+    ),
     (
         [
             "apply-corrections --input {log} --feed {feed} --output {out} "

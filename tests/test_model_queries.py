@@ -16,6 +16,7 @@ from tillcast.queries import common_sql, models, streams
 from tillcast.queries.common_sql import ALL_VISITS, SCORING_DATE, history
 from tillcast.queries.diagnostics_sql import KNOWN_HISTORY
 from tillcast.queries.exports_sql import FILE_VERDICTS, RECORDS
+from tillcast.queries.upkeep_sql import MERGED_LOG
 from tillcast.settings import CODED
 
 QUERIES = [
@@ -27,6 +28,8 @@ QUERIES = [
     models.promote_weekly_model,
     models.strict_prediction_job,
     models.forecast_next_week_sales,
+    models.forecast_accuracy,
+    models.probability_calibration,
     models.forest_gain_by_decile,
     models.predict_next_week_job,
     models.predict_documented_job,
@@ -350,6 +353,26 @@ def test_the_forecast_weighs_weekly_spending_by_a_calibrated_chance(result, sql)
     assert np.mean([(row.probability - bought[row.contact_key]) ** 2 for row in rows]) < 0.15
 
 
+def test_the_forecast_is_compared_with_the_merged_log(result, sql):
+    spending = f"""
+        SELECT contact_key, {common_sql.REVENUE} FROM {common_sql.visits(f"({MERGED_LOG})")}
+        WHERE {common_sql.WEEK} = {SCORING_DATE} GROUP BY contact_key
+    """
+    known = {row.contact_key: row.probability for row in result(models.forecast_next_week_sales)}
+    spent = [revenue for key, revenue in sql(spending) if key in known]
+    (week,) = result(models.forecast_accuracy)
+    assert (week.customers, week.buyers) == (len(known), len(spent))
+    assert (week.expected_buyers, week.revenue) == pytest.approx((sum(known.values()), sum(spent)))
+
+
+def test_the_bands_hold_the_held_out_customers_and_their_rates_follow_the_forest(result):
+    bands = result(models.probability_calibration)
+    held_out = sum(row.split == "validation" for row in result(models.fit_random_forest))
+    assert sum(band.customers for band in bands) == held_out
+    off = sum(abs(band.buyers - band.customers * band.mean_probability) for band in bands)
+    assert off / held_out < 0.15
+
+
 def test_the_deciles_are_those_of_the_held_out_customers(result):
     held_out = [row for row in result(models.fit_random_forest) if row.split == "validation"]
     ranked = sorted(held_out, key=lambda row: (-row.probability, row.contact_key))

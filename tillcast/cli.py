@@ -16,7 +16,7 @@ from tillcast.operators.features import training_table
 from tillcast.operators.history import View, history_at
 from tillcast.plans import datasets, loading, prediction, upkeep, weekly
 from tillcast.plans.corrections import CorrectedFeatures
-from tillcast.plans.forecast import forecast_sales
+from tillcast.plans.forecast import forecast_sales, report_accuracy
 from tillcast.plans.reports import REPORTS, write_report
 from tillcast.plans.sales_refresh import WeeklySalesReport
 from tillcast.queries.catalog import QUERIES
@@ -243,6 +243,12 @@ def forecast(spark: SparkSession, args: Arguments) -> None:
     forecast_sales(_purchases(spark, args), args.output, _settings(args, DOCUMENTED)).totals.show()
 
 
+@command(*PURCHASES, "output")
+def check_forecasts(spark: SparkSession, args: Arguments) -> None:
+    """Add to the output of forecast how each stored week compares with what was then bought."""
+    report_accuracy(_purchases(spark, args), args.output).show()
+
+
 @command(*PURCHASES, "output", "cutoff", *METHOD, *VALIDATION)
 def select(spark: SparkSession, args: Arguments) -> None:
     """Cross-validate the models and record their scores and the winner."""

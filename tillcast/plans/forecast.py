@@ -1,4 +1,4 @@
-"""Forecasting next week's buyers and revenue among the known customers."""
+"""Forecasting next week's buyers and revenue among the known customers, and checking it later."""
 
 from typing import NamedTuple
 
@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.amounts import mean_of, sum_or_zero, total_revenue
+from tillcast.functions.expressions import constant
 from tillcast.functions.times import week_start
 from tillcast.operators.cleaning import before, with_clean_keys
 from tillcast.plans.prediction import both_histories, train_and_score
 from tillcast.schema import KEY, TIME
 from tillcast.settings import DOCUMENTED, Settings
-from tillcast.sources.tables import write_partition
+from tillcast.sources.tables import write_partition, write_table
 
 
 class Forecast(NamedTuple):
@@ -42,3 +43,38 @@ def forecast_sales(purchases: DataFrame, output: str, settings: Settings = DOCUM
         sum_or_zero("expected_revenue").alias("expected_revenue"),
     )
     return Forecast(customers, write_partition(totals, f"{output}/totals", "week", week))
+
+
+def compare_forecasts(forecasts: DataFrame, purchases: DataFrame) -> DataFrame:
+    """For each ``week``, what was expected of its customers and what they did in its seven days.
+
+    ``revenue_bias`` is the share by which the forecast exceeds the revenue, null without revenue.
+    ``mean_revenue_error`` is how far it is off for the average customer, and ``brier_score`` the
+    mean squared error of the probabilities. Customers who were not forecast do not count.
+    """
+    starts = [row.week for row in forecasts.select("week").distinct().collect()]
+    weeks = constant(starts, "array<date>")
+    its_weeks = F.filter(weeks, lambda week: F.datediff(F.to_date(TIME), week).between(0, 6))
+    amount = total_revenue().alias("revenue")
+    amounts = with_clean_keys(purchases.select(KEY, F.explode(its_weeks).alias("week"), amount))
+    spent = amounts.groupBy("week", KEY).agg(sum_or_zero("revenue").alias("spent"))
+
+    bought, spending = F.isnotnull("spent").cast("int"), F.coalesce("spent", F.lit(0))
+    totals = forecasts.join(spent, ["week", KEY], "left").groupBy("week")
+    totals = totals.agg(
+        F.count("*").alias("customers"),
+        F.sum("probability").alias("expected_buyers"),
+        F.sum(bought).alias("buyers"),
+        F.avg((F.col("probability") - bought) ** 2).alias("brier_score"),
+        F.sum("expected_revenue").alias("expected_revenue"),
+        F.sum(spending).cast("double").alias("revenue"),
+        F.avg(F.abs(F.col("expected_revenue") - spending)).alias("mean_revenue_error"),
+    )
+    excess = F.col("expected_revenue") - F.col("revenue")
+    return totals.withColumn("revenue_bias", F.try_divide(excess, F.abs("revenue")))
+
+
+def report_accuracy(purchases: DataFrame, output: str) -> DataFrame:
+    """Compare all forecasts stored in ``output`` with a later log, into ``output/accuracy``."""
+    forecasts = purchases.sparkSession.read.parquet(f"{output}/customers")
+    return write_table(compare_forecasts(forecasts, purchases), f"{output}/accuracy")

@@ -23,9 +23,12 @@ from tillcast.operators.sampling import FOLD, assign_folds
 from tillcast.plans.prediction import experiment_on
 from tillcast.schema import KEY
 from tillcast.session import materialize, side_by_side
-from tillcast.settings import CODED, VARIANTS, Settings
+from tillcast.settings import CODED, DOCUMENTED, VARIANTS, Settings
 from tillcast.sources.tables import summary_table
 
+# The standard deviations that cover 95% of a normal distribution.
+_Z_95 = 1.96
+
 
 def holdout_accuracy(purchases: DataFrame, settings: Settings = CODED) -> DataFrame:
     """Every model's result on the same held-out customers; no rows if there is nothing to learn."""
@@ -55,11 +58,41 @@ def gain_by_decile(scored: DataFrame) -> DataFrame:
     return deciles.withColumns({"contacted": F.sum("customers").over(so_far), "gain": gain})
 
 
-def forest_gain_by_decile(purchases: DataFrame, settings: Settings = CODED) -> DataFrame:
-    """``gain_by_decile`` of a forest's held-out customers; no rows if there is nothing to learn."""
+def _held_out_scores(purchases: DataFrame, settings: Settings) -> DataFrame:
+    """The customers that a forest did not learn from, with their label and its probability."""
     experiment = experiment_on(purchases, settings)
     held_out = experiment.split.where(F.isnull(FOLD) & (F.col("train_customers") > 0))
-    return gain_by_decile(experiment.fit(RANDOM_FOREST).predict(held_out))
+    return experiment.fit(RANDOM_FOREST).predict(held_out)
+
+
+def forest_gain_by_decile(purchases: DataFrame, settings: Settings = CODED) -> DataFrame:
+    """``gain_by_decile`` of a forest's held-out customers; no rows if there is nothing to learn."""
+    return gain_by_decile(_held_out_scores(purchases, settings))
+
+
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """The buying rate of labelled customers in each of some equally wide bands of ``probability``.
+
+    A band includes its lower end, and the last one also 1. Bands without customers are left out.
+    ``rate_low`` and ``rate_high`` are the Wilson 95% interval of the rate; a ``mean_probability``
+    outside it is too far off to be chance.
+    """
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)) / bands
+    banded = scored.groupBy(band.alias("band_from")).agg(
+        F.count("*").alias("customers"),
+        F.sum(LABEL).alias("buyers"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(LABEL).alias("buy_rate"),
+    )
+    buyers, padded = F.col("buyers"), F.col("customers") + _Z_95**2
+    centre = (buyers + _Z_95**2 / 2) / padded
+    margin = _Z_95 * F.sqrt(buyers * (1 - F.col("buy_rate")) + _Z_95**2 / 4) / padded
+    return banded.withColumns({"rate_low": centre - margin, "rate_high": centre + margin})
+
+
+def forest_calibration(purchases: DataFrame, settings: Settings = DOCUMENTED) -> DataFrame:
+    """The ``calibration`` of a forest's held-out customers; no rows with nothing to learn."""
+    return calibration(_held_out_scores(purchases, settings))
 
 
 def compare_feature_sets(purchases: DataFrame, settings: Settings = CODED) -> DataFrame:

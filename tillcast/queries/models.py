@@ -15,7 +15,7 @@ from tillcast.models.tally import Tally
 from tillcast.operators.cleaning import visits
 from tillcast.operators.features import LABEL, scoring_table
 from tillcast.operators.sampling import side
-from tillcast.plans import forecast, prediction, studies, weekly
+from tillcast.plans import forecast, prediction, studies, upkeep, weekly
 from tillcast.queries.exports import restored_exports
 from tillcast.queries.features import feature_target_projection
 from tillcast.schema import KEY, TIME
@@ -48,6 +48,14 @@ def forecast_next_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_sales(read_purchases(spark, data_dir), output).customers
 
 
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store next week's forecast, merge the feed, and compare it with what was really bought."""
+    purchases, output = read_purchases(spark, data_dir), scratch_folder(spark, "forecast")
+    forecast.forecast_sales(purchases, output)
+    log = upkeep.merge_feed(purchases, read_feed(spark, data_dir), scratch_folder(spark, "log"))
+    return forecast.report_accuracy(log.read(), output)
+
+
 def predict_documented_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict and save next week's buyers with the documented features and label."""
     output = scratch_folder(spark, "prediction")
@@ -124,6 +132,11 @@ def forest_gain_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.forest_gain_by_decile(read_purchases(spark, data_dir))
 
 
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out buying rate per band of probability, to see if that can be read as a chance."""
+    return studies.forest_calibration(read_purchases(spark, data_dir))
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's out-of-fold predictions, to see where the models err and disagree."""
     return prediction.experiment_on(read_purchases(spark, data_dir)).out_of_fold_predictions()
