@@ -23,6 +23,10 @@ PORTAL = (
     "<header>{menu}</header><div>{other}</div><main><aside>{other}</aside>{main}"
     "<form><p>{other}<button>Go</button></form></main><div>{other}</div>"
 )
+IN_A_FORM = (
+    "<form id=page><nav>{menu}</nav><article>{main}<p><span class=sponsored>{other}</span></p>"
+    "</article><form><p>{other}</form></form>"
+)
 PLAIN = "<table><tr><td>{menu}<td>{main}</table><div><a href=/>Back</a></div>"
 
 
@@ -63,7 +67,7 @@ def test_blocks_are_the_visible_lines(html, texts):
     assert [block.text for block in read_blocks(html)] == texts
 
 
-@pytest.mark.parametrize("opening", ["<a", "<!--", '<a b="', "</", "<script>", "<p "])
+@pytest.mark.parametrize("opening", ["<a", "<!--", '<a b="', "</", "<script>", "<p ", "<form "])
 def test_a_flood_of_unclosed_markup_is_read_quickly(opening):
     began = time.process_time()
     assert [block.text for block in read_blocks("text" + opening * 200_000)] == ["text"]
@@ -76,6 +80,21 @@ def test_markup_marks_blocks_even_where_tags_are_left_open():
     assert [block.marking for block in blocks] == expected
 
 
+@pytest.mark.parametrize(
+    ("html", "markings"),
+    [
+        ("<article><p> <a class=share><b>a</b></a> <span class=ad>b</span>", [BOILERPLATE]),
+        ("<article><pre>a <span class=comment># b</span></pre>", [MAIN]),
+        ("<article><span class=share>a<p>b", [BOILERPLATE, MAIN]),
+        ("<form>a<article>b</article></form>c<form>d", [UNMARKED, MAIN, UNMARKED, BOILERPLATE]),
+        ("<form>a</form><article>b<form><article>c", [BOILERPLATE, MAIN, BOILERPLATE]),
+    ],
+    ids=["whole line", "part of a line", "left open", "form around the page", "forms beside it"],
+)
+def test_inline_elements_and_forms_mark_only_what_is_theirs(html, markings):
+    assert [block.marking for block in read_blocks(html)] == markings
+
+
 def test_the_network_has_the_right_gradient_and_sees_its_whole_sequence_only():
     rng, network = np.random.default_rng(0), BidirectionalLstm(inputs=3, hidden=4)
     for values in network.parameters.values():
@@ -98,8 +117,8 @@ def test_the_network_has_the_right_gradient_and_sees_its_whole_sequence_only():
 
 @pytest.mark.parametrize(
     ("layout", "least_exact"),
-    [(SEMANTIC, 1), (BLOG, 1), (PORTAL, 0.95), (PLAIN, 0.9)],
-    ids=["same", "blog", "portal", "plain"],
+    [(SEMANTIC, 1), (BLOG, 1), (IN_A_FORM, 1), (PORTAL, 0.95), (PLAIN, 0.9)],
+    ids=["same", "blog", "in a form", "portal", "plain"],
 )
 def test_unseen_pages_and_layouts_are_extracted_exactly(labeller, layout, least_exact):
     htmls, expected = zip(*site(layout, 200, seed=1))

@@ -52,6 +52,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 # Inside these elements nothing is markup but their own end tag.
 _CODE_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style")}
+_FORM_END_OR_ARTICLE = re.compile(r"</form\b|(?P<article><article\b)|\Z", re.IGNORECASE)
 # Eight digits are beyond Unicode already, and Python refuses to read thousands.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -74,6 +75,7 @@ class _Element(NamedTuple):
     marking: int = UNMARKED
     is_link: bool = False
     is_unseen: bool = False
+    is_inline_boilerplate: bool = False
 
 
 def _marking(inherited: int, kinds: set[str], words: list[str]) -> int:
@@ -99,10 +101,11 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     is_link = parent.is_link or (tag == "a" and "href" in attributes)
     if tag in _INLINE:
         path, marking = parent.path, parent.marking
+        is_boilerplate = parent.is_inline_boilerplate or _marking(MAIN, kinds, words) == BOILERPLATE
     else:
         path = (*parent.path, *words, f"<{tag}>")[-_PATH_NAMES:]
-        marking = _marking(parent.marking, kinds, words)
-    return _Element(tag, path, marking, is_link, parent.is_unseen or is_unseen)
+        marking, is_boilerplate = _marking(parent.marking, kinds, words), False
+    return _Element(tag, path, marking, is_link, parent.is_unseen or is_unseen, is_boilerplate)
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -119,11 +122,14 @@ class _BlockReader:
         self.open_tags: Counter[str] = Counter()
         self.parts: list[str] = []
         self.linked = 0
+        self.has_own_text = False
 
-    def start(self, tag: str, attributes: dict[str, str]) -> None:
+    def start(self, tag: str, attributes: dict[str, str], is_wrapper: bool = False) -> None:
+        """Open an element. A wrapper says nothing about what it holds."""
         if tag in _SELF_ENDING and self.open[-1].tag == tag:
             self.end(tag)
-        element = _child(self.open[-1], tag, attributes)
+        parent = self.open[-1]
+        element = parent._replace(tag=tag) if is_wrapper else _child(parent, tag, attributes)
         if tag not in _INLINE and not element.is_unseen:
             self.end_block()
         if tag not in _VOID:
@@ -144,19 +150,23 @@ class _BlockReader:
         if source and not self.open[-1].is_unseen:
             text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", source))
             self.parts.append(text)
-            self.linked += len(text.strip()) if self.open[-1].is_link else 0
+            if length := len(text.strip()):
+                self.linked += length if self.open[-1].is_link else 0
+                self.has_own_text |= not self.open[-1].is_inline_boilerplate
 
     def end_block(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
                 element, link_share = self.open[-1], min(1.0, self.linked / len(text))
-                self.blocks.append(Block(text, element.path, element.marking, link_share))
-            self.parts, self.linked = [], 0
+                # Inline elements mark a block only if they hold all of its text.
+                marking = element.marking if self.has_own_text else BOILERPLATE
+                self.blocks.append(Block(text, element.path, marking, link_share))
+            self.parts, self.linked, self.has_own_text = [], 0, False
 
 
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space made single."""
-    reader, done = _BlockReader(), 0
+    reader, done, has_form = _BlockReader(), 0, False
     while markup := _MARKUP.search(html, done):
         reader.text(html[done : markup.start()])
         # A title holds no markup, so one that lacks its end tag does not hide the page.
@@ -164,6 +174,10 @@ def read_blocks(html: str) -> list[Block]:
         done, tag = markup.end(), (markup["tag"] or "").lower()
         if markup["closing"]:
             reader.end(tag)
+        elif tag == "form" and not has_form:
+            # Some sites put a whole page in one form, which is then its first.
+            has_form, holds_article = True, _FORM_END_OR_ARTICLE.search(html, done)["article"]
+            reader.start(tag, _attributes(markup["attributes"]), is_wrapper=bool(holds_article))
         elif tag:
             reader.start(tag, _attributes(markup["attributes"]))
             if tag in _UNSEEN and markup["attributes"].endswith("/"):
