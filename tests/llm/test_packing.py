@@ -1,5 +1,7 @@
+import json
 import os
 import random
+import string
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -7,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tests.llm.support import (
     ODD_TEXTS,
@@ -30,6 +32,13 @@ def as_ids(data: bytes) -> list[int]:
     return np.frombuffer(data, ID_TYPE).tolist()
 
 
+def assert_encoded_as_whole_texts(tokenizer: Tokenizer, *batches: list[str]) -> None:
+    encoder = Encoder(tokenizer.to_str(), word_cache={})
+    for texts in batches:
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert list(map(as_ids, encoder.encode(pa.array(texts, pa.string())))) == expected
+
+
 def best_fit_one_by_one(lengths: list[int], capacity: int) -> list[int]:
     loads = []
     for length in sorted(lengths, reverse=True):
@@ -82,6 +91,59 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(monkeypatch):
         assert list(map(as_ids, encoder.encode(pa.array(texts)))) == expected
 
 
+def test_plain_words_skip_the_full_tokenizer_in_any_case_and_before_punctuation(monkeypatch):
+    encoder = Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"), word_cache={})
+    seen, encode = [], encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: seen.extend(words) or encode(words))
+    for _ in range(2):
+        encoder.encode(pa.array(["word Word WORD, word, École école?! Слово it's"]))
+    assert sorted(seen) == [",", "?!", "it's"]
+
+
+def test_a_look_up_does_not_copy_the_word_cache():
+    encoder = Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"), word_cache={})
+    encoder.encode(pa.array([prose(random.Random(0), 20_000, vocabulary=10**9)]))
+    allocated = pa.default_memory_pool().total_bytes_allocated()
+    encoder.encode(pa.array(["three more words"]))
+    assert pa.default_memory_pool().total_bytes_allocated() - allocated < 100_000
+
+
+def test_words_that_are_taken_apart_keep_their_ids():
+    rng, letters = random.Random(0), list(map(chr, range(0x500)))
+    forms = [f"{c} {c}{c}. A{c} a{c}, {c}a' {c}'s a.{c} {c}\u030c!" for c in letters]
+    parts = [*string.punctuation, *"aJsSİΣßЙ  ", "<|endoftext|>", "<|ENDOFTEXT|>", "\u0338"]
+    mixed = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(5000)]
+    assert_encoded_as_whole_texts(Tokenizer.from_file(tokenizer_file()), forms, mixed, [], [""])
+
+
+@pytest.mark.parametrize("change", ["cased", "unsplit", "added word", "missing token"])
+def test_encoding_by_word_follows_the_rules_of_other_tokenizers(change):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    if change == "cased":
+        tokenizer.normalizer = normalizers.NFC()
+    elif change == "unsplit":
+        tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    elif change == "added word":
+        tokenizer.add_special_tokens(["Stop!"])
+    else:
+        rules = json.loads(tokenizer.to_str())
+        rules["model"] |= {"vocab": {"s": 0, "t": 1, "o": 2, "p</w>": 3}, "merges": []}
+        tokenizer = Tokenizer.from_str(json.dumps(rules))
+    assert_encoded_as_whole_texts(tokenizer, ["Stop! stop! STOP so, Nonstop. École", "to stop"])
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_a_full_cache_and_equal_hashes_change_no_ids(monkeypatch, colliding):
+    monkeypatch.setattr(tokens, "_CACHED_BYTES", 2000)
+    if colliding:
+        monkeypatch.setattr(tokens, "hash_all", lambda words: np.zeros(len(words), np.uint64))
+    rng = random.Random(0)
+    sizes = rng.choices([5, 40, 2000], k=100)
+    batches = [["".join(rng.choices("abÉ,1  ", k=size))] for size in sizes]
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    assert_encoded_as_whole_texts(tokenizer, *batches, ["ab" * 5000, "a b"], *batches)
+
+
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", 1), ("byte_bpe_50k.json", 0)])
 def test_every_document_can_be_read_back_from_the_sequences(name, by_word):
     rng, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_file(name))

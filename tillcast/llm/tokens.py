@@ -1,20 +1,133 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
+import json
+import string
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
 
-from tillcast.llm.batches import list_lengths, to_lists
+from tillcast.llm.batches import as_bytes, hash_all, list_lengths, offsets, to_lists
 
 # Ids are kept as the bytes that a training job maps into memory.
 ID_TYPE = np.dtype("<u4")
 
-# The word cache of a Python worker holds close to a million words.
+# The word cache of a Python worker holds some 700,000 words.
 _CACHED_BYTES = 1 << 25
-_CACHE_SCHEMA = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _WORDS_PER_CALL = 500
 _SEPARATOR = "\x00"
+_BYTE_LEVEL_SPACE = "Ġ"
+
+# Latin, Greek and Cyrillic letters that are still one letter when composed and lower-cased.
+_LETTERS = "".join(
+    letter
+    for letter in map(chr, [*range(0x180), *range(0x386, 0x3CF), *range(0x400, 0x460)])
+    if letter.isalpha() and len(letter.lower()) == 1
+)
+# The steps of a tokenizer that ignores case and encodes each run of letters by itself.
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_PRE_TOKENIZERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, ID_TYPE)
+
+
+def _word_parts(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Each word's letters in lower case, and the punctuation after them.
+
+    A word of any other form has an empty first part, and is its own second part.
+    """
+    rest = pc.utf8_ltrim(words, _LETTERS)
+    is_plain = pc.equal(pc.ascii_ltrim(rest, string.punctuation), "")
+    letters = pc.utf8_lower(pc.ascii_rtrim(words, string.punctuation))
+    return pc.if_else(is_plain, letters, ""), pc.if_else(is_plain, rest, words)
+
+
+def _final_ids(definition: str) -> np.ndarray | None:
+    """Whether each id ends a word; None unless words are known to encode as their parts do."""
+    rules = json.loads(definition)
+    suffix = rules["model"].get("end_of_word_suffix")
+    if not (
+        suffix
+        and (rules.get("normalizer") or {}).get("normalizers") == _NORMALIZERS
+        and (rules.get("pre_tokenizer") or {}).get("pretokenizers") == _PRE_TOKENIZERS
+        # Added tokens are matched first, so none may fit inside a word that is taken apart.
+        and all(
+            token["content"].lstrip(_LETTERS).lstrip(string.punctuation) and not token["normalized"]
+            for token in rules.get("added_tokens", [])
+        )
+    ):
+        return None
+    vocabulary = rules["model"]["vocab"]
+    is_final = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+    is_final[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return is_final
+
+
+class _RecentWords:
+    """The ids of words in ``size`` bytes, at a cost that does not grow with the words held.
+
+    Each word and then its ids are appended to one binary array, which starts afresh when full.
+    A word's hash names two slots, of which it takes the older. Hits are compared byte for byte.
+    """
+
+    def __init__(self, size: int) -> None:
+        self._slots = np.zeros(size // 20, np.int32)
+        self._bounds = np.zeros(size // 20, np.int32)
+        self._data = np.zeros(size - self._slots.nbytes - self._bounds.nbytes, np.uint8)
+        # Free slots point to the first pair: the empty word, which has no ids.
+        self._count = 2
+
+    def find(self, words: pa.Array, hashes: np.ndarray) -> pa.Array:
+        """The ids of each word, or null. The empty word is always found."""
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        held = pa.Array.from_buffers(pa.binary(), self._count, buffers)
+        found = np.where(pc.binary_length(words).to_numpy() == 0, 1, 0)
+        for places in self._slots[self._slots_of(hashes)]:
+            is_hit = pc.equal(held.take(places), words.cast(pa.binary()))
+            found = np.where(is_hit.to_numpy(zero_copy_only=False), places + 1, found)
+        return held.take(pa.array(found, mask=found == 0))
+
+    def add(self, words: pa.Array, hashes: np.ndarray, ids: list[bytes]) -> None:
+        """Keep the ids of new words, or of as many as an empty cache has room for."""
+        values = [b""] * (2 * len(words))
+        values[::2], values[1::2] = as_bytes(words), ids
+        bounds = offsets(np.fromiter(map(len, values), np.int64, len(values)))
+        if self._room_for(bounds) < len(values):
+            self._slots[:], self._count = 0, 2
+        count, first = self._room_for(bounds), self._count
+        bounds = bounds[: count + 1] + self._bounds[first]
+        self._data[bounds[0] : bounds[-1]] = np.frombuffer(b"".join(values[:count]), np.uint8)
+        self._bounds[first : first + count + 1] = bounds
+        self._count += count
+        one, other = self._slots_of(hashes[: count // 2])
+        older = np.where(self._slots[one] <= self._slots[other], one, other)
+        self._slots[older] = np.arange(first, self._count, 2)
+
+    def _room_for(self, bounds: np.ndarray) -> int:
+        """How many of the values with these bounds still fit, in whole pairs."""
+        fitting = np.searchsorted(bounds[1:], len(self._data) - self._bounds[self._count], "right")
+        return min(int(fitting), len(self._bounds) - 1 - self._count) // 2 * 2
+
+    def _slots_of(self, hashes: np.ndarray) -> np.ndarray:
+        return np.stack([hashes, hashes >> 32]).astype(np.uint32) % len(self._slots)
 
 
 class Encoder:
@@ -22,50 +135,69 @@ class Encoder:
 
     Given a ``word_cache``, a dict that it may share with later encoders, it encodes each recent
     word only once. That is several times faster, and gives the same ids if the tokenizer drops
-    white space; it is not for other tokenizers.
+    white space; it is not for other tokenizers. If the tokenizer also ignores case and splits
+    punctuation off, "word", "Word" and "word," share one encoding of their letters.
     """
 
     def __init__(self, definition: str, word_cache: dict | None = None) -> None:
+        self._cache = word_cache
+        if word_cache == {}:
+            word_cache.update(is_final=_final_ids(definition), words=_RecentWords(_CACHED_BYTES))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._separator_ids = self._ids(_SEPARATOR)
-        self._cache = word_cache
+        self._separator_ids = _ids(self._tokenizer, _SEPARATOR)
+        # The same model without normalizing or pattern matching, which cost more than its merges.
+        self._bare = Tokenizer(self._tokenizer.model)
+        to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._bare.pre_tokenizer = Sequence([to_bytes, CharDelimiterSplit(_BYTE_LEVEL_SPACE)])
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text."""
         if self._cache is None:
-            return [self._ids(text).tobytes() for text in texts.to_pylist()]
+            return [_ids(self._tokenizer, text).tobytes() for text in texts.to_pylist()]
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        numbered = pc.dictionary_encode(split.flatten())
-        ids = self._look_up(numbered.dictionary).take(numbered.indices)
+        if self._cache["is_final"] is None:
+            ids = self._look_up(split.flatten(), self._encode_words)
+        else:
+            ids = self._look_up_parts(split.flatten())
         return pc.binary_join(to_lists(list_lengths(split), ids), b"").to_pylist()
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. The cache is one Arrow table, most recently used first."""
-        cached = self._cache.pop("words", _CACHE_SCHEMA.empty_table())
-        is_used = pc.is_in(cached["word"], words)
-        used, cached = cached.filter(is_used), cached.filter(pc.invert(is_used))
+    def _look_up_parts(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, joined from those of its parts."""
+        numbered = pc.dictionary_encode(words)
+        letters, rest = _word_parts(numbered.dictionary)
+        ids = self._look_up(letters, self._encode_letters), self._look_up(rest, self._encode_words)
+        return pc.binary_join_element_wise(*ids, b"").take(numbered.indices)
 
-        new_words, new_ids = words.filter(pc.invert(pc.is_in(words, used["word"]))), []
-        for first in range(0, len(new_words), _WORDS_PER_CALL):
-            new_ids += self._encode_words(new_words[first : first + _WORDS_PER_CALL].to_pylist())
-        used = pa.concat_tables([used, pa.table([new_words, new_ids], schema=_CACHE_SCHEMA)])
+    def _look_up(self, words: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        """The ids of each word. Those that the cache lacks are encoded once and added to it."""
+        numbered, recent = pc.dictionary_encode(words), self._cache["words"]
+        hashes = hash_all(as_bytes(numbered.dictionary))
+        ids = recent.find(numbered.dictionary, hashes)
+        is_new = ids.is_null()
+        new_words, new_ids = numbered.dictionary.filter(is_new), []
+        listed = new_words.to_numpy(zero_copy_only=False).tolist()
+        for first in range(0, len(listed), _WORDS_PER_CALL):
+            new_ids += encode(listed[first : first + _WORDS_PER_CALL])
+        recent.add(new_words, hashes[is_new.to_numpy(zero_copy_only=False)], new_ids)
+        ids = pc.replace_with_mask(ids, is_new, pa.array(new_ids, pa.binary()))
+        return ids.take(numbered.indices)
 
-        cached = pa.concat_tables([used, cached])
-        fitting = len(cached) * _CACHED_BYTES // max(cached.nbytes, _CACHED_BYTES)
-        self._cache["words"] = cached[:fitting].combine_chunks()
-        return used["ids"].take(pc.index_in(words, used["word"])).combine_chunks()
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Encode words of lower-case letters in one call; the last id of each shows its end."""
+        ids = _ids(self._bare, " ".join(words))
+        ends = ((np.flatnonzero(self._cache["is_final"][ids]) + 1) * ID_TYPE.itemsize).tolist()
+        if len(ends) != len(words):
+            return self._encode_words(words)
+        data = ids.tobytes()
+        return [data[start:end] for start, end in zip([0, *ends[:-1]], ends, strict=True)]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Encode the words in one call with a separator after each, unless that is ambiguous."""
-        ids = self._ids(f" {_SEPARATOR} ".join([*words, ""]))
+        ids = _ids(self._tokenizer, f" {_SEPARATOR} ".join([*words, ""]))
         ends = (np.flatnonzero(np.isin(ids, self._separator_ids)) * ID_TYPE.itemsize).tolist()
         if len(self._separator_ids) != 1 or len(ends) != len(words):
-            return [self._ids(word).tobytes() for word in words]
+            return [_ids(self._tokenizer, word).tobytes() for word in words]
         data, starts = ids.tobytes(), [0, *(end + ID_TYPE.itemsize for end in ends[:-1])]
         return [data[start:end] for start, end in zip(starts, ends, strict=True)]
-
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
