@@ -17,7 +17,7 @@ from tests.support import (
     settings_of,
     stop_at_call,
 )
-from tillcast.operators import merging
+from tillcast.operators import corrections, merging
 from tillcast.plans import upkeep
 from tillcast.plans.corrections import CorrectedFeatures
 from tillcast.plans.sales_refresh import WeeklySalesReport
@@ -211,6 +211,54 @@ def test_corrections_take_days_back_across_stops_replays_and_late_batches(
     assert_rows(written, [(version, customer(number)) for version, number in touched])
 
 
+def test_revising_features_scans_the_log_and_the_updates_once_each(spark, tmp_path, monkeypatch):
+    feature_revisions, plans = corrections.feature_revisions, []
+
+    def recorded(*args, **kwargs):
+        revisions = feature_revisions(*args, **kwargs)
+        revisions.collect()
+        plans.append(physical_plan(revisions))
+        return revisions
+
+    monkeypatch.setattr(corrections, "feature_revisions", recorded)
+    job = CorrectedFeatures(spark, str(tmp_path))
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job.update(frame(LOG), feed(), frame([], CORRECTIONS_SCHEMA))
+    (plan,) = plans
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    folders = [("batch=log" in scan, "batch=week" in scan) for scan in scans]
+    assert sorted(folders) == [(False, True), (True, False)]
+
+
+def test_claims_without_a_receipt_stand_for_themselves_and_nulls_overwrite(spark, tmp_path):
+    log = [
+        purchase(1, "2021-12-01", None),
+        purchase(1, "2021-12-02", "shared"),
+        purchase(2, "2021-12-03", "shared"),
+        purchase(3, "2021-12-04", ""),
+    ]
+    deliveries = [
+        delivery(1, "2022-01-05", 1, "2022-01-04", None),
+        delivery(1, "2022-01-05", 1, "2022-01-04", None),
+        delivery(1, "2022-01-05", 1, "2022-01-03", None),
+        delivery(2, "2022-01-05", None, None, None),
+        delivery(3, "2022-01-12", 1, "2022-01-04", None),
+        delivery(4, "2022-01-19", None, "2021-12-02", "shared"),
+        delivery(5, "2022-01-19", 3, None, ""),
+    ]
+    job, uncorrected = CorrectedFeatures(spark, str(tmp_path)), frame([], CORRECTIONS_SCHEMA)
+    job.update(frame(log), feed([]), uncorrected)
+    features = job.update(frame(log), feed(deliveries), uncorrected)
+    assert_rows(features, [(customer(1), at("2022-01-04"), 3, 1, 34, 34, 1.0, 99.0)])
+
+    written = job.features.scan(job.features.finished())
+    days = [(1, 1, 2), (1, 2, 1), (1, 3, 1), (2, 1, 4), (3, 1, 4), (4, 1, 3), (4, 2, 0), (4, 3, 0)]
+    assert_rows(
+        written.select("version", "contact_key", "purchase_days"),
+        [(version, customer(number), count) for version, number, count in days],
+    )
+
+
 def test_the_training_table_moves_on_once_per_cutoff(spark, tmp_path):
     table = upkeep.RollingTrainingTable(spark, str(tmp_path))
     first_run, second_run = at("2022-01-12"), at("2022-01-20")

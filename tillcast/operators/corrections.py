Read the stored claims less often in features_after_corrections

Symptom: Revising the features scanned all stored claims four times, although each step needs only the log or only the updates.
Evidence: On 0.10 GB those scans read 2,240,000 rows each, of 12,654,958 in all; Parquet cannot skip rows by a null test on a time without zone.
Fix: Read the log and the updates from their own batch folders, and take winning, first and id-less updates from one scan.
Effect: at 1 GB of input CPU 976 -> 741 s, shuffle 4.01 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 4.11 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 2946 -> 2672 s, shuffle 25.53 -> 24.63 GB, spill 0.00 -> 0.00 GB, read 40.79 -> 24.75 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 733 -> 850 s, shuffle 3.67 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 3.92 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -41,34 +41,41 @@ def update_claims(feed: DataFrame, corrections: DataFrame) -> DataFrame:
     return claims(feed, DELIVERY, False).unionByName(claims(corrections, "correction_id", True))
 
 
-def _spans(claims: DataFrame) -> DataFrame:
+def _spans(booked: DataFrame, updates: DataFrame) -> DataFrame:
     """Key and time of each claim that ever held, ``since`` and ``until`` which version."""
     since = F.col("version").alias("since")
-    updates = claims.where(F.isnotnull(ARRIVAL) & F.isnotnull(RECEIPT))
     claim, rival = F.col("claim"), F.col("rival")
+    # An update without a receipt id meets only its own repeats in a batch, so nothing ends it.
+    lone = F.when(F.isnull(RECEIPT), F.struct(KEY, TIME, "version")).alias("lone")
     # A receipt has one row per batch here, however often it was sent.
-    in_order = Window.partitionBy(RECEIPT).orderBy("version")
+    in_order = Window.partitionBy(RECEIPT, "lone").orderBy("version")
     winners = (
-        updates.groupBy(RECEIPT, "version")
+        updates.groupBy(RECEIPT, lone, "version")
         .agg(F.max(F.struct(*_PRECEDENCE, KEY, TIME)).alias("claim"))
         .withColumn("rival", F.max(claim).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
         .where(rival.isNull() | (claim > rival))
         .withColumn("until", F.lead("version").over(in_order))
-        .select(f"claim.{KEY}", f"claim.{TIME}", since, "until")
     )
-    first_updates = updates.groupBy(RECEIPT).agg(F.min("version").alias("until"))
-    others = claims.where(F.isnull(ARRIVAL) | F.isnull(RECEIPT)).select(*_FACTS, since)
+    # The update that has no rival ends the booked claims of its receipt. Both uses of the winners
+    # share one scan and its shuffles, as long as neither filters on the bare receipt id.
+    ended = F.when(rival.isNull(), F.col(RECEIPT)).alias(RECEIPT)
+    first_updates = winners.select(ended, F.col("version").alias("until")).dropna()
+    others = booked.select(*_FACTS, since)
     others = join_lookup(others, first_updates, RECEIPT, spread_by=F.spark_partition_id())
-    return winners.unionByName(others.drop(RECEIPT))
+    updated = winners.select(f"claim.{KEY}", f"claim.{TIME}", since, "until")
+    return updated.unionByName(others.drop(RECEIPT))
 
 
-def feature_revisions(claims: DataFrame, after: int, missing_gap: int = MISSING_GAP) -> DataFrame:
+def feature_revisions(
+    booked: DataFrame, updates: DataFrame, after: int, missing_gap: int = MISSING_GAP
+) -> DataFrame:
     """For each ``version`` later than ``after``, the new features of the customers it touches.
 
+    ``booked`` holds the stored ``booked_claims``, and ``updates`` all stored ``update_claims``.
     A customer who is left without a purchase has 0 ``purchase_days``. Claims are reduced to days
     before they are gathered, so the calendar and the new versions bound a customer's list.
     """
-    current = _spans(claims).where(F.isnull("until") | (F.col("until") > after))
+    current = _spans(booked, updates).where(F.isnull("until") | (F.col("until") > after))
     held = with_clean_keys(dated(current))
     since = F.greatest("since", F.lit(after)).alias("since")
     days = held.groupBy(KEY, F.to_date(TIME), since, "until").agg(F.max(TIME).alias(TIME))

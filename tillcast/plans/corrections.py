@@ -15,6 +15,7 @@ _SCHEMA = f"""
     contact_key string, last_purchase_at timestamp_ntz, purchase_days int,
     {FEATURE_SCHEMAS[AS_CODED]}
 """
+_LOG_BATCH = "log"
 
 
 class CorrectedFeatures:
@@ -31,7 +32,7 @@ class CorrectedFeatures:
 
     def update(self, purchases: DataFrame, feed: DataFrame, corrected: DataFrame) -> DataFrame:
         """Start from ``purchases`` if need be, apply the new weeks, and return the features."""
-        self.claims.append(corrections.booked_claims(purchases), "log")
+        self.claims.append(corrections.booked_claims(purchases), _LOG_BATCH)
         apply_weekly(corrections.update_claims(feed, corrected), self.claims, self.claims.append)
         self._catch_up()
         return self.read()
@@ -44,8 +45,11 @@ class CorrectedFeatures:
         done = (int(batch.name) for batch in self.features.finished() if batch.name != SNAPSHOT)
         applied, batches = max(done, default=0), self.claims.finished()
         if pending := [batch.version for batch in batches if batch.version > applied]:
+            # Parquet cannot skip rows by their arrival, so the log is told apart by its folder.
+            booked = self.claims.scan([batch for batch in batches if batch.name == _LOG_BATCH])
+            updates = self.claims.scan([batch for batch in batches if batch.name != _LOG_BATCH])
             # One search of the claims serves all pending batches.
-            revisions = corrections.feature_revisions(self.claims.scan(batches), after=applied)
+            revisions = corrections.feature_revisions(booked, updates, after=applied)
             with divided(revisions, "version") as stored:
                 for version in pending:
                     self.features.upsert(stored.where(F.col("version") == version), str(version))
