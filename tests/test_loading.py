@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import HEADER, SHARED_CARD, record
-from tests.support import assert_rows, at, settings_of, stop_at_call
+from tests.support import assert_rows, at, frame, physical_plan, settings_of, stop_at_call
 from tillcast.operators import exports as checking
 from tillcast.operators.exports import ExportFormat, UnloadableExport
 from tillcast.plans import loading
@@ -126,6 +126,37 @@ def test_columns_that_nobody_named_are_kept(spark, inbox, tmp_path):
     assert (len(fields), fields["core_revenue"]) == (10, "3.5")
 
 
+def test_whole_records_split_a_line_once_and_parse_nothing(spark, inbox):
+    send(inbox, "shop.csv", HEADER, record())
+    exports = read_exports(spark, str(inbox), ExportFormat(keep_all_columns=True))
+    plan = physical_plan(exports.whole_records())
+    # One split is for the lines that read like their header, and one for all others.
+    assert plan.count("split(") == 2
+    assert not any(step in plan for step in ("array_position(", "unhex(", "try_cast("))
+
+
+@pytest.mark.parametrize("broadcast_limit", [checking.MAX_BROADCAST_BYTES, 0])
+def test_whole_records_keep_repeats_and_nulls(spark, inbox, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(checking, "MAX_BROADCAST_BYTES", broadcast_limit)
+    header, quoted = "a;;a;NA", '"x""y";"NULL";ignored;'
+    send(inbox, "odd.csv", header, quoted, "", header, quoted, "too;few", 'a";b;c;d')
+    send(inbox, "other.csv", "b", "1")
+    send(inbox, "header only.csv", header)
+    send(inbox, "empty header.csv", "", "1")
+    send(inbox, "broken header.csv", '"a', '"a', "1")
+    exports = read_exports(spark, str(inbox), ExportFormat(keep_all_columns=True))
+
+    def stored(exports):
+        records = exports.whole_records().collect()
+        return [(name, sorted(fields.items())) for name, fields in records]
+
+    repeated = ("odd.csv", [("", None), ("NA", None), ("a", 'x"y')])
+    second_header = ("odd.csv", [("", None), ("NA", None), ("a", "a")])
+    other = ("other.csv", [("b", "1")])
+    assert_rows(stored(exports), [repeated, repeated, second_header, other])
+    assert_rows(stored(exports.only(frame([("other.csv",)], "file_name string"))), [other])
+
+
 def test_checking_a_file_again_replaces_its_quarantine_entries(spark, inbox, tmp_path):
     quarantine = str(tmp_path / "quarantine")
     for name in ("a.csv", "b.csv", "c.csv"):
