@@ -126,12 +126,12 @@ def test_columns_that_nobody_named_are_kept(spark, inbox, tmp_path):
     assert (len(fields), fields["core_revenue"]) == (10, "3.5")
 
 
-def test_whole_records_split_a_line_once_and_parse_nothing(spark, inbox):
-    send(inbox, "shop.csv", HEADER, record())
+@pytest.mark.parametrize(("last_line", "scans"), [(record(), 1), (HEADER, 2)])
+def test_whole_records_split_a_line_once_and_parse_nothing(spark, inbox, last_line, scans):
+    send(inbox, "shop.csv", HEADER, record(), last_line)
     exports = read_exports(spark, str(inbox), ExportFormat(keep_all_columns=True))
     plan = physical_plan(exports.whole_records())
-    # One split is for the lines that read like their header, and one for all others.
-    assert plan.count("split(") == 2
+    assert plan.count("split(") == plan.count("FileScan") == scans
     assert not any(step in plan for step in ("array_position(", "unhex(", "try_cast("))
 
 
@@ -157,6 +157,34 @@ def test_whole_records_keep_repeats_and_nulls(spark, inbox, monkeypatch, broadca
     assert_rows(stored(exports.only(frame([("other.csv",)], "file_name string"))), [other])
 
 
+def test_only_files_that_may_repeat_their_header_are_read_twice(spark, inbox, monkeypatch):
+    send(inbox, "plain.csv", HEADER, record())
+    send(inbox, "joined 100%+1.csv", HEADER, record(), HEADER, HEADER)
+    send(inbox, "foreign.csv", "a;b", "contact_key;1", "a;b")
+    exports = read_exports(spark, str(inbox), ExportFormat(keep_all_columns=True))
+    expected = ["foreign.csv"] * 2 + ["joined 100%+1.csv"] * 3 + ["plain.csv"]
+
+    def files_per_scan():
+        with settings_of(spark, {"spark.sql.adaptive.enabled": "false"}):
+            records = exports.whole_records()
+            assert sorted(row.file_name for row in records.collect()) == expected
+        leaves = records._jdf.queryExecution().executedPlan().collectLeaves()
+        counters = (leaves.apply(index).metrics().get("numFiles") for index in range(leaves.size()))
+        return [counter.get().value() for counter in counters if counter.isDefined()]
+
+    assert files_per_scan() == [3, 2]
+    monkeypatch.setattr(checking, "MAX_NAMED_SOURCES", 1)
+    assert files_per_scan() == [3, 3]
+
+
+def test_whole_records_of_restored_files_equal_those_of_the_archive(spark, odd_dir, tmp_path):
+    archive = read_export_archive(spark, odd_dir)
+    folder = restore_exports(archive, str(tmp_path / "restored"))
+    export_format = ExportFormat(keep_all_columns=True)
+    both = read_exports(spark, folder, export_format), check_export_archive(archive, export_format)
+    assert_rows(*(side.whole_records().selectExpr("file_name", "to_json(fields)") for side in both))
+
+
 def test_checking_a_file_again_replaces_its_quarantine_entries(spark, inbox, tmp_path):
     quarantine = str(tmp_path / "quarantine")
     for name in ("a.csv", "b.csv", "c.csv"):

Search only doubtful files for a second header in catalog_export_columns

Symptom: Every export was read once more just to find lines that repeat its header, which few files have.
Evidence: On 0.03 GB that pass read 709,302 rows in 74 tasks, and only 16 of the 290 files held such a line.
Fix: The header pass notes which files cannot hold their header twice, and the search skips them; beyond 10,000 doubtful files it reads all, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 964 -> 740 s, shuffle 1.18 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.79 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3709 -> 2659 s, shuffle 7.20 -> 7.19 GB, spill 0.00 -> 0.00 GB, read 21.17 -> 16.77 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 765 -> 683 s, shuffle 1.18 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.79 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillcast.operators.exports import STANDARD_FORMAT, CheckedExports, ExportFormat, check_exports
+from tillcast.schema import KEY
 from tillcast.session import defaults, listing_settings, materialize
 from tillcast.sources import files
 from tillcast.sources.feed import REPLAY_BATCHES, file_stream
@@ -75,11 +76,14 @@ def _name_hash(name: str) -> Column:
 
 def _headers(lines: DataFrame, path: str | None) -> DataFrame:
     # A file's first split is read by one task, in order, so its lowest row id is line 1.
+    header = F.min_by("line_text", "row_id")
+    # A header that is the only line to name the key column has no copy. Any other header may.
+    is_unique = header.contains(KEY) & (F.count_if(F.col("line_text").contains(KEY)) == 1)
     first_lines = (
         lines.where("may_be_header")
         .withColumn("row_id", F.monotonically_increasing_id())
         .groupBy("source", "input_depth")
-        .agg(F.min_by("line_text", "row_id").alias("header"))
+        .agg(header.alias("header"), is_unique.alias("is_unique"))
     )
     return _with_names(first_lines, path).withColumn("is_among_lines", F.col("header") != "")
 
@@ -118,7 +122,7 @@ def read_exports(
         listed = summary_table(spark, ((uri, depth, None, False) for uri in doubtful), schema)
         headers = materialize(headers)
         unread = _with_names(listed, path).join(headers, "file_name", "left_anti")
-        headers = headers.unionByName(unread)
+        headers = headers.unionByName(unread, allowMissingColumns=True)
     return check_exports(lines, headers, export_format)
 
 
