@@ -8,12 +8,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import HEADER, SHARED_CARD, record
-from tests.support import assert_rows, at, frame, physical_plan, settings_of, stop_at_call
+from tests.support import (
+    assert_rows,
+    at,
+    frame,
+    on_each_write,
+    physical_plan,
+    settings_of,
+    stop_at_call,
+)
 from tillcast.operators import exports as checking
 from tillcast.operators.exports import ExportFormat, UnloadableExport
 from tillcast.plans import loading
 from tillcast.sources.batch_table import BatchTable
-from tillcast.sources.exports import check_export_archive, read_exports, restore_exports
+from tillcast.sources.exports import (
+    check_export_archive,
+    read_exports,
+    restore_exports,
+    stream_export_lines,
+)
 from tillcast.sources.tables import read_export_archive
 from tillcast.streaming.exports import ExportLoader
 
@@ -203,7 +216,7 @@ def test_no_file_is_loaded_twice_across_stops_and_reruns(spark, inbox, tmp_path,
         return loading.load_new_files(spark, str(inbox), str(tmp_path / "out")).select("file_name")
 
     send(inbox, "a.csv", HEADER, record(), record(), "broken")
-    # The stop comes after the quarantine has taken the batch and before the table has.
+    # The stop comes after the table has taken the batch and before the quarantine has.
     stop_at_call(monkeypatch, BatchTable, "append", 2)
     with pytest.raises(StreamingQueryException):
         load()
@@ -215,3 +228,32 @@ def test_no_file_is_loaded_twice_across_stops_and_reruns(spark, inbox, tmp_path,
         assert_rows(load(), [("a.csv",), ("a.csv",), ("b.csv",)])
     set_aside = ExportLoader(spark, str(tmp_path / "out")).quarantine.read()
     assert_rows(set_aside, [("a.csv", "broken", "bad_shape")])
+
+
+def test_a_batch_that_only_the_quarantine_has_is_completed(spark, inbox, tmp_path):
+    send(inbox, "a.csv", HEADER, record(), "broken")
+    loader = ExportLoader(spark, str(tmp_path / "out"))
+    set_aside = frame([("a.csv", "broken", "bad_shape")], checking.QUARANTINE_SCHEMA)
+    loader.quarantine.append(set_aside, "stream-0")
+    loader.run(stream_export_lines(spark, str(inbox)))
+    assert_rows(loader.summary().select("loaded", "quarantined"), [(1, 1)])
+
+
+def test_the_write_that_fills_the_cache_scans_it_once(spark, inbox, tmp_path):
+    send(inbox, "a.csv", HEADER, record(), HEADER, "broken")
+    plans = []
+    with on_each_write(plans.append):
+        loading.load_new_files(spark, str(inbox), str(tmp_path / "out"))
+    first = next(plan for plan in plans if "InMemoryTableScan" in plan)
+    assert first.count("InMemoryTableScan") == 1
+
+
+def test_batches_of_nulls_repeats_or_no_records_are_loaded(spark, inbox, tmp_path):
+    undated = record(time="NA", amount="")
+    send(inbox, "odd.csv", HEADER, undated, undated, "", HEADER, record(key=""))
+    send(inbox, "header only.csv", HEADER)
+    send(inbox, "blank.csv", "", "")
+    loader = ExportLoader(spark, str(tmp_path / "out"))
+    loader.run(stream_export_lines(spark, str(inbox), files_per_batch=1))
+    assert_rows(loader.summary(), [("odd.csv", 2, 2, 1, None, 0.0)])
+    assert len(loader.table.finished()) == len(loader.quarantine.finished()) == 3

@@ -61,8 +61,18 @@ class ExportLoader(StreamJob):
         with check_export_files(batch, self.export_format, self.inbox).parsed_once() as exports:
             if self.strict:
                 exports.require_loadable()
-            self.quarantine.append(exports.bad_records().hint("rebalance"), name)
+            # The first write fills the cache, with one job for each of its scans. Bad records take
+            # two scans, whose jobs would parse the same files side by side, so they come second.
             self.table.append(exports.purchases(), name)
+            self.quarantine.append(exports.bad_records().hint("rebalance"), name)
+
+    def _store_once(self, batch: DataFrame, number: int) -> None:
+        """The quarantine is written after ``table``, so a stop can leave it one batch behind."""
+        name = f"stream-{number}"
+        if self.table.has(name) and not self.quarantine.has(name):
+            self.store(batch, name)
+        else:
+            super()._store_once(batch, number)
 
     def summary(self) -> DataFrame:
         """Per file with records, what the two tables hold of it."""
